@@ -15,7 +15,8 @@ from routebook.masters.pricing import base_piece_prices
 from routebook.operators.documents import with_lines
 from routebook.operators.grouping import per_key
 from routebook.operators.lookups import active, enrich, having, optional
-from routebook.operators.periods import in_force_at
+from routebook.operators.periods import with_term_in_force
+from routebook.scratch import computed_once
 from routebook.sources import Sources
 
 
@@ -85,13 +86,10 @@ def price_deviations(src: Sources) -> DataFrame:
         orders.select("instance", "header_id", "sales_center_id", "doc_date").distinct(),
         with_lines(priced, "line_id", "product_id", "qty", "unit_price"),
     )
-    prices = active(base_piece_prices(src)).where("term_value IS NOT NULL").select(
-        "instance", "product_id", "term_id", "effective_from", "effective_to", "term_value"
-    )
-    in_force = in_force_at(lines, prices, ["product_id"], at="doc_date")
-    checked = enrich(
-        lines.distinct(), optional(in_force, ["product_id", "doc_date"], list_price="term_value")
-    )
+    prices = active(base_piece_prices(src)).where("term_value IS NOT NULL")
+    checked = with_term_in_force(
+        computed_once(lines.drop("header_id")), prices, "product_id", at="doc_date"
+    ).withColumnRenamed("term_value", "list_price")
     day = F.to_date("doc_date").alias("business_date")
     return checked.groupBy("instance", "sales_center_id", day).agg(
         F.count("*").alias("line_count"),
@@ -115,7 +113,5 @@ def proposal_coverage(src: Sources, delivery_day: date) -> DataFrame:
         proposals.select(*center, "header_id", "status", "submitted_date").distinct(),
         center, **counts, last_submitted=F.max("submitted_date"),
     )
-    return enrich(
-        src.table("sales_centers").select(*center, "center_code"),
-        optional(sent, center, *counts, "last_submitted"),
-    ).fillna(0, list(counts))
+    centers = enrich(src.table("sales_centers"), optional(sent, center, *counts, "last_submitted"))
+    return centers.select(*center, "center_code", *counts, "last_submitted").fillna(0, list(counts))

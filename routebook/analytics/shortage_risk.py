@@ -18,11 +18,14 @@ from routebook.functions.clock import local_time
 from routebook.operators.documents import with_lines
 from routebook.operators.grouping import per_key
 from routebook.operators.lookups import enrich, optional
-from routebook.scratch import checkpoint
+from routebook.scratch import checkpoint, computed_once
 from routebook.sources import Sources
 
 FOLDS = 4
 
+# Features are logarithms, kept to this many steps per unit.
+GRID_STEPS = 4
+
 # A track record counts as much as the rate it falls back on once it has this many lines.
 PRIOR_LINES = 40
 
@@ -45,7 +48,7 @@ def score_lines(src: Sources, learn_before: date) -> DataFrame:
     overall = (seen["short"] + 0.5) / (seen["known"] + 1)
     risk = F.lit(overall)
     if 0 < seen["short"] < seen["known"]:
-        lines, _ = checkpoint(_with_features(lines, overall), rows=F.count("*"))
+        lines = computed_once(_with_features(lines, overall))
         risk = _fit(lines.where("label IS NOT NULL"))
     return lines.where("label IS NULL").select(
         "instance", "line_id", "was_short", risk.alias("risk")
@@ -95,20 +98,23 @@ def _with_features(lines: DataFrame, overall: float) -> DataFrame:
     def log_odds(key: str) -> str:
         return f"ln({key}_rate / (1 - {key}_rate))"
 
+    def on_grid(value: str) -> str:
+        return f"rint(({value}) * {GRID_STEPS}) / {GRID_STEPS}"
+
     rows = lines.withColumn("overall_rate", F.lit(overall))
     for key, broader in TRACK_RECORDS.items():
         records = per_key(known, ["instance", key], **measures)
         rate = F.expr(
-            f"(short[{others}] + {PRIOR_LINES} * {broader}_rate)"
-            f" / (lines[{others}] + {PRIOR_LINES})"
+            f"(nvl(short[{others}], 0) + {PRIOR_LINES} * {broader}_rate)"
+            f" / (nvl(lines[{others}], 0) + {PRIOR_LINES})"
         )
         rows = enrich(rows, optional(records, key, *tallies))
         rows = rows.withColumn(f"{key}_rate", rate).drop(*tallies)
 
     features = [
-        "round(ln(ordered_qty), 1)",
-        "round(log1p(greatest(unit_price, 0)))",
-        *(f"round({log_odds(key)} - {log_odds(up)}, 1)" for key, up in TRACK_RECORDS.items()),
+        on_grid("ln(ordered_qty)"),
+        "rint(log1p(greatest(unit_price, 0)))",
+        *(on_grid(f"{log_odds(key)} - {log_odds(up)}") for key, up in TRACK_RECORDS.items()),
         *(f"double(weekday(doc_date) = {day})" for day in range(7)),
     ]
     return rows.selectExpr(

@@ -7,9 +7,10 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, VarcharType
 
 from routebook.dates import DayRange
@@ -17,6 +18,7 @@ from routebook.functions.clock import local_time
 from routebook.masters import vouchers
 from routebook.masters.dataset import Master
 from routebook.operators.expectations import failed_rules
+from routebook.parallel import side_by_side
 from routebook.sinks import Table, Warehouse
 from routebook.sinks.table import on_days
 
@@ -74,8 +76,11 @@ class History:
     def create(self, warehouse: Warehouse) -> None:
         self.table(warehouse).create(self.schema())
 
-    def archive(self, warehouse: Warehouse, store_day: date) -> None:
-        """Make the published master the snapshot of ``store_day``; other days are kept."""
+    def archive(self, warehouse: Warehouse, store_day: date) -> tuple[int, int]:
+        """Make the published master the snapshot of ``store_day``; other days are kept.
+
+        Returns how many rows of that day are then stored as archived and as rejected.
+        """
         self.create(warehouse)
         schema = self.schema()
         fits = {
@@ -90,8 +95,17 @@ class History:
             .withColumn("too_long", failed_rules(fits))
         )
         day = DayRange.of(store_day)
-        self.rejected(warehouse).replace_days(rows.where("too_long <> ''"), day)
-        self.table(warehouse).replace_days(rows.where("too_long = ''").drop("too_long"), day)
+
+        def store(table: Table, snapshot: DataFrame) -> int:
+            table.replace_days(snapshot, day)
+            return table.read(on_days(day)).count()
+
+        writes = (
+            partial(store, self.table(warehouse), rows.where("too_long = ''").drop("too_long")),
+            partial(store, self.rejected(warehouse), rows.where("too_long <> ''")),
+        )
+        archived, rejected = side_by_side(warehouse.spark, writes)
+        return archived, rejected
 
 
 _CENTER = "instance string, legal_entity_code string, center_code string, center_name string"
@@ -121,15 +135,12 @@ HISTORIES = (EMPLOYEE_VOUCHER, EXPENSE, TRAY_VOUCHER)
 
 
 def archive_all(warehouse: Warehouse, store_day: date) -> list[ArchiveOutcome]:
-    """Archive the histories in turn and count what each then holds for the day."""
+    """Archive the histories in turn, stopping at the first that fails."""
     outcomes = []
-    of_the_day = on_days(DayRange.of(store_day))
     for history in HISTORIES:
         started = time.monotonic()
         try:
-            history.archive(warehouse, store_day)
-            archived = history.table(warehouse).read(of_the_day).count()
-            rejected = history.rejected(warehouse).read(of_the_day).count()
+            archived, rejected = history.archive(warehouse, store_day)
         except Exception as error:
             seconds = time.monotonic() - started
             outcomes.append(ArchiveOutcome(history.name, store_day, "FAILED", None, None, seconds))

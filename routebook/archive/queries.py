@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from routebook.archive.histories import EMPLOYEE_VOUCHER, HISTORIES, archive_all
+from routebook.parallel import side_by_side
 from routebook.reports import report_frame
 from routebook.trial import TRIAL_RUN, earlier_run, open_trial
 
@@ -25,7 +28,6 @@ def voucher_history_archive(spark: SparkSession, source_dir: str) -> DataFrame:
 def archive_run_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status, rows and seconds per history for the second of two runs on one store day."""
     src, warehouse = open_trial(spark, source_dir)
-    for history in HISTORIES:
-        history.current.publish(src, warehouse, TRIAL_RUN)
+    side_by_side(spark, [partial(h.current.publish, src, warehouse, TRIAL_RUN) for h in HISTORIES])
     archive_all(warehouse, TRIAL_RUN.business_day)
     return report_frame(spark, archive_all(warehouse, TRIAL_RUN.business_day))

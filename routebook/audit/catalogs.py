@@ -12,7 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routebook.codes import CHANNEL_LEVELS, FORMAT_CHANNEL, INVENTORY_SPLIT, SEGMENT_TAGS
+from routebook.codes import (
+    CHANNEL_LEVELS,
+    FORMAT_CHANNEL,
+    INVENTORY_SPLIT,
+    ORDER_MENU,
+    SEGMENT_TAGS,
+)
 from routebook.masters import centers, lists, people, pricing, products, promotions, routes
 from routebook.operators.grouping import per_key
 from routebook.operators.lookups import Lookup, active, enrich, having, optional, required
@@ -80,13 +86,13 @@ def master_catalogs(src: Sources) -> list[Catalog]:
 def list_catalogs(src: Sources) -> list[Catalog]:
     """Plants, national accounts, zip locations and postal codes."""
     paths = paths_down(lists.location_levels(src, AUDITED_REGIONS), complete=True)
-    zips = enrich(src.entries("LOCATION"), required(paths, {"lov_id": "zip_id"}))
+    zips = enrich(src.list_rows("LOCATION"), required(paths, {"lov_id": "zip_id"}))
     added_later = f"created_date >= timestamp_ntz '{POSTAL_CODES_SINCE}'"
     return [
-        _entries("M29_PlantMaster", active(src.entries("PLANT"))),
-        _entries("CustomerHierarchy", active(src.entries(CHANNEL_LEVELS["national"]))),
+        _entries("M29_PlantMaster", active(src.list_rows("PLANT"))),
+        _entries("CustomerHierarchy", active(src.list_rows(CHANNEL_LEVELS["national"]))),
         _entries("M01_LocationMaster", zips.where("active IS NOT NULL")),
-        _entries("M40_PoliticalGeography", src.entries("POSTAL_CODE"), always=added_later),
+        _entries("M40_PoliticalGeography", src.list_rows("POSTAL_CODE"), always=added_later),
     ]
 
 
@@ -163,12 +169,15 @@ def group_catalogs(src: Sources) -> list[Catalog]:
     channels = promotions.applied_entries(src, "channel_id", FORMAT_CHANNEL)
     mapped_prices = enrich(src.terms("PRICE"), having(active(channels), "group_id"))
     own_channel = {"group_id": "group_id", "active": "active", "group_code": "lov_code"}
-    channel_menus = enrich(src.terms("TAGGING"), having(channels, own_channel))
+    # A menu is marked by its kind, or by bearing the code of a channel it applies to.
+    menus = enrich(src.terms("TAGGING"), having(channels, own_channel)).unionByName(
+        products.tagged_terms(src, active(src.list_values), ORDER_MENU).drop("tagging_type")
+    )
     splits = products.tagged_terms(src, active(src.list_values), INVENTORY_SPLIT)
     tagged = products.tagged_terms(src, src.list_values, *SEGMENT_TAGS)
     return [
         _groups("M14_PriceMapping", mapped_prices),
-        _groups("C16_ProductGroup", channel_menus),
+        _groups("C16_ProductGroup", menus),
         _groups("C17_ProductGroup-InvSplit", splits),
         _groups("SegmentSKUTaggingDump", tagged),
     ]
@@ -216,10 +225,10 @@ def core_catalogs(src: Sources) -> list[Catalog]:
     return [catalog for group in groups for catalog in group(src)]
 
 
+def link_catalogs(src: Sources, today: date) -> list[Catalog]:
+    """Where promotions and groups apply, and how centres are set up."""
+    return [*promotion_catalogs(src, today), *group_catalogs(src), *center_catalogs(src)]
+
+
 def all_catalogs(src: Sources, today: date) -> list[Catalog]:
-    return [
-        *core_catalogs(src),
-        *promotion_catalogs(src, today),
-        *group_catalogs(src),
-        *center_catalogs(src),
-    ]
+    return [*core_catalogs(src), *link_catalogs(src, today)]

@@ -15,7 +15,7 @@ from routebook.functions.text import id_from_text, person_name
 from routebook.operators.grouping import least_per_key, stacked
 from routebook.operators.lookups import enrich, optional, required
 from routebook.sinks import Table, Warehouse
-from routebook.sinks.merge import KeyedLoad
+from routebook.sinks.merge import Merge
 from routebook.sources import Sources
 
 AUDIT_TABLE = "catalog_edits"
@@ -28,8 +28,8 @@ AUDIT_COLUMNS = """
     log_id bigint, ip_address string, activity_code string, module_name string,
     load_type string, ingested_on date, ingested_at timestamp"""
 
-_MERGE = KeyedLoad(
-    keys=("instance", "module", "code", "modified_date"),
+_MERGE = Merge(
+    keys=("modified_date", "code", "module", "instance"),
     rank=("source_id",),
     winner=least_per_key,
     partition="to_date(modified_date)",

@@ -51,6 +51,11 @@ def audit_mapping_edits(spark: SparkSession, source_dir: str) -> DataFrame:
     return _merged(catalogs.mapping_catalogs, spark, source_dir)
 
 
+def audit_link_edits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Edits of where promotions and product groups apply, and of how centres are set up."""
+    return _merged(lambda src: catalogs.link_catalogs(src, TRIAL_RUN.today), spark, source_dir)
+
+
 def audit_product_edits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product edits, each with the activity that its editor logged in the same minute."""
     src, warehouse = open_trial(spark, source_dir)

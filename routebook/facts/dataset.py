@@ -10,14 +10,16 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routebook.dates import DayRange, RunDates
 from routebook.operators.grouping import stacked
+from routebook.parallel import side_by_side
 from routebook.sinks import Warehouse
-from routebook.sinks.merge import KeyedLoad
+from routebook.sinks.merge import Merge
 from routebook.sinks.table import on_days
 from routebook.sources import Sources
 
@@ -75,9 +77,11 @@ class SliceFact(Fact):
     tables: Mapping[str, tuple[str, ...]]
 
     def load(self, src: Sources, warehouse: Warehouse, run: RunDates) -> None:
-        for name, variant in self.tables.items():
-            table = warehouse.table(name, partition="business_date")
-            table.replace_days(self.rows(src, run, *variant), self.days(run))
+        def replace_slice(name: str) -> None:
+            rows = self.rows(src, run, *self.tables[name])
+            warehouse.table(name, partition="business_date").replace_days(rows, self.days(run))
+
+        side_by_side(src.spark, [partial(replace_slice, name) for name in self.tables])
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         return stacked(map(warehouse.read, self.tables))
@@ -85,10 +89,10 @@ class SliceFact(Fact):
 
 @dataclass(frozen=True)
 class MergedFact(Fact):
-    keyed: KeyedLoad
+    merge: Merge
 
     def load(self, src: Sources, warehouse: Warehouse, run: RunDates) -> None:
-        self.keyed.run(self.rows(src, run), warehouse, self.name, run.today)
+        self.merge.run(self.rows(src, run), warehouse, self.name, run.today)
 
 
 @dataclass(frozen=True)
@@ -107,7 +111,7 @@ class RollingCopy:
     write_mode: str = "overwrite"
 
     def refresh(self, warehouse: Warehouse, run: RunDates) -> None:
-        merged = warehouse.table(self.of.name, self.of.keyed.partition)
+        merged = warehouse.table(self.of.name, self.of.merge.partition)
         recent = merged.read(on_days(DayRange(first=run.days_ago(self.days))))
         warehouse.table(self.name).overwrite(recent)
 
@@ -136,10 +140,10 @@ def slice_fact(
 
 
 def merged_fact(
-    keyed: KeyedLoad, documents: Documents | None = None
+    merge: Merge, documents: Documents | None = None
 ) -> Callable[[Builder], MergedFact]:
     """Declare a fact whose load is merged into the stored rows by key."""
-    return lambda build: MergedFact(build.__name__, "merge", build, documents, keyed)
+    return lambda build: MergedFact(build.__name__, "merge", build, documents, merge)
 
 
 def rebuilt_fact(documents: Documents | None = None) -> Callable[[Builder], RebuiltFact]:

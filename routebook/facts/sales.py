@@ -16,7 +16,7 @@ from routebook.functions.text import spaced
 from routebook.operators.documents import with_lines
 from routebook.operators.grouping import greatest_per_key
 from routebook.operators.lookups import active, enrich, having, optional, required
-from routebook.sinks.merge import KeyedLoad
+from routebook.sinks.merge import Merge
 from routebook.sources import Sources
 
 CHAIN_STORE_COST_CENTER = "561"
@@ -33,8 +33,8 @@ def _new_or_undelivered(run: RunDates) -> Column:
 
 
 @merged_fact(
-    KeyedLoad(
-        keys=("instance", "reference_no", "product_code", "order_date"),
+    Merge(
+        keys=("product_code", "reference_no", "order_date", "instance"),
         rank=("loaded_at", "line_id"),
         partition="order_date",
     ),

@@ -15,7 +15,7 @@ from routebook.functions.clock import clock_text
 from routebook.operators.documents import with_lines
 from routebook.operators.grouping import greatest_per_key
 from routebook.operators.lookups import enrich, optional, required
-from routebook.sinks.merge import KeyedLoad
+from routebook.sinks.merge import Merge
 from routebook.sources import Sources
 
 OPEN_TRIP_DAYS = 30
@@ -57,8 +57,8 @@ def _settlements(src: Sources, doc_type: str) -> DataFrame:
 
 
 @merged_fact(
-    KeyedLoad(
-        keys=("instance", "trip_no", "center_code"),
+    Merge(
+        keys=("trip_no", "center_code", "instance"),
         rank=("trip_id",),
         partition="to_date(created_date)",
         keys_move=True,
@@ -90,8 +90,8 @@ trip_settlement_month = RollingCopy("trip_settlement_month", trip_settlement_ups
 
 
 @merged_fact(
-    KeyedLoad(
-        keys=("instance", "center_code", "route_code", "created_date", "payment_type"),
+    Merge(
+        keys=("created_date", "center_code", "route_code", "payment_type", "instance"),
         rank=("line_id",),
         partition="to_date(created_date)",
     )

@@ -83,7 +83,7 @@ def mobile_app_versions(src: Sources, run: RunDates) -> DataFrame:
     syncs = src.logs("SYNC").where("request_type = 'UserMaster'").where(run.days.covers("log_date"))
     versions = syncs.selectExpr(
         "instance", "user_id", "to_date(log_date) AS business_date", "version_code"
-    )
-    return enrich(
-        versions.distinct(), required(src.app_users, "user_id", "user_code", "first_name", "active")
-    )
+    ).distinct()
+    user = ("user_code", "first_name", "active")
+    named = enrich(versions, required(src.app_users, "user_id", *user))
+    return named.select(*versions.columns, *user)

@@ -42,8 +42,8 @@ def sales_center_master(src: Sources) -> DataFrame:
 @master(not_null("center_code"))
 def sales_center_addresses(src: Sources) -> DataFrame:
     """The active addresses of active centres."""
-    addresses = active(src.sales_centers).select("instance", "center_code", F.inline("addresses"))
-    return active(addresses).drop("active")
+    centers = active(src.table("sales_centers"))
+    return active(centers.select("instance", "center_code", F.inline("addresses"))).drop("active")
 
 
 def plant_links(src: Sources) -> DataFrame:

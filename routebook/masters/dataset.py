@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from routebook.dates import RunDates
 from routebook.operators.expectations import RuleCount, Rules
+from routebook.parallel import side_by_side
 from routebook.quality.publishing import publish
 from routebook.sinks import Warehouse
 from routebook.sources import Sources
@@ -41,11 +43,12 @@ class Master:
 
     def publish(self, src: Sources, warehouse: Warehouse, run: RunDates) -> list[RuleCount]:
         """Replace the dataset's tables. Rows that fail a rule stay; they are only counted."""
-        return [
-            count
-            for table in self.tables
-            for count in publish(warehouse, table, self.table_rows(src, run, table), self.rules)
-        ]
+
+        def replace_table(table: str) -> list[RuleCount]:
+            return publish(warehouse, table, self.table_rows(src, run, table), self.rules)
+
+        steps = [partial(replace_table, table) for table in self.tables]
+        return list(chain(*side_by_side(src.spark, steps)))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The dataset as last published."""

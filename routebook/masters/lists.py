@@ -18,7 +18,7 @@ from routebook.sources import Sources
 
 
 def _channel_levels(src: Sources) -> dict[str, DataFrame]:
-    return {level: active(src.entries(lov_type)) for level, lov_type in CHANNEL_LEVELS.items()}
+    return {level: active(src.list_rows(lov_type)) for level, lov_type in CHANNEL_LEVELS.items()}
 
 
 def complete_channel_paths(src: Sources) -> DataFrame:
@@ -28,7 +28,7 @@ def complete_channel_paths(src: Sources) -> DataFrame:
 
 def location_levels(src: Sources, regions: Sequence[str]) -> dict[str, DataFrame]:
     """The entries that may stand on each level of the location tree."""
-    places = src.entries("LOCATION")
+    places = src.list_rows("LOCATION")
     return {
         "country": active(places).where(F.col("lov_code") == COUNTRY),
         "region": places.where(F.col("lov_code").isin(*regions)),
@@ -62,7 +62,7 @@ def location_hierarchy(src: Sources) -> DataFrame:
 )
 def code_list_masters(src: Sources, lov_type: str) -> DataFrame:
     """Active plants and product tax keys, and all postal codes, which old addresses still use."""
-    entries = src.entries(lov_type).where("active OR lov_type = 'POSTAL_CODE'")
+    entries = src.list_rows(lov_type).where("active OR lov_type = 'POSTAL_CODE'")
     created = twelve_hour_text("created_date") if lov_type == "PLANT" else F.expr("string(NULL)")
     return entries.select(
         "instance", "lov_id", "lov_type", "lov_code", "lov_name", "active",

@@ -104,11 +104,8 @@ def scheme_channels(src: Sources, run: RunDates) -> DataFrame:
 @master(_HAS_CODE, dated=True)
 def scheme_locations(src: Sources, run: RunDates) -> DataFrame:
     """The locations of those schemes in force that also apply to a format channel."""
-    locations = applied_entries(src, "location_id", "LOCATION")
-    return enrich(
-        _scheme_targets(_schemes(src, run), locations, "location"),
-        having(scheme_channels.rows(src, run), "group_code"),
-    )
+    schemes = enrich(_schemes(src, run), having(scheme_channels.rows(src, run), "group_code"))
+    return _scheme_targets(schemes, applied_entries(src, "location_id", "LOCATION"), "location")
 
 
 @master(_HAS_CODE, dated=True)

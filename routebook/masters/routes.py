@@ -117,7 +117,7 @@ def presale_delivery_route_pairs(src: Sources) -> DataFrame:
     stops = enrich(
         active(src.links("ROUTE_RETAILER")), required(centers, "sales_center_id", "center_code")
     )
-    shop = ["instance", "center_code", "retailer_id"]
+    shop = ["retailer_id", "instance", "center_code"]
 
     def routes_per_shop(side: str, seller_type: int) -> DataFrame:
         served = enrich(
@@ -161,4 +161,7 @@ def presale_route_comparison(src: Sources) -> DataFrame:
         assignments(PRESALE_SELLER),
         delivered_by("first", FIRST_ENTITY),
         delivered_by("second", SECOND_ENTITY),
+    ).select(
+        *deliveries.columns, "first_center_code", "first_route_code", "second_center_code",
+        "second_route_code",
     )

@@ -13,7 +13,8 @@ from routebook.operators.lookups import Lookup, lacking
 from routebook.operators.sizing import MEGABYTE, row_bytes
 from routebook.scratch import checkpoint
 
-BROADCAST_HEADER_BYTES = 64 * MEGABYTE
+BROADCAST_BYTES = 64 * MEGABYTE
+ID_BLOCKS = 65_536
 
 
 def with_lines(
@@ -24,26 +25,40 @@ def with_lines(
     ``columns`` are SQL expressions on the line. With ``keep_empty`` a header without lines
     gives one row of nulls. With ``same_state`` a line must share its header's ``active`` flag.
 
-    The headers are computed and measured once. Their range of ids is pushed into the scan of
-    the lines, and if they prove small they are broadcast, so that the lines are not shuffled.
+    The headers are computed and measured at once, and their range of ids is pushed into the scan
+    of the lines. If they prove small they are broadcast and the lines are not shuffled at all.
     Otherwise this is an inner shuffle join, in which Spark can split a huge document.
     """
-    keys = ["instance", "header_id", *(["active"] if same_state else [])]
+    keys = ["header_id", "instance", *(["active"] if same_state else [])]
 
     def attach(headers: DataFrame) -> DataFrame:
         headers, measured = checkpoint(
-            headers,
-            size=F.sum(row_bytes(headers)),
-            first=F.min("header_id"),
-            last=F.max("header_id"),
+            headers, size=row_bytes(headers), first=F.min("header_id"), last=F.max("header_id")
         )
-        in_range = F.col("header_id").between(measured["first"], measured["last"])
-        candidates = lines.where(in_range).selectExpr(*keys, *columns)
-        small = (measured["size"] or 0) <= BROADCAST_HEADER_BYTES
-        matched = candidates.join(F.broadcast(headers) if small else headers, keys)
+        first, last = measured["first"] or 0, measured["last"] or 0
+        candidates = lines.where(F.col("header_id").between(first, last))
+        candidates = candidates.selectExpr(*keys, *columns)
+        if measured["size"] <= BROADCAST_BYTES:
+            matched = candidates = candidates.join(F.broadcast(headers), keys)
+        else:
+            candidates = _near(candidates, headers, block_width=(last - first) // ID_BLOCKS + 1)
+            matched = candidates.join(headers, keys)
         if not keep_empty:
             return matched
-        empty = lacking(matched if small else candidates, keys)(headers)
-        return matched.unionByName(empty, allowMissingColumns=True)
+        return matched.unionByName(lacking(candidates, keys)(headers), allowMissingColumns=True)
 
     return attach
+
+
+def _near(lines: DataFrame, headers: DataFrame, block_width: int) -> DataFrame:
+    """The lines in those blocks of ids that hold one of the headers.
+
+    Each instance numbers each kind of document in runs, so this drops most lines of other
+    documents before the shuffle.
+    """
+    block = F.expr(f"header_id div {block_width} AS _block")
+    blocks = headers.select(block, "instance").distinct()
+    blocks, measured = checkpoint(blocks, size=row_bytes(blocks))
+    if measured["size"] > BROADCAST_BYTES:
+        return lines
+    return lines.select("*", block).join(F.broadcast(blocks), blocks.columns, "semi").drop("_block")

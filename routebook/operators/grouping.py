@@ -17,22 +17,28 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return stacked(frames[:half]).unionByName(stacked(frames[half:]))
 
 
-def _packed(names: Sequence[str]) -> Column:
-    return F.expr("struct({})".format(", ".join(f"`{name}`" for name in names)))
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)
 
 
-def per_key(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+def packed(names: Sequence[str]) -> Column:
+    """The columns as one struct."""
+    return F.expr(f"struct({_listed(names)})")
+
+
+def per_key(rows: DataFrame, keys: Sequence[str], /, **measures: Column) -> DataFrame:
     """``groupBy(keys).agg(measures)`` for a result that is then joined on those keys.
 
-    Spark splits a hot join key only if both sides come straight from a shuffle. Grouping by
-    the keys as one struct keeps the join from reusing this shuffle, so it gets its own.
+    Spark splits a hot join key only if both sides come straight from a shuffle. Grouping by a
+    hash of the keys as well keeps the join from reusing this shuffle, so it gets its own. Where
+    the aggregation has to sort, the hash also settles most comparisons with one number.
     Without measures the result is the distinct keys.
     """
-    key = _packed(keys).alias("_key")
+    digest = F.expr(f"xxhash64({_listed(keys)}) AS _digest")
     if not measures:
-        return rows.select(key).distinct().select("_key.*")
+        return rows.select(digest, *keys).distinct().drop("_digest")
     named = [measure.alias(name) for name, measure in measures.items()]
-    return rows.groupBy(key).agg(*named).select("_key.*", *measures)
+    return rows.groupBy(digest, *keys).agg(*named).drop("_digest")
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -52,7 +58,7 @@ def _one_per_key(
     pick: Callable[[Column, Column], Column],
 ) -> DataFrame:
     values = [name for name in rows.columns if name not in keys]
-    return per_key(rows, keys, _row=pick(_packed(values), _packed(by))).select(*keys, "_row.*")
+    return per_key(rows, keys, _row=pick(packed(values), packed(by))).select(*keys, "_row.*")
 
 
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:

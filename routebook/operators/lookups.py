@@ -81,7 +81,8 @@ def _partners(
         key = [key]
     if not isinstance(key, Mapping):
         key = {name: name for name in key}
-    key = {"instance": "instance", **key}
+    # The instance comes last: a sort is fast when its first column tells most rows apart.
+    key = {own: other for own, other in key.items() if own != "instance"} | {"instance": "instance"}
     selected = {**key, **{name: name for name in columns}}
     for name, value in derived.items():
         if isinstance(value, Column):

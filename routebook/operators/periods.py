@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.functions.clock import local_time
-from routebook.operators.grouping import greatest_per_key, per_key
+from routebook.operators.grouping import per_key
 from routebook.operators.lookups import enrich, required
 
 
@@ -23,35 +22,38 @@ def open_ended(terms: DataFrame) -> DataFrame:
     return terms.where("effective_to IS NULL")
 
 
-def in_force_at(moments: DataFrame, terms: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
-    """The term in force for each distinct key and time ``at`` in ``moments`` that has one.
+def with_term_in_force(rows: DataFrame, terms: DataFrame, key: str, at: str) -> DataFrame:
+    """Each distinct row with the ``term_value`` in force for its key at the time ``at``.
 
-    Of overlapping terms the one that began last wins, then the greatest ``term_id``.
+    Of overlapping terms the one that began last wins, then the greatest ``term_id``; without
+    any the value is null. ``rows`` are read twice.
 
-    Joining on the key alone would pair all of a key's moments with all of its terms. Instead
-    terms are cut into the days that are asked about, and of those that cover the same part of
-    a day only the winner is kept. A moment then meets one term for the whole day, plus those
-    that begin or end in the course of that day.
+    Joining on the key alone would pair all of a key's rows with all of its terms. Instead terms
+    are cut into the days that are asked about, and of those that cover the same part of a day
+    only the winner is kept. A row then meets one term for the whole day, plus those that begin
+    or end in the course of that day.
     """
-    keys = ["instance", *keys]
-    rank = ["effective_from", "term_id"]
-    moments = moments.select(*keys, at, F.to_date(at).alias("day")).distinct()
-
-    asked = per_key(moments, keys, days=F.collect_set("day"))
-    overlapped = F.filter(
-        "days",
-        lambda day: day.between(
-            F.to_date("effective_from"), F.coalesce(F.to_date("effective_to"), day)
-        ),
-    )
-    midnight = F.col("day").cast("timestamp_ntz")
+    keys = [key, "instance"]
+    dated = rows.withColumn("day", F.to_date(at))
+    asked = per_key(dated, keys, days=F.collect_set("day"))
+
+    overlapped = "d BETWEEN to_date(effective_from) AND nvl(to_date(effective_to), d)"
+    midnight = "CAST(day AS timestamp_ntz)"
     pieces = (
         enrich(terms, required(asked, keys, "days"))
-        .select(*terms.columns, F.explode(overlapped).alias("day"))
-        .withColumn("opens", F.greatest("effective_from", midnight))
-        .withColumn("closes", F.least("effective_to", midnight + F.expr("interval 1 day")))
+        .withColumn("day", F.expr(f"explode(filter(days, d -> {overlapped}))"))
+        .selectExpr(
+            f"{key} AS term_key", "instance AS term_instance", "day AS term_day",
+            f"greatest(effective_from, {midnight}) AS opens",
+            f"least(effective_to, {midnight} + interval 1 day) AS closes",
+            "struct(effective_from, term_id, term_value) AS term",
+        )
     )
-    contenders = greatest_per_key(pieces, [*keys, "day", "opens", "closes"], rank)
+    contenders = per_key(pieces, pieces.drop("term").columns, term=F.max("term"))
 
-    covering = moments.join(contenders, [*keys, "day"]).where(f"{at} BETWEEN opens AND closes")
-    return greatest_per_key(covering.select(at, *terms.columns), [*keys, at], rank)
+    covers = F.expr(
+        f"""{key} = term_key AND day = term_day AND instance = term_instance
+        AND {at} BETWEEN opens AND closes"""
+    )
+    candidates = dated.join(contenders, covers, "left")
+    return per_key(candidates, rows.columns, term_value=F.max("term")["term_value"])

@@ -29,6 +29,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """An upper estimate of the memory that each flat row takes in a join's hash table."""
+    """An aggregate: at most how much memory flat ``rows`` take in a join's hash table."""
     texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    return F.expr(" + ".join([f"{64 + 16 * len(rows.columns)}L", *texts]))
+    each = " + ".join([f"{64 + 16 * len(rows.columns)}L", *texts])
+    return F.expr(f"nvl(sum({each}), 0)")

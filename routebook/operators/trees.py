@@ -31,7 +31,7 @@ def paths_down(levels: Mapping[str, DataFrame], *, complete: bool = False) -> Da
     paths = labelled(upward[0])
     for child, parent in pairwise(upward):
         parents, key = labelled(parent), f"{parent}_id"
-        paths = parents.join(paths.withColumnRenamed("lov_parent_id", key), ["instance", key])
+        paths = parents.join(paths.withColumnRenamed("lov_parent_id", key), [key, "instance"])
         if not complete:
             childless = enrich(parents, lacking(levels[child], {key: "lov_parent_id"}))
             paths = paths.unionByName(childless, allowMissingColumns=True)

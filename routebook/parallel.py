@@ -22,6 +22,8 @@ def side_by_side(
 
     After a failure no further step starts. Those under way finish, then the error is raised.
     """
+    if width == 1 or len(steps) == 1:
+        return [step() for step in steps]
     failed = Event()
 
     def attempt(step: Callable[[], T]) -> T | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from routebook.archive.histories import HISTORIES, archive_all
 from routebook.audit.feed import audit_window, load_audit
 from routebook.dates import RunDates
 from routebook.masters.catalog import LAYERS, MASTERS
+from routebook.masters.dataset import Master
 from routebook.parallel import DEFAULT_WIDTH, side_by_side
 from routebook.plans.progress import Progress
 from routebook.quality.publishing import record_counts
@@ -26,6 +28,18 @@ class _Published(NamedTuple):
     layer: int
 
 
+def publish_masters(
+    datasets: Sequence[Master],
+    src: Sources,
+    warehouse: Warehouse,
+    run: RunDates,
+    width: int = DEFAULT_WIDTH,
+) -> None:
+    """Replace the tables of ``datasets`` and record how they fared against their rules."""
+    steps = [partial(dataset.publish, src, warehouse, run) for dataset in datasets]
+    record_counts(warehouse, list(chain(*side_by_side(src.spark, steps, width))), run.today)
+
+
 def run_masters(
     src: Sources,
     warehouse: Warehouse,
@@ -43,8 +57,7 @@ def run_masters(
     src.check()
 
     def publish_layer(number: int) -> None:
-        steps = [partial(dataset.publish, src, warehouse, run) for dataset in LAYERS[number]]
-        record_counts(warehouse, list(chain(*side_by_side(src.spark, steps, width))), run.today)
+        publish_masters(LAYERS[number], src, warehouse, run, width)
 
     def create_histories() -> None:
         for history in HISTORIES:

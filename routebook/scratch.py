@@ -31,12 +31,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Compute ``rows`` once and cut their lineage, taking aggregates in the same pass."""
+def computed_once(rows: DataFrame) -> DataFrame:
+    """``rows`` computed now into a reliable checkpoint, which cuts their lineage."""
     shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``computed_once``, with the values of aggregates taken in the same pass."""
     seen = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return rows.observe(seen, *named).checkpoint(), seen.get
+    return computed_once(rows.observe(seen, *named)), seen.get
 
 
 @contextmanager

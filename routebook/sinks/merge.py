@@ -1,63 +1,34 @@
-"""Merging rows into a table by key, rewriting only the parts that the keys touch."""
+"""Merging rows into a table by key, rewriting only the parts in which something changes."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from routebook.dates import DayRange
-from routebook.operators.grouping import greatest_per_key
+from routebook.operators.grouping import greatest_per_key, packed
+from routebook.parallel import side_by_side
 from routebook.scratch import staged
 from routebook.sinks.table import Table, Warehouse
 
 
-def parts_of(table: Table, rows: DataFrame) -> set[str]:
-    """The parts of ``table`` that ``rows`` belong to."""
-    return set(rows.agg(F.collect_set(table.part())).first()[0])
+@dataclass(frozen=True)
+class Merge:
+    """Replaces the stored rows of equal key, adds the new keys and keeps the rest.
 
+    Of the source rows of one key, ``winner`` picks one by the ``rank`` columns, which are not
+    stored. The ``keep`` columns retain their stored value on a match.
 
-def merge(
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    *,
-    keep: Sequence[str] = (),
-    keys_move: bool = False,
-) -> None:
-    """Replace the stored rows of equal key, add the new keys and keep the rest.
+    A row with a null in its key could never be matched again and would pile up run after run.
+    It goes to the table ``<name>_set_aside`` instead, under the day of the run.
 
-    ``rows`` must have one row per key and no null in a key. The ``keep`` columns retain their
-    stored value on a match. Unless ``keys_move``, the table's partition must follow from the
-    key, and only the parts that ``rows`` fall into are searched for matches.
-    """
-    if not table.exists():
-        table.overwrite(rows)
-        return
-    keys = list(keys)
-    placed = rows.unionByName(table.read().join(rows, keys, "left_semi")) if keys_move else rows
-    touched = parts_of(table, placed)
-    if not touched:
-        return
-    stored = table.read(touched.__contains__)
-    untouched = stored.join(rows, keys, "left_anti")
-    if keep:
-        earlier = stored.select(*keys, F.struct(*keep).alias("_stored"))
-        kept = {name: F.nvl2("_stored", f"_stored.{name}", name) for name in keep}
-        rows = rows.join(earlier, keys, "left").withColumns(kept).drop("_stored")
-    table.replace_parts(untouched.unionByName(rows), touched.__contains__)
-
-
-@dataclass(frozen=True)
-class KeyedLoad:
-    """How raw rows, with repeated and incomplete keys, are merged into a table.
-
-    Of the rows of one key, ``winner`` picks one by the ``rank`` columns, which are not stored.
-    A row with a null in its key could never be matched again and would pile up run after run;
-    it goes to the table ``<name>_set_aside`` instead, under the day of the run.
+    Unless ``keys_move``, the ``partition`` must follow from the key, and only the parts that the
+    source rows fall into are searched for matches.
     """
 
     keys: Sequence[str]
@@ -68,13 +39,55 @@ class KeyedLoad:
     keys_move: bool = False
 
     def run(self, rows: DataFrame, warehouse: Warehouse, name: str, run_day: date) -> None:
-        complete = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in self.keys))
-        with staged(rows) as source:
-            aside = source.where(~complete).withColumn("set_aside_on", F.lit(run_day))
-            side_table = warehouse.table(f"{name}_set_aside", "set_aside_on")
-            side_table.replace_days(aside, DayRange.of(run_day))
+        table = warehouse.table(name, self.partition)
+        side_table = warehouse.table(f"{name}_set_aside", "set_aside_on")
+
+        # Rows without a full key do not compete: their own rank sets each of them apart.
+        incomplete = F.expr(" OR ".join(f"{key} IS NULL" for key in self.keys))
+        apart = rows.withColumn("_apart", F.when(incomplete, packed(self.rank)))
+        winners = self.winner(apart, [*self.keys, "_apart"], self.rank).select(*rows.columns)
+
+        seen = Observation()
+        parts = F.collect_set(F.when(~incomplete, table.part())).alias("parts")
+        with staged(winners.observe(seen, parts)) as source:
+            complete = source.where(~incomplete).drop(*self.rank)
+            aside = source.where(incomplete).withColumn("set_aside_on", F.lit(run_day))
+            writes = (
+                partial(self._apply, table, complete, set(seen.get["parts"])),
+                partial(side_table.replace_days, aside, DayRange.of(run_day)),
+            )
+            side_by_side(warehouse.spark, writes)
+
+    def _apply(self, table: Table, rows: DataFrame, parts: set[str]) -> None:
+        if not table.parts():
+            table.replace_parts(rows, parts.__contains__)
+            return
+        changed = self._changed_parts(table, rows, parts)
+        if not changed:
+            return
+        keys = list(self.keys)
+        stored = table.read(changed.__contains__)
+        rows = rows.where(table.in_parts(changed))
+        unmatched = stored.join(rows, keys, "left_anti")
+        if self.keep:
+            earlier = stored.select(*keys, packed(self.keep).alias("_stored"))
+            kept = {name: F.nvl2("_stored", f"_stored.{name}", name) for name in self.keep}
+            rows = rows.join(earlier, keys, "left").withColumns(kept).drop("_stored")
+        table.replace_parts(unmatched.unionByName(rows), changed.__contains__)
 
-            winners = self.winner(source.where(complete), self.keys, self.rank).drop(*self.rank)
-            ordered = winners.select(*(name for name in rows.columns if name not in self.rank))
-            table = warehouse.table(name, self.partition)
-            merge(table, ordered, self.keys, keep=self.keep, keys_move=self.keys_move)
+    def _changed_parts(self, table: Table, rows: DataFrame, parts: set[str]) -> set[str]:
+        """The parts that gain a row, have one altered, or lose one to another part."""
+        keys, part = list(self.keys), table.part().alias("part")
+        values = packed(rows.drop(*keys, *self.keep).columns).alias("values")
+        stored = table.read(parts.__contains__)
+        earlier = stored.select(*keys, values.alias("old_values"), part.alias("old_part"))
+        changed = (
+            rows.select(*keys, values, part)
+            .join(earlier, keys, "left")
+            .where("values IS DISTINCT FROM old_values")
+            .selectExpr("explode(array(part, old_part)) AS part")
+        )
+        if self.keys_move:
+            elsewhere = table.read(lambda name: name not in parts)
+            changed = changed.union(elsewhere.join(rows, keys, "left_semi").select(part))
+        return {row.part for row in changed.dropna().distinct().collect()}

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
@@ -30,7 +30,7 @@ from routebook.folders import Folder
 from routebook.operators.sizing import MEGABYTE, input_bytes
 
 # A load computed from less than this shares one folder instead of leaving a tiny file per part.
-SHARED_FOLDER_BYTES = 128 * MEGABYTE
+SHARED_FOLDER_BYTES = 64 * MEGABYTE
 NULL_PART = "none"
 
 PartFilter = Callable[[str], bool]
@@ -62,6 +62,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, partition: str | None = None) -> None:
         self.spark, self.path, self.partition = spark, path, partition
+        self._part_sql = f"nvl(string({partition or 'null'}), '{NULL_PART}')"
         self._versions = Folder(spark, f"{path}/_versions")
 
     def exists(self) -> bool:
@@ -69,7 +70,16 @@ class Table:
 
     def part(self) -> Column:
         """The name of the part that a row belongs to."""
-        return F.expr(f"nvl(string({self.partition or 'null'}), '{NULL_PART}')")
+        return F.expr(self._part_sql)
+
+    def in_parts(self, parts: Iterable[str]) -> Column:
+        """Whether a row belongs to one of ``parts``, of which there must be at least one."""
+        names = ", ".join(f"'{part}'" for part in sorted(parts))
+        return F.expr(f"{self._part_sql} IN ({names})")
+
+    def parts(self) -> set[str]:
+        """The parts that are stored."""
+        return set().union(*self._current().parts_by_folder.values())
 
     def read(self, parts: PartFilter | None = None) -> DataFrame:
         """The current rows; with ``parts``, only those folders are opened that hold them."""
@@ -102,25 +112,28 @@ class Table:
         self.replace_parts(rows, on_days(days))
 
     def clear_days(self, days: DayRange) -> None:
-        self.replace_days(self.read().limit(0), days)
+        self.replace_days(self.read(lambda _: False), days)
 
     def replace_parts(self, rows: DataFrame, replaced: PartFilter) -> None:
         """Make ``rows`` the whole content of the selected parts and keep all others."""
         version, rows = self._conform(rows)
-        folders = self._write(rows)
-        strays = [part for parts in folders.values() for part in parts if not replaced(part)]
-        if strays:
-            raise OutsideSliceError(f"{self.path}: rows of {strays} lie outside the slice")
+        offered = Observation()
+        rows = rows.observe(offered, F.collect_set(self.part()).alias("parts"))
 
-        shared = {}
+        kept, shared = {}, {}
         for folder, parts in version.parts_by_folder.items():
             if not any(map(replaced, parts)):
-                folders[folder] = parts
+                kept[folder] = parts
             elif not all(map(replaced, parts)):
                 shared[folder] = parts
         if shared:
-            folders |= self._write(self._scan(version, shared, lambda part: not replaced(part)))
-        self._commit(replace(version, parts_by_folder=folders))
+            rows = rows.union(self._scan(version, shared, lambda part: not replaced(part)))
+        written = self._write(rows)
+
+        strays = sorted(part for part in offered.get["parts"] if not replaced(part))
+        if strays:
+            raise OutsideSliceError(f"{self.path}: rows of {strays} lie outside the slice")
+        self._commit(replace(version, parts_by_folder=kept | written))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not use, including those of a running write."""
@@ -179,7 +192,7 @@ class Table:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in opened))
         unwanted = {part for parts in opened.values() for part in parts if not wanted(part)}
-        return rows.where(~self.part().isin(*unwanted)) if unwanted else rows
+        return rows.where(~self.in_parts(unwanted)) if unwanted else rows
 
 
 @dataclass(frozen=True)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from routebook.codes import SKU_LEVEL
 from routebook.functions.clock import local_time
 from routebook.operators.sizing import broadcast_if_small
+from routebook.parallel import side_by_side
 from routebook.session import split_skewed_joins
 from routebook.sources.schemas import DAILY_EXTRACTS, SCHEMAS
 
@@ -56,11 +57,12 @@ class Sources:
         arrived = F.col("loaded_at") < local_time(cutoff)
         return self.replacing(doc_headers=self.doc_headers.where(arrived))
 
-    def check(self, names: Iterable[str] = DAILY_EXTRACTS) -> None:
+    def check(self, names: Sequence[str] = DAILY_EXTRACTS) -> None:
         """Raise one error that lists every missing or retyped column; extra columns are fine."""
         problems = []
-        for name in names:
-            stored = dict(self._inspect(name).dtypes)
+        extracts = side_by_side(self.spark, [partial(self._inspect, name) for name in names])
+        for name, extract in zip(names, extracts, strict=True):
+            stored = dict(extract.dtypes)
             for field in StructType.fromDDL(SCHEMAS[name]):
                 expected, found = field.dataType.simpleString(), stored.get(field.name, "missing")
                 if found != expected:
@@ -113,9 +115,13 @@ class Sources:
         return self.products.where(F.col("product_level") == SKU_LEVEL)
 
     def entries(self, lov_type: str) -> DataFrame:
-        """One code list."""
+        """One code list, to look values up in."""
         return self.list_values.where(F.col("lov_type") == lov_type)
 
+    def list_rows(self, lov_type: str) -> DataFrame:
+        """One code list as rows in their own right, not marked for broadcast."""
+        return self.table("list_values").where(F.col("lov_type") == lov_type)
+
     def terms(self, term_type: str) -> DataFrame:
         """Prices, discounts, schemes, taxes or taggings."""
         return self.table("product_terms").where(F.col("term_type") == term_type)

@@ -48,6 +48,7 @@ def start_chains(
             AND hour = {parent}_hour AND {child}_time >= {parent}_time
             AND {child}_time <= {parent}_time + interval 1 hour"""
         )
+        # Only one event time may go on into the next join.
         chains = chains.join(children, follows, "left").drop("hour", f"{parent}_time")
 
     links = [f"{level}_{part}" for level in CHANNEL_LEVELS for part in ("change_id", "code")]

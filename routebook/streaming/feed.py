@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from routebook.codes import CHANNEL_LEVELS
+from routebook.session import using_settings
 from routebook.sinks import Warehouse
 from routebook.sources.schemas import SCHEMAS
 
@@ -19,7 +20,16 @@ HOUR_MS = 3_600_000
 LATENESS_MS = HOUR_MS
 LATENESS = f"{LATENESS_MS} milliseconds"
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Unless the session says otherwise, state lives in RocksDB, where a backlog cannot fill the heap,
+# with one store per join partition instead of four.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
@@ -70,11 +80,10 @@ class StreamTarget:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = self.path(f"_checkpoints/{name}")
         writer = writer.trigger(**trigger).option("checkpointLocation", checkpoint)
+        spark = self.warehouse.spark
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings as it starts, so they can be put back at once.
-        settings = self.warehouse.spark.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
+        with using_settings(spark, settings):
             return writer.start()
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
