@@ -18,6 +18,7 @@ from routebook.masters.catalog import MASTERS
 from routebook.parallel import DEFAULT_WIDTH
 from routebook.plans import run_facts, run_masters
 from routebook.plans.masters_run import publish_masters
+from routebook.quality.losses import late_documents, link_health
 from routebook.quality.source_checks import check_extracts, publish_usable_visit_plans
 from routebook.reports import report_frame
 from routebook.session import build_session
@@ -92,11 +93,14 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Check the extracts' columns and data-quality rules, and publish the usable visit plans."""
-    src, warehouse, run = _setting(spark, options)
+    """Check the extracts' columns, rules, links and arrivals into <target>/checks."""
+    src, run = _sources(spark, options), _dates(options)
+    warehouse = Warehouse(spark, f"{options.target}/checks")
     src.check()
     check_extracts(src, warehouse, run)
     publish_usable_visit_plans(src, warehouse, run)
+    warehouse.table("link_health").overwrite(link_health(src))
+    warehouse.table("late_documents").overwrite(late_documents(src))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

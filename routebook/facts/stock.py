@@ -33,10 +33,6 @@ def goods_receipt_trays(src: Sources, receipts: DataFrame) -> DataFrame:
     """Goods received, with each of five quantities in trays and in leftover pieces."""
     heading = ("instance", "business_date", "center_code", "reference_no")
     receipts = enrich(receipts, optional(src.sales_centers, "sales_center_id", "center_code"))
-    packed_skus = enrich(
-        active(tray_packs(src)).where("pack_size > 0"),
-        required(src.skus, "product_id", "product_code", "full_description"),
-    )
     split = [
         convert(quantity, "pack_size").alias(f"{name}_{unit}")
         for name, quantity in RECEIPT_QUANTITIES.items()
@@ -45,7 +41,8 @@ def goods_receipt_trays(src: Sources, receipts: DataFrame) -> DataFrame:
     return enrich(
         receipts.select(*heading, "header_id"),
         with_lines(src.doc_lines, "product_id", *RECEIPT_QUANTITIES.values()),
-        required(packed_skus, "product_id", "product_code", "full_description", "pack_size"),
+        required(src.skus, "product_id", "product_code", "full_description"),
+        required(active(tray_packs(src)).where("pack_size > 0"), "product_id", "pack_size"),
     ).select(*heading, "product_code", "full_description", *split)
 
 
@@ -106,10 +103,6 @@ def stock_count_variance(src: Sources, counts: DataFrame) -> DataFrame:
         required(_centers_with_warehouse(src), "sales_center_id", "center_code", "warehouse_code"),
     )
     product = ["instance", "product_id", "active"]
-    packed_products = enrich(
-        tray_packs(src).select(*product, "pack_size").distinct(),
-        required(src.products, product, "product_code"),
-    )
     reason = {"reason_id": "lov_id", "active": "active"}
     return enrich(
         counts.select(*heading, "header_id").distinct(),
@@ -117,7 +110,8 @@ def stock_count_variance(src: Sources, counts: DataFrame) -> DataFrame:
             src.doc_lines, "product_id", "reason_id", "qty", "excess_qty", "missing_qty",
             "unit_price", "line_value", "active",
         ),
-        required(packed_products, product, "product_code", "pack_size"),
+        required(src.products, product, "product_code"),
+        required(tray_packs(src).select(*product, "pack_size").distinct(), product, "pack_size"),
         optional(src.entries("REASON"), reason, reason_code="lov_code"),
     ).select(*heading, "product_code", "reason_code", *_count_measures()).distinct()
 

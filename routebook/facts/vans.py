@@ -44,12 +44,12 @@ def van_stock_proposals(src: Sources, proposals: DataFrame, status: str) -> Data
         required(src.app_users, "user_id", "user_code", "route_id"),
         required(routes, _ROUTE_OF_CENTER, "route_code", "cost_center"),
     )
-    priced = enrich(src.products, optional(base_piece_prices(src), "product_id", "term_value"))
     pieces, price = F.expr("qty * conversion_qty"), F.col("term_value")
     return enrich(
         proposals.select(*heading, "header_id"),
         with_lines(src.doc_lines, "product_id", "qty", "conversion_qty", keep_empty=True),
-        optional(priced, "product_id", "product_code", "term_value"),
+        optional(src.products, "product_id", "product_code", known_id="product_id"),
+        optional(base_piece_prices(src), {"known_id": "product_id"}, "term_value"),
     ).select(
         *heading, "product_code", whole(pieces).alias("pieces"),
         price.cast("decimal(18,2)").alias("base_price"),

@@ -10,6 +10,9 @@ A lookup names its table, its key and the columns it brings. The key is a column
 columns, or a mapping from the rows' columns to the table's. ``instance`` is always part of it,
 so no job can join one tenant's rows to another's. Positional columns keep their name; keyword
 columns are renamed or computed. Null keys match nothing.
+
+Spark splits a hot key only where both sides of a join come straight from a shuffle. So look up
+two tables on the same key one after the other, rather than joining them to each other first.
 """
 
 from __future__ import annotations

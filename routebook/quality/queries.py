@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routebook.quality import source_checks
+from routebook.quality import losses, source_checks
 from routebook.quality.publishing import RULE_COUNTS
+from routebook.sources import Sources
 from routebook.trial import TRIAL_RUN, open_trial
 
 
@@ -22,3 +23,13 @@ def expectation_drop(spark: SparkSession, source_dir: str) -> DataFrame:
     source_checks.publish_usable_visit_plans(src, warehouse, TRIAL_RUN)
     verdicts = warehouse.read(f"{source_checks.USABLE_VISIT_PLANS}_verdicts")
     return verdicts.select("instance", "mapping_id", "kept", "failed_rules")
+
+
+def late_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The days whose documents kept arriving after the run that loaded them."""
+    return losses.late_documents(Sources.from_folder(spark, source_dir))
+
+
+def link_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per id column, how many rows name nothing, a missing row or an inactive row."""
+    return losses.link_health(Sources.from_folder(spark, source_dir))

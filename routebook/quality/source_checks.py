@@ -67,15 +67,17 @@ def _tray_voucher_lines(src: Sources) -> DataFrame:
 
 
 def check_extracts(src: Sources, warehouse: Warehouse, run: RunDates) -> None:
-    """Publish the watched datasets whole, under ``checked/``, and record their rule counts."""
+    """Publish the watched datasets whole and record their rule counts.
+
+    ``warehouse`` must not be the one that holds the masters, which use some of the same names.
+    """
     datasets = {
         "retailers": src.retailers,
         "skus": src.skus,
         "visit_plans": _visit_plans(src),
         "tray_vouchers": _tray_voucher_lines(src),
     }
-    checked = Warehouse(warehouse.spark, f"{warehouse.root}/checked")
-    steps = [partial(publish, checked, name, datasets[name], WARNINGS[name]) for name in WARNINGS]
+    steps = [partial(publish, warehouse, name, datasets[name], WARNINGS[name]) for name in WARNINGS]
     record_counts(warehouse, list(chain(*side_by_side(src.spark, steps))), run.today)
 
 

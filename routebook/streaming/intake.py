@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routebook.codes import NATIONAL
@@ -16,6 +17,8 @@ from routebook.streaming.feed import (
 INTAKE = "channel_intake"
 UNIQUE_CHANGES = "unique_channel_changes"
 
+SALTS = 256
+
 
 def start_intake(
     changes: DataFrame, target: StreamTarget, instance: str = NATIONAL
@@ -32,12 +35,17 @@ def start_dedupe(changes: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Store one change per entry and instant.
 
     Keys more than the tolerated lateness behind the newest change are forgotten, which bounds
-    the state; a change that comes later than that is not stored.
+    the state; a change that comes later than that is not stored. A sender stuck on one change
+    can flood a key, so its copies are thinned out under several salts before they meet.
     """
+    key = ["instance", "node_id", "event_time"]
     rows = (
         with_event_time(changes.where("event_ms IS NOT NULL"))
         .select("instance", "node_id", "event_ms", "event_time", "change_id")
         .withWatermark("event_time", LATENESS)
-        .dropDuplicates(["instance", "node_id", "event_time"])
+        .withColumn("salt", F.pmod(F.hash("change_id"), F.lit(SALTS)))
+        .dropDuplicates([*key, "salt"])
+        .drop("salt")
+        .dropDuplicates(key)
     )
     return target.append(UNIQUE_CHANGES, rows)
