@@ -20,7 +20,6 @@ from routebook.operators.grouping import stacked
 from routebook.parallel import side_by_side
 from routebook.sinks import Warehouse
 from routebook.sinks.merge import Merge
-from routebook.sinks.table import on_days
 from routebook.sources import Sources
 
 Builder = Callable[..., DataFrame]
@@ -111,8 +110,7 @@ class RollingCopy:
     write_mode: str = "overwrite"
 
     def refresh(self, warehouse: Warehouse, run: RunDates) -> None:
-        merged = warehouse.table(self.of.name, self.of.merge.partition)
-        recent = merged.read(on_days(DayRange(first=run.days_ago(self.days))))
+        recent = warehouse.read(self.of.name, DayRange(first=run.days_ago(self.days)))
         warehouse.table(self.name).overwrite(recent)
 
     def read(self, warehouse: Warehouse) -> DataFrame:

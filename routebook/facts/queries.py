@@ -206,7 +206,7 @@ def day_slice_replace(spark: SparkSession, source_dir: str) -> DataFrame:
     table.overwrite(dated(src.as_of(earlier_run(1).cutoff).doc_headers))
     for _ in range(2):
         table.replace_days(headers_of(TRIAL_RUN.refresh_days), TRIAL_RUN.refresh_days)
-    table.clear_days(DayRange.of(TRIAL_RUN.days_ago(3)))
+    table.replace_days(dated(src.doc_headers).where("false"), DayRange.of(TRIAL_RUN.days_ago(3)))
     offered = DayRange(TRIAL_RUN.days_ago(7), TRIAL_RUN.days_ago(6))
     try:
         table.replace_days(headers_of(offered), DayRange.of(offered.last))

@@ -14,7 +14,7 @@ from routebook.dates import DayRange
 from routebook.operators.grouping import greatest_per_key, packed
 from routebook.parallel import side_by_side
 from routebook.scratch import staged
-from routebook.sinks.table import Table, Warehouse
+from routebook.sinks.table import Table, Warehouse, in_parts, part_name
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class Merge:
         winners = self.winner(apart, [*self.keys, "_apart"], self.rank).select(*rows.columns)
 
         seen = Observation()
-        parts = F.collect_set(F.when(~incomplete, table.part())).alias("parts")
+        parts = F.collect_set(F.when(~incomplete, F.expr(part_name(self.partition)))).alias("parts")
         with staged(winners.observe(seen, parts)) as source:
             complete = source.where(~incomplete).drop(*self.rank)
             aside = source.where(incomplete).withColumn("set_aside_on", F.lit(run_day))
@@ -67,7 +67,7 @@ class Merge:
             return
         keys = list(self.keys)
         stored = table.read(changed.__contains__)
-        rows = rows.where(table.in_parts(changed))
+        rows = rows.where(in_parts(self.partition, changed))
         unmatched = stored.join(rows, keys, "left_anti")
         if self.keep:
             earlier = stored.select(*keys, packed(self.keep).alias("_stored"))
@@ -77,7 +77,7 @@ class Merge:
 
     def _changed_parts(self, table: Table, rows: DataFrame, parts: set[str]) -> set[str]:
         """The parts that gain a row, have one altered, or lose one to another part."""
-        keys, part = list(self.keys), table.part().alias("part")
+        keys, part = list(self.keys), F.expr(part_name(self.partition)).alias("part")
         values = packed(rows.drop(*keys, *self.keep).columns).alias("values")
         stored = table.read(parts.__contains__)
         earlier = stored.select(*keys, values.alias("old_values"), part.alias("old_part"))

@@ -1,8 +1,8 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting Parquet in place shows readers half a table and loses data if the job stops. So
-every write goes to a new folder, and only then a small numbered version file names the folders
-that make up the table::
+every write goes to a new folder, and only then a small numbered version file says which folder
+serves which part of the table::
 
     visit_details/
         _versions/0000000002.json
@@ -27,25 +27,34 @@ from pyspark.sql.types import StructType
 
 from routebook.dates import DayRange
 from routebook.folders import Folder
+from routebook.operators.grouping import stacked
 from routebook.operators.sizing import MEGABYTE, input_bytes
 
-# A load computed from less than this shares one folder instead of leaving a tiny file per part.
+# A load computed from less than this keeps its parts in one folder, not in a tiny file each.
 SHARED_FOLDER_BYTES = 64 * MEGABYTE
+
+# Readers filter a shared folder that has lost parts. Beyond this many, such folders are combined.
+MAX_TRIMMED_FOLDERS = 8
+
 NULL_PART = "none"
 
 PartFilter = Callable[[str], bool]
+PartsByFolder = dict[str, list[str]]
 
 
 class OutsideSliceError(ValueError):
     """The rows offered as replacement for a slice do not all belong to it."""
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict | None = None
-    parts_by_folder: dict[str, list[str]] = field(default_factory=dict)
-    batches: list[str] = field(default_factory=list)
+def part_name(partition: str | None) -> str:
+    """SQL for the name of the part that a row belongs to."""
+    return f"nvl(string({partition or 'NULL'}), '{NULL_PART}')"
+
+
+def in_parts(partition: str | None, parts: Iterable[str]) -> Column:
+    """Whether a row belongs to one of ``parts``, of which there must be at least one."""
+    names = ", ".join(f"'{part}'" for part in sorted(parts))
+    return F.expr(f"{part_name(partition)} IN ({names})")
 
 
 def on_days(days: DayRange) -> PartFilter:
@@ -53,119 +62,121 @@ def on_days(days: DayRange) -> PartFilter:
     return lambda part: part != NULL_PART and date.fromisoformat(part) in days
 
 
+@dataclass(frozen=True)
+class _Version:
+    """``trimmed`` folders hold more parts than they serve; ``batches`` are the named appends."""
+
+    number: int
+    schema: dict
+    partition: str | None
+    folders: PartsByFolder = field(default_factory=dict)
+    trimmed: list[str] = field(default_factory=list)
+    batches: list[str] = field(default_factory=list)
+
+    def only(self, wanted: PartFilter) -> _Version:
+        selected = {folder: list(filter(wanted, parts)) for folder, parts in self.folders.items()}
+        folders = {folder: parts for folder, parts in selected.items() if parts}
+        trimmed = [f for f in folders if f in self.trimmed or folders[f] != self.folders[f]]
+        return replace(self, folders=folders, trimmed=trimmed)
+
+    def plus(self, folders: PartsByFolder) -> _Version:
+        return replace(self, folders=self.folders | folders)
+
+
 class Table:
-    """A stored result. The first write creates it and fixes its columns.
+    """A stored result. The first write creates it and fixes its columns and partition.
 
-    ``partition`` is a SQL expression, usually a date, that divides the rows into parts which
-    can be read and replaced on their own. It must have few values: they are listed by name.
+    ``partition`` is a SQL expression, a date or a small number, that divides the rows into
+    parts which can be read and replaced on their own. Only writers need to give it. Parts are
+    listed by name, so there should be no more than thousands.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: str | None = None) -> None:
         self.spark, self.path, self.partition = spark, path, partition
-        self._part_sql = f"nvl(string({partition or 'null'}), '{NULL_PART}')"
         self._versions = Folder(spark, f"{path}/_versions")
 
     def exists(self) -> bool:
         return bool(self._versions.names())
 
-    def part(self) -> Column:
-        """The name of the part that a row belongs to."""
-        return F.expr(self._part_sql)
-
-    def in_parts(self, parts: Iterable[str]) -> Column:
-        """Whether a row belongs to one of ``parts``, of which there must be at least one."""
-        names = ", ".join(f"'{part}'" for part in sorted(parts))
-        return F.expr(f"{self._part_sql} IN ({names})")
-
     def parts(self) -> set[str]:
         """The parts that are stored."""
-        return set().union(*self._current().parts_by_folder.values())
+        version = self._current()
+        return set().union(*version.folders.values()) if version else set()
 
     def read(self, parts: PartFilter | None = None) -> DataFrame:
         """The current rows; with ``parts``, only those folders are opened that hold them."""
         version = self._current()
-        if not version.schema:
+        if not version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._scan(version, version.parts_by_folder, parts or (lambda _: True))
+        return self._scan(version.only(parts) if parts else version)
 
     def create(self, schema: StructType) -> None:
         """Start an empty table with declared columns, unless it exists."""
         if not self.exists():
-            self._commit(_Version(schema=schema.toNullable().jsonValue()))
+            self._commit(self._empty(schema))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows; only this may change the columns."""
-        version = replace(self._current(), schema=rows.schema.toNullable().jsonValue())
-        self._commit(replace(version, parts_by_folder=self._write(rows)))
+        """Replace all rows; only this may change the columns or the partition."""
+        self._commit(self._empty(rows.schema, after=self._current()).plus(self._write(rows)))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows without looking at keys. A named ``batch`` is added only the first time."""
-        version, rows = self._conform(rows)
-        if batch in version.batches:
-            return
-        folders = version.parts_by_folder | self._write(rows)
-        batches = [*version.batches, batch] if batch else version.batches
-        self._commit(replace(version, parts_by_folder=folders, batches=batches))
+        version = self._matching(rows)
+        if batch not in version.batches:
+            batches = [*version.batches, batch] if batch else version.batches
+            self._commit(replace(version, batches=batches).plus(self._write(rows)))
 
     def replace_days(self, rows: DataFrame, days: DayRange) -> None:
         """Make ``rows`` the whole content of ``days``; a day without rows is cleared."""
         self.replace_parts(rows, on_days(days))
 
-    def clear_days(self, days: DayRange) -> None:
-        self.replace_days(self.read(lambda _: False), days)
-
     def replace_parts(self, rows: DataFrame, replaced: PartFilter) -> None:
         """Make ``rows`` the whole content of the selected parts and keep all others."""
-        version, rows = self._conform(rows)
-        offered = Observation()
-        rows = rows.observe(offered, F.collect_set(self.part()).alias("parts"))
-
-        kept, shared = {}, {}
-        for folder, parts in version.parts_by_folder.items():
-            if not any(map(replaced, parts)):
-                kept[folder] = parts
-            elif not all(map(replaced, parts)):
-                shared[folder] = parts
-        if shared:
-            rows = rows.union(self._scan(version, shared, lambda part: not replaced(part)))
+        kept = self._matching(rows).only(lambda part: not replaced(part))
         written = self._write(rows)
-
-        strays = sorted(part for part in offered.get["parts"] if not replaced(part))
+        strays = [part for parts in written.values() for part in parts if not replaced(part)]
         if strays:
             raise OutsideSliceError(f"{self.path}: rows of {strays} lie outside the slice")
-        self._commit(replace(version, parts_by_folder=kept | written))
+        if len(kept.trimmed) > MAX_TRIMMED_FOLDERS:
+            trimmed = {folder: kept.folders[folder] for folder in kept.trimmed}
+            whole = {folder: parts for folder, parts in kept.folders.items() if folder not in trimmed}
+            combined = self._write(self._scan(replace(kept, folders=trimmed)).hint("rebalance"))
+            kept = replace(kept, folders=whole | combined, trimmed=[])
+        self._commit(kept.plus(written))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not use, including those of a running write."""
-        used = set(self._current().parts_by_folder)
+        used = set(self._current().folders)
         partly_used = {folder.partition("/")[0] for folder in used} - used
-        stored = {name for name in Folder(self.spark, self.path).names() if name != "_versions"}
+        stored = {name for name in Folder(self.spark, self.path).names() if name.startswith("load-")}
         for load in partly_used:
             names = Folder(self.spark, f"{self.path}/{load}").names()
             stored |= {f"{load}/{name}" for name in names if name.startswith("part=")}
-        unused = stored - used - partly_used
-        return sorted(f"{self.path}/{name}" for name in unused if name.startswith("load-"))
+        return sorted(f"{self.path}/{name}" for name in stored - used - partly_used)
 
-    def _current(self) -> _Version:
+    def _current(self) -> _Version | None:
         names = self._versions.names()
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else None
 
-    def _commit(self, version: _Version) -> None:
-        version = replace(version, number=version.number + 1)
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+    def _empty(self, schema: StructType, after: _Version | None = None) -> _Version:
+        return _Version(after.number if after else 0, schema.jsonValue(), self.partition)
 
-    def _conform(self, rows: DataFrame) -> tuple[_Version, DataFrame]:
-        """The version to build on, and ``rows`` in its column order."""
-        version = self._current()
-        if not version.schema:
-            return replace(version, schema=rows.schema.toNullable().jsonValue()), rows
-        stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(version.schema)}
-        differences = sorted(stored.items() ^ dict(rows.dtypes).items())
+    def _matching(self, rows: DataFrame) -> _Version:
+        """The version to build on, provided that ``rows`` fit it."""
+        version = self._current() or self._empty(rows.schema)
+        stored = {(f.name, f.dataType.simpleString()) for f in StructType.fromJson(version.schema)}
+        differences = sorted(stored ^ set(rows.dtypes))
         if differences:
             raise ValueError(f"{self.path}: rows and table differ in the columns {differences}")
-        return version, rows if rows.columns == list(stored) else rows.select(*stored)
+        if version.partition != self.partition:
+            raise ValueError(f"{self.path} is partitioned by {version.partition}")
+        return version
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _commit(self, version: _Version) -> None:
+        version = replace(version, number=version.number + 1)
+        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+
+    def _write(self, rows: DataFrame) -> PartsByFolder:
         """Write a new load and tell which parts each of its folders holds."""
         load = f"load-{uuid.uuid4().hex}"
         path = f"{self.path}/{load}"
@@ -173,26 +184,28 @@ class Table:
             rows.write.parquet(path)
             return {load: [NULL_PART]}
 
-        seen = Observation()
-        written = F.collect_set(self.part()).alias("parts")
+        seen, part = Observation(), F.expr(part_name(self.partition))
         if input_bytes(rows) < SHARED_FOLDER_BYTES:
-            rows.observe(seen, written).write.parquet(path)
+            rows.observe(seen, F.collect_set(part).alias("parts")).write.parquet(path)
             parts = sorted(seen.get["parts"])
             return {load: parts} if parts else {}
 
         # Rebalancing gathers each part into files of even size and splits a part that is huge.
-        gathered = rows.withColumn("part", self.part()).hint("rebalance", "part")
-        gathered.observe(seen, written).write.partitionBy("part").parquet(path)
-        return {f"{load}/part={part}": [part] for part in sorted(seen.get["parts"])}
-
-    def _scan(
-        self, version: _Version, folders: dict[str, list[str]], wanted: PartFilter
-    ) -> DataFrame:
-        opened = {folder: parts for folder, parts in folders.items() if any(map(wanted, parts))}
+        gathered = rows.withColumn("part", part).hint("rebalance", "part")
+        gathered = gathered.observe(seen, F.collect_set("part").alias("parts"))
+        gathered.write.partitionBy("part").parquet(path)
+        return {f"{load}/part={name}": [name] for name in sorted(seen.get["parts"])}
+
+    def _scan(self, version: _Version) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in opened))
-        unwanted = {part for parts in opened.values() for part in parts if not wanted(part)}
-        return rows.where(~self.in_parts(unwanted)) if unwanted else rows
+        scans = [
+            reader.parquet(f"{self.path}/{folder}").where(
+                in_parts(version.partition, version.folders[folder])
+            )
+            for folder in version.trimmed
+        ]
+        whole = [f"{self.path}/{f}" for f in version.folders if f not in version.trimmed]
+        return stacked([reader.parquet(*whole), *scans] if whole or not scans else scans)
 
 
 @dataclass(frozen=True)
@@ -205,8 +218,9 @@ class Warehouse:
     def table(self, name: str, partition: str | None = None) -> Table:
         return Table(self.spark, f"{self.root.rstrip('/')}/{name}", partition)
 
-    def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+    def read(self, name: str, days: DayRange | None = None) -> DataFrame:
+        """A table's current rows; of one partitioned by day, optionally only some ``days``."""
+        return self.table(name).read(on_days(days) if days else None)
 
     def names(self) -> list[str]:
         return [name for name in Folder(self.spark, self.root).names() if self.table(name).exists()]

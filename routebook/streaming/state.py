@@ -15,7 +15,7 @@ from routebook.codes import CHANNEL_LEVELS, NATIONAL
 from routebook.operators.grouping import greatest_per_key
 from routebook.operators.trees import path_labels, paths_down
 from routebook.sinks import Table
-from routebook.sinks.table import PartFilter
+from routebook.sinks.table import PartFilter, part_name
 from routebook.streaming.feed import StreamTarget
 
 STATE = "channel_state"
@@ -68,7 +68,8 @@ def _keep_latest(latest: Table, batch: DataFrame) -> PartFilter:
     changes = batch.where("event_ms IS NOT NULL").select(
         *_NODE, *_VALUES, "change_type", *_SEQUENCE
     )
-    touched = set(changes.agg(F.collect_set(latest.part())).first()[0]).__contains__
+    (buckets,) = changes.selectExpr(f"collect_set({part_name(_BUCKET)})").first()
+    touched = set(buckets).__contains__
     if latest.exists():
         changes = changes.unionByName(latest.read(touched))
     latest.replace_parts(greatest_per_key(changes, _NODE, _SEQUENCE), touched)

@@ -31,7 +31,7 @@ def test_a_slice_replaces_its_days_and_keeps_other_and_null_days(spark, days):
 
 
 def test_a_slice_without_rows_is_cleared(spark, days):
-    days.clear_days(DayRange.of(TUE))
+    days.replace_days(frame(spark, COLUMNS), DayRange.of(TUE))
     days.replace_days(days.read().where("value > 9").distinct(), DayRange.of(WED))
     assert rows_of(days.read()) == [(None, 0), (MON, 1)]
 
@@ -62,6 +62,28 @@ def test_reading_some_days(days):
     assert rows_of(days.read(on_days(DayRange(last=date(2020, 1, 1))))) == []
 
 
+def test_a_slice_writes_only_its_own_rows(spark, days):
+    before = set(days.read().inputFiles())
+    days.replace_days(frame(spark, COLUMNS, (TUE, 9)), DayRange.of(TUE))
+    assert rows_of(spark.read.parquet(*set(days.read().inputFiles()) - before)) == [(TUE, 9)]
+
+
+def test_overlapping_loads_are_combined_without_reviving_old_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("routebook.sinks.table.MAX_TRIMMED_FOLDERS", 2)
+    table = warehouse.table("days", partition="day")
+    for run in range(1, 6):
+        first, last = date(2024, 7, run), date(2024, 7, run + 1)
+        table.replace_days(frame(spark, COLUMNS, (first, run), (last, run)), DayRange(first, last))
+    expected = [(date(2024, 7, day), min(day, 5)) for day in range(1, 7)]
+    assert rows_of(warehouse.read("days")) == expected
+    assert len(table.unused_folders()) == 3
+
+
+def test_a_writer_must_use_the_stored_partition(days, warehouse):
+    with pytest.raises(ValueError, match="partitioned by day"):
+        warehouse.table("days").append(days.read())
+
+
 def test_a_large_table_neither_opens_nor_rewrites_other_days(spark, warehouse, monkeypatch):
     monkeypatch.setattr("routebook.sinks.table.SHARED_FOLDER_BYTES", 0)
     table = warehouse.table("days", partition="day")
