@@ -25,7 +25,7 @@ from routebook.session import build_session
 from routebook.sinks import Warehouse
 from routebook.sources import Sources
 from routebook.streaming import chains, intake, state
-from routebook.streaming.feed import StreamTarget, read_feed
+from routebook.streaming.feed import HOUR_MS, StreamTarget, read_feed
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -106,7 +106,9 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job on the change feed."""
     changes = read_feed(spark, options.inbox)
-    target = StreamTarget(Warehouse(spark, options.target), options.every)
+    target = StreamTarget(Warehouse(spark, options.target), options.every, options.lateness_ms)
+    if options.job == "chains" and options.ended_at_ms:
+        chains.declare_complete(target, options.ended_at_ms)
     if options.job in _STREAMS_OF_ONE_INSTANCE:
         query = _STREAMS_OF_ONE_INSTANCE[options.job](changes, target, options.instance)
     else:
@@ -166,6 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="folder in which the feed's files land")
     stream.add_argument("--instance", default=NATIONAL, help="for intake, chains and hierarchy")
     stream.add_argument("--every", help="such as '1 minute'; default: catch up, then end")
+    stream.add_argument("--lateness-ms", type=int, default=HOUR_MS, help="for dedupe and chains")
+    stream.add_argument("--ended-at-ms", type=int, help="the feed is over: store the open chains")
     job(_unused)
     return parser
 

@@ -17,8 +17,8 @@ class Folder:
         self.location = self._java("org.apache.hadoop.fs.Path")(path)
         self.file_system = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """Sorted names of the visible entries."""
+    def names(self, prefix: str = "") -> list[str]:
+        """Sorted names of the visible entries that start with ``prefix``."""
         if not self.file_system.exists(self.location):
             return []
         entries = self.file_system.listStatus(self.location)
@@ -26,7 +26,7 @@ class Folder:
         # One joined string crosses to Python in one call, however many entries there are.
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
-        return sorted(name for name in names if not name.startswith("."))
+        return sorted(name for name in names if name.startswith(prefix) and name[0] != ".")
 
     def read_text(self, name: str) -> str:
         stream = self.file_system.open(self._entry(name))

@@ -30,9 +30,9 @@ def per_group(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr("instance", "group_id", *columns).distinct()
 
 
-def applied_entries(src: Sources, reference: str, lov_type: str) -> DataFrame:
+def applied_entries(src: Sources, link_column: str, lov_type: str) -> DataFrame:
     """Per group, the list entries that its links name; link and entry share ``active``."""
-    key = {reference: "lov_id", "active": "active"}
+    key = {link_column: "lov_id", "active": "active"}
     named = enrich(src.links("APPLY"), required(src.entries(lov_type), key, "lov_code", "lov_name"))
     return per_group(named, "active", "lov_code", "lov_name")
 

@@ -9,7 +9,6 @@ from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from routebook.dates import RunDates
 from routebook.facts.catalog import COPIES, FACTS
@@ -75,8 +74,11 @@ def _due_documents(src: Sources, run: RunDates, facts: Sequence[Fact]) -> Iterat
     and shuffles of all lines with one.
     """
     conditions = [fact.documents.condition(run) for fact in facts if fact.documents]
+    if len(conditions) < 2:
+        yield src
+        return
     key = ("instance", "header_id")
-    with staged(src.doc_headers.where(reduce(or_, conditions, F.lit(False)))) as headers:
+    with staged(src.doc_headers.where(reduce(or_, conditions))) as headers:
         their_lines = enrich(
             headers.select(*key).distinct(),
             with_lines(src.doc_lines, *src.doc_lines.drop(*key).columns),

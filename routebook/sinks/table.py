@@ -6,8 +6,8 @@ serves which part of the table::
 
     visit_details/
         _versions/0000000002.json
-        load-3f.../part=2024-07-16/*.parquet
-        load-9a.../part=2024-07-17/*.parquet
+        load-3f.../table_part=2024-07-16/*.parquet
+        load-9a.../table_part=2024-07-17/*.parquet
 
 Nothing is ever deleted; ``Table.unused_folders`` lists what a retention job may remove. A table
 has one writer at a time.
@@ -37,6 +37,7 @@ SHARED_FOLDER_BYTES = 64 * MEGABYTE
 MAX_TRIMMED_FOLDERS = 8
 
 NULL_PART = "none"
+_PART = "table_part"
 
 PartFilter = Callable[[str], bool]
 PartsByFolder = dict[str, list[str]]
@@ -138,20 +139,17 @@ class Table:
         if strays:
             raise OutsideSliceError(f"{self.path}: rows of {strays} lie outside the slice")
         if len(kept.trimmed) > MAX_TRIMMED_FOLDERS:
-            trimmed = {folder: kept.folders[folder] for folder in kept.trimmed}
-            whole = {folder: parts for folder, parts in kept.folders.items() if folder not in trimmed}
-            combined = self._write(self._scan(replace(kept, folders=trimmed)).hint("rebalance"))
-            kept = replace(kept, folders=whole | combined, trimmed=[])
+            kept = self._combine_trimmed(kept)
         self._commit(kept.plus(written))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not use, including those of a running write."""
         used = set(self._current().folders)
         partly_used = {folder.partition("/")[0] for folder in used} - used
-        stored = {name for name in Folder(self.spark, self.path).names() if name.startswith("load-")}
+        stored = set(Folder(self.spark, self.path).names("load-"))
         for load in partly_used:
-            names = Folder(self.spark, f"{self.path}/{load}").names()
-            stored |= {f"{load}/{name}" for name in names if name.startswith("part=")}
+            parts = Folder(self.spark, f"{self.path}/{load}").names(_PART)
+            stored |= {f"{load}/{part}" for part in parts}
         return sorted(f"{self.path}/{name}" for name in stored - used - partly_used)
 
     def _current(self) -> _Version | None:
@@ -191,10 +189,16 @@ class Table:
             return {load: parts} if parts else {}
 
         # Rebalancing gathers each part into files of even size and splits a part that is huge.
-        gathered = rows.withColumn("part", part).hint("rebalance", "part")
-        gathered = gathered.observe(seen, F.collect_set("part").alias("parts"))
-        gathered.write.partitionBy("part").parquet(path)
-        return {f"{load}/part={name}": [name] for name in sorted(seen.get["parts"])}
+        gathered = rows.withColumn(_PART, part).hint("rebalance", _PART)
+        gathered = gathered.observe(seen, F.collect_set(_PART).alias("parts"))
+        gathered.write.partitionBy(_PART).parquet(path)
+        return {f"{load}/{_PART}={name}": [name] for name in sorted(seen.get["parts"])}
+
+    def _combine_trimmed(self, version: _Version) -> _Version:
+        whole = dict(version.folders)
+        trimmed = {folder: whole.pop(folder) for folder in version.trimmed}
+        served = self._scan(replace(version, folders=trimmed)).hint("rebalance")
+        return replace(version, folders=whole | self._write(served), trimmed=[])
 
     def _scan(self, version: _Version) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))

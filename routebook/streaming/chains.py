@@ -14,14 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routebook.codes import CHANNEL_LEVELS, NATIONAL
-from routebook.streaming.feed import (
-    HOUR_MS,
-    LATENESS,
-    LATENESS_MS,
-    StreamTarget,
-    active_channel_changes,
-    with_event_time,
-)
+from routebook.streaming.feed import HOUR_MS, StreamTarget, active_channel_changes, with_event_time
 
 CHAINS = "channel_change_chains"
 _HEARTBEATS = f"_heartbeats/{CHAINS}"
@@ -37,12 +30,12 @@ def start_chains(
     )
     feed = with_event_time(usable).unionByName(_heartbeats(target), allowMissingColumns=True)
 
-    chains = _level(feed, root)
+    chains = _level(feed, root, target)
     for parent, child in pairwise(CHANNEL_LEVELS):
         # The clock hour is part of the join key, so an entry that changes all day is spread over
         # many keys. A child's parent changed in the child's own hour or in the one before.
         hours = F.explode(F.expr(f"array({child}_hour - 1, {child}_hour)"))
-        children = _level(feed, child).withColumn("hour", hours)
+        children = _level(feed, child, target).withColumn("hour", hours)
         follows = F.expr(
             f"""{parent}_node IS NOT NULL AND {child}_parent = {parent}_node
             AND hour = {parent}_hour AND {child}_time >= {parent}_time
@@ -61,7 +54,8 @@ def declare_complete(target: StreamTarget, through_ms: int) -> None:
 
     Should the feed go on after all, changes of the next three hours count as late.
     """
-    beyond_every_wait = through_ms + (len(CHANNEL_LEVELS) - 1) * HOUR_MS + LATENESS_MS + 1000
+    longest_chain_ms = (len(CHANNEL_LEVELS) - 1) * HOUR_MS
+    beyond_every_wait = through_ms + longest_chain_ms + target.lateness_ms + 1000
     beat = target.warehouse.spark.range(1, numPartitions=1).select(
         F.timestamp_millis(F.lit(beyond_every_wait)).alias("event_time")
     )
@@ -69,7 +63,7 @@ def declare_complete(target: StreamTarget, through_ms: int) -> None:
 
 
 def _heartbeats(target: StreamTarget) -> DataFrame:
-    """A row per heartbeat and level. Its ``event_ms`` does not match its time, as a change's does."""
+    """A row per heartbeat and level. Unlike a change's, its ``event_ms`` is not its time."""
     reader = target.warehouse.spark.readStream.schema("event_time timestamp")
     beats = reader.parquet(f"{target.path(_HEARTBEATS)}/*.parquet")
     return beats.withColumn("lov_type", F.explode(F.lit(list(CHANNEL_LEVELS.values())))).selectExpr(
@@ -77,7 +71,7 @@ def _heartbeats(target: StreamTarget) -> DataFrame:
     )
 
 
-def _level(feed: DataFrame, level: str) -> DataFrame:
+def _level(feed: DataFrame, level: str, target: StreamTarget) -> DataFrame:
     rows = feed.where(F.col("lov_type") == CHANNEL_LEVELS[level]).selectExpr(
         f"change_id AS {level}_change_id", f"lov_code AS {level}_code",
         f"node_id AS {level}_node", f"parent_node_id AS {level}_parent",
@@ -87,4 +81,4 @@ def _level(feed: DataFrame, level: str) -> DataFrame:
     # Heartbeats leave once they have moved the watermark. The test must mention the time column,
     # or Spark would apply it before the watermark has seen them.
     is_change = f"unix_millis({level}_time) = {level}_ms"
-    return rows.withWatermark(f"{level}_time", LATENESS).where(is_change)
+    return target.watermarked(rows, f"{level}_time").where(is_change)

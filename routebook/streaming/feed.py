@@ -10,16 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from routebook.codes import CHANNEL_LEVELS
-from routebook.session import using_settings
+from routebook.session import split_skewed_joins, using_settings
 from routebook.sinks import Warehouse
 from routebook.sources.schemas import SCHEMAS
 
 HOUR_MS = 3_600_000
 
-# How far behind the newest change a change may be and still be processed.
-LATENESS_MS = HOUR_MS
-LATENESS = f"{LATENESS_MS} milliseconds"
-
 # Unless the session says otherwise, state lives in RocksDB, where a backlog cannot fill the heap,
 # with one store per join partition instead of four.
 _STATE_SETTINGS = {
@@ -52,14 +48,19 @@ class StreamTarget:
     """Where jobs store their tables and how they are triggered.
 
     With ``every``, such as ``"1 minute"``, a job runs until it is stopped; without, it works off
-    what has arrived and ends. ``state_partitions`` is fixed by the first start of a job and
-    defaults to the session's shuffle partitions.
+    what has arrived and ends. Jobs that keep state in Spark ignore a change that is more than
+    ``lateness_ms`` behind the newest. Their ``state_partitions`` are fixed by the first start
+    and default to the session's shuffle partitions.
     """
 
     warehouse: Warehouse
     every: str | None = None
+    lateness_ms: int = HOUR_MS
     state_partitions: int | None = None
 
+    def watermarked(self, rows: DataFrame, time: str) -> DataFrame:
+        return rows.withWatermark(time, f"{self.lateness_ms} milliseconds")
+
     def path(self, name: str) -> str:
         return f"{self.warehouse.root}/{name}"
 
@@ -81,6 +82,7 @@ class StreamTarget:
         checkpoint = self.path(f"_checkpoints/{name}")
         writer = writer.trigger(**trigger).option("checkpointLocation", checkpoint)
         spark = self.warehouse.spark
+        split_skewed_joins(spark)
         settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)

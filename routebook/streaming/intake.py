@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routebook.codes import NATIONAL
-from routebook.streaming.feed import (
-    LATENESS,
-    StreamTarget,
-    active_channel_changes,
-    with_event_time,
-)
+from routebook.streaming.feed import StreamTarget, active_channel_changes, with_event_time
 
 INTAKE = "channel_intake"
 UNIQUE_CHANGES = "unique_channel_changes"
@@ -39,10 +34,11 @@ def start_dedupe(changes: DataFrame, target: StreamTarget) -> StreamingQuery:
     can flood a key, so its copies are thinned out under several salts before they meet.
     """
     key = ["instance", "node_id", "event_time"]
+    timed = with_event_time(changes.where("event_ms IS NOT NULL")).select(
+        "instance", "node_id", "event_ms", "event_time", "change_id"
+    )
     rows = (
-        with_event_time(changes.where("event_ms IS NOT NULL"))
-        .select("instance", "node_id", "event_ms", "event_time", "change_id")
-        .withWatermark("event_time", LATENESS)
+        target.watermarked(timed, "event_time")
         .withColumn("salt", F.pmod(F.hash("change_id"), F.lit(SALTS)))
         .dropDuplicates([*key, "salt"])
         .drop("salt")

@@ -1,7 +1,7 @@
 """Small extracts, made up for the tests, in which the rare cases of real data are common.
 
 Ids and codes come from tiny ranges, so keys repeat and collide across instances. Any column may
-be null, references may dangle or name a row of the wrong type, rows come twice, and times sit
+be null, links may dangle or name a row of the wrong type, rows come twice, and times sit
 on the very boundaries that the jobs test.
 """
 
@@ -90,7 +90,7 @@ class _Instance:
     def any_of(self, *values):
         return None if self.chance.random() < 0.06 else self.chance.choice(values)
 
-    def reference(self, kind):
+    def link(self, kind):
         if self.chance.random() < 0.06:
             return self.chance.randrange(1, 200)
         return self.any_of(*self.ids[kind])
@@ -105,6 +105,9 @@ class _Instance:
         plain = Decimal(self.chance.randrange(-200_000, 900_000)) / 10_000
         return self.any_of(plain, plain, *map(Decimal, ("0", "6", "25", "-7", "2.5", "-0.005")))
 
+    def count(self):
+        return self.any_of(0, -2, 3, 8, 20)
+
     def moment(self):
         days = self.any_of(0, 1, 1, 1, 2, 2, 3, 6, 7, 14, 28, 30, 31, 44, 109, 182, 183, 199, 229)
         seconds = self.chance.choice((0, 0, 1e-6, 59.5, 9000, 25199, 25200, 43200, 86399.999999))
@@ -153,35 +156,35 @@ class _Instance:
         parent = "ROLE"
         for lov_type in (NATIONAL, ACCOUNT, SUB_CHAIN, FORMAT):
             for _ in range(5):
-                self.entry(lov_type, lov_parent_id=self.reference(parent))
+                self.entry(lov_type, lov_parent_id=self.link(parent))
             parent = lov_type
         places = (["MX", "MX", "US"], ["SRT", "NRT", "ZND", "srt"], *[list("AABCDE")] * 4)
         for depth, codes in enumerate(places):
             for code in codes:
-                self.entry("LOCATION", depth + 1, lov_code=code, lov_parent_id=self.reference(parent))
+                self.entry("LOCATION", depth + 1, lov_code=code, lov_parent_id=self.link(parent))
             parent = depth + 1
 
     def organisation(self):
         for code in ("020", "020", "0123", self.any_of("102", None)):
             self.add(
                 "sales_centers", "sales_center_id", "center", center_code=code,
-                legal_entity=self.any_of(1, 1, 2), district_id=self.reference(4),
+                legal_entity=self.any_of(1, 1, 2), district_id=self.link(4),
                 warehouse_salable=self.flag(), addresses=self.elements(self.address),
                 **self.each(self.text, "center_name legal_entity_code warehouse_code"),
             )
         for _ in range(8):
             self.add(
-                "routes", "route_id", "route", sales_center_id=self.reference("center"),
-                route_code=self.any_of(*"PQRST", "NULL"), cost_center=self.any_of("561", "561", "5"),
-                route_type_id=self.reference("ROUTE_TYPE"),
+                "routes", "route_id", "route", sales_center_id=self.link("center"),
+                route_code=self.any_of(*"PQRST", "NULL"),
+                cost_center=self.any_of("561", "561", "5"), route_type_id=self.link("ROUTE_TYPE"),
                 **self.each(self.text, "route_name van_code van_plate"),
             )
         for _ in range(30):
-            job = self.reference("JOB_POSITION")
+            job = self.link("JOB_POSITION")
             self.add(
-                "app_users", "user_id", "user", sales_center_id=self.reference("center"),
-                route_id=self.reference("route"), user_type_id=self.reference("SELLER_TYPE"),
-                role_id=self.reference("ROLE"), position_level=self.any_of(5, 7, 7, 8),
+                "app_users", "user_id", "user", sales_center_id=self.link("center"),
+                route_id=self.link("route"), user_type_id=self.link("SELLER_TYPE"),
+                role_id=self.link("ROLE"), position_level=self.any_of(5, 7, 7, 8),
                 job_position=self.any_of(f"{job}", f"{job}", f"0{job}", f"{job} ", "boss"),
                 **self.each(lambda: self.any_of(*range(8)), "position_id parent_position_id"),
                 **self.each(self.text, "user_code first_name middle_name last_name"),
@@ -189,8 +192,8 @@ class _Instance:
             )
         for _ in range(14):
             self.add(
-                "retailers", "retailer_id", "retailer", format_channel_id=self.reference(FORMAT),
-                location_id=self.reference(5), tax_regime_id=self.reference("TAX_SYSTEM_TYPE"),
+                "retailers", "retailer_id", "retailer", format_channel_id=self.link(FORMAT),
+                location_id=self.link(5), tax_regime_id=self.link("TAX_SYSTEM_TYPE"),
                 addresses=self.elements(self.address),
                 contacts=self.elements(
                     lambda: {"first_name": self.text(), "is_primary": self.any_of(True, False)}
@@ -204,7 +207,7 @@ class _Instance:
             for _ in range(count):
                 self.add(
                     "products", "product_id", f"level {level}", product_level=self.any_of(level),
-                    parent_product_id=self.reference(parent), tray_product_id=self.any_of(20, 400),
+                    parent_product_id=self.link(parent), tray_product_id=self.any_of(20, 400),
                     full_description=self.any_of("Envase", "envase", "Pan"),
                     **self.each(lambda: self.any_of(None, 1, 2), "sequence_no sale_attribute"),
                     **self.each(self.text, "product_code short_description bar_code"),
@@ -222,22 +225,22 @@ class _Instance:
         for term_type, kinds in [*TERM_KINDS.items(), ("PRICE", "ROLE")] * 45:
             self.add(
                 "product_terms", "term_id", "term", term_type=term_type,
-                group_id=self.chance.choice((1, 1, 1, 2, 3, 4, 5)), kind_id=self.reference(kinds),
+                group_id=self.chance.choice((1, 1, 1, 2, 3, 4, 5)), kind_id=self.link(kinds),
                 group_code=self.any_of("Default", *"ABC"), group_name=self.any_of("G", "H"),
-                product_id=self.reference("product"), uom_id=self.any_of(860, 860, 860, 861),
+                product_id=self.link("product"), uom_id=self.any_of(860, 860, 860, 861),
                 effective_from=self.any_of(self.moment(), self.moment(), datetime(2021, 12, 31)),
                 effective_to=self.any_of(None, self.moment(), TODAY),
                 **self.each(self.number, "term_value buy_qty get_qty"),
             )
         for map_type, entries in list(LINK_LISTS.items()) * 60:
             self.add(
-                "mappings", "mapping_id", "link", map_type=map_type, lov_id=self.reference(entries),
-                sales_center_id=self.reference("center"), route_id=self.reference("route"),
-                retailer_id=self.reference("retailer"), product_id=self.reference("product"),
-                group_id=self.any_of(1, 2, 3, 4, *range(6, 14)), location_id=self.reference(3),
-                channel_id=self.reference(self.chance.choice((FORMAT, SUB_CHAIN))),
+                "mappings", "mapping_id", "link", map_type=map_type, lov_id=self.link(entries),
+                sales_center_id=self.link("center"), route_id=self.link("route"),
+                retailer_id=self.link("retailer"), product_id=self.link("product"),
+                group_id=self.any_of(1, 2, 3, 4, *range(6, 14)), location_id=self.link(3),
+                channel_id=self.link(self.chance.choice((FORMAT, SUB_CHAIN))),
                 visit_plan=self.any_of(*PLANS), is_included=self.any_of(True, False),
-                **self.each(lambda: self.any_of(0, -2, 3, 8, 20), "sequence_no period_days pack_size"),
+                **self.each(self.count, "sequence_no period_days pack_size"),
             )
 
     def documents(self):
@@ -247,13 +250,13 @@ class _Instance:
             for _ in range(50):
                 header_id = self.add(
                     "doc_headers", "header_id", doc_type, doc_type=doc_type,
-                    parent_id=self.reference(parents), sales_center_id=self.reference("center"),
-                    route_id=self.reference("route"), retailer_id=self.reference("retailer"),
+                    parent_id=self.link(parents), sales_center_id=self.link("center"),
+                    route_id=self.link("route"), retailer_id=self.link("retailer"),
                     status=self.any_of(*"AASSII", "a", "AB"), loaded_at=self.moment() or TODAY,
-                    type_id=self.reference(HEADER_LISTS.get(doc_type, "VOUCHER_TYPE")),
-                    concept_id=self.reference("VOUCHER_CONCEPT"),
-                    **self.each(lambda: self.reference("user"), "user_id backup_user_id"),
-                    **self.each(lambda: self.reference("STOCK_LOCATION"), "source_id dest_id"),
+                    type_id=self.link(HEADER_LISTS.get(doc_type, "VOUCHER_TYPE")),
+                    concept_id=self.link("VOUCHER_CONCEPT"),
+                    **self.each(lambda: self.link("user"), "user_id backup_user_id"),
+                    **self.each(lambda: self.link("STOCK_LOCATION"), "source_id dest_id"),
                     **self.each(lambda: self.any_of(0.0, 19.4), "latitude longitude"),
                     **self.each(self.text, "reference_no remarks"),
                     **self.each(self.moment, "doc_date start_time end_time delivery_date"),
@@ -268,9 +271,9 @@ class _Instance:
         reasons = "EXPENSE_SUB_TYPE" if doc_type == "EXPENSE" else "REASON"
         self.add(
             "doc_lines", "line_id", "line", header_id=self.any_of(header_id),
-            product_id=self.reference("product"), uom_id=self.reference("PRODUCT_UOM"),
-            lov_id=self.reference(LINE_LISTS.get(doc_type, "PAYMENT_TYPE")),
-            reason_id=self.any_of(0, self.reference(reasons), self.reference(reasons)),
+            product_id=self.link("product"), uom_id=self.link("PRODUCT_UOM"),
+            lov_id=self.link(LINE_LISTS.get(doc_type, "PAYMENT_TYPE")),
+            reason_id=self.any_of(0, self.link(reasons), self.link(reasons)),
             conversion_qty=self.any_of(0, 1, 12), line_status=self.any_of(*"IIi"), note=self.text(),
             **self.each(self.number, "qty ordered_qty received_qty damaged_qty excess_qty"),
             **self.each(self.number, "missing_qty extra_qty unit_price line_value paid_value"),
@@ -280,7 +283,7 @@ class _Instance:
         for log_type in ("ACTIVITY", "SYNC") * 120:
             self.add(
                 "activity_log", "log_id", "log", log_type=log_type, log_date=self.moment(),
-                user_id=self.any_of(1, 2, self.reference("user")), device_id=self.any_of(1, 2),
+                user_id=self.any_of(1, 2, self.link("user")), device_id=self.any_of(1, 2),
                 request_type=self.any_of("UserMaster", "usermaster"),
                 version_code=self.any_of("7", "8"), request_header=self.any_of(*SYNC_HEADERS),
                 **self.each(self.text, "activity_code module_name ip_address"),

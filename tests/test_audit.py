@@ -42,8 +42,9 @@ def test_a_match_refreshes_labels_and_keeps_the_first_ingestion(extracts, wareho
 def test_product_edits_are_appended_once_per_window(extracts, warehouse):
     activity = {"log_type": "ACTIVITY", "user_id": 1, "module_name": "Products"}
     times = ["09:59:59.999999", "10:00:00", "10:00:59.999999", "10:01:00"]
+    edited = {"product_id": 1, "modified_by": "1", "modified_date": at("2024-07-17 10:00:30")}
     src = extracts(
-        products=[{"product_id": 1, "modified_by": "1", "modified_date": at("2024-07-17 10:00:30")}],
+        products=[edited],
         activity_log=[
             {**activity, "log_id": log_id, "log_date": at(f"2024-07-17 {time}")}
             for log_id, time in enumerate(times)

@@ -18,7 +18,8 @@ LAST_WEEK = date(2024, 7, 11)
 
 def test_reach_is_exact_for_small_groups(spark, tangled_dir):
     exact = """
-        SELECT instance, product_id, date_trunc('month', doc_date)::DATE, count(DISTINCT retailer_id)
+        SELECT instance, product_id, date_trunc('month', doc_date)::DATE,
+            count(DISTINCT retailer_id)
         FROM doc_headers JOIN doc_lines USING (instance, header_id)
         WHERE doc_type IN ('ORDER', 'DELIVERY', 'INVOICE') AND product_id IS NOT NULL
             AND retailer_id IS NOT NULL AND doc_date IS NOT NULL
@@ -46,7 +47,8 @@ def test_reach_of_a_large_group_is_close_and_ignores_repeats_and_order(spark, ex
 def assert_quantiles_fit(row, seconds):
     assert row.visits == len(seconds)
     for percent in (50, 90, 99):
-        ranks = [n for n, value in enumerate(sorted(seconds), 1) if value == row[f"p{percent}_seconds"]]
+        estimate = row[f"p{percent}_seconds"]
+        ranks = [n for n, value in enumerate(sorted(seconds), 1) if value == estimate]
         error = min(abs(rank - percent / 100 * len(seconds)) for rank in ranks)
         assert error <= 0.01 * len(seconds) + 1
 
@@ -115,6 +117,8 @@ def test_without_both_outcomes_to_learn_from_the_risk_is_flat(extracts, past_lin
             {**delivery, "header_id": 1, "doc_date": at("2024-07-01")},
             {**delivery, "header_id": 2, "doc_date": at("2024-07-11")},
         ],
-        doc_lines=[{**line, "line_id": n, "header_id": 1 if n else 2} for n in range(past_lines + 1)],
+        doc_lines=[
+            {**line, "line_id": n, "header_id": 1 if n else 2} for n in range(past_lines + 1)
+        ],
     )
     assert rows_of(score_lines(src, LAST_WEEK)) == [("National", 0, False, risk)]

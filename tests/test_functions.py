@@ -23,7 +23,8 @@ def test_only_digits_make_an_id(spark):
 
 
 def test_json_members_come_only_from_the_top_of_a_valid_object(spark):
-    found = {'{"V": "1\\u00e9"}': "1é", '{"V": 12}': "12", '{"V": "null"}': "null", '{"V": ""}': ""}
+    found = {'{"V": "1\\u00e9"}': "1é", '{"V": 12}': "12"}
+    found |= {'{"V": "null"}': "null", '{"V": ""}': ""}
     # Damaged headers, made up for this test.
     invalid = ['{"V": "1"', '{"V": "1"} x', '{"V": "1"}, {}', "{'V': '1'}", "", None]
     absent = ['{"v": "1"}', '{"a": {"V": "1"}}', '[{"V": "1"}]', '{"V": null}', '{"V": 1.5}']
@@ -59,7 +60,8 @@ def test_zone_clock_follows_the_rules_of_the_instant(spark):
 
 
 def test_packs_and_loose_pieces(spark):
-    cases = [(Decimal(-7), 3), (Decimal("0.0001"), 2), (None, 3), (Decimal(7), 0), (Decimal(7), None)]
+    cases = [(Decimal(-7), 3), (Decimal("0.0001"), 2), (None, 3)]
+    cases += [(Decimal(7), 0), (Decimal(7), None)]
     columns = "qty decimal(18,4), size int"
     packs = applied(spark, columns, quantities.in_packs("qty", "size"), cases)
     pieces = applied(spark, columns, quantities.loose_pieces("qty", "size"), cases)
@@ -80,6 +82,7 @@ def test_a_value_just_below_half_a_cent_is_not_rounded_up(spark):
 def test_plan_slots_agree_with_the_calendar(spark):
     march = [date(2024, 3, 1) + timedelta(days) for days in range(31)]
     due = F.getbit(visit_plans.planned_slots("plan"), visit_plans.slot_of("day"))
-    planned = {"wk1,wk4;FRI,SUN": {1, 3, 22, 24, 29, 31}, "MONTHLY wk2": {11}, "wk1;fri": (), None: ()}
-    expected = {(plan, day): int(day.day in days) for plan, days in planned.items() for day in march}
+    plans = {"wk1,wk4;FRI,SUN": {1, 3, 22, 24, 29, 31}, "MONTHLY wk2": {11}}
+    plans |= {"wk1;fri": (), None: ()}
+    expected = {(plan, day): int(day.day in days) for plan, days in plans.items() for day in march}
     check(spark, "plan string, day date", due, expected)

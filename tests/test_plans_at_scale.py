@@ -71,7 +71,8 @@ def test_nothing_is_broadcast_beyond_its_size_check(spark, sample_dir):
 
 
 def test_small_headers_spare_the_lines_a_shuffle(spark, sample_dir):
-    rows = stock.stock_freeze_snapshots.rows(Sources.from_folder(spark, sample_dir), RUN, "VAN_FREEZE")
+    src = Sources.from_folder(spark, sample_dir)
+    rows = stock.stock_freeze_snapshots.rows(src, RUN, "VAN_FREEZE")
     with using_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = final_plan(rows)
     assert "Exchange hashpartitioning" not in plan

@@ -42,12 +42,13 @@ def test_default_dates_follow_the_business_zone():
 
 
 def test_each_date_can_be_overridden():
-    run = RunDates.on(date(2024, 3, 1), business_day=date(2024, 2, 9), refresh_from=date(2024, 2, 1))
+    today = date(2024, 3, 1)
+    run = RunDates.on(today, business_day=date(2024, 2, 9), refresh_from=date(2024, 2, 1))
     assert run.cutoff == at("2024-03-01 07:00")
     assert run.days == DayRange.of(date(2024, 2, 9))
     assert run.refresh_days == DayRange(date(2024, 2, 1), date(2024, 2, 9))
     with pytest.raises(ValueError):
-        RunDates.on(date(2024, 3, 1), refresh_from=date(2024, 3, 1))
+        RunDates.on(today, refresh_from=today)
 
 
 def test_a_range_covers_whole_days(spark):

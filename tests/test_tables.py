@@ -95,7 +95,7 @@ def test_a_large_table_neither_opens_nor_rewrites_other_days(spark, warehouse, m
 
     assert before - set(table.read().inputFiles()) == {old_tuesday}
     (unused,) = table.unused_folders()
-    assert unused in old_tuesday and Path(unused).name == f"part={TUE}"
+    assert unused in old_tuesday and Path(unused).name == f"table_part={TUE}"
 
 
 def test_appends_pile_up_unless_they_name_the_same_batch(spark, warehouse):
