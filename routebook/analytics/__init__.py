@@ -1 +1 @@
-"""Analyses over the whole history of the extracts. They return rows and store nothing."""
+"""Analyses over the whole history of the extracts."""

@@ -16,7 +16,7 @@ from routebook.operators.documents import with_lines
 from routebook.operators.grouping import per_key
 from routebook.operators.lookups import active, enrich, having, optional
 from routebook.operators.periods import with_term_in_force
-from routebook.scratch import computed_once
+from routebook.scratch import materialized
 from routebook.sources import Sources
 
 
@@ -88,7 +88,7 @@ def price_deviations(src: Sources) -> DataFrame:
     )
     prices = active(base_piece_prices(src)).where("term_value IS NOT NULL")
     checked = with_term_in_force(
-        computed_once(lines.drop("header_id")), prices, "product_id", at="doc_date"
+        materialized(lines.drop("header_id")), prices, "product_id", at="doc_date"
     ).withColumnRenamed("term_value", "list_price")
     day = F.to_date("doc_date").alias("business_date")
     return checked.groupBy("instance", "sales_center_id", day).agg(

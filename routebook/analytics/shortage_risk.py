@@ -18,7 +18,7 @@ from routebook.functions.clock import local_time
 from routebook.operators.documents import with_lines
 from routebook.operators.grouping import per_key
 from routebook.operators.lookups import enrich, optional
-from routebook.scratch import checkpoint, computed_once
+from routebook.scratch import materialized, measured
 from routebook.sources import Sources
 
 FOLDS = 4
@@ -40,7 +40,7 @@ TRACK_RECORDS = {
 
 def score_lines(src: Sources, learn_before: date) -> DataFrame:
     """Delivery lines from ``learn_before`` on, with their outcome and predicted ``risk``."""
-    lines, seen = checkpoint(
+    lines, seen = measured(
         _delivery_lines(src, learn_before),
         known=F.count("label"),
         short=F.count_if(F.col("label") == 1),
@@ -48,7 +48,7 @@ def score_lines(src: Sources, learn_before: date) -> DataFrame:
     overall = (seen["short"] + 0.5) / (seen["known"] + 1)
     risk = F.lit(overall)
     if 0 < seen["short"] < seen["known"]:
-        lines = computed_once(_with_features(lines, overall))
+        lines = materialized(_with_features(lines, overall))
         risk = _fit(lines.where("label IS NOT NULL"))
     return lines.where("label IS NULL").select(
         "instance", "line_id", "was_short", risk.alias("risk")

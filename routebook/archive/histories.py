@@ -20,7 +20,7 @@ from routebook.masters.dataset import Master
 from routebook.operators.expectations import failed_rules
 from routebook.parallel import side_by_side
 from routebook.sinks import Table, Warehouse
-from routebook.sinks.table import on_days
+from routebook.sinks.parts import on_days
 
 log = logging.getLogger(__name__)
 

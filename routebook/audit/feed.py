@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from routebook.functions.clock import minute_start
 from routebook.functions.text import id_from_text, person_name
 from routebook.operators.grouping import least_per_key, stacked
 from routebook.operators.lookups import enrich, optional, required
+from routebook.parallel import side_by_side
+from routebook.scratch import materialized, scratch_space
 from routebook.sinks import Table, Warehouse
 from routebook.sinks.merge import Merge
 from routebook.sources import Sources
 
 AUDIT_TABLE = "catalog_edits"
+CATALOGS_PER_QUERY = 5
 
 AUDIT_COLUMNS = """
     instance string, module string, code string, modified_date timestamp_ntz,
@@ -54,6 +58,7 @@ def load_audit(
     append_product_edits(src, warehouse, window)
 
 
+@scratch_space()
 def merge_edits(
     src: Sources, warehouse: Warehouse, window: DayRange, catalogs: Sequence[Catalog]
 ) -> None:
@@ -61,7 +66,7 @@ def merge_edits(
 
     An edit seen before has its labels refreshed and keeps the time it was first ingested.
     """
-    edits = stacked(_edits_of(catalog, window) for catalog in catalogs)
+    edits = _gathered([_edits_of(catalog, window) for catalog in catalogs])
     edits = edits.withColumn("editor_id", id_from_text("modified_by"))
     rows = _as_audit_rows(src, edits, "upsert", window, *_MERGE.rank)
     _open_table(warehouse)
@@ -114,6 +119,19 @@ def _edits_of(catalog: Catalog, window: DayRange) -> DataFrame:
     )
 
 
+def _gathered(edits: Sequence[DataFrame]) -> DataFrame:
+    """The edits of all catalogues, computed a few catalogues to a query.
+
+    Spark plans a query anew whenever one of its stages ends. With all catalogues in one query,
+    that takes longer than reading a day's edits.
+    """
+    if len(edits) <= CATALOGS_PER_QUERY:
+        return stacked(edits)
+    starts = range(0, len(edits), CATALOGS_PER_QUERY)
+    steps = [partial(materialized, stacked(edits[n : n + CATALOGS_PER_QUERY])) for n in starts]
+    return stacked(side_by_side(edits[0].sparkSession, steps))
+
+
 def _as_audit_rows(
     src: Sources, edits: DataFrame, load_type: str, window: DayRange, *extra: str
 ) -> DataFrame:

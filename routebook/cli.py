@@ -9,19 +9,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routebook.analytics.catalog import ANALYSES
 from routebook.archive.histories import ArchiveError, archive_all
 from routebook.audit.feed import audit_window, load_audit
 from routebook.codes import NATIONAL
 from routebook.dates import BUSINESS_ZONE, DayRange, RunDates
 from routebook.facts.catalog import FACTS
 from routebook.masters.catalog import MASTERS
+from routebook.operators.sizing import input_bytes
 from routebook.parallel import DEFAULT_WIDTH
 from routebook.plans import run_facts, run_masters
 from routebook.plans.masters_run import publish_masters
+from routebook.quality.ambiguities import ambiguous_keys
 from routebook.quality.losses import late_documents, link_health
 from routebook.quality.source_checks import check_extracts, publish_usable_visit_plans
 from routebook.reports import report_frame
-from routebook.session import build_session
+from routebook.scratch import scratch_space
+from routebook.session import build_session, size_shuffles
 from routebook.sinks import Warehouse
 from routebook.sources import Sources
 from routebook.streaming import chains, intake, state
@@ -39,8 +43,11 @@ _STREAMS_OF_ONE_INSTANCE = {
 
 def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
     if options.source_catalog:
-        return Sources.from_catalog(spark, options.source_catalog)
-    return Sources.from_folder(spark, options.source)
+        src = Sources.from_catalog(spark, options.source_catalog)
+    else:
+        src = Sources.from_folder(spark, options.source)
+    size_shuffles(spark, input_bytes(src.doc_lines))
+    return src
 
 
 def _dates(options: argparse.Namespace) -> RunDates:
@@ -73,7 +80,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 def _facts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the facts of the business day, or backfill them with --since."""
     choices = {"only": options.only, "run_id": options.run_id, "width": options.width}
-    _show(run_facts(*_setting(spark, options), **choices))
+    _show(run_facts(*_setting(spark, options), reload_late=options.reload_late, **choices))
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -93,20 +100,30 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Check the extracts' columns, rules, links and arrivals into <target>/checks."""
+    """Check the extracts' columns, rules, links, keys and arrivals into <target>/checks."""
     src, run = _sources(spark, options), _dates(options)
     warehouse = Warehouse(spark, f"{options.target}/checks")
     src.check()
     check_extracts(src, warehouse, run)
     publish_usable_visit_plans(src, warehouse, run)
     warehouse.table("link_health").overwrite(link_health(src))
+    warehouse.table("ambiguous_keys").overwrite(ambiguous_keys(src))
     warehouse.table("late_documents").overwrite(late_documents(src))
 
 
+def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run analyses over the whole history and store each under its name."""
+    src, warehouse, run = _setting(spark, options)
+    for name in options.names:
+        with scratch_space():
+            warehouse.table(name).overwrite(ANALYSES[name](src, run))
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job on the change feed."""
-    changes = read_feed(spark, options.inbox)
-    target = StreamTarget(Warehouse(spark, options.target), options.every, options.lateness_ms)
+    changes = read_feed(spark, options.inbox, options.batch_bytes)
+    warehouse = Warehouse(spark, options.target)
+    target = StreamTarget(warehouse, options.every, options.lateness_ms, buckets=options.buckets)
     if options.job == "chains" and options.ended_at_ms:
         chains.declare_complete(target, options.ended_at_ms)
     if options.job in _STREAMS_OF_ONE_INSTANCE:
@@ -143,24 +160,27 @@ def _batch_options() -> argparse.ArgumentParser:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="routebook", description="Route-sales jobs on Spark.")
     jobs = parser.add_subparsers(required=True)
-    batch = _batch_options()
+    batch, shared = _batch_options(), argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--views", metavar="SCHEMA", help="keep a view per table in this schema")
 
     def job(command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, purpose = command.__name__.lstrip("_"), command.__doc__
         options = jobs.add_parser(name, parents=parents, help=purpose, description=purpose)
         options.add_argument("--target", required=True, help="folder of the result tables")
-        options.set_defaults(command=command)
+        options.set_defaults(command=command, views=None)
         return options
 
-    masters, facts = job(_masters, batch), job(_facts, batch)
+    masters, facts = job(_masters, batch, shared), job(_facts, batch, shared)
     for daily in (masters, facts):
         daily.add_argument("--run-id", help="a restart under the same id skips finished steps")
         daily.add_argument("--width", type=int, default=DEFAULT_WIDTH, help="datasets at a time")
     facts.add_argument("--only", nargs="+", choices=FACTS, default=(), metavar="FACT")
-    job(_publish, batch).add_argument("names", nargs="+", choices=MASTERS, metavar="MASTER")
-    job(_audit, batch)
+    facts.add_argument("--reload-late", action="store_true", help="and days with late documents")
+    job(_publish, batch, shared).add_argument("names", nargs="+", choices=MASTERS, metavar="MASTER")
+    job(_analyse, batch, shared).add_argument("names", nargs="+", choices=ANALYSES, metavar="NAME")
+    job(_audit, batch, shared)
     job(_check, batch)
-    job(_archive).add_argument(
+    job(_archive, shared).add_argument(
         "--store-day", type=date.fromisoformat, help=f"default: yesterday in {BUSINESS_ZONE}"
     )
     stream = job(_stream)
@@ -169,6 +189,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--instance", default=NATIONAL, help="for intake, chains and hierarchy")
     stream.add_argument("--every", help="such as '1 minute'; default: catch up, then end")
     stream.add_argument("--lateness-ms", type=int, default=HOUR_MS, help="for dedupe and chains")
+    stream.add_argument("--batch-bytes", type=int, help="work off a backlog in batches this large")
+    stream.add_argument(
+        "--buckets", type=int, default=StreamTarget.buckets, help="for state and hierarchy"
+    )
     stream.add_argument("--ended-at-ms", type=int, help="the feed is over: store the open chains")
     job(_unused)
     return parser
@@ -178,4 +202,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("routebook").setLevel(logging.INFO)
-    options.command(SparkSession.getActiveSession() or build_session("routebook"), options)
+    spark = SparkSession.getActiveSession() or build_session("routebook")
+    options.command(spark, options)
+    if options.views:
+        Warehouse(spark, options.target).register_views(options.views)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
@@ -17,10 +18,14 @@ RUN_TIME = time(7)
 
 @dataclass(frozen=True)
 class DayRange:
-    """Calendar days from ``first`` through ``last``; ``None`` leaves that end open."""
+    """Calendar days from ``first`` through ``last``, and any ``further`` single days.
+
+    ``None`` leaves that end open.
+    """
 
     first: date | None = None
     last: date | None = None
+    further: frozenset[date] = frozenset()
 
     def __post_init__(self) -> None:
         if self.first and self.last and self.first > self.last:
@@ -30,16 +35,19 @@ class DayRange:
     def of(cls, day: date) -> DayRange:
         return cls(day, day)
 
+    def plus(self, days: Iterable[date]) -> DayRange:
+        return replace(self, further=self.further.union(days))
+
     def __contains__(self, day: date) -> bool:
-        return (self.first or date.min) <= day <= (self.last or date.max)
+        return (self.first or date.min) <= day <= (self.last or date.max) or day in self.further
 
     def __str__(self) -> str:
-        return f"{self.first or ''}..{self.last or ''}"
+        return ",".join([f"{self.first or ''}..{self.last or ''}", *map(str, sorted(self.further))])
 
     def covers(self, column: str) -> Column:
         """Whether a timestamp falls on one of the days; never true for null.
 
-        The bare column is compared with two bounds, so the test reaches the file scan.
+        The bare column is compared with bounds, so the test reaches the file scan.
         """
         value = F.col(column)
         inside = value.isNotNull()
@@ -47,6 +55,9 @@ class DayRange:
             inside &= value >= local_time(self.first)
         if self.last:
             inside &= value < local_time(self.last + timedelta(days=1))
+        if self.further:
+            span = DayRange(min(self.further), max(self.further))
+            inside |= span.covers(column) & F.to_date(column).isin(sorted(self.further))
         return inside
 
 

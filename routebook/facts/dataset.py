@@ -12,12 +12,13 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from routebook.dates import DayRange, RunDates
+from routebook.facts.documents import Documents
 from routebook.operators.grouping import stacked
 from routebook.parallel import side_by_side
+from routebook.scratch import scratch_space
 from routebook.sinks import Warehouse
 from routebook.sinks.merge import Merge
 from routebook.sources import Sources
@@ -25,31 +26,6 @@ from routebook.sources import Sources
 Builder = Callable[..., DataFrame]
 
 
-class Documents:
-    """The headers that a fact is about: by default those dated on the days being loaded.
-
-    Declaring them, instead of filtering inside the fact, lets the daily run fetch the documents
-    of all facts in one pass over the two large extracts.
-    """
-
-    def __init__(
-        self,
-        *doc_types: str,
-        dated_by: str = "doc_date",
-        due: Callable[[RunDates], Column] | None = None,
-    ) -> None:
-        self._doc_types, self._dated_by = doc_types, dated_by
-        self._due = due or (lambda run: run.days.covers(dated_by))
-
-    def condition(self, run: RunDates) -> Column:
-        return F.col("doc_type").isin(*self._doc_types) & self._due(run)
-
-    def select(self, src: Sources, run: RunDates) -> DataFrame:
-        """The headers, each with its ``business_date``."""
-        headers = src.doc_headers.where(self.condition(run))
-        return headers.withColumn("business_date", F.to_date(self._dated_by))
-
-
 @dataclass(frozen=True)
 class Fact(ABC):
     name: str
@@ -76,6 +52,7 @@ class SliceFact(Fact):
     tables: Mapping[str, tuple[str, ...]]
 
     def load(self, src: Sources, warehouse: Warehouse, run: RunDates) -> None:
+        @scratch_space()
         def replace_slice(name: str) -> None:
             rows = self.rows(src, run, *self.tables[name])
             warehouse.table(name, partition="business_date").replace_days(rows, self.days(run))
@@ -90,12 +67,14 @@ class SliceFact(Fact):
 class MergedFact(Fact):
     merge: Merge
 
+    @scratch_space()
     def load(self, src: Sources, warehouse: Warehouse, run: RunDates) -> None:
         self.merge.run(self.rows(src, run), warehouse, self.name, run.today)
 
 
 @dataclass(frozen=True)
 class RebuiltFact(Fact):
+    @scratch_space()
     def load(self, src: Sources, warehouse: Warehouse, run: RunDates) -> None:
         warehouse.table(self.name).overwrite(self.rows(src, run))
 

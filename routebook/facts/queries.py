@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from routebook.dates import ALL_DAYS, DayRange, RunDates
 from routebook.facts import sales, settlements, stock, vans, visits, workforce
 from routebook.facts.dataset import Fact
+from routebook.facts.late_days import with_late_days
 from routebook.sinks import OutsideSliceError
 from routebook.trial import TRIAL_RUN, earlier_run, open_trial
 
@@ -187,18 +188,35 @@ def mobile_app_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return _after(_BACKFILL_THEN_DAILY, workforce.mobile_app_versions, spark, source_dir)
 
 
+def late_day_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The visit fact after a backfill and two mornings that also reload days with late visits.
+
+    Each morning sees only what had arrived by then, and the table ends up missing none of it.
+    """
+    src, warehouse = open_trial(spark, source_dir)
+    fact = visits.visit_details
+    backfill, *mornings = _FIRST_THREE_DAYS
+    fact.load(src.as_of(backfill.cutoff), warehouse, backfill)
+    for run in mornings:
+        arrived = src.as_of(run.cutoff)
+        fact.load(arrived, warehouse, with_late_days(arrived, run, [fact]))
+    return fact.read(warehouse)
+
+
 def day_slice_replace(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows and amounts per day in a stored copy of the headers, after a series of repairs.
+    """Rows and amounts per day in a register of all documents, after a series of repairs.
 
-    The copy is taken at yesterday's run. Then the last two days are reloaded twice to pick up
+    The register is stored at yesterday's run. Then the last two days are reloaded twice to pick up
     late rows, the day before them is cleared, and two older days are offered for one, which
     the table refuses.
     """
     src, warehouse = open_trial(spark, source_dir)
-    table = warehouse.table("document_headers", partition="business_date")
+    table = warehouse.table("document_register", partition="business_date")
 
     def dated(headers: DataFrame) -> DataFrame:
-        return headers.withColumn("business_date", F.to_date("doc_date"))
+        return headers.selectExpr(
+            "instance", "header_id", "doc_type", "amount", "to_date(doc_date) AS business_date"
+        )
 
     def headers_of(days: DayRange) -> DataFrame:
         return dated(src.doc_headers.where(days.covers("doc_date")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from routebook.codes import PRESALE_SELLER
 from routebook.dates import DayRange, RunDates
-from routebook.facts.dataset import Documents, merged_fact, slice_fact
-from routebook.functions.clock import local_time
-from routebook.functions.quantities import UNIT_COLUMNS, whole
+from routebook.facts.dataset import merged_fact, slice_fact
+from routebook.facts.documents import Documents
+from routebook.functions.quantities import UNIT_COLUMNS, unit_column, whole
 from routebook.functions.text import spaced
 from routebook.operators.documents import with_lines
 from routebook.operators.grouping import greatest_per_key
@@ -26,10 +27,9 @@ SHORTAGE_CENTER_PREFIX = "02"
 
 
 def _new_or_undelivered(run: RunDates) -> Column:
-    new = DayRange(first=run.days.first).covers("doc_date") if run.days.first else F.lit(True)
+    new = replace(run.days, last=None).covers("doc_date") if run.days.first else F.lit(True)
     undelivered = DayRange(first=run.today).covers("delivery_date")
-    arrived = F.col("loaded_at") < local_time(run.cutoff)
-    return arrived & F.isnotnull("delivery_date") & (new | undelivered)
+    return F.isnotnull("delivery_date") & (new | undelivered)
 
 
 @merged_fact(
@@ -38,7 +38,7 @@ def _new_or_undelivered(run: RunDates) -> Column:
         rank=("loaded_at", "line_id"),
         partition="order_date",
     ),
-    Documents("ORDER", due=_new_or_undelivered),
+    Documents("ORDER", due=_new_or_undelivered, before_cutoff=True),
 )
 def presale_order_upsert(src: Sources, orders: DataFrame) -> DataFrame:
     """Pre-sale order lines. An amended order keeps its number, so its lines replace the old."""
@@ -85,13 +85,14 @@ def chain_store_orders(src: Sources, orders: DataFrame) -> DataFrame:
         optional(stores, "retailer_id", "retailer_code", "retailer_name"),
     )
     label = spaced("short_description", "bar_code")
+    unit = {"uom_id": "lov_id", "active": "active"}
     return enrich(
         orders.select(*heading, "header_id"),
         with_lines(
             src.doc_lines, "product_id", "uom_id", "qty", "line_value", "active", keep_empty=True
         ),
         optional(src.products, ["product_id", "active"], "product_code", product_label=label),
-        optional(src.list_values, {"uom_id": "lov_id", "active": "active"}, unit="lower(lov_name)"),
+        optional(src.list_values, unit, unit=unit_column("lov_name")),
     ).selectExpr(
         *heading, "product_code", "product_label", "line_value",
         *(f"if(unit = '{unit}', qty, 0) AS {unit}" for unit in UNIT_COLUMNS),

@@ -6,15 +6,17 @@ be open and merges them, so that a late settlement updates the row of its trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routebook.dates import DayRange, RunDates
 from routebook.facts.dataset import RollingCopy, merged_fact
+from routebook.facts.documents import Documents, of_type
 from routebook.functions.clock import clock_text
 from routebook.operators.documents import with_lines
 from routebook.operators.grouping import greatest_per_key
 from routebook.operators.lookups import enrich, optional, required
+from routebook.scratch import reusable
 from routebook.sinks.merge import Merge
 from routebook.sources import Sources
 
@@ -37,22 +39,35 @@ _CHILD_OF_TRIP = {"trip_id": "parent_id", "active": "active"}
 _CHILD_OF_STOCK = {"stock_id": "parent_id", "active": "active"}
 
 
-def _open_trips(src: Sources, run: RunDates) -> DataFrame:
-    recent = DayRange(first=run.days_ago(OPEN_TRIP_DAYS)).covers("created_date")
-    trips = src.headers("TRIP").where(recent).selectExpr(
-        "instance", "header_id AS trip_id", "reference_no AS trip_no", "sales_center_id",
-        "route_id", "created_date", "status", "active",
-    )
-    return enrich(
-        trips.distinct(),
+def _still_open(run: RunDates) -> Column:
+    return DayRange(first=run.days_ago(OPEN_TRIP_DAYS)).covers("created_date")
+
+
+_OPEN_TRIPS = Documents(
+    "TRIP",
+    due=_still_open,
+    descendants=("STOCK_SETTLEMENT", "CASH_SETTLEMENT"),
+    before_cutoff=True,
+)
+
+
+def _trips_and_settlements(
+    src: Sources, documents: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Trips with their centre and route, stock settlements and cash settlements, from one scan."""
+    shared = ("instance", "header_id", "active")
+    trip = ("reference_no", "sales_center_id", "route_id", "created_date", "status")
+    settlement = ("parent_id", "doc_date", "amount")
+    documents = reusable(documents.select("doc_type", *shared, *trip, *settlement))
+    trips = enrich(
+        of_type(documents, "TRIP").select(*shared, *trip).distinct(),
         optional(src.sales_centers, ["sales_center_id", "active"], "center_code", "center_name"),
         optional(src.routes, ["route_id", "active"], "route_code", "route_name"),
     )
-
-
-def _settlements(src: Sources, doc_type: str) -> DataFrame:
-    return src.headers(doc_type).select(
-        "instance", "parent_id", "active", "header_id", "doc_date", "amount"
+    return (
+        trips.withColumnsRenamed({"header_id": "trip_id", "reference_no": "trip_no"}),
+        of_type(documents, "STOCK_SETTLEMENT").select(*shared, *settlement),
+        of_type(documents, "CASH_SETTLEMENT").select(*shared, *settlement),
     )
 
 
@@ -62,22 +77,19 @@ def _settlements(src: Sources, doc_type: str) -> DataFrame:
         rank=("trip_id",),
         partition="to_date(created_date)",
         keys_move=True,
-    )
+    ),
+    _OPEN_TRIPS,
 )
-def trip_settlement_upsert(src: Sources, run: RunDates) -> DataFrame:
+def trip_settlement_upsert(src: Sources, documents: DataFrame) -> DataFrame:
     """Each trip with its last stock settlement and that settlement's last cash settlement.
 
     A trip that is sent again keeps its number but may be created on another day.
     """
-    src = src.as_of(run.cutoff)
-
-    def last(doc_type: str) -> DataFrame:
-        parent = ["instance", "parent_id", "active"]
-        return greatest_per_key(_settlements(src, doc_type), parent, ["header_id"])
-
-    stock, cash = last("STOCK_SETTLEMENT"), last("CASH_SETTLEMENT")
+    trips, stock, cash = _trips_and_settlements(src, documents)
+    parent = ["instance", "parent_id", "active"]
+    stock, cash = (greatest_per_key(rows, parent, ["header_id"]) for rows in (stock, cash))
     return enrich(
-        _open_trips(src, run),
+        trips,
         optional(stock, _CHILD_OF_TRIP, stock_id="header_id", stock_variance="amount"),
         optional(cash, _CHILD_OF_STOCK, settled_at="doc_date", cash_received="amount"),
     ).select(
@@ -94,19 +106,21 @@ trip_settlement_month = RollingCopy("trip_settlement_month", trip_settlement_ups
         keys=("created_date", "center_code", "route_code", "payment_type", "instance"),
         rank=("line_id",),
         partition="to_date(created_date)",
-    )
+    ),
+    _OPEN_TRIPS,
 )
-def trip_payment_upsert(src: Sources, run: RunDates) -> DataFrame:
+def trip_payment_upsert(src: Sources, documents: DataFrame) -> DataFrame:
     """Expected and received cash per trip and payment type."""
-    src = src.as_of(run.cutoff)
-    stock = _settlements(src, "STOCK_SETTLEMENT").distinct()
-    cash = _settlements(src, "CASH_SETTLEMENT").distinct()
+    trips, stock, cash = _trips_and_settlements(src, documents)
     trip = ("instance", "center_code", "route_code", "created_date")
     outcome = ("status", "settled_at", "cash_received")
     settled = enrich(
-        _open_trips(src, run),
-        required(stock, _CHILD_OF_TRIP, stock_id="header_id"),
-        required(cash, _CHILD_OF_STOCK, "header_id", settled_at="doc_date", cash_received="amount"),
+        trips,
+        required(stock.distinct(), _CHILD_OF_TRIP, stock_id="header_id"),
+        required(
+            cash.distinct(), _CHILD_OF_STOCK,
+            "header_id", settled_at="doc_date", cash_received="amount",
+        ),
     )
     payment_types = src.list_values.where(F.col("lov_name").isin(*PAYMENT_TYPES))
     return enrich(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routebook.facts.dataset import Documents, slice_fact
+from routebook.facts.dataset import slice_fact
+from routebook.facts.documents import Documents
 from routebook.functions.quantities import TOTAL, in_packs, loose_pieces, whole
 from routebook.masters.products import tray_packs
 from routebook.operators.documents import with_lines

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routebook.dates import DayRange, RunDates
-from routebook.facts.dataset import Documents, rebuilt_fact, slice_fact
-from routebook.functions.quantities import UNIT_COLUMNS, exact_value, total, whole
+from routebook.facts.dataset import rebuilt_fact, slice_fact
+from routebook.facts.documents import Documents, of_type
+from routebook.functions.quantities import UNIT_COLUMNS, exact_value, total, unit_column, whole
 from routebook.functions.text import person_name
 from routebook.masters.pricing import base_piece_prices
 from routebook.operators.documents import with_lines
 from routebook.operators.grouping import count_copies
 from routebook.operators.lookups import active, enrich, optional, optional_many, required
+from routebook.scratch import reusable
 from routebook.sources import Sources
 
 # Columns of the unload fact with the REASON id that each sums; 0 is goods still fresh.
@@ -49,7 +51,7 @@ def van_stock_proposals(src: Sources, proposals: DataFrame, status: str) -> Data
         proposals.select(*heading, "header_id"),
         with_lines(src.doc_lines, "product_id", "qty", "conversion_qty", keep_empty=True),
         optional(src.products, "product_id", "product_code", known_id="product_id"),
-        optional(base_piece_prices(src), {"known_id": "product_id"}, "term_value"),
+        optional_many(base_piece_prices(src), {"known_id": "product_id"}, "term_value"),
     ).select(
         *heading, "product_code", whole(pieces).alias("pieces"),
         price.cast("decimal(18,2)").alias("base_price"),
@@ -73,7 +75,7 @@ def van_load_allocation(src: Sources, loads: DataFrame) -> DataFrame:
         count_copies(_accepted(src, loads).select(*load, "business_date", "header_id")),
         with_lines(src.doc_lines, "product_id", "uom_id", "qty", "line_value", keep_empty=True),
         optional(src.skus, "product_id", "product_code", "short_description"),
-        optional(src.entries("PRODUCT_UOM"), {"uom_id": "lov_id"}, unit="lower(lov_name)"),
+        optional(src.entries("PRODUCT_UOM"), {"uom_id": "lov_id"}, unit=unit_column("lov_name")),
     )
     quantity = F.expr("qty * copies")
     return lines.groupBy(*load, "product_code", "short_description", "business_date").agg(
@@ -142,22 +144,28 @@ def pending_van_loads(src: Sources, loads: DataFrame) -> DataFrame:
     return _supervised_lines(src, loads, PENDING_CENTERS)
 
 
-@slice_fact()
-def van_unload_by_reason(src: Sources, run: RunDates) -> DataFrame:
+@slice_fact(Documents("TRIP", descendants=("UNLOAD",)))
+def van_unload_by_reason(src: Sources, documents: DataFrame) -> DataFrame:
     """Stock unloaded after each trip, split into fresh, cold, damaged and unsalable.
 
     An unload counts on the day of its trip, whenever it was written.
     """
+    documents = reusable(
+        documents.select(
+            "instance", "header_id", "parent_id", "doc_type", "sales_center_id", "route_id",
+            "doc_date", "business_date",
+        )
+    )
     trip = ("instance", "center_code", "route_code", "doc_date")
     trips = enrich(
-        Documents("TRIP").select(src, run),
+        of_type(documents, "TRIP"),
         optional(src.sales_centers, "sales_center_id", "center_code"),
         optional(src.routes, "route_id", "route_code"),
     ).selectExpr(*trip, "business_date", "header_id AS parent_id")
-    unloads = count_copies(src.headers("UNLOAD").select("instance", "parent_id", "header_id"))
+    unloads = of_type(documents, "UNLOAD").select("instance", "parent_id", "header_id")
     lines = enrich(
         count_copies(trips, "trip_copies"),
-        optional_many(unloads, "parent_id", "header_id", "copies"),
+        optional_many(count_copies(unloads), "parent_id", "header_id", "copies"),
         with_lines(src.doc_lines, "product_id", "reason_id", "qty", keep_empty=True),
         optional(src.products, "product_id", "product_code", "full_description"),
     )

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routebook.dates import DayRange, RunDates
-from routebook.facts.dataset import Documents, rebuilt_fact, slice_fact
+from routebook.facts.dataset import rebuilt_fact, slice_fact
+from routebook.facts.documents import Documents
 from routebook.facts.settlements import OPEN_TRIP_DAYS
 from routebook.operators.documents import with_lines
-from routebook.operators.lookups import active, enrich, lacking, optional, required
+from routebook.operators.lookups import active, enrich, optional, required
 from routebook.sources import Sources
 
 NO_DAY_CLOSE = "Sincronización sin cierre de día"
@@ -18,12 +19,13 @@ NO_DAY_CLOSE = "Sincronización sin cierre de día"
 @slice_fact(Documents("VISIT"))
 def visit_details(src: Sources, visits: DataFrame) -> DataFrame:
     """Retailer visits with centre, route, times and position, once per seller of the route."""
+    sellers = src.app_users.select("instance", "route_id", "employee_code").distinct()
     return enrich(
         visits,
         required(src.sales_centers, "sales_center_id", "center_code"),
         required(src.retailers, "retailer_id", "retailer_code"),
         required(src.routes, "route_id", "route_code"),
-        required(src.app_users, "route_id", seller_code="employee_code"),
+        required(sellers, "route_id", seller_code="employee_code"),
     ).selectExpr(
         "instance", "business_date", "center_code", "route_code", "seller_code", "retailer_code",
         "parent_id AS trip_id", "start_time", "end_time", "latitude", "longitude",
@@ -66,12 +68,15 @@ def service_payments(src: Sources, payments: DataFrame) -> DataFrame:
 def visits_without_day_close(src: Sources, run: RunDates) -> DataFrame:
     """Recent route days with a visit but no trip that was closed on the day the visit ended."""
     route = ["instance", "sales_center_id", "route_id"]
-    ended = "to_date(end_time) AS ended_on"
     recent = DayRange(first=run.days_ago(OPEN_TRIP_DAYS)).covers("doc_date")
-    visits = src.headers("VISIT").where(recent)
+    endings = src.headers("VISIT", "TRIP").where(recent | F.expr("doc_type = 'TRIP'")).selectExpr(
+        *route, "doc_type", "to_date(end_time) AS ended_on", "to_date(doc_date) AS visit_date"
+    )
+    # Among distinct endings, a route has at most two per calendar day that end on the same day.
+    same_ending = Window.partitionBy(*route, "ended_on")
+    closed = F.expr("any(doc_type = 'TRIP' AND ended_on IS NOT NULL)").over(same_ending)
     return enrich(
-        visits.selectExpr(*route, ended, "to_date(doc_date) AS visit_date").distinct(),
-        lacking(src.headers("TRIP").selectExpr(*route, ended), [*route, "ended_on"]),
+        endings.distinct().withColumn("closed", closed).where("doc_type = 'VISIT' AND NOT closed"),
         required(src.sales_centers, "sales_center_id", "center_code", "center_name"),
         required(active(src.routes), route, "route_code", "route_name"),
     ).select(

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.dates import DayRange, RunDates
-from routebook.facts.dataset import Documents, rebuilt_fact, slice_fact
-from routebook.functions.clock import local_time
+from routebook.facts.dataset import rebuilt_fact, slice_fact
+from routebook.facts.documents import Documents
 from routebook.operators.documents import with_lines
 from routebook.operators.lookups import active, enrich, optional, required
 from routebook.sources import Sources
@@ -37,12 +37,8 @@ def route_targets(src: Sources, targets: DataFrame) -> DataFrame:
     )
 
 
-def _arrived_for_refresh(run: RunDates) -> Column:
-    return run.refresh_days.covers("doc_date") & (F.col("loaded_at") < local_time(run.cutoff))
-
-
 @slice_fact(
-    Documents("PAYROLL", due=_arrived_for_refresh),
+    Documents("PAYROLL", due=lambda run: run.refresh_days.covers("doc_date"), before_cutoff=True),
     days=lambda run: run.refresh_days,
     write_mode="range",
 )

@@ -12,22 +12,20 @@ class Folder:
     """A folder that need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
         self.path = path
-        self.location = self._java("org.apache.hadoop.fs.Path")(path)
+        self.location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self.file_system = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, prefix: str = "") -> list[str]:
         """Sorted names of the visible entries that start with ``prefix``."""
         if not self.file_system.exists(self.location):
             return []
-        entries = self.file_system.listStatus(self.location)
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        # One joined string crosses to Python in one call, however many entries there are.
-        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
-        names = (path.rpartition("/")[2] for path in listing.splitlines())
+        names = (entry.getPath().getName() for entry in self.file_system.listStatus(self.location))
         return sorted(name for name in names if name.startswith(prefix) and name[0] != ".")
 
+    def has(self, name: str) -> bool:
+        return self.file_system.exists(self._entry(name))
+
     def read_text(self, name: str) -> str:
         stream = self.file_system.open(self._entry(name))
         try:
@@ -37,17 +35,14 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a file that appears complete or not at all; an existing file is never replaced."""
-        draft, final = self._entry(f".draft-{uuid.uuid4().hex}"), self._entry(name)
+        draft = self._entry(f".draft-{uuid.uuid4().hex}")
         stream = self.file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.file_system.exists(final) or not self.file_system.rename(draft, final):
+        if self.has(name) or not self.file_system.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
     def _entry(self, name: str) -> Any:
         return self.location.suffix(f"/{name}")
-
-    def _java(self, class_name: str) -> Any:
-        return getattr(self._jvm, class_name)

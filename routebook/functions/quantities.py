@@ -12,6 +12,14 @@ TOTAL = "decimal(28,4)"
 UNIT_COLUMNS = ("tray", "bag", "piece")
 
 
+def unit_column(name: str) -> Column:
+    """Which of ``UNIT_COLUMNS`` a unit's name spells, in any case; null for other units.
+
+    A pattern does this without ``lower``, whose first use costs each executor several seconds.
+    """
+    return F.coalesce(*(F.when(F.col(name).rlike(rf"(?i)\A{u}\z"), u) for u in UNIT_COLUMNS))
+
+
 def whole(value: Column | str) -> Column:
     """The value cut toward zero."""
     return (F.col(value) if isinstance(value, str) else value).cast("bigint")

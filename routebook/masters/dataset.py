@@ -13,6 +13,7 @@ from routebook.dates import RunDates
 from routebook.operators.expectations import RuleCount, Rules
 from routebook.parallel import side_by_side
 from routebook.quality.publishing import publish
+from routebook.scratch import scratch_space
 from routebook.sinks import Warehouse
 from routebook.sources import Sources
 
@@ -44,6 +45,7 @@ class Master:
     def publish(self, src: Sources, warehouse: Warehouse, run: RunDates) -> list[RuleCount]:
         """Replace the dataset's tables. Rows that fail a rule stay; they are only counted."""
 
+        @scratch_space()
         def replace_table(table: str) -> list[RuleCount]:
             return publish(warehouse, table, self.table_rows(src, run, table), self.rules)
 

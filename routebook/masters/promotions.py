@@ -81,7 +81,7 @@ def scheme_master(src: Sources, run: RunDates) -> DataFrame:
 def scheme_retailers(src: Sources, run: RunDates) -> DataFrame:
     """The retailers that each scheme in force includes or excludes."""
     links = enrich(
-        active(src.links("APPLY")),
+        per_group(active(src.links("APPLY")), "retailer_id", "is_included"),
         required(
             per_group(active(_schemes(src, run)), "group_code", *_PERIOD),
             "group_id", "group_code", *_PERIOD,
@@ -125,9 +125,10 @@ def discount_master(src: Sources, run: RunDates) -> DataFrame:
 def discount_retailers(src: Sources, run: RunDates) -> DataFrame:
     """The retailers named by each discount in force; a discount that names none stays."""
     shop = ("retailer_code", "retailer_name")
+    named = per_group(active(src.links("APPLY")), "retailer_id")
     rows = enrich(
         per_group(_discounts(src, run), "group_code", "group_name", *_PERIOD, "discount_type"),
-        optional_many(active(src.links("APPLY")), "group_id", "retailer_id"),
+        optional_many(named, "group_id", "retailer_id"),
         optional(active(src.retailers), "retailer_id", *shop),
     )
     return rows.select(

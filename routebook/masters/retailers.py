@@ -15,10 +15,24 @@ from routebook.sources import Sources
 _CHANNEL_CODES = tuple(f"{level}_code" for level in CHANNEL_LEVELS)
 
 
-def _each(role: str, elements: str, condition: str) -> Lookup:
-    """One row per distinct active element ``e`` that meets the condition, or one with null."""
-    chosen = F.expr(f"array_distinct(filter({elements}, e -> e.active AND {condition}))")
-    return lambda rows: rows.withColumn(role, F.explode_outer(chosen))
+def _addresses(address_type: int) -> str:
+    return f"filter(addresses, a -> a.active AND a.address_type = {address_type})"
+
+
+def _contact_names(primary: bool) -> str:
+    return f"filter(contacts, c -> c.active AND c.is_primary = {primary}).first_name"
+
+
+def _each(**lists: str) -> Lookup:
+    """One row per combination of distinct elements of the lists; an empty list gives null."""
+
+    def spread(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({role: F.array_distinct(F.expr(e)) for role, e in lists.items()})
+        for role in lists:
+            rows = rows.withColumn(role, F.explode_outer(role))
+        return rows
+
+    return spread
 
 
 def _address_columns(role: str) -> list[str]:
@@ -44,16 +58,15 @@ def retailer_master(src: Sources) -> DataFrame:
         _channel_path(src),
         optional(src.entries("LOCATION"), {"location_id": "lov_id"}, location_code="lov_code"),
         optional(regimes, {"tax_regime_id": "lov_id"}, tax_regime="lov_code"),
-        _each("del", "addresses", f"e.address_type = {DELIVERY_ADDRESS}"),
-        _each("inv", "addresses", f"e.address_type = {INVOICE_ADDRESS}"),
-        _each("main_contact", "contacts", "e.is_primary"),
-        _each("other_contact", "contacts", "NOT e.is_primary"),
+        _each(
+            **{"del": _addresses(DELIVERY_ADDRESS), "inv": _addresses(INVOICE_ADDRESS)},
+            primary_contact=_contact_names(primary=True),
+            secondary_contact=_contact_names(primary=False),
+        ),
     )
     return shops.selectExpr(
         "instance", "retailer_code", "retailer_name", *_CHANNEL_CODES, "location_code",
-        *_address_columns("del"), *_address_columns("inv"),
-        "main_contact.first_name AS primary_contact",
-        "other_contact.first_name AS secondary_contact",
+        *_address_columns("del"), *_address_columns("inv"), "primary_contact", "secondary_contact",
         "tax_number", "tax_regime", "CAST(0 AS decimal(10,4)) AS invoice_limit", "active",
         "created_date",
     ).distinct()
@@ -73,7 +86,7 @@ def retailer_attributes(src: Sources) -> DataFrame:
         ),
         optional(src.entries("RETAILER_SEGMENT_TYPE"), "lov_id", segment_code="lov_code"),
         _channel_path(src),
-        _each("inv", "addresses", f"e.address_type = {INVOICE_ADDRESS}"),
+        _each(inv=_addresses(INVOICE_ADDRESS)),
     )
     return supplies.selectExpr(
         "instance", "retailer_id", *shop, *center, "coalesce(period_days, 0) AS credit_period",

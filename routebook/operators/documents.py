@@ -1,20 +1,23 @@
 """Joining document headers to their lines.
 
 The lines of all documents share the largest table, which has neither a type nor a date. What
-keeps a job from reading and shuffling all of it is what can be learned from the headers first.
+keeps a job from shuffling all of it is what can be learned from the headers first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routebook.operators.lookups import Lookup, lacking
-from routebook.operators.sizing import MEGABYTE, row_bytes
-from routebook.scratch import checkpoint
+from routebook.operators.sizing import MEGABYTE, is_small, row_bytes
+from routebook.scratch import materialized, measured
 
-BROADCAST_BYTES = 64 * MEGABYTE
-ID_BLOCKS = 65_536
+# The most memory that measured rows may take if they are to be broadcast.
+BROADCAST_BYTES = 128 * MEGABYTE
+
+# Into how many blocks the ids are divided when there are too many headers to name one by one.
+ID_BLOCKS = 250_000
 
 
 def with_lines(
@@ -25,27 +28,35 @@ def with_lines(
     ``columns`` are SQL expressions on the line. With ``keep_empty`` a header without lines
     gives one row of nulls. With ``same_state`` a line must share its header's ``active`` flag.
 
-    The headers are computed and measured at once, and their range of ids is pushed into the scan
-    of the lines. If they prove small they are broadcast and the lines are not shuffled at all.
-    Otherwise this is an inner shuffle join, in which Spark can split a huge document.
+    Unless the lines are few, the headers are computed and measured at once. The lines are then
+    scanned one time, and those of other documents are dropped in that scan. If the headers prove
+    small they are broadcast and no line is shuffled. Otherwise this is an inner shuffle join, in
+    which Spark can split a huge document.
     """
     keys = ["header_id", "instance", *(["active"] if same_state else [])]
+    lines = lines.selectExpr(*keys, *columns)
 
     def attach(headers: DataFrame) -> DataFrame:
-        headers, measured = checkpoint(
+        if is_small(lines):
+            return headers.join(lines, keys, "left" if keep_empty else "inner")
+
+        headers, seen = measured(
             headers, size=row_bytes(headers), first=F.min("header_id"), last=F.max("header_id")
         )
-        first, last = measured["first"] or 0, measured["last"] or 0
+        first, last = seen["first"] or 0, seen["last"] or 0
         candidates = lines.where(F.col("header_id").between(first, last))
-        candidates = candidates.selectExpr(*keys, *columns)
-        if measured["size"] <= BROADCAST_BYTES:
-            matched = candidates = candidates.join(F.broadcast(headers), keys)
+        if seen["size"] <= BROADCAST_BYTES:
+            partners = F.broadcast(headers)
+            candidates = _in_blocks(candidates, partners.select(_block(1)), 1)
         else:
+            partners = headers
             candidates = _near(candidates, headers, block_width=(last - first) // ID_BLOCKS + 1)
-            matched = candidates.join(headers, keys)
         if not keep_empty:
-            return matched
-        return matched.unionByName(lacking(candidates, keys)(headers), allowMissingColumns=True)
+            return candidates.join(partners, keys)
+
+        candidates = materialized(candidates)
+        empty = lacking(candidates, keys)(headers)
+        return candidates.join(partners, keys).unionByName(empty, allowMissingColumns=True)
 
     return attach
 
@@ -53,12 +64,22 @@ def with_lines(
 def _near(lines: DataFrame, headers: DataFrame, block_width: int) -> DataFrame:
     """The lines in those blocks of ids that hold one of the headers.
 
-    Each instance numbers each kind of document in runs, so this drops most lines of other
-    documents before the shuffle.
+    Each instance numbers each kind of document in runs, so few blocks name very many headers.
     """
-    block = F.expr(f"header_id div {block_width} AS _block")
-    blocks = headers.select(block, "instance").distinct()
-    blocks, measured = checkpoint(blocks, size=row_bytes(blocks))
-    if measured["size"] > BROADCAST_BYTES:
+    blocks = headers.select(_block(block_width)).distinct()
+    blocks, seen = measured(blocks, size=row_bytes(blocks))
+    if seen["size"] > BROADCAST_BYTES:
         return lines
-    return lines.select("*", block).join(F.broadcast(blocks), blocks.columns, "semi").drop("_block")
+    return _in_blocks(lines, F.broadcast(blocks), block_width)
+
+
+def _in_blocks(lines: DataFrame, blocks: DataFrame, block_width: int) -> DataFrame:
+    return lines.select("*", _block(block_width)).join(blocks, "_block", "semi").drop("_block")
+
+
+def _block(width: int) -> Column:
+    """Instance and block as one number, which is much quicker to look up than two columns.
+
+    A chance collision only lets a line through to the exact join.
+    """
+    return F.expr(f"xxhash64(instance, header_id div {width}) AS _block")

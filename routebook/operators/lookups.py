@@ -22,6 +22,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 
 from routebook.operators.grouping import per_key
+from routebook.operators.sizing import is_small
+from routebook.scratch import reusable
 
 Key = str | Sequence[str] | Mapping[str, str]
 Lookup = Callable[[DataFrame], DataFrame]
@@ -55,25 +57,35 @@ def optional_many(table: DataFrame, key: Key, /, *columns: str, **derived: str |
     """Left join, for tables in which one key may have any number of rows.
 
     Spark cannot split a hot key on the right of a left join. It can on either side of an inner
-    join, so the matches come from one and the rows without a partner are added separately.
+    join, so with a large table the matches come from one and the other rows are added to them.
     """
     partners, keys = _partners(table, key, columns, derived)
-    partnerless = lacking(partners, keys)
-    return lambda rows: rows.join(partners, keys).unionByName(
-        partnerless(rows), allowMissingColumns=True
-    )
+
+    def attach(rows: DataFrame) -> DataFrame:
+        if is_small(partners):
+            return rows.join(partners, keys, "left")
+        rows = reusable(rows)
+        alone = lacking(partners, keys)(rows)
+        return rows.join(partners, keys).unionByName(alone, allowMissingColumns=True)
+
+    return attach
 
 
 def having(table: DataFrame, key: Key) -> Lookup:
     """Semi join: keep each row that has a partner, once."""
-    partners, keys = _partners(table, key, (), {})
-    return lambda rows: rows.join(per_key(partners, keys), keys, "left_semi")
+    return _by_presence(table, key, "left_semi")
 
 
 def lacking(table: DataFrame, key: Key) -> Lookup:
     """Anti join: keep the rows without a partner."""
+    return _by_presence(table, key, "left_anti")
+
+
+def _by_presence(table: DataFrame, key: Key, how: str) -> Lookup:
+    """A large table is reduced to its distinct keys first, so that none of them is hot."""
     partners, keys = _partners(table, key, (), {})
-    return lambda rows: rows.join(per_key(partners, keys), keys, "left_anti")
+    present = partners if is_small(partners) else per_key(partners, keys)
+    return lambda rows: rows.join(present, keys, how)
 
 
 def _partners(

@@ -6,18 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MEGABYTE = 1024 * 1024
+
+# Files up to this size may be broadcast, are cheap to read twice and hold no key worth splitting.
 SMALL_FILES_BYTES = 8 * MEGABYTE
 
 
 def input_bytes(rows: DataFrame) -> int:
     """Size of the largest table that ``rows`` are computed from. Runs no job.
 
-    Spark only guesses the size of a checkpoint, so those count only if there is nothing else.
+    A table whose size Spark does not know counts as huge.
     """
-    found = rows._jdf.queryExecution().analyzed().collectLeaves()
-    leaves = [found.apply(n) for n in range(found.size())]
-    tables = [leaf for leaf in leaves if leaf.nodeName() != "LogicalRDD"]
-    return max(int(leaf.stats().sizeInBytes()) for leaf in tables or leaves)
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether every table that ``rows`` are computed from is small."""
+    return input_bytes(rows) < SMALL_FILES_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -25,7 +30,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Only for results that have no more rows than the tables they come from.
     """
-    return F.broadcast(rows) if input_bytes(rows) <= SMALL_FILES_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def row_bytes(rows: DataFrame) -> Column:

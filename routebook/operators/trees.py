@@ -8,9 +8,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routebook.operators.lookups import enrich, lacking, optional, required
-from routebook.scratch import checkpoint
+from routebook.operators.lookups import enrich, optional, optional_many, required
+from routebook.scratch import measured
 
+_LABELS = ("id", "code", "name")
 _NODE = ("tree", "instance", "node_id")
 
 
@@ -19,23 +20,15 @@ def paths_down(levels: Mapping[str, DataFrame], *, complete: bool = False) -> Da
 
     Each level is a set of list entries and gives ``<level>_id``, ``<level>_code`` and
     ``<level>_name``. A path that finds no child ends with nulls, unless only ``complete`` paths
-    are asked for. Paths grow from the bottom by inner joins, in which Spark can split a parent
-    with very many children, and each level adds its childless entries.
+    are asked for.
     """
-
-    def labelled(level: str) -> DataFrame:
-        labels = (f"lov_{part} AS {level}_{part}" for part in ("id", "code", "name"))
-        return levels[level].selectExpr("instance", "lov_parent_id", *labels)
-
-    upward = list(reversed(list(levels)))
-    paths = labelled(upward[0])
-    for child, parent in pairwise(upward):
-        parents, key = labelled(parent), f"{parent}_id"
-        paths = parents.join(paths.withColumnRenamed("lov_parent_id", key), [key, "instance"])
-        if not complete:
-            childless = enrich(parents, lacking(levels[child], {key: "lov_parent_id"}))
-            paths = paths.unionByName(childless, allowMissingColumns=True)
-    return paths.drop("lov_parent_id")
+    root = next(iter(levels))
+    step = required if complete else optional_many
+    paths = levels[root].selectExpr("instance", *(f"lov_{p} AS {root}_{p}" for p in _LABELS))
+    for parent, child in pairwise(levels):
+        labels = {f"{child}_{part}": f"lov_{part}" for part in _LABELS}
+        paths = enrich(paths, step(levels[child], {f"{parent}_id": "lov_parent_id"}, **labels))
+    return paths
 
 
 def path_labels(paths: DataFrame, levels: Iterable[str]) -> DataFrame:
@@ -62,8 +55,8 @@ def closure(nodes: DataFrame) -> DataFrame:
     while True:
         # A path that has ended, or run into itself, meets no new ancestor this far out.
         at_the_edge = F.col("distance") == reach
-        paths, measured = checkpoint(paths, unfinished=F.count_if(at_the_edge))
-        if not measured["unfinished"]:
+        paths, seen = measured(paths, unfinished=F.count_if(at_the_edge))
+        if not seen["unfinished"]:
             break
         onward = enrich(
             paths.where(at_the_edge).selectExpr(*_NODE, "ancestor_id AS via"),

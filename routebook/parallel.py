@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from threading import Event
 from typing import TypeVar
 
@@ -36,5 +37,8 @@ def side_by_side(
             raise
 
     with ThreadPoolExecutor(width) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(attempt), step) for step in steps]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(attempt), step)
+            for step in steps
+        ]
     return [future.result() for future in started]

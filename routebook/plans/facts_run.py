@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import partial, reduce
-from operator import or_
+from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routebook.dates import RunDates
 from routebook.facts.catalog import COPIES, FACTS
-from routebook.facts.dataset import Fact
-from routebook.operators.documents import with_lines
-from routebook.operators.lookups import enrich
+from routebook.facts.documents import fetch_together
+from routebook.facts.late_days import with_late_days
 from routebook.parallel import DEFAULT_WIDTH, side_by_side
 from routebook.plans.progress import Progress
 from routebook.reports import report_frame, with_row_counts
-from routebook.scratch import staged
+from routebook.scratch import scratch_space
 from routebook.sinks import Warehouse
 from routebook.sources import Sources
 from routebook.trial import TRIAL_RUN, open_trial
@@ -35,26 +32,33 @@ def run_facts(
     run: RunDates | None = None,
     *,
     only: Sequence[str] = (),
+    reload_late: bool = False,
     run_id: str | None = None,
     width: int = DEFAULT_WIDTH,
 ) -> DataFrame:
     """Load the facts and return each ``dataset`` with its ``write_mode`` and stored rows.
 
-    ``only`` names the facts to load; by default all are. After a failure no further fact is
-    started, and no table is left half written. Running again completes the job; under the same
-    ``run_id`` it skips the facts that were finished. ``width`` facts are loaded at a time.
+    ``only`` names the facts to load; by default all are, ``width`` at a time. With
+    ``reload_late``, past days that have gained documents since yesterday are loaded as well.
+
+    After a failure no further fact is started, and no table is left half written. Running again
+    completes the job; under the same ``run_id`` it skips the facts that were finished.
     """
     run = run or RunDates.on()
     facts = [FACTS[name] for name in dict.fromkeys(only or FACTS)]
     copies = [copy for copy in COPIES if copy.of in facts]
     src.check()
+    if reload_late:
+        run = with_late_days(src, run, facts)
 
     progress = Progress(warehouse, "facts", run_id)
     pending = [fact for fact in facts if fact.name not in progress.finished]
-    with _due_documents(src, run, pending) as due:
+    with scratch_space():
+        wanted = list(dict.fromkeys(fact.documents for fact in pending if fact.documents))
+        fetched = fetch_together(src, run, wanted) if len(wanted) > 1 else {}
 
         def load(fact: Fact) -> None:
-            sources = due if fact.documents else src
+            sources = fetched.get(fact.documents, src)
             progress.step(fact.name, partial(fact.load, sources, warehouse, run))
 
         side_by_side(src.spark, [partial(load, fact) for fact in pending], width)
@@ -66,27 +70,6 @@ def run_facts(
     return with_row_counts(report, {table.name: table.read(warehouse) for table in loaded})
 
 
-@contextmanager
-def _due_documents(src: Sources, run: RunDates, facts: Sequence[Fact]) -> Iterator[Sources]:
-    """Sources whose headers and lines are only those that the facts have declared.
-
-    One day is a sliver of the two largest extracts. Fetching it once replaces some twenty scans
-    and shuffles of all lines with one.
-    """
-    conditions = [fact.documents.condition(run) for fact in facts if fact.documents]
-    if len(conditions) < 2:
-        yield src
-        return
-    key = ("instance", "header_id")
-    with staged(src.doc_headers.where(reduce(or_, conditions))) as headers:
-        their_lines = enrich(
-            headers.select(*key).distinct(),
-            with_lines(src.doc_lines, *src.doc_lines.drop(*key).columns),
-        )
-        with staged(their_lines) as lines:
-            yield src.replacing(doc_headers=headers, doc_lines=lines)
-
-
 def facts_daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trial run of the whole fact job, twice over; see ``routebook.trial``."""
     src, warehouse = open_trial(spark, source_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routebook.quality import losses, source_checks
+from routebook.quality import ambiguities, losses, source_checks
 from routebook.quality.publishing import RULE_COUNTS
 from routebook.sources import Sources
 from routebook.trial import TRIAL_RUN, open_trial
@@ -30,6 +30,11 @@ def late_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return losses.late_documents(Sources.from_folder(spark, source_dir))
 
 
+def ambiguous_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes, tray sizes and open prices that several active rows claim at once."""
+    return ambiguities.ambiguous_keys(Sources.from_folder(spark, source_dir))
+
+
 def link_health(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per id column, how many rows name nothing, a missing row or an inactive row."""
     return losses.link_health(Sources.from_folder(spark, source_dir))

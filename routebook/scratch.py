@@ -1,29 +1,36 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
+
+They are written as Parquet. That cuts their lineage, tells Spark their true size when it plans
+the next join, and lets each later step read only the columns it needs.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from routebook.folders import Folder
+from routebook.operators.sizing import is_small
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="routebook-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="routebook-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,26 +38,38 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def computed_once(rows: DataFrame) -> DataFrame:
-    """``rows`` computed now into a reliable checkpoint, which cuts their lineage."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends; none may be read after that."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
-def checkpoint(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``computed_once``, with the values of aggregates taken in the same pass."""
-    seen = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return computed_once(rows.observe(seen, *named)), seen.get
-
+def materialized(rows: DataFrame) -> DataFrame:
+    """``rows`` computed now into a new folder.
 
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """``rows`` as temporary Parquet files, for results that several steps filter and prune."""
+    The folder lasts until the enclosing ``scratch_space`` ends or, without one, the application.
+    """
     spark = rows.sparkSession
-    folder = Folder(spark, new_folder(spark, "staged"))
+    folder = Folder(spark, new_folder(spark, "scratch"))
     try:
         rows.write.parquet(folder.path)
-        yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:
-        folder.file_system.delete(folder.location, True)
+        if cleanup := _cleanup.get():
+            cleanup.callback(folder.file_system.delete, folder.location, True)
+        else:
+            folder.file_system.deleteOnExit(folder.location)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialized``, with the values of aggregates taken in the same pass."""
+    seen = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return materialized(rows.observe(seen, *named)), seen.get
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """``rows`` for a plan that reads them more than once: materialized, unless they are cheap."""
+    return rows if is_small(rows) else materialized(rows)

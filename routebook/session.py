@@ -9,12 +9,23 @@ from pyspark.sql import SparkSession
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column operation doubles the time to build a plan.
+    # Beyond 2,000 partitions Spark reports only average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A daily run is hundreds of short queries, so the cost of preparing each one adds up. These
+    # let them share compiled code and skip recording the Python call site of every column.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _SPLIT_EVERY_SKEWED_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# No job shuffles more than some columns of a few kinds of document, so a partition may stand for
+# this much of the largest extract.
+FILE_BYTES_PER_PARTITION = 256 * 1024 * 1024
+MAX_PARTITIONS = 32_768
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,8 +40,17 @@ def split_skewed_joins(spark: SparkSession) -> None:
     By default it leaves the hot key in one task whenever the next step uses the same key, as
     in lines -> products -> packs. A value that the session's owner has set is respected.
     """
-    if spark.conf.get(_SPLIT_EVERY_SKEWED_JOIN, None) is None:
-        spark.conf.set(_SPLIT_EVERY_SKEWED_JOIN, "true")
+    _set_default(spark, _SPLIT_EVERY_SKEWED_JOIN, "true")
+
+
+def size_shuffles(spark: SparkSession, extract_bytes: int) -> None:
+    """Start shuffles with enough partitions for an extract of that size; Spark joins small ones.
+
+    A value that the session's owner has set is respected.
+    """
+    needed = min(extract_bytes // FILE_BYTES_PER_PARTITION, MAX_PARTITIONS)
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        _set_default(spark, _INITIAL_PARTITIONS, str(needed))
 
 
 @contextmanager
@@ -47,3 +67,8 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def _set_default(spark: SparkSession, name: str, value: str) -> None:
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)

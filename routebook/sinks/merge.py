@@ -1,4 +1,8 @@
-"""Merging rows into a table by key, rewriting only the parts in which something changes."""
+"""Merging rows into a table by key.
+
+Runs overlap, so most source rows are already stored. Those are dropped, new keys are appended,
+and a part is rewritten only if one of its stored rows has to go.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +11,16 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.dates import DayRange
 from routebook.operators.grouping import greatest_per_key, packed
 from routebook.parallel import side_by_side
-from routebook.scratch import staged
-from routebook.sinks.table import Table, Warehouse, in_parts, part_name
+from routebook.scratch import measured, scratch_space
+from routebook.sinks.parts import PartFilter, among, part_names
+from routebook.sinks.table import Table
+from routebook.sinks.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -38,56 +44,56 @@ class Merge:
     keep: Sequence[str] = ()
     keys_move: bool = False
 
+    @scratch_space()
     def run(self, rows: DataFrame, warehouse: Warehouse, name: str, run_day: date) -> None:
+        """Merge ``rows`` into the table ``name``, creating it if need be."""
         table = warehouse.table(name, self.partition)
         side_table = warehouse.table(f"{name}_set_aside", "set_aside_on")
 
         # Rows without a full key do not compete: their own rank sets each of them apart.
-        incomplete = F.expr(" OR ".join(f"{key} IS NULL" for key in self.keys))
-        apart = rows.withColumn("_apart", F.when(incomplete, packed(self.rank)))
+        full_key = " AND ".join(f"{key} IS NOT NULL" for key in self.keys)
+        apart = rows.withColumn("_apart", F.when(~F.expr(full_key), packed(self.rank)))
         winners = self.winner(apart, [*self.keys, "_apart"], self.rank).select(*rows.columns)
 
-        seen = Observation()
-        parts = F.collect_set(F.when(~incomplete, F.expr(part_name(self.partition)))).alias("parts")
-        with staged(winners.observe(seen, parts)) as source:
-            complete = source.where(~incomplete).drop(*self.rank)
-            aside = source.where(incomplete).withColumn("set_aside_on", F.lit(run_day))
-            writes = (
-                partial(self._apply, table, complete, set(seen.get["parts"])),
-                partial(side_table.replace_days, aside, DayRange.of(run_day)),
-            )
-            side_by_side(warehouse.spark, writes)
-
-    def _apply(self, table: Table, rows: DataFrame, parts: set[str]) -> None:
+        source, seen = measured(winners, parts=part_names(self.partition, where=full_key))
+        keyed = source.where(full_key).drop(*self.rank)
+        aside = source.where(f"NOT ({full_key})").withColumn("set_aside_on", F.lit(run_day))
+        writes = (
+            partial(self._apply, table, keyed, among(seen["parts"])),
+            partial(side_table.replace_days, aside, DayRange.of(run_day)),
+        )
+        side_by_side(warehouse.spark, writes)
+
+    def _apply(self, table: Table, rows: DataFrame, parts: PartFilter) -> None:
         if not table.parts():
-            table.replace_parts(rows, parts.__contains__)
-            return
-        changed = self._changed_parts(table, rows, parts)
-        if not changed:
+            table.append(rows)
             return
-        keys = list(self.keys)
-        stored = table.read(changed.__contains__)
-        rows = rows.where(in_parts(self.partition, changed))
-        unmatched = stored.join(rows, keys, "left_anti")
-        if self.keep:
-            earlier = stored.select(*keys, packed(self.keep).alias("_stored"))
-            kept = {name: F.nvl2("_stored", f"_stored.{name}", name) for name in self.keep}
-            rows = rows.join(earlier, keys, "left").withColumns(kept).drop("_stored")
-        table.replace_parts(unmatched.unionByName(rows), changed.__contains__)
-
-    def _changed_parts(self, table: Table, rows: DataFrame, parts: set[str]) -> set[str]:
-        """The parts that gain a row, have one altered, or lose one to another part."""
-        keys, part = list(self.keys), F.expr(part_name(self.partition)).alias("part")
-        values = packed(rows.drop(*keys, *self.keep).columns).alias("values")
-        stored = table.read(parts.__contains__)
-        earlier = stored.select(*keys, values.alias("old_values"), part.alias("old_part"))
-        changed = (
-            rows.select(*keys, values, part)
-            .join(earlier, keys, "left")
-            .where("values IS DISTINCT FROM old_values")
-            .selectExpr("explode(array(part, old_part)) AS part")
+        changes, seen = measured(
+            self._changes(table, rows, parts),
+            count=F.count("*"),
+            outdated=part_names("_old_part", where="_matched"),
         )
+        if not seen["count"]:
+            return
+        outdated, written = among(seen["outdated"]), changes.select(*rows.columns)
+        if seen["outdated"]:
+            staying = table.read(outdated).join(changes.where("_matched"), list(self.keys), "anti")
+            written = written.unionByName(staying)
+        table.replace_parts(written, outdated, append_others=True)
+
+    def _changes(self, table: Table, rows: DataFrame, parts: PartFilter) -> DataFrame:
+        """The rows that are new or differ from their match, with the part that match is in."""
+        values = packed([name for name in rows.columns if name not in (*self.keys, *self.keep)])
+        place = [*self.keys, F.lit(True).alias("_matched"), F.expr(f"{self.partition} _old_part")]
+        kept = [F.col(name).alias(f"_old_{name}") for name in self.keep]
+        stored = table.read(parts).select(*place, *kept, values.alias("_old_values"))
         if self.keys_move:
-            elsewhere = table.read(lambda name: name not in parts)
-            changed = changed.union(elsewhere.join(rows, keys, "left_semi").select(part))
-        return {row.part for row in changed.dropna().distinct().collect()}
+            # A match in another part differs anyway, so its values need not be read.
+            elsewhere = table.read(lambda part: not parts(part)).select(*place, *kept)
+            stored = stored.unionByName(elsewhere, allowMissingColumns=True)
+        return (
+            rows.join(stored, list(self.keys), "left")
+            .where(~values.eqNullSafe(F.col("_old_values")))
+            .withColumns({name: F.nvl2("_matched", f"_old_{name}", name) for name in self.keep})
+            .select(*rows.columns, "_matched", "_old_part")
+        )

@@ -15,13 +15,10 @@ has one writer at a time.
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,61 +26,22 @@ from routebook.dates import DayRange
 from routebook.folders import Folder
 from routebook.operators.grouping import stacked
 from routebook.operators.sizing import MEGABYTE, input_bytes
+from routebook.sinks.parts import NULL_PART, PartFilter, in_parts, on_days, part_name, part_names
+from routebook.sinks.versions import PartsByFolder, Version, Versions
 
 # A load computed from less than this keeps its parts in one folder, not in a tiny file each.
-SHARED_FOLDER_BYTES = 64 * MEGABYTE
+SHARED_FOLDER_BYTES = 512 * MEGABYTE
 
 # Readers filter a shared folder that has lost parts. Beyond this many, such folders are combined.
 MAX_TRIMMED_FOLDERS = 8
 
-NULL_PART = "none"
 _PART = "table_part"
 
-PartFilter = Callable[[str], bool]
-PartsByFolder = dict[str, list[str]]
-
 
 class OutsideSliceError(ValueError):
     """The rows offered as replacement for a slice do not all belong to it."""
 
 
-def part_name(partition: str | None) -> str:
-    """SQL for the name of the part that a row belongs to."""
-    return f"nvl(string({partition or 'NULL'}), '{NULL_PART}')"
-
-
-def in_parts(partition: str | None, parts: Iterable[str]) -> Column:
-    """Whether a row belongs to one of ``parts``, of which there must be at least one."""
-    names = ", ".join(f"'{part}'" for part in sorted(parts))
-    return F.expr(f"{part_name(partition)} IN ({names})")
-
-
-def on_days(days: DayRange) -> PartFilter:
-    """Selects the parts of a table partitioned by day that lie in ``days``."""
-    return lambda part: part != NULL_PART and date.fromisoformat(part) in days
-
-
-@dataclass(frozen=True)
-class _Version:
-    """``trimmed`` folders hold more parts than they serve; ``batches`` are the named appends."""
-
-    number: int
-    schema: dict
-    partition: str | None
-    folders: PartsByFolder = field(default_factory=dict)
-    trimmed: list[str] = field(default_factory=list)
-    batches: list[str] = field(default_factory=list)
-
-    def only(self, wanted: PartFilter) -> _Version:
-        selected = {folder: list(filter(wanted, parts)) for folder, parts in self.folders.items()}
-        folders = {folder: parts for folder, parts in selected.items() if parts}
-        trimmed = [f for f in folders if f in self.trimmed or folders[f] != self.folders[f]]
-        return replace(self, folders=folders, trimmed=trimmed)
-
-    def plus(self, folders: PartsByFolder) -> _Version:
-        return replace(self, folders=self.folders | folders)
-
-
 class Table:
     """A stored result. The first write creates it and fixes its columns and partition.
 
@@ -94,31 +52,43 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, partition: str | None = None) -> None:
         self.spark, self.path, self.partition = spark, path, partition
-        self._versions = Folder(spark, f"{path}/_versions")
+        self._versions = Versions(Folder(spark, f"{path}/_versions"))
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return self._versions.current() is not None
 
     def parts(self) -> set[str]:
         """The parts that are stored."""
-        version = self._current()
+        version = self._versions.current()
         return set().union(*version.folders.values()) if version else set()
 
     def read(self, parts: PartFilter | None = None) -> DataFrame:
         """The current rows; with ``parts``, only those folders are opened that hold them."""
-        version = self._current()
-        if not version:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
+        version = self._existing()
         return self._scan(version.only(parts) if parts else version)
 
+    def select_statement(self) -> str:
+        """SQL that reads the current rows in any Spark session, without this library."""
+        version = self._existing()
+        schema = StructType.fromJson(version.schema)
+        names = ", ".join(f"`{name}`" for name in schema.names)
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in schema)
+        selects = [
+            f"SELECT {names} FROM parquet.`{self.path}/{{{','.join(folders)}}}` WHERE {condition}"
+            for folders, condition in _reads(version)
+        ]
+        return " UNION ALL ".join(selects) or f"SELECT {nulls} WHERE false"
+
     def create(self, schema: StructType) -> None:
         """Start an empty table with declared columns, unless it exists."""
         if not self.exists():
-            self._commit(self._empty(schema))
+            self._commit(Version(0, schema.jsonValue(), self.partition))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows; only this may change the columns or the partition."""
-        self._commit(self._empty(rows.schema, after=self._current()).plus(self._write(rows)))
+        earlier = self._versions.current()
+        emptied = Version(earlier.number if earlier else 0, rows.schema.jsonValue(), self.partition)
+        self._commit(emptied.plus(self._write(rows)))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows without looking at keys. A named ``batch`` is added only the first time."""
@@ -131,12 +101,17 @@ class Table:
         """Make ``rows`` the whole content of ``days``; a day without rows is cleared."""
         self.replace_parts(rows, on_days(days))
 
-    def replace_parts(self, rows: DataFrame, replaced: PartFilter) -> None:
-        """Make ``rows`` the whole content of the selected parts and keep all others."""
+    def replace_parts(
+        self, rows: DataFrame, replaced: PartFilter, *, append_others: bool = False
+    ) -> None:
+        """Make ``rows`` the whole content of the selected parts and keep all others.
+
+        Rows of other parts make the write fail, unless ``append_others`` has them added there.
+        """
         kept = self._matching(rows).only(lambda part: not replaced(part))
         written = self._write(rows)
         strays = [part for parts in written.values() for part in parts if not replaced(part)]
-        if strays:
+        if strays and not append_others:
             raise OutsideSliceError(f"{self.path}: rows of {strays} lie outside the slice")
         if len(kept.trimmed) > MAX_TRIMMED_FOLDERS:
             kept = self._combine_trimmed(kept)
@@ -144,7 +119,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not use, including those of a running write."""
-        used = set(self._current().folders)
+        used = set(self._existing().folders)
         partly_used = {folder.partition("/")[0] for folder in used} - used
         stored = set(Folder(self.spark, self.path).names("load-"))
         for load in partly_used:
@@ -152,16 +127,15 @@ class Table:
             stored |= {f"{load}/{part}" for part in parts}
         return sorted(f"{self.path}/{name}" for name in stored - used - partly_used)
 
-    def _current(self) -> _Version | None:
-        names = self._versions.names()
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else None
-
-    def _empty(self, schema: StructType, after: _Version | None = None) -> _Version:
-        return _Version(after.number if after else 0, schema.jsonValue(), self.partition)
+    def _existing(self) -> Version:
+        version = self._versions.current()
+        if not version:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return version
 
-    def _matching(self, rows: DataFrame) -> _Version:
+    def _matching(self, rows: DataFrame) -> Version:
         """The version to build on, provided that ``rows`` fit it."""
-        version = self._current() or self._empty(rows.schema)
+        version = self._versions.current() or Version(0, rows.schema.jsonValue(), self.partition)
         stored = {(f.name, f.dataType.simpleString()) for f in StructType.fromJson(version.schema)}
         differences = sorted(stored ^ set(rows.dtypes))
         if differences:
@@ -170,9 +144,9 @@ class Table:
             raise ValueError(f"{self.path} is partitioned by {version.partition}")
         return version
 
-    def _commit(self, version: _Version) -> None:
-        version = replace(version, number=version.number + 1)
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+    def _commit(self, version: Version) -> None:
+        """The one step at which readers start to see a write."""
+        self._versions.commit(version)
 
     def _write(self, rows: DataFrame) -> PartsByFolder:
         """Write a new load and tell which parts each of its folders holds."""
@@ -182,54 +156,33 @@ class Table:
             rows.write.parquet(path)
             return {load: [NULL_PART]}
 
-        seen, part = Observation(), F.expr(part_name(self.partition))
+        seen, names = Observation(), part_names(self.partition).alias("parts")
         if input_bytes(rows) < SHARED_FOLDER_BYTES:
-            rows.observe(seen, F.collect_set(part).alias("parts")).write.parquet(path)
+            rows.observe(seen, names).write.parquet(path)
             parts = sorted(seen.get["parts"])
             return {load: parts} if parts else {}
 
         # Rebalancing gathers each part into files of even size and splits a part that is huge.
-        gathered = rows.withColumn(_PART, part).hint("rebalance", _PART)
-        gathered = gathered.observe(seen, F.collect_set(_PART).alias("parts"))
-        gathered.write.partitionBy(_PART).parquet(path)
+        labelled = rows.withColumn(_PART, F.expr(part_name(self.partition)))
+        labelled.hint("rebalance", _PART).observe(seen, names).write.parquet(path, partitionBy=_PART)
         return {f"{load}/{_PART}={name}": [name] for name in sorted(seen.get["parts"])}
 
-    def _combine_trimmed(self, version: _Version) -> _Version:
+    def _combine_trimmed(self, version: Version) -> Version:
         whole = dict(version.folders)
         trimmed = {folder: whole.pop(folder) for folder in version.trimmed}
         served = self._scan(replace(version, folders=trimmed)).hint("rebalance")
         return replace(version, folders=whole | self._write(served), trimmed=[])
 
-    def _scan(self, version: _Version) -> DataFrame:
+    def _scan(self, version: Version) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        scans = [
-            reader.parquet(f"{self.path}/{folder}").where(
-                in_parts(version.partition, version.folders[folder])
-            )
-            for folder in version.trimmed
-        ]
-        whole = [f"{self.path}/{f}" for f in version.folders if f not in version.trimmed]
-        return stacked([reader.parquet(*whole), *scans] if whole or not scans else scans)
-
-
-@dataclass(frozen=True)
-class Warehouse:
-    """The folder that holds the result tables."""
-
-    spark: SparkSession
-    root: str
-
-    def table(self, name: str, partition: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root.rstrip('/')}/{name}", partition)
-
-    def read(self, name: str, days: DayRange | None = None) -> DataFrame:
-        """A table's current rows; of one partitioned by day, optionally only some ``days``."""
-        return self.table(name).read(on_days(days) if days else None)
+        return stacked(
+            reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).where(condition)
+            for folders, condition in _reads(version) or [([], "false")]
+        )
 
-    def names(self) -> list[str]:
-        return [name for name in Folder(self.spark, self.root).names() if self.table(name).exists()]
 
-    def register_views(self) -> None:
-        """Make the current version of every table available to ``spark.sql`` by its name."""
-        for name in self.names():
-            self.read(name).createOrReplaceTempView(name)
+def _reads(version: Version) -> list[tuple[list[str], str]]:
+    """Groups of folders, each with the SQL condition that selects the rows it still serves."""
+    whole = [folder for folder in version.folders if folder not in version.trimmed]
+    trimmed = [([f], in_parts(version.partition, version.folders[f])) for f in version.trimmed]
+    return [(whole, "true"), *trimmed] if whole else trimmed

@@ -43,6 +43,8 @@ def start_chains(
         )
         # Only one event time may go on into the next join.
         chains = chains.join(children, follows, "left").drop("hour", f"{parent}_time")
+        # Chains that have ended match nothing more; any number keeps them from sharing one key.
+        chains = chains.withColumn(f"{child}_hour", F.nvl(f"{child}_hour", f"{root}_change_id"))
 
     links = [f"{level}_{part}" for level in CHANNEL_LEVELS for part in ("change_id", "code")]
     started = F.timestamp_millis(f"{root}_ms").alias("event_time")

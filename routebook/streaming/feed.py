@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from routebook.codes import CHANNEL_LEVELS
+from routebook.scratch import scratch_space
 from routebook.session import split_skewed_joins, using_settings
 from routebook.sinks import Warehouse
 from routebook.sources.schemas import SCHEMAS
@@ -28,9 +29,14 @@ _STATE_SETTINGS = {
 }
 
 
-def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
-    """The Parquet files that land in ``inbox``, a folder or a glob, as a stream of changes."""
-    return spark.readStream.schema(SCHEMAS["channel_changes"]).parquet(inbox)
+def read_feed(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that land in ``inbox``, a folder or a glob, as a stream of changes.
+
+    ``batch_bytes`` works off a backlog in batches of about that size, oldest files first, so
+    that a stop loses no more than one batch of work.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(SCHEMAS["channel_changes"]).options(**limit).parquet(inbox)
 
 
 def with_event_time(changes: DataFrame) -> DataFrame:
@@ -49,14 +55,17 @@ class StreamTarget:
 
     With ``every``, such as ``"1 minute"``, a job runs until it is stopped; without, it works off
     what has arrived and ends. Jobs that keep state in Spark ignore a change that is more than
-    ``lateness_ms`` behind the newest. Their ``state_partitions`` are fixed by the first start
-    and default to the session's shuffle partitions.
+    ``lateness_ms`` behind the newest.
+
+    Two sizes are fixed by a job's first start: the ``state_partitions`` in Spark, by default the
+    session's shuffle partitions, and the ``buckets`` of a table that is updated in place.
     """
 
     warehouse: Warehouse
     every: str | None = None
     lateness_ms: int = HOUR_MS
     state_partitions: int | None = None
+    buckets: int = 64
 
     def watermarked(self, rows: DataFrame, time: str) -> DataFrame:
         return rows.withWatermark(time, f"{self.lateness_ms} milliseconds")
@@ -75,7 +84,12 @@ class StreamTarget:
         self, name: str, rows: DataFrame, apply: Callable[[DataFrame], None]
     ) -> StreamingQuery:
         """Hand each batch to ``apply``, which sees the last one again after a crash."""
-        return self._start(name, rows.writeStream.foreachBatch(lambda batch, _: apply(batch)))
+
+        def handle(batch: DataFrame, _number: int) -> None:
+            with scratch_space():
+                apply(batch)
+
+        return self._start(name, rows.writeStream.foreachBatch(handle))
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

@@ -15,15 +15,12 @@ from routebook.codes import CHANNEL_LEVELS, NATIONAL
 from routebook.operators.grouping import greatest_per_key
 from routebook.operators.trees import path_labels, paths_down
 from routebook.sinks import Table
-from routebook.sinks.table import PartFilter, part_name
+from routebook.sinks.parts import PartFilter, among, part_names
 from routebook.streaming.feed import StreamTarget
 
 STATE = "channel_state"
 HIERARCHY = "live_customer_hierarchy"
 
-# Entries are stored in buckets, and a batch rewrites only the buckets it has changes for.
-_BUCKET = "pmod(hash(instance, node_id), 64)"
-
 _NODE = ("instance", "node_id")
 _VALUES = ("lov_type", "lov_code", "lov_name", "parent_node_id", "active")
 _SEQUENCE = ("event_ms", "change_id")
@@ -31,8 +28,8 @@ _SEQUENCE = ("event_ms", "change_id")
 
 def start_state(changes: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep one row per entry whose latest change neither deletes nor deactivates it."""
-    latest = target.warehouse.table(f"{STATE}_latest_changes", _BUCKET)
-    published = target.warehouse.table(STATE, _BUCKET)
+    latest = _in_buckets(target, f"{STATE}_latest_changes")
+    published = _in_buckets(target, STATE)
     removed = F.expr("change_type = 'delete' OR (change_type = 'update' AND active IS FALSE)")
 
     def apply(batch: DataFrame) -> None:
@@ -47,7 +44,7 @@ def start_hierarchy(
     changes: DataFrame, target: StreamTarget, instance: str = NATIONAL
 ) -> StreamingQuery:
     """Keep the paths from national account to format channel as entries change and move."""
-    latest = target.warehouse.table(f"{HIERARCHY}_latest_changes", _BUCKET)
+    latest = _in_buckets(target, f"{HIERARCHY}_latest_changes")
 
     def apply(batch: DataFrame) -> None:
         _keep_latest(latest, batch)
@@ -63,13 +60,17 @@ def start_hierarchy(
     return target.each_batch(HIERARCHY, changes.where(F.col("instance") == instance), apply)
 
 
+def _in_buckets(target: StreamTarget, name: str) -> Table:
+    """A table of entries, of which a batch rewrites only the buckets it has changes for."""
+    return target.warehouse.table(name, f"pmod(hash(instance, node_id), {target.buckets})")
+
+
 def _keep_latest(latest: Table, batch: DataFrame) -> PartFilter:
     """Fold a batch into the table of latest changes and tell which buckets it touched."""
     changes = batch.where("event_ms IS NOT NULL").select(
         *_NODE, *_VALUES, "change_type", *_SEQUENCE
     )
-    (buckets,) = changes.selectExpr(f"collect_set({part_name(_BUCKET)})").first()
-    touched = set(buckets).__contains__
+    touched = among(changes.agg(part_names(latest.partition)).first()[0])
     if latest.exists():
         changes = changes.unionByName(latest.read(touched))
     latest.replace_parts(greatest_per_key(changes, _NODE, _SEQUENCE), touched)

@@ -58,6 +58,13 @@ def rows_of(rows, *columns):
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def treat_as_huge(monkeypatch):
+    """Make every size check of the library fail."""
+    monkeypatch.setattr("routebook.operators.sizing.SMALL_FILES_BYTES", 0)
+    monkeypatch.setattr("routebook.operators.documents.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("routebook.sinks.table.SHARED_FOLDER_BYTES", 0)
+
+
 def final_plan(rows):
     """The plan that Spark ended up running for ``rows``."""
     rows.collect()

@@ -1,9 +1,11 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
+from routebook import Warehouse
 from routebook.cli import main
-from tests.support import rows_of
+from tests.support import rows_of, write_extract
 
 
 @pytest.fixture
@@ -26,6 +28,40 @@ def test_publishing_twice_leaves_one_unused_folder(places, warehouse, capsys):
     assert not any(folder in file for file in warehouse.read("van_master").inputFiles())
 
 
+def test_views_in_a_catalog_follow_each_run(spark, places, warehouse):
+    spark.sql("CREATE SCHEMA IF NOT EXISTS published")
+    for day in ("2024-07-16", "2024-07-17"):
+        choice = ["--business-day", day, "--only", "service_payments"]
+        main(["facts", *places, "--views", "published", *choice])
+    seen = spark.newSession().table("published.service_payments")
+    assert rows_of(seen) == rows_of(warehouse.read("service_payments"))
+    assert seen.select("business_date").distinct().count() == 2
+
+
+def test_an_analysis_is_stored_under_its_name(places, warehouse):
+    main(["analyse", *places, "center_proposal_coverage"])
+    assert warehouse.read("center_proposal_coverage").where("proposals > 0").count() > 0
+
+
+def test_checks_are_stored_apart_from_the_results(spark, places, warehouse):
+    main(["check", *places])
+    reports = {"ambiguous_keys", "late_documents", "link_health", "rule_counts"}
+    assert reports <= set(Warehouse(spark, f"{warehouse.root}/checks").names())
+    assert warehouse.names() == []
+
+
+def test_a_backlog_is_worked_off_in_batches(warehouse, tmp_path_factory):
+    inbox = tmp_path_factory.mktemp("inbox")
+    for number in (1, 2):
+        change = {"change_id": number, "node_id": number, "event_ms": 0, "change_type": "insert"}
+        write_extract(inbox / f"{number}.parquet", "channel_changes", [change])
+    sizes = ["--batch-bytes", "1", "--buckets", "4"]
+    main(["stream", "state", "--inbox", str(inbox), "--target", warehouse.root, *sizes])
+    stored = warehouse.read("channel_state")
+    assert rows_of(stored, "node_id") == [(1,), (2,)]
+    assert len(list(Path(warehouse.root).glob("channel_state/load-*"))) == 2
+
+
 def test_an_unknown_dataset_is_refused(places):
     with pytest.raises(SystemExit):
         main(["publish", *places, "no_such_master"])

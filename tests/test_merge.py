@@ -45,6 +45,26 @@ def test_kept_columns_survive_a_match_and_alone_cause_no_rewrite(load, warehouse
     ]
 
 
+def test_new_keys_are_added_without_rewriting_their_day(spark, load, warehouse):
+    stored = [("a", MON, 1, "x", 1), ("a", TUE, 1, "x", 1), ("b", TUE, 1, "x", 1)]
+    load(BY_CODE_AND_DAY, *stored)
+    before = set(warehouse.read("merged").inputFiles())
+    load(BY_CODE_AND_DAY, stored[0], ("c", MON, 2, "y", 1), ("b", TUE, 2, "y", 1))
+    written = spark.read.parquet(*set(warehouse.read("merged").inputFiles()) - before)
+    assert rows_of(written, "code", "day") == [("a", TUE), ("b", TUE), ("c", MON)]
+    assert load(BY_CODE_AND_DAY, ("a", MON, 3, "z", 1)) == [
+        ("a", MON, 3, "z"),
+        ("a", TUE, 1, "x"),
+        ("b", TUE, 2, "y"),
+        ("c", MON, 2, "y"),
+    ]
+
+
+def test_a_new_key_without_any_value_is_added(load):
+    load(BY_CODE_AND_DAY, ("a", MON, 1, "x", 1))
+    assert ("b", MON, None, None) in load(BY_CODE_AND_DAY, ("b", MON, None, None, 1))
+
+
 def test_a_key_that_moves_to_another_day_leaves_its_old_one(load):
     merge = replace(BY_CODE_AND_DAY, keys=("code",), keys_move=True)
     load(merge, ("a", MON, 1, "x", 1), ("b", MON, 2, "x", 1), ("c", None, 2, "x", 1))

@@ -13,6 +13,11 @@ from routebook.quality.publishing import publish, publish_passing
 from tests.support import at, frame, rows_of
 
 
+@pytest.fixture(params=[2**70, 0], ids=["small", "large"])
+def either_size(request, monkeypatch):
+    monkeypatch.setattr("routebook.operators.sizing.SMALL_FILES_BYTES", request.param)
+
+
 @pytest.fixture
 def shops(spark):
     return frame(spark, "instance string, id int", ("N", 1), ("N", 2), ("N", None), ("R", 1))
@@ -24,6 +29,7 @@ def labels(spark):
     return frame(spark, "instance string, shop int, label string", *rows)
 
 
+@pytest.mark.usefixtures("either_size")
 @pytest.mark.parametrize("lookup", [required, optional, optional_many])
 def test_lookups_stay_in_their_instance_and_never_match_null(shops, labels, lookup):
     matched = [("N", 1, "a"), ("N", 1, "b")]
@@ -33,6 +39,7 @@ def test_lookups_stay_in_their_instance_and_never_match_null(shops, labels, look
     assert rows_of(found, "instance", "id", "name") == expected
 
 
+@pytest.mark.usefixtures("either_size")
 def test_having_and_lacking_divide_the_rows(shops, labels):
     with_label = enrich(shops, having(labels, {"id": "shop"}))
     without = enrich(shops, lacking(labels, {"id": "shop"}))
@@ -40,6 +47,7 @@ def test_having_and_lacking_divide_the_rows(shops, labels):
     assert rows_of(without, "instance", "id") == [("N", None), ("N", 2), ("R", 1)]
 
 
+@pytest.mark.usefixtures("either_size")
 @pytest.mark.parametrize("limit", [2**20, 2000, 0], ids=["headers", "id blocks", "nothing"])
 def test_lines_are_the_same_whatever_fits_a_broadcast(spark, monkeypatch, limit):
     monkeypatch.setattr("routebook.operators.documents.BROADCAST_BYTES", limit)

@@ -6,18 +6,19 @@ import pytest
 
 from routebook import RunDates, Sources
 from routebook.facts import stock, visits
+from routebook.facts.catalog import FACTS
+from routebook.facts.documents import fetch_together
 from routebook.operators.documents import with_lines
 from routebook.operators.lookups import enrich, having, lacking, optional, optional_many
 from routebook.session import split_skewed_joins, using_settings
-from tests.support import final_plan
+from tests.support import final_plan, treat_as_huge
 
 RUN = RunDates.on(date(2024, 7, 18))
 
 
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
-    monkeypatch.setattr("routebook.operators.documents.BROADCAST_BYTES", 0)
-    monkeypatch.setattr("routebook.operators.sizing.SMALL_FILES_BYTES", 0)
+    treat_as_huge(monkeypatch)
     split_skewed_joins(spark)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -70,6 +71,12 @@ def test_nothing_is_broadcast_beyond_its_size_check(spark, sample_dir):
     assert "Broadcast" not in final_plan(rows)
 
 
+@pytest.fixture
+def many_lines(monkeypatch):
+    monkeypatch.setattr("routebook.operators.documents.is_small", lambda lines: False)
+
+
+@pytest.mark.usefixtures("many_lines")
 def test_small_headers_spare_the_lines_a_shuffle(spark, sample_dir):
     src = Sources.from_folder(spark, sample_dir)
     rows = stock.stock_freeze_snapshots.rows(src, RUN, "VAN_FREEZE")
@@ -79,6 +86,21 @@ def test_small_headers_spare_the_lines_a_shuffle(spark, sample_dir):
     assert "GreaterThanOrEqual(header_id" in plan
 
 
+@pytest.mark.usefixtures("many_lines")
+def test_finding_headers_without_lines_needs_no_second_scan(spark, sample_dir):
+    rows = stock.center_returns.rows(Sources.from_folder(spark, sample_dir), RUN)
+    assert not [file for file in rows.inputFiles() if "/doc_" in file]
+
+
+def test_facts_fetched_together_read_neither_large_extract_again(spark, sample_dir):
+    facts = [fact for fact in FACTS.values() if fact.documents]
+    src = Sources.from_folder(spark, sample_dir)
+    for fetched in fetch_together(src, RUN, [fact.documents for fact in facts]).values():
+        files = [*fetched.doc_headers.inputFiles(), *fetched.doc_lines.inputFiles()]
+        assert not [file for file in files if "/doc_" in file]
+        assert fetched.doc_lines.count() < src.doc_lines.count() / 10
+
+
 def test_type_and_day_reach_the_scan_and_unused_columns_do_not(spark, sample_dir):
     rows = visits.visit_details.rows(Sources.from_folder(spark, sample_dir), RUN)
     with using_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):

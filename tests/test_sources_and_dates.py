@@ -1,14 +1,10 @@
 from datetime import date, datetime, timedelta
-from pathlib import Path
-from types import SimpleNamespace
-from urllib.parse import urlparse
 from zoneinfo import ZoneInfo
 
 import pytest
 
 from routebook import DayRange, RunDates, Sources
 from routebook.masters.routes import van_master
-from routebook.scratch import shared_root, staged
 from routebook.sources import SourceSchemaError
 from tests.support import at, bag, frame, rows_of
 
@@ -57,17 +53,3 @@ def test_a_range_covers_whole_days(spark):
     times = frame(spark, "t timestamp_ntz", *inside, *outside)
     assert rows_of(times.where(DayRange.of(date(2024, 7, 17)).covers("t"))) == inside
     assert times.where(DayRange().covers("t")).count() == 4
-
-
-def test_staged_rows_live_in_the_shared_folder_until_the_block_ends(spark):
-    with staged(spark.range(3)) as rows:
-        folder = Path(urlparse(rows.inputFiles()[0]).path).parent
-        assert folder.parent == Path(urlparse(shared_root(spark)).path)
-        assert rows.count() == 3
-    assert not folder.exists()
-
-
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(sparkContext=context, conf={}))

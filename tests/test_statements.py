@@ -1,4 +1,8 @@
-"""Every job with an exact result against its SQL statement, on realistic and on tangled data."""
+"""Every job with an exact result against its SQL statement.
+
+Jobs run on realistic and on tangled data. The tangled extracts are also treated as if they were
+huge, so that the plans for large data meet every rare case too.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
@@ -6,7 +10,7 @@ from importlib import import_module
 import pytest
 
 from routebook.statements import PACKAGES, all_statements, statements
-from tests.support import bag, sql_table
+from tests.support import bag, sql_table, treat_as_huge
 
 STATEMENTS = all_statements()
 QUERIES = {
@@ -14,31 +18,32 @@ QUERIES = {
     for package in PACKAGES
     for name in statements(package)
 }
+SETTINGS = {"sample": "sample_dir", "tangled": "tangled_dir", "huge": "tangled_dir"}
 
 
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected cases, computed a few at a time because each leaves most cores idle."""
+@pytest.fixture(scope="module", params=SETTINGS)
+def trials(request, spark):
+    """A folder and the selected jobs' results on it, a few at a time since each idles cores."""
+    folder = request.getfixturevalue(SETTINGS[request.param])
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["trials"] == request.param]
 
-    def compute(name, folder):
+    def compute(name):
         return QUERIES[name](spark, folder).toArrow()
 
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["data"]): pool.submit(
-            compute, case["name"], request.getfixturevalue(case["data"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param == "huge":
+            treat_as_huge(patch)
+        pool = ThreadPoolExecutor(6)
+        yield folder, {name: pool.submit(compute, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "tangled_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_job_matches_its_statement(request, results, name, data):
-    expected = sql_table(request.getfixturevalue(data), STATEMENTS[name])
-    found = results[name, data].result()
+def test_job_matches_its_statement(trials, name):
+    folder, results = trials
+    expected = sql_table(folder, STATEMENTS[name])
+    found = results[name].result()
     assert found.column_names == expected.column_names
     assert bag(found) == bag(expected)
     assert found.num_rows > 0

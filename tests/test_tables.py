@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from routebook import DayRange
 from routebook.folders import Folder
 from routebook.sinks import OutsideSliceError
-from routebook.sinks.table import on_days
+from routebook.sinks.parts import on_days
+from routebook.sinks.versions import Version, Versions
 from tests.support import frame, rows_of
 
 COLUMNS = "day date, value int"
@@ -122,6 +123,26 @@ def test_tables_can_be_queried_by_name(spark, warehouse):
     assert rows_of(spark.sql("SELECT sum(value) FROM named_days")) == [(8,)]
 
 
+def test_the_select_statement_reads_what_the_table_holds(spark, days):
+    days.replace_days(frame(spark, "value int, day date", (9, TUE)), DayRange.of(TUE))
+    selected = spark.sql(days.select_statement())
+    assert rows_of(selected) == [(None, 0), (MON, 1), (TUE, 9), (WED, 3)]
+
+    days.overwrite(frame(spark, COLUMNS))
+    emptied = spark.sql(days.select_statement())
+    assert emptied.dtypes == selected.dtypes == days.read().dtypes and emptied.isEmpty()
+
+
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    writer, follower = (Versions(Folder(spark, str(tmp_path))) for _ in range(2))
+    assert writer.current() is None
+    for number in range(20):
+        writer.commit(Version(number, {}, None))
+        assert Versions(Folder(spark, str(tmp_path))).current().number == number + 1
+        if number % 7 == 0:
+            assert follower.current().number == number + 1
+
+
 def test_a_second_writer_cannot_replace_a_version(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "día")
