@@ -37,6 +37,17 @@ TRACK_RECORDS = {
     "product_id": "overall",
 }
 
+# What the model sees of a line: its size, its price class, and by how much the odds of each
+# track record exceed those of the broader one.
+_LEVELS = {
+    "size_level": "ln(ordered_qty)",
+    "price_level": "rint(log1p(greatest(unit_price, 0)))",
+    **{
+        f"{key}_level": f"ln((1 / {broader}_rate - 1) / (1 / {key}_rate - 1))"
+        for key, broader in TRACK_RECORDS.items()
+    },
+}
+
 
 def score_lines(src: Sources, learn_before: date) -> DataFrame:
     """Delivery lines from ``learn_before`` on, with their outcome and predicted ``risk``."""
@@ -64,8 +75,8 @@ def _delivery_lines(src: Sources, learn_before: date) -> DataFrame:
     lines = enrich(
         deliveries.distinct(),
         with_lines(
-            ordered, "line_id", "product_id", "ordered_qty", "unit_price",
-            "missing_qty > 0 AS was_short",
+            ordered, "line_id", "product_id", "double(ordered_qty) AS ordered_qty",
+            "double(unit_price) AS unit_price", "missing_qty > 0 AS was_short",
         ),
     ).distinct()
     past = F.col("doc_date") < local_time(learn_before)
@@ -78,55 +89,51 @@ def _delivery_lines(src: Sources, learn_before: date) -> DataFrame:
 
 
 def _with_features(lines: DataFrame, overall: float) -> DataFrame:
-    """Add ``features``, rounded to a grid so that equal lines can be learned from as one.
-
-    A line's own fold is left out of the track records it sees. Otherwise they would give away
-    its outcome, and the model would trust them more than it can on new lines.
-    """
+    """The lines with ``_LEVELS`` in whole grid steps, so that equal lines are learned as one."""
     known = lines.where("label IS NOT NULL")
-    tallies = {"lines": "true", "short": "label = 1"}
-    measures = {
-        name: F.expr(
-            "array({})".format(
-                ", ".join(f"count_if({counted} AND fold <> {fold})" for fold in range(FOLDS + 1))
-            )
-        )
-        for name, counted in tallies.items()
-    }
-    others = f"coalesce(fold, {FOLDS})"
-
-    def log_odds(key: str) -> str:
-        return f"ln({key}_rate / (1 - {key}_rate))"
-
-    def on_grid(value: str) -> str:
-        return f"rint(({value}) * {GRID_STEPS}) / {GRID_STEPS}"
-
     rows = lines.withColumn("overall_rate", F.lit(overall))
     for key, broader in TRACK_RECORDS.items():
-        records = per_key(known, ["instance", key], **measures)
-        rate = F.expr(
-            f"(nvl(short[{others}], 0) + {PRIOR_LINES} * {broader}_rate)"
-            f" / (nvl(lines[{others}], 0) + {PRIOR_LINES})"
-        )
-        rows = enrich(rows, optional(records, key, *tallies))
-        rows = rows.withColumn(f"{key}_rate", rate).drop(*tallies)
-
-    features = [
-        on_grid("ln(ordered_qty)"),
-        "rint(log1p(greatest(unit_price, 0)))",
-        *(on_grid(f"{log_odds(key)} - {log_odds(up)}") for key, up in TRACK_RECORDS.items()),
-        *(f"double(weekday(doc_date) = {day})" for day in range(7)),
-    ]
+        rows = _with_rate(rows, known, key, broader)
+    steps = (f"int(rint(({value}) * {GRID_STEPS})) AS {name}" for name, value in _LEVELS.items())
     return rows.selectExpr(
-        "instance", "line_id", "was_short", "label", f"array({', '.join(features)}) AS features"
+        "instance", "line_id", "was_short", "label", *steps, "weekday(doc_date) AS weekday"
+    )
+
+
+def _with_rate(rows: DataFrame, known: DataFrame, key: str, broader: str) -> DataFrame:
+    """Add ``<key>_rate``: how often the key's known lines ran short, drawn toward ``broader``.
+
+    A line's own fold is left out of the record it sees. Otherwise the record would give away
+    its outcome, and the model would trust it more than it can on new lines.
+    """
+
+    def outside_each_fold(counted: str) -> Column:
+        # The last count leaves out no fold; it serves the lines that are to be scored.
+        return F.array(*(F.expr(f"count_if({counted} AND fold <> {n})") for n in range(FOLDS + 1)))
+
+    records = per_key(
+        known, ["instance", key],
+        lines=outside_each_fold("true"), short=outside_each_fold("label = 1"),
+    )
+    own = f"nvl(fold, {FOLDS})"
+    rate = F.expr(
+        f"(nvl(short[{own}], 0) + {PRIOR_LINES} * {broader}_rate)"
+        f" / (nvl(lines[{own}], 0) + {PRIOR_LINES})"
     )
+    rows = enrich(rows, optional(records, key, "lines", "short"))
+    return rows.withColumn(f"{key}_rate", rate).drop("lines", "short")
 
 
 def _fit(known: DataFrame) -> Column:
-    """The fitted probability as an expression on ``features``."""
-    cells = known.groupBy("features", "label").agg(F.count("*").alias("weight"))
+    """The fitted probability as an expression on the columns of ``_with_features``."""
+    features = [
+        *(f"{level} / {GRID_STEPS}" for level in _LEVELS),
+        *(f"double(weekday = {day})" for day in range(7)),
+    ]
+    cells = known.groupBy(*_LEVELS, "weekday", "label").agg(F.count("*").alias("weight"))
     learner = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=30, tol=1e-5)
-    model = learner.fit(cells.withColumn("features", array_to_vector("features")))
+    vectors = array_to_vector(F.array(*map(F.expr, features)))
+    model = learner.fit(cells.withColumn("features", vectors))
     # Rounding hides the order in which tasks added up their gradients, so reruns agree exactly.
-    terms = [f"features[{n}] * {weight:.5f}D" for n, weight in enumerate(model.coefficients)]
+    terms = [f"{f} * {weight:.5f}D" for f, weight in zip(features, model.coefficients, strict=True)]
     return F.expr(f"1 / (1 + exp(-({model.intercept:.5f}D + {' + '.join(terms)})))")

@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,7 @@ from routebook.sinks import Warehouse
 from routebook.sources import Sources
 from routebook.streaming import chains, intake, state
 from routebook.streaming.feed import HOUR_MS, StreamTarget, read_feed
+from routebook.streaming.replay import replay
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -121,16 +123,19 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job on the change feed."""
-    changes = read_feed(spark, options.inbox, options.batch_bytes)
     warehouse = Warehouse(spark, options.target)
     target = StreamTarget(warehouse, options.every, options.lateness_ms, buckets=options.buckets)
     if options.job == "chains" and options.ended_at_ms:
         chains.declare_complete(target, options.ended_at_ms)
     if options.job in _STREAMS_OF_ONE_INSTANCE:
-        query = _STREAMS_OF_ONE_INSTANCE[options.job](changes, target, options.instance)
+        job = partial(_STREAMS_OF_ONE_INSTANCE[options.job], instance=options.instance)
     else:
-        query = _STREAMS_OF_ALL_INSTANCES[options.job](changes, target)
-    query.awaitTermination()
+        job = _STREAMS_OF_ALL_INSTANCES[options.job]
+    if options.replay:
+        stored = Sources.from_folder(spark, options.replay).channel_changes
+        replay(stored, job, target, options.inbox, options.deliveries)
+    else:
+        job(read_feed(spark, options.inbox, options.batch_bytes), target).awaitTermination()
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -194,6 +199,8 @@ def _parser() -> argparse.ArgumentParser:
         "--buckets", type=int, default=StreamTarget.buckets, help="for state and hierarchy"
     )
     stream.add_argument("--ended-at-ms", type=int, help="the feed is over: store the open chains")
+    stream.add_argument("--replay", metavar="SOURCE", help="fill the inbox from stored extracts")
+    stream.add_argument("--deliveries", type=int, default=10, help="in how many steps to replay")
     job(_unused)
     return parser
 

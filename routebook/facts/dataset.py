@@ -28,6 +28,8 @@ Builder = Callable[..., DataFrame]
 
 @dataclass(frozen=True)
 class Fact(ABC):
+    """A function that builds rows, with the documents it needs and its way of storing them."""
+
     name: str
     write_mode: str
     build: Builder
@@ -43,11 +45,18 @@ class Fact(ABC):
         """Bring the stored table up to date, creating it on the first run."""
 
     def read(self, warehouse: Warehouse) -> DataFrame:
+        """All stored rows."""
         return warehouse.read(self.name)
 
+    def read_loaded(self, warehouse: Warehouse, run: RunDates) -> DataFrame:
+        """The stored rows that a load for ``run`` may have changed."""
+        return self.read(warehouse)
+
 
 @dataclass(frozen=True)
 class SliceFact(Fact):
+    """Stored by ``business_date``; a load replaces its ``days`` and touches no others."""
+
     days: Callable[[RunDates], DayRange]
     tables: Mapping[str, tuple[str, ...]]
 
@@ -62,9 +71,14 @@ class SliceFact(Fact):
     def read(self, warehouse: Warehouse) -> DataFrame:
         return stacked(map(warehouse.read, self.tables))
 
+    def read_loaded(self, warehouse: Warehouse, run: RunDates) -> DataFrame:
+        return stacked(warehouse.read(name, self.days(run)) for name in self.tables)
+
 
 @dataclass(frozen=True)
 class MergedFact(Fact):
+    """Stored by key; a load updates the rows it knows and adds the others."""
+
     merge: Merge
 
     @scratch_space()
@@ -74,6 +88,8 @@ class MergedFact(Fact):
 
 @dataclass(frozen=True)
 class RebuiltFact(Fact):
+    """A current list; a load replaces all of it."""
+
     @scratch_space()
     def load(self, src: Sources, warehouse: Warehouse, run: RunDates) -> None:
         warehouse.table(self.name).overwrite(self.rows(src, run))

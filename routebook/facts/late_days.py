@@ -47,4 +47,5 @@ def late_days(src: Sources, run: RunDates, facts: Iterable[Fact]) -> set[date]:
         for each in watched
     ]
     days = stacked(changed).select(F.explode(F.array(*business_dates)).alias("day"))
+    # However many documents are late, the calendar bounds their distinct days.
     return {row.day for row in days.where(F.col("day") < run.business_day).distinct().collect()}

@@ -46,17 +46,14 @@ def with_lines(
         first, last = seen["first"] or 0, seen["last"] or 0
         candidates = lines.where(F.col("header_id").between(first, last))
         if seen["size"] <= BROADCAST_BYTES:
-            partners = F.broadcast(headers)
-            candidates = _in_blocks(candidates, partners.select(_block(1)), 1)
+            matched = candidates.join(F.broadcast(headers), keys)
         else:
-            partners = headers
-            candidates = _near(candidates, headers, block_width=(last - first) // ID_BLOCKS + 1)
+            block_width = (last - first) // ID_BLOCKS + 1
+            matched = _near(candidates, headers, block_width).join(headers, keys)
         if not keep_empty:
-            return candidates.join(partners, keys)
-
-        candidates = materialized(candidates)
-        empty = lacking(candidates, keys)(headers)
-        return candidates.join(partners, keys).unionByName(empty, allowMissingColumns=True)
+            return matched
+        matched = materialized(matched)
+        return matched.unionByName(lacking(matched, keys)(headers), allowMissingColumns=True)
 
     return attach
 
@@ -64,22 +61,12 @@ def with_lines(
 def _near(lines: DataFrame, headers: DataFrame, block_width: int) -> DataFrame:
     """The lines in those blocks of ids that hold one of the headers.
 
-    Each instance numbers each kind of document in runs, so few blocks name very many headers.
+    Each instance numbers each kind of document in runs, so this drops most lines of other
+    documents before the shuffle.
     """
-    blocks = headers.select(_block(block_width)).distinct()
+    block = F.expr(f"header_id div {block_width} AS _block")
+    blocks = headers.select(block, "instance").distinct()
     blocks, seen = measured(blocks, size=row_bytes(blocks))
     if seen["size"] > BROADCAST_BYTES:
         return lines
-    return _in_blocks(lines, F.broadcast(blocks), block_width)
-
-
-def _in_blocks(lines: DataFrame, blocks: DataFrame, block_width: int) -> DataFrame:
-    return lines.select("*", _block(block_width)).join(blocks, "_block", "semi").drop("_block")
-
-
-def _block(width: int) -> Column:
-    """Instance and block as one number, which is much quicker to look up than two columns.
-
-    A chance collision only lets a line through to the exact join.
-    """
-    return F.expr(f"xxhash64(instance, header_id div {width}) AS _block")
+    return lines.select("*", block).join(F.broadcast(blocks), blocks.columns, "semi").drop("_block")

@@ -35,7 +35,8 @@ def with_term_in_force(rows: DataFrame, terms: DataFrame, key: str, at: str) ->
     """
     keys = [key, "instance"]
     dated = rows.withColumn("day", F.to_date(at))
-    asked = per_key(dated, keys, days=F.collect_set("day"))
+    # However many rows a key has, the calendar bounds its distinct days.
+    asked = per_key(dated.select(*keys, "day").distinct(), keys, days=F.collect_list("day"))
 
     overlapped = "d BETWEEN to_date(effective_from) AND nvl(to_date(effective_to), d)"
     midnight = "CAST(day AS timestamp_ntz)"

@@ -36,8 +36,9 @@ def run_facts(
     run_id: str | None = None,
     width: int = DEFAULT_WIDTH,
 ) -> DataFrame:
-    """Load the facts and return each ``dataset`` with its ``write_mode`` and stored rows.
+    """Load the facts and return each ``dataset`` with its ``write_mode`` and ``row_count``.
 
+    Rows are counted as stored: those of the loaded days for a slice, otherwise all.
     ``only`` names the facts to load; by default all are, ``width`` at a time. With
     ``reload_late``, past days that have gained documents since yesterday are loaded as well.
 
@@ -65,9 +66,9 @@ def run_facts(
     for copy in copies:
         progress.step(copy.name, partial(copy.refresh, warehouse, run))
 
-    loaded = [*facts, *copies]
-    report = report_frame(src.spark, [_Loaded(table.name, table.write_mode) for table in loaded])
-    return with_row_counts(report, {table.name: table.read(warehouse) for table in loaded})
+    report = report_frame(src.spark, [_Loaded(t.name, t.write_mode) for t in (*facts, *copies)])
+    stored = {fact.name: fact.read_loaded(warehouse, run) for fact in facts}
+    return with_row_counts(report, stored | {copy.name: copy.read(warehouse) for copy in copies})
 
 
 def facts_daily_run(spark: SparkSession, source_dir: str) -> DataFrame:

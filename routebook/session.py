@@ -27,6 +27,9 @@ _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum
 FILE_BYTES_PER_PARTITION = 256 * 1024 * 1024
 MAX_PARTITIONS = 32_768
 
+# What Spark reports for a catalog table without statistics.
+UNKNOWN_SIZE = 2**63 - 1
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line; master and sizing come from ``spark-submit``."""
@@ -49,7 +52,8 @@ def size_shuffles(spark: SparkSession, extract_bytes: int) -> None:
     A value that the session's owner has set is respected.
     """
     needed = min(extract_bytes // FILE_BYTES_PER_PARTITION, MAX_PARTITIONS)
-    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed > usual and extract_bytes < UNKNOWN_SIZE:
         _set_default(spark, _INITIAL_PARTITIONS, str(needed))
 
 

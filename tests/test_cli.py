@@ -5,7 +5,8 @@ import pytest
 
 from routebook import Warehouse
 from routebook.cli import main
-from tests.support import rows_of, write_extract
+from routebook.statements import statements
+from tests.support import bag, rows_of, sql_bag, write_extract
 
 
 @pytest.fixture
@@ -62,6 +63,13 @@ def test_a_backlog_is_worked_off_in_batches(warehouse, tmp_path_factory):
     assert len(list(Path(warehouse.root).glob("channel_state/load-*"))) == 2
 
 
+def test_a_stored_feed_can_be_replayed(spark, sample_dir, warehouse):
+    places = ["--inbox", f"{warehouse.root}/inbox", "--target", warehouse.root]
+    main(["stream", "intake", *places, "--replay", sample_dir, "--deliveries", "2"])
+    expected = sql_bag(sample_dir, statements("streaming")["stream_channel_intake"])
+    assert bag(spark.read.parquet(f"{warehouse.root}/channel_intake")) == expected
+
+
 def test_an_unknown_dataset_is_refused(places):
     with pytest.raises(SystemExit):
         main(["publish", *places, "no_such_master"])

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from routebook.parallel import side_by_side
 from routebook.scratch import materialized, scratch_space, shared_root
-from routebook.session import MAX_PARTITIONS, size_shuffles
+from routebook.session import MAX_PARTITIONS, UNKNOWN_SIZE, size_shuffles
 
 
 def local(location):
@@ -47,7 +47,8 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 @pytest.mark.parametrize(
-    ("extract_bytes", "partitions"), [(2**20, None), (2**40, "4096"), (2**60, str(MAX_PARTITIONS))]
+    ("extract_bytes", "partitions"),
+    [(2**20, None), (2**40, "4096"), (2**60, str(MAX_PARTITIONS)), (UNKNOWN_SIZE, None)],
 )
 def test_shuffles_are_sized_once_and_only_for_large_extracts(spark, extract_bytes, partitions):
     session = spark.newSession()
