@@ -10,7 +10,6 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, VarcharType
 
 from routebook.dates import DayRange
@@ -76,11 +75,8 @@ class History:
     def create(self, warehouse: Warehouse) -> None:
         self.table(warehouse).create(self.schema())
 
-    def archive(self, warehouse: Warehouse, store_day: date) -> tuple[int, int]:
-        """Make the published master the snapshot of ``store_day``; other days are kept.
-
-        Returns how many rows of that day are then stored as archived and as rejected.
-        """
+    def archive(self, warehouse: Warehouse, store_day: date) -> None:
+        """Make the published master the snapshot of ``store_day``; other days are kept."""
         self.create(warehouse)
         schema = self.schema()
         fits = {
@@ -95,17 +91,18 @@ class History:
             .withColumn("too_long", failed_rules(fits))
         )
         day = DayRange.of(store_day)
-
-        def store(table: Table, snapshot: DataFrame) -> int:
-            table.replace_days(snapshot, day)
-            return table.read(on_days(day)).count()
-
+        fitting = rows.where("too_long = ''").drop("too_long")
         writes = (
-            partial(store, self.table(warehouse), rows.where("too_long = ''").drop("too_long")),
-            partial(store, self.rejected(warehouse), rows.where("too_long <> ''")),
+            partial(self.table(warehouse).replace_days, fitting, day),
+            partial(self.rejected(warehouse).replace_days, rows.where("too_long <> ''"), day),
         )
-        archived, rejected = side_by_side(warehouse.spark, writes)
-        return archived, rejected
+        side_by_side(warehouse.spark, writes)
+
+    def stored_rows(self, warehouse: Warehouse, store_day: date) -> list[int]:
+        """How many rows of ``store_day`` are stored as archived and how many as rejected."""
+        day = on_days(DayRange.of(store_day))
+        tables = (self.table(warehouse), self.rejected(warehouse))
+        return side_by_side(warehouse.spark, [table.read(day).count for table in tables])
 
 
 _CENTER = "instance string, legal_entity_code string, center_code string, center_name string"
@@ -140,7 +137,8 @@ def archive_all(warehouse: Warehouse, store_day: date) -> list[ArchiveOutcome]:
     for history in HISTORIES:
         started = time.monotonic()
         try:
-            archived, rejected = history.archive(warehouse, store_day)
+            history.archive(warehouse, store_day)
+            archived, rejected = history.stored_rows(warehouse, store_day)
         except Exception as error:
             seconds = time.monotonic() - started
             outcomes.append(ArchiveOutcome(history.name, store_day, "FAILED", None, None, seconds))

@@ -37,10 +37,10 @@ def late_days(src: Sources, run: RunDates, facts: Iterable[Fact]) -> set[date]:
         return set()
     arrived = src.doc_headers.where(F.col("loaded_at") >= local_time(run.cutoff - timedelta(1)))
     changed = [arrived]
-    children = [doc_type for each in watched for doc_type in each.descendants]
-    if children:
-        with_new_child = having(of_type(arrived, *children), {"header_id": "parent_id"})
-        changed.append(enrich(src.doc_headers, with_new_child))
+    for each in watched:
+        if each.descendants:
+            new_child = having(of_type(arrived, each.descendants[0]), {"header_id": "parent_id"})
+            changed.append(enrich(src.headers(*each.doc_types), new_child))
 
     business_dates = [
         F.when(F.col("doc_type").isin(*each.doc_types), F.to_date(each.dated_by))

@@ -41,7 +41,11 @@ def _new_or_undelivered(run: RunDates) -> Column:
     Documents("ORDER", due=_new_or_undelivered, before_cutoff=True),
 )
 def presale_order_upsert(src: Sources, orders: DataFrame) -> DataFrame:
-    """Pre-sale order lines. An amended order keeps its number, so its lines replace the old."""
+    """Pre-sale order lines. An amended order keeps its number, so its lines replace the old.
+
+    One row per order number, product and order day, from the version that arrived last. An order
+    can change until it is delivered, so each run merges the new orders and those still due.
+    """
     presellers = active(src.app_users).where(f"user_type_id = {PRESALE_SELLER}")
     parties = ("center_code", "route_code", "retailer_code")
     orders = enrich(
@@ -69,7 +73,11 @@ def presale_order_upsert(src: Sources, orders: DataFrame) -> DataFrame:
 
 @slice_fact(Documents("ORDER"))
 def chain_store_orders(src: Sources, orders: DataFrame) -> DataFrame:
-    """Order lines of chain-store routes, with the quantity in the column of its unit."""
+    """Order lines of chain-store routes, with the quantity in the column of its unit.
+
+    One row per line, with 0 in the columns of the other units; an order without lines keeps one
+    empty row.
+    """
     chain_routes = active(src.routes).where(f"cost_center = '{CHAIN_STORE_COST_CENTER}'")
     stores = enrich(
         active(src.retailers), required(active(src.list_values), {"format_channel_id": "lov_id"})
@@ -101,7 +109,11 @@ def chain_store_orders(src: Sources, orders: DataFrame) -> DataFrame:
 
 @slice_fact(Documents("DELIVERY"))
 def delivery_shortages(src: Sources, deliveries: DataFrame) -> DataFrame:
-    """Ordered, delivered, missing and refused quantities per delivery line."""
+    """Ordered, delivered, missing and refused quantities per delivery line.
+
+    Lines that were delivered in full are included, so that a rate can be computed. Lines that
+    agree in every column are stored once.
+    """
     centers = src.sales_centers.where(F.col("center_code").startswith(SHORTAGE_CENTER_PREFIX))
     heading = ("instance", "business_date", "center_code", "user_code", "trip_id")
     deliveries = enrich(
@@ -124,7 +136,11 @@ def delivery_shortages(src: Sources, deliveries: DataFrame) -> DataFrame:
 
 @slice_fact(Documents("INVOICE", dated_by="created_date"))
 def product_buying(src: Sources, invoices: DataFrame) -> DataFrame:
-    """Invoice lines with fresh and free quantities, by the day the invoice was created."""
+    """Invoice lines with fresh and free quantities, by the day the invoice was created.
+
+    Cancelled invoices stay, with ``active`` false, and so do invoices without lines.
+    ``modified_by`` is an empty column that consumers expect.
+    """
     heading = ("instance", "business_date", "doc_date", "reference_no", "center_code")
     origin = ("active", "created_by", "created_date")
     invoices = enrich(

@@ -60,7 +60,7 @@ def _trips_and_settlements(
     settlement = ("parent_id", "doc_date", "amount")
     documents = reusable(documents.select("doc_type", *shared, *trip, *settlement))
     trips = enrich(
-        of_type(documents, "TRIP").select(*shared, *trip).distinct(),
+        of_type(documents, "TRIP").select(*shared, *trip),
         optional(src.sales_centers, ["sales_center_id", "active"], "center_code", "center_name"),
         optional(src.routes, ["route_id", "active"], "route_code", "route_name"),
     )
@@ -110,12 +110,16 @@ trip_settlement_month = RollingCopy("trip_settlement_month", trip_settlement_ups
     _OPEN_TRIPS,
 )
 def trip_payment_upsert(src: Sources, documents: DataFrame) -> DataFrame:
-    """Expected and received cash per trip and payment type."""
+    """Expected and received cash per trip and payment type.
+
+    A trip is known here by its centre, route and creation time. If a payment type was settled
+    more than once, the line entered last counts. The variance is received minus expected.
+    """
     trips, stock, cash = _trips_and_settlements(src, documents)
     trip = ("instance", "center_code", "route_code", "created_date")
     outcome = ("status", "settled_at", "cash_received")
     settled = enrich(
-        trips,
+        trips.distinct(),
         required(stock.distinct(), _CHILD_OF_TRIP, stock_id="header_id"),
         required(
             cash.distinct(), _CHILD_OF_STOCK,

@@ -31,7 +31,11 @@ def _centers_with_warehouse(src: Sources) -> DataFrame:
 
 @slice_fact(Documents("RECEIPT"))
 def goods_receipt_trays(src: Sources, receipts: DataFrame) -> DataFrame:
-    """Goods received, with each of five quantities in trays and in leftover pieces."""
+    """Goods received, with each of five quantities in trays and in leftover pieces.
+
+    One row per line. Trays keep their fraction. A line is left out if its product has no tray
+    size, and repeated if it has several.
+    """
     heading = ("instance", "business_date", "center_code", "reference_no")
     receipts = enrich(receipts, optional(src.sales_centers, "sales_center_id", "center_code"))
     split = [
@@ -49,7 +53,11 @@ def goods_receipt_trays(src: Sources, receipts: DataFrame) -> DataFrame:
 
 @slice_fact(Documents("RECEIPT", dated_by="acceptance_date"))
 def accepted_goods_notes(src: Sources, notes: DataFrame) -> DataFrame:
-    """Delivery notes from plants by day of acceptance, with who entered them."""
+    """Delivery notes from plants by day of acceptance, with who entered them.
+
+    One row per line, or one empty row for a note without lines. A cancelled note is matched with
+    its cancelled lines, so it can still be traced.
+    """
     creator = {"created_by": "user_id", "active": "active"}
     notes = enrich(
         notes,
@@ -97,7 +105,11 @@ def _count_measures() -> list[Column]:
 
 @slice_fact(Documents("ADJUSTMENT"))
 def stock_count_variance(src: Sources, counts: DataFrame) -> DataFrame:
-    """Stock counts: system stock, counted stock and the difference in trays, pieces and money."""
+    """Stock counts: system stock, counted stock and the difference in trays, pieces and money.
+
+    One row per counted line, for centres with a warehouse and products with a tray pack. The
+    money columns are filled even where a tray size of 0 leaves the others at 0.
+    """
     heading = ("instance", "business_date", "center_code", "warehouse_code", "reference_no")
     counts = enrich(
         counts,
@@ -119,7 +131,10 @@ def stock_count_variance(src: Sources, counts: DataFrame) -> DataFrame:
 
 @slice_fact(Documents("TRANSFER", dated_by="created_date"))
 def stock_transfers(src: Sources, transfers: DataFrame) -> DataFrame:
-    """Stock sent between locations of a warehouse; a negative source is the salable area."""
+    """Stock sent between locations of a warehouse; a negative source is the salable area.
+
+    One row per line of a transfer that was sent, on the day the transfer was created.
+    """
     places = src.entries("STOCK_LOCATION").where("lov_id > 0")
     heading = (
         "header_id", "business_date", "center_code", "reference_no", "source_name", "dest_name",
@@ -144,7 +159,10 @@ def stock_transfers(src: Sources, transfers: DataFrame) -> DataFrame:
     tables={"center_stock_snapshots": "CENTER_FREEZE", "van_stock_snapshots": "VAN_FREEZE"},
 )
 def stock_freeze_snapshots(src: Sources, freezes: DataFrame, doc_type: str) -> DataFrame:
-    """Stock on hand in centres and on vans, exactly as it was frozen each day."""
+    """Stock on hand in centres and on vans, exactly as it was frozen each day.
+
+    One row per frozen line; nothing is summed, and centres and vans have a table each.
+    """
     heading = ("instance", "doc_type", "business_date", "doc_date", "center_code", "route_code")
     freezes = enrich(
         freezes.where(F.col("doc_type") == doc_type),
@@ -161,7 +179,11 @@ def stock_freeze_snapshots(src: Sources, freezes: DataFrame, doc_type: str) -> D
 
 @slice_fact(Documents("RETURN"))
 def center_returns(src: Sources, returns: DataFrame) -> DataFrame:
-    """Goods that centres send back, with value and reason."""
+    """Goods that centres send back, with value and reason.
+
+    One row per line, or one empty row for a return without lines. ``amount`` is the total of the
+    whole return and repeats on each row.
+    """
     heading = ("instance", "business_date", "doc_date", "center_code", "reference_no", "amount")
     returns = enrich(active(returns), optional(src.sales_centers, "sales_center_id", "center_code"))
     amounts = ("uom_id", "qty", "unit_price", "line_value")
@@ -174,7 +196,11 @@ def center_returns(src: Sources, returns: DataFrame) -> DataFrame:
 
 @slice_fact(Documents("RETURN", dated_by="created_date"))
 def purchase_returns(src: Sources, returns: DataFrame) -> DataFrame:
-    """Return lines for accounting: with warehouse, in whole units and rounded to cents."""
+    """Return lines for accounting: with warehouse, in whole units and rounded to cents.
+
+    Unlike ``center_returns``, this books a return on the day it was created, keeps cancelled ones
+    and counts a line that was sent twice only once.
+    """
     center = ("center_code", "warehouse_code", "warehouse_salable")
     heading = ("business_date", *center, "user_code", "reference_no", "doc_date")
     returns = enrich(

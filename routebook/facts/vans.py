@@ -33,7 +33,12 @@ _ROUTE_OF_CENTER = ["route_id", "sales_center_id"]
     tables={"submitted_van_proposals": "S", "accepted_van_proposals": "A"},
 )
 def van_stock_proposals(src: Sources, proposals: DataFrame, status: str) -> DataFrame:
-    """Stock that sellers ask for, in pieces and valued at each base price of the product."""
+    """Stock that sellers ask for, in pieces and valued at each base price of the product.
+
+    Submitted and accepted proposals go to separate tables, by delivery day. The route is the
+    seller's own and must belong to the proposal's centre. A line repeats for every price that its
+    product has had, so ``order_value`` must not be summed across them.
+    """
     # Some routes arrive with the word NULL for a code.
     routes = src.routes.where("route_code <> 'NULL'")
     heading = (
@@ -69,7 +74,11 @@ def _accepted(src: Sources, loads: DataFrame) -> DataFrame:
 
 @slice_fact(Documents("LOAD"))
 def van_load_allocation(src: Sources, loads: DataFrame) -> DataFrame:
-    """Accepted loads per product, with quantities summed into tray, bag and piece columns."""
+    """Accepted loads per product, with quantities summed into tray, bag and piece columns.
+
+    One row per load and product. ``load_value`` also covers lines in other units. A header that
+    was sent twice counts twice; it is joined once and weighted by its number of copies.
+    """
     load = ("instance", "center_code", "route_code", "reference_no", "doc_date", "submitted_date")
     lines = enrich(
         count_copies(_accepted(src, loads).select(*load, "business_date", "header_id")),
@@ -129,7 +138,11 @@ def _supervised_lines(src: Sources, loads: DataFrame, center_pattern: str) -> Da
 
 @slice_fact(Documents("LOAD", dated_by="submitted_date"))
 def van_load_status(src: Sources, loads: DataFrame) -> DataFrame:
-    """Load lines with their status, the seller and the seller's supervisors in that centre."""
+    """Load lines with their status, the seller and the seller's supervisors in that centre.
+
+    One row per line and supervisor, on the day the load was submitted. A load stays even if it
+    has no lines or its seller no supervisor.
+    """
     return _supervised_lines(src, loads, STATUS_CENTERS)
 
 
@@ -140,7 +153,11 @@ def _pending_this_year(run: RunDates) -> Column:
 
 @rebuilt_fact(Documents("LOAD", dated_by="submitted_date", due=_pending_this_year))
 def pending_van_loads(src: Sources, loads: DataFrame) -> DataFrame:
-    """All load lines of this year that are still pending, with whom to ask about them."""
+    """All load lines of this year that are still pending, with whom to ask about them.
+
+    A load leaves this list when it is accepted, however old it is, so the table is rebuilt on
+    every run. The columns are those of ``van_load_status``.
+    """
     return _supervised_lines(src, loads, PENDING_CENTERS)
 
 

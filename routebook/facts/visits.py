@@ -18,7 +18,11 @@ NO_DAY_CLOSE = "Sincronización sin cierre de día"
 
 @slice_fact(Documents("VISIT"))
 def visit_details(src: Sources, visits: DataFrame) -> DataFrame:
-    """Retailer visits with centre, route, times and position, once per seller of the route."""
+    """Retailer visits with centre, route, times and position, once per seller of the route.
+
+    A visit names its route but is credited to everyone assigned to that route. Visits with an
+    unknown centre, route or shop are left out, and one that was sent twice is stored once.
+    """
     sellers = src.app_users.select("instance", "route_id", "employee_code").distinct()
     return enrich(
         visits,
@@ -34,7 +38,10 @@ def visit_details(src: Sources, visits: DataFrame) -> DataFrame:
 
 @slice_fact(Documents("SURVEY"))
 def survey_answers(src: Sources, surveys: DataFrame) -> DataFrame:
-    """Shop survey answers with question text, retailer and surveying user."""
+    """Shop survey answers with question text, retailer and surveying user.
+
+    One row per answer; a survey that was opened but not answered keeps one empty row.
+    """
     center, shop = ("center_code", "center_name"), ("retailer_code", "retailer_name")
     heading = ("instance", "business_date", *center, "user_code", *shop)
     surveys = enrich(
@@ -52,7 +59,11 @@ def survey_answers(src: Sources, surveys: DataFrame) -> DataFrame:
 
 @slice_fact(Documents("SERVICE_PAYMENT"))
 def service_payments(src: Sources, payments: DataFrame) -> DataFrame:
-    """Payments for services collected on routes, with tax and commission."""
+    """Payments for services collected on routes, with tax and commission.
+
+    One row per payment. Money is never dropped: an unknown centre, or an unknown or closed route
+    or shop, only leaves its code null.
+    """
     return enrich(
         payments,
         optional(src.sales_centers, "sales_center_id", "center_code"),
@@ -66,7 +77,11 @@ def service_payments(src: Sources, payments: DataFrame) -> DataFrame:
 
 @rebuilt_fact()
 def visits_without_day_close(src: Sources, run: RunDates) -> DataFrame:
-    """Recent route days with a visit but no trip that was closed on the day the visit ended."""
+    """Recent route days with a visit but no trip that was closed on the day the visit ended.
+
+    These are devices that synchronised without closing the day. A late close takes a day off the
+    list, so the table is rebuilt on every run.
+    """
     route = ["instance", "sales_center_id", "route_id"]
     recent = DayRange(first=run.days_ago(OPEN_TRIP_DAYS)).covers("doc_date")
     endings = src.headers("VISIT", "TRIP").where(recent | F.expr("doc_type = 'TRIP'")).selectExpr(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from routebook.dates import DayRange, RunDates
 from routebook.facts.dataset import rebuilt_fact, slice_fact
@@ -17,7 +16,10 @@ LOGIN_DAYS = 7
 
 @slice_fact(Documents("TARGET"))
 def route_targets(src: Sources, targets: DataFrame) -> DataFrame:
-    """Performance targets per route and indicator, under the centre that owns the route."""
+    """Performance targets per route and indicator, under the centre that owns the route.
+
+    One row per target line. ``active`` is the line's, so withdrawn targets can be told apart.
+    """
     indicator = {"type_id": "lov_id", "active": "active"}
     subject = ("center_code", "route_code", "kpi")
     targets = enrich(
@@ -43,7 +45,11 @@ def route_targets(src: Sources, targets: DataFrame) -> DataFrame:
     write_mode="range",
 )
 def payroll_two_day_refresh(src: Sources, payroll: DataFrame) -> DataFrame:
-    """Sales per route and day for payroll; 'SUPLENCIA' marks a day driven by a substitute."""
+    """Sales per route and day for payroll; 'SUPLENCIA' marks a day driven by a substitute.
+
+    Payroll rows often come a day late, so each run replaces two days. A day counts as normal only
+    if the route's owner and the person who drove it have the same employee code.
+    """
     positions = active(src.entries("JOB_POSITION"))
     return enrich(
         payroll,
@@ -61,7 +67,10 @@ def payroll_two_day_refresh(src: Sources, payroll: DataFrame) -> DataFrame:
 
 @rebuilt_fact()
 def recent_logins(src: Sources, run: RunDates) -> DataFrame:
-    """Device activity of the last seven days; a seller's code spells out the route."""
+    """Device activity of the last seven days; a seller's code spells out the route.
+
+    One row per device, action and moment. Work at a desk has no device and is left out.
+    """
     recent = DayRange(first=run.days_ago(LOGIN_DAYS)).covers("log_date")
     return enrich(
         src.logs("ACTIVITY").where(recent).where("device_id IS NOT NULL"),
@@ -75,7 +84,10 @@ def recent_logins(src: Sources, run: RunDates) -> DataFrame:
 
 @slice_fact()
 def mobile_app_versions(src: Sources, run: RunDates) -> DataFrame:
-    """The app versions with which each user downloaded their master data."""
+    """The app versions with which each user downloaded their master data.
+
+    One row per user, day and version, which shows who still runs an old app after a release.
+    """
     syncs = src.logs("SYNC").where("request_type = 'UserMaster'").where(run.days.covers("log_date"))
     versions = syncs.selectExpr(
         "instance", "user_id", "to_date(log_date) AS business_date", "version_code"

@@ -1,15 +1,21 @@
-"""Small marker files on whatever file system Spark is configured for."""
+"""Folders on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_new(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write Parquet to an unused path, which no reader learns of until the write has succeeded."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
 class Folder:
-    """A folder that need not exist yet."""
+    """A folder that need not exist yet, with the means to keep small text files in it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path

@@ -22,7 +22,12 @@ def division_managers(src: Sources) -> DataFrame:
 
 @master(not_null("center_code"))
 def sales_center_master(src: Sources) -> DataFrame:
-    """Active centres with their divisional manager's position, legal entity and district."""
+    """Active centres with their divisional manager's position, legal entity and district.
+
+    The division is found through the position tree: someone at the centre reports to a position
+    on the division level. A centre appears once per such pair of position names, and not at all
+    if nobody there reports to a division.
+    """
     divisions = division_managers(src).select("instance", "position_id", "position_name")
     positions = src.app_users.selectExpr(
         "instance", "parent_position_id AS position_id", "position_name AS center_position",
@@ -41,7 +46,11 @@ def sales_center_master(src: Sources) -> DataFrame:
 
 @master(not_null("center_code"))
 def sales_center_addresses(src: Sources) -> DataFrame:
-    """The active addresses of active centres."""
+    """The active addresses of active centres.
+
+    One row per address of any type, in the form it was entered; an address entered twice appears
+    twice.
+    """
     centers = active(src.table("sales_centers"))
     return active(centers.select("instance", "center_code", F.inline("addresses"))).drop("active")
 
@@ -57,7 +66,11 @@ def plant_links(src: Sources) -> DataFrame:
 
 @master(not_null("center_code"))
 def plant_center_map(src: Sources) -> DataFrame:
-    """Which plants supply each active centre, and the company that owns each plant."""
+    """Which plants supply each active centre, and the company that owns each plant.
+
+    The source has no owner column, so the owner is read from the plant's name and stays null if
+    the name mentions none.
+    """
     owner = first_contained("plant_name", PLANT_OWNERS)
     return enrich(
         plant_links(src),

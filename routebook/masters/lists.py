@@ -40,14 +40,23 @@ def location_levels(src: Sources, regions: Sequence[str]) -> dict[str, DataFrame
 
 @master(not_null("national_code"))
 def customer_hierarchy(src: Sources) -> DataFrame:
-    """The channel tree as paths from national account to format channel."""
+    """The channel tree as paths from national account to format channel.
+
+    Reports group shops by any of the four levels, so each path is one flat row. Only active
+    entries count. A branch that stops early is kept with nulls below it, while entries that hang
+    under no national account are left out.
+    """
     levels = _channel_levels(src)
     return path_labels(paths_down(levels), levels)
 
 
 @master(not_null("country_code"))
 def location_hierarchy(src: Sources) -> DataFrame:
-    """The location tree as paths from the country through a sales region to the zip code."""
+    """The location tree as paths from the country through a sales region to the zip code.
+
+    All locations share one list, so an entry's level is its depth below the country. Closed
+    locations stay. A branch that stops early has nulls below it.
+    """
     levels = location_levels(src, REGIONS)
     return path_labels(paths_down(levels).where("region_id IS NOT NULL"), levels)
 
@@ -61,7 +70,11 @@ def location_hierarchy(src: Sources) -> DataFrame:
     },
 )
 def code_list_masters(src: Sources, lov_type: str) -> DataFrame:
-    """Active plants and product tax keys, and all postal codes, which old addresses still use."""
+    """Active plants and product tax keys, and all postal codes, which old addresses still use.
+
+    Each list is a table of its own. Only plants carry ``created_text``, their creation time on a
+    12-hour clock.
+    """
     entries = src.list_rows(lov_type).where("active OR lov_type = 'POSTAL_CODE'")
     created = twelve_hour_text("created_date") if lov_type == "PLANT" else F.expr("string(NULL)")
     return entries.select(

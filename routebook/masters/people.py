@@ -33,7 +33,11 @@ def _supervisors(src: Sources) -> DataFrame:
 
 @master(not_null("center_code"))
 def seller_master(src: Sources) -> DataFrame:
-    """Active employees of active centres with route, seller type and job position."""
+    """Active employees of active centres with route, seller type and job position.
+
+    One row per employee. ``user_type`` is the same for a whole instance: it shows 'SR' where that
+    transaction type is set up, and repeats the employees if it is set up twice.
+    """
     seller_types = active(src.entries("SELLER_TYPE"))
     sales_role = active(src.entries("TRANSACTION_TYPE")).where("lov_code = 'SR'")
     return enrich(
@@ -51,7 +55,11 @@ def seller_master(src: Sources) -> DataFrame:
 
 @master(not_null("center_code"))
 def seller_supervisor_map(src: Sources) -> DataFrame:
-    """The sellers, with their routes, whose position reports to each supervisor's."""
+    """The sellers, with their routes, whose position reports to each supervisor's.
+
+    One row per supervisor and seller; a shared position gives a seller several supervisors. A
+    seller needs a typed route in their own centre, while ``center_code`` is the supervisor's.
+    """
     name = spaced("first_name", "middle_name", "last_name")
     route = ("route_code", "route_name", "cost_center")
     supervisors = enrich(
@@ -75,7 +83,10 @@ def seller_supervisor_map(src: Sources) -> DataFrame:
 
 @master(not_null("user_code", "supervisor_name"))
 def supervisor_master(src: Sources) -> DataFrame:
-    """Active supervisors with their centre."""
+    """Active supervisors with their centre.
+
+    One row per user on the supervisor level, also if their centre is unknown or closed.
+    """
     return enrich(
         _supervisors(src), optional(src.sales_centers, "sales_center_id", "center_code")
     ).select(
@@ -94,7 +105,10 @@ def users_with_job(src: Sources) -> DataFrame:
 
 @master(not_null("center_code"))
 def center_user_master(src: Sources) -> DataFrame:
-    """Active users with centre, role and job position."""
+    """Active users with centre, role and job position.
+
+    The job position is typed by hand. Users whose text names no active position are left out.
+    """
     return enrich(
         users_with_job(src),
         optional(src.sales_centers, "sales_center_id", "center_code"),
@@ -107,7 +121,11 @@ def center_user_master(src: Sources) -> DataFrame:
 
 @master()
 def user_access_report(src: Sources) -> DataFrame:
-    """All accounts with their role; the last edit stands in for the day one was closed."""
+    """All accounts with their role; the last edit stands in for the day one was closed.
+
+    Access reviews need closed accounts too, so nothing is filtered by state. An account without a
+    known role is left out.
+    """
     return enrich(
         src.app_users, required(src.entries("ROLE"), {"role_id": "lov_id"}, role_code="lov_code")
     ).selectExpr(

@@ -31,7 +31,11 @@ def current_list_prices(src: Sources) -> DataFrame:
 
 @master(not_null("group_code"))
 def current_price_master(src: Sources) -> DataFrame:
-    """The current piece price of every product in every price list but the base list."""
+    """The current piece price of every product in every price list but the base list.
+
+    Current means that no end date has been set. Where two prices were left open, both are shown
+    rather than one being picked silently.
+    """
     return current_list_prices(src).selectExpr(
         "instance", "term_id", "group_code", "product_code", "full_description",
         "effective_from", "term_value AS piece_price",
@@ -40,7 +44,11 @@ def current_price_master(src: Sources) -> DataFrame:
 
 @master(not_null("mapping_id"))
 def price_group_mapping(src: Sources) -> DataFrame:
-    """Which price list applies to which format channel and location; 'ALL' is everywhere."""
+    """Which price list applies to which format channel and location; 'ALL' is everywhere.
+
+    One row per active link to an active channel. A list's code and name come from its prices, so
+    a list whose prices disagree about them appears under each.
+    """
     price_lists = per_group(src.terms("PRICE"), "group_code", "group_name")
     channels = active(src.entries(FORMAT_CHANNEL))
     links = enrich(
@@ -66,7 +74,11 @@ def taxed_products(src: Sources) -> DataFrame:
 
 @master(not_null("group_name"))
 def tax_group_master(src: Sources) -> DataFrame:
-    """Which tax group applies to which product, where and when."""
+    """Which tax group applies to which product, where and when.
+
+    Past and future periods are included, so that old invoices can be checked. A group that is
+    tied to no location has a null ``location_name``.
+    """
     places = enrich(
         src.links("APPLY"),
         optional(src.entries("LOCATION"), {"location_id": "lov_id"}, location_name="lov_name"),

@@ -93,7 +93,11 @@ def _flag_beside_sequence(flags: DataFrame, sequence: DataFrame) -> DataFrame:
     combine=_flag_beside_sequence,
 )
 def product_salable_sequence(src: Sources, attribute: str) -> DataFrame:
-    """Whether each active SKU may be sold and returned, and its place in the display order."""
+    """Whether each active SKU may be sold and returned, and its place in the display order.
+
+    The two attributes have different consumers and are published as two tables, each with one row
+    per SKU.
+    """
     return active(src.skus).withColumn("salable_flag", F.expr(SALABLE_FLAG)).select(
         "instance", "product_id", "product_code", "full_description", attribute, "modified_date"
     )
@@ -101,7 +105,11 @@ def product_salable_sequence(src: Sources, attribute: str) -> DataFrame:
 
 @master(not_null("center_code"))
 def product_distribution(src: Sources) -> DataFrame:
-    """Which products each active centre carries."""
+    """Which products each active centre carries.
+
+    One row per link, whatever its own state; ``active`` and ``modified_date`` describe the
+    product.
+    """
     return enrich(
         src.links("CENTER_PRODUCT").select("instance", "sales_center_id", "product_id"),
         required(active(src.sales_centers), "sales_center_id", "center_code"),
@@ -111,7 +119,11 @@ def product_distribution(src: Sources) -> DataFrame:
 
 @master(not_null("route_type"))
 def route_type_products(src: Sources) -> DataFrame:
-    """The product range of each route type, with its sequence and latest change."""
+    """The product range of each route type, with its sequence and latest change.
+
+    A product may have been added to a range more than once. Such links become one row with the
+    latest of their edit times.
+    """
     product = ("product_code", "full_description", "product_level")
     links = enrich(
         active(src.links("ROUTE_TYPE_PRODUCT")),
@@ -134,7 +146,11 @@ def tagged_terms(src: Sources, kinds: DataFrame, *tags: str) -> DataFrame:
 
 @master(not_null("group_code"))
 def segment_sku_tagging(src: Sources) -> DataFrame:
-    """Must-sell and focus products for each combination of location and retailer segment."""
+    """Must-sell and focus products for each combination of location and retailer segment.
+
+    A group names its locations and its segments in separate links and applies to all their
+    combinations; a side that it does not restrict is null.
+    """
     links = src.links("APPLY")
     terms = enrich(
         tagged_terms(src, src.list_values, *SEGMENT_TAGS),

@@ -65,7 +65,11 @@ def _scheme_targets(schemes: DataFrame, targets: DataFrame, label: str) -> DataF
 
 @master(_HAS_CODE, dated=True)
 def scheme_master(src: Sources, run: RunDates) -> DataFrame:
-    """Schemes still in force with their SKUs and buy/get slabs; inactive terms show neither."""
+    """Schemes still in force with their SKUs and buy/get slabs; inactive terms show neither.
+
+    One row per product and slab. A scheme is published through its last day, and already before
+    its first.
+    """
     terms = enrich(
         _schemes(src, run),
         optional(active(src.skus), "product_id", "product_code"),
@@ -79,7 +83,11 @@ def scheme_master(src: Sources, run: RunDates) -> DataFrame:
 
 @master(_HAS_CODE, dated=True)
 def scheme_retailers(src: Sources, run: RunDates) -> DataFrame:
-    """The retailers that each scheme in force includes or excludes."""
+    """The retailers that each scheme in force includes or excludes.
+
+    ``store_mapping`` is the text 'True' for an included shop and 'False' otherwise. A link that
+    names no known shop has a null ``retailer_code``.
+    """
     links = enrich(
         per_group(active(src.links("APPLY")), "retailer_id", "is_included"),
         required(
@@ -96,21 +104,33 @@ def scheme_retailers(src: Sources, run: RunDates) -> DataFrame:
 
 @master(_HAS_CODE, dated=True)
 def scheme_channels(src: Sources, run: RunDates) -> DataFrame:
-    """The format channels that each scheme in force applies to."""
+    """The format channels that each scheme in force applies to.
+
+    One row per scheme, channel and end date. Term, link and channel must be in the same state, so
+    a scheme that was switched off together with its channel is still listed.
+    """
     channels = applied_entries(src, "channel_id", FORMAT_CHANNEL)
     return _scheme_targets(_schemes(src, run), channels, "format")
 
 
 @master(_HAS_CODE, dated=True)
 def scheme_locations(src: Sources, run: RunDates) -> DataFrame:
-    """The locations of those schemes in force that also apply to a format channel."""
+    """The locations of those schemes in force that also apply to a format channel.
+
+    One row per scheme, location and end date. The channel may belong to any scheme in force with
+    the same code.
+    """
     schemes = enrich(_schemes(src, run), having(scheme_channels.rows(src, run), "group_code"))
     return _scheme_targets(schemes, applied_entries(src, "location_id", "LOCATION"), "location")
 
 
 @master(_HAS_CODE, dated=True)
 def discount_master(src: Sources, run: RunDates) -> DataFrame:
-    """Discounts in force with product, product level, rate in percent and discount type."""
+    """Discounts in force with product, product level, rate in percent and discount type.
+
+    A discount may name a SKU or any level above it; ``product_level`` tells which. The product
+    columns are null if that product is no longer active.
+    """
     terms = enrich(
         _discounts(src, run),
         optional(active(src.products), "product_id", "product_code", "product_level"),
@@ -123,7 +143,10 @@ def discount_master(src: Sources, run: RunDates) -> DataFrame:
 
 @master(_HAS_CODE, dated=True)
 def discount_retailers(src: Sources, run: RunDates) -> DataFrame:
-    """The retailers named by each discount in force; a discount that names none stays."""
+    """The retailers named by each discount in force; a discount that names none stays.
+
+    One row per discount, period and shop, without telling included shops from excluded ones.
+    """
     shop = ("retailer_code", "retailer_name")
     named = per_group(active(src.links("APPLY")), "retailer_id")
     rows = enrich(
@@ -138,7 +161,11 @@ def discount_retailers(src: Sources, run: RunDates) -> DataFrame:
 
 @master(_HAS_CODE, dated=True)
 def discount_channel_locations(src: Sources, run: RunDates) -> DataFrame:
-    """Every combination of location and format channel for each discount in force."""
+    """Every combination of location and format channel for each discount in force.
+
+    A discount needs an active location to be listed. Without a channel its format columns are
+    null.
+    """
     locations = active(applied_entries(src, "location_id", "LOCATION"))
     channels = applied_entries(src, "channel_id", FORMAT_CHANNEL)
     heading = ("group_code", "group_name", "discount_type")
@@ -170,7 +197,11 @@ def bill_discount_links(src: Sources) -> DataFrame:
 
 @master(_HAS_CODE)
 def bill_discount_scope(src: Sources) -> DataFrame:
-    """Bill-level discounts for each child of their channel and each child of their location."""
+    """Bill-level discounts for each child of their channel and each child of their location.
+
+    These discounts are entered one level above where they apply, so each link is expanded one
+    step down both trees. ``modified_date`` is the link's.
+    """
     scopes = bill_discount_links(src).select(
         "instance", "group_code", "channel_id", "location_id", "modified_date"
     )

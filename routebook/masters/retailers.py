@@ -51,7 +51,12 @@ def _channel_path(src: Sources) -> Lookup:
     }
 )
 def retailer_master(src: Sources) -> DataFrame:
-    """Every retailer with addresses, contacts, channel path, location and tax regime."""
+    """Every retailer with addresses, contacts, channel path, location and tax regime.
+
+    Usually one row per shop, open or closed. A shop with several active addresses or contacts of
+    one kind has a row for each combination. The channel columns are filled only if the whole path
+    up to the national account is active.
+    """
     regimes = active(src.entries("TAX_SYSTEM_TYPE"))
     shops = enrich(
         src.retailers,
@@ -74,7 +79,11 @@ def retailer_master(src: Sources) -> DataFrame:
 
 @master(not_null("retailer_code", "center_code"))
 def retailer_attributes(src: Sources) -> DataFrame:
-    """Each retailer's credit period, segment, channel and invoice data per supplying centre."""
+    """Each retailer's credit period, segment, channel and invoice data per supplying centre.
+
+    One row per active shop, active centre and invoice address. A missing credit period is shown
+    as 0.
+    """
     shop = ("retailer_code", "retailer_name")
     center = ("center_code", "legal_entity_code")
     supplies = enrich(

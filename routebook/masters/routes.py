@@ -39,7 +39,11 @@ def _sellers(src: Sources, seller_type: int) -> DataFrame:
 
 @master(not_null("route_id"))
 def route_master(src: Sources) -> DataFrame:
-    """Staffed active routes with centre, route type, selling type and supervising position."""
+    """Staffed active routes with centre, route type, selling type and supervising position.
+
+    Selling type and supervisor belong to the people who drive the route, so a route with several
+    sellers has one row per distinct pair of them.
+    """
     posts = active(src.app_users).select(
         "instance", "route_id", "user_type_id", "parent_position_id"
     )
@@ -60,7 +64,11 @@ def route_master(src: Sources) -> DataFrame:
 
 @master(not_null("center_code"))
 def route_type_lead_time(src: Sources) -> DataFrame:
-    """The lead time in days of each route type in use at each centre."""
+    """The lead time in days of each route type in use at each centre.
+
+    A type is in use if an active route has it. Its lead time is null where none is set, and there
+    are several rows where different ones are.
+    """
     in_use = operating_routes(src).selectExpr(
         "instance", "sales_center_id", "center_code", "route_type_id AS lov_id"
     )
@@ -80,7 +88,10 @@ def route_type_lead_time(src: Sources) -> DataFrame:
 
 @master()
 def van_master(src: Sources) -> DataFrame:
-    """All vans with their centre; consumers expect a blank ``van_type`` ten characters wide."""
+    """All vans with their centre; consumers expect a blank ``van_type`` ten characters wide.
+
+    A van is recorded on the route it drives, so there is one row per route that has one.
+    """
     return enrich(
         src.routes.where("van_code IS NOT NULL"),
         required(src.sales_centers, "sales_center_id", "center_code"),
@@ -102,7 +113,11 @@ def live_visit_plans(src: Sources) -> DataFrame:
 
 @master(not_null("retailer_code", "center_code"))
 def route_visit_plan(src: Sources) -> DataFrame:
-    """When each seller visits each retailer, as a flag per weekday and per week of the month."""
+    """When each seller visits each retailer, as a flag per weekday and per week of the month.
+
+    One row per stop of a route and per active seller of that route. The flags spare consumers the
+    reading of free text; a plan that cannot be read sets none.
+    """
     plans = enrich(live_visit_plans(src), required(active(src.app_users), "route_id", "user_id"))
     return plans.select(
         "instance", "mapping_id", "user_id", "center_code", "route_code", "retailer_code",
@@ -112,7 +127,11 @@ def route_visit_plan(src: Sources) -> DataFrame:
 
 @master(not_null("center_code"))
 def presale_delivery_route_pairs(src: Sources) -> DataFrame:
-    """Pre-sale routes with the delivery routes that serve their retailers in the same centre."""
+    """Pre-sale routes with the delivery routes that serve their retailers in the same centre.
+
+    Orders taken on the first route are delivered by the second, but no table says so; a shared
+    shop is the evidence. Each pair appears once, and only the first legal entity is covered.
+    """
     centers = src.sales_centers.where(f"legal_entity = {FIRST_ENTITY}")
     stops = enrich(
         active(src.links("ROUTE_RETAILER")), required(centers, "sales_center_id", "center_code")

@@ -30,7 +30,11 @@ def _recent(src: Sources, run: RunDates, doc_type: str) -> DataFrame:
 
 @master(dated=True)
 def employee_vouchers(src: Sources, run: RunDates) -> DataFrame:
-    """Issued vouchers with the person charged, type, concept and creator."""
+    """Issued vouchers with the person charged, type, concept and creator.
+
+    One row per voucher as it was sent, repeats included. The person is named by their employee
+    code or, if they have none, their user code.
+    """
 
     def labelled(role: str, lov_type: str) -> Lookup:
         labels = {f"{role}_code": "lov_code", f"{role}_name": "lov_name"}
@@ -49,7 +53,11 @@ def employee_vouchers(src: Sources, run: RunDates) -> DataFrame:
 
 @master(dated=True)
 def expense_lines(src: Sources, run: RunDates) -> DataFrame:
-    """Issued expense lines with type, subtype, user and creator."""
+    """Issued expense lines with type, subtype, user and creator.
+
+    One row per line. ``amount`` is the total of the whole expense and repeats on each of its
+    lines, so sum ``line_value`` instead.
+    """
     heading = (*_CENTER, "user_code", "doc_date", "reference_no")
     sub_types = src.entries("EXPENSE_SUB_TYPE")
     issued = src.doc_lines.where("line_status = 'I'")
@@ -68,7 +76,11 @@ def expense_lines(src: Sources, run: RunDates) -> DataFrame:
 
 @master({"valid_org": "legal_entity_code IS NOT NULL"}, dated=True)
 def tray_vouchers(src: Sources, run: RunDates) -> DataFrame:
-    """Vouchers for trays charged to sellers; consumers count on one equal row per line."""
+    """Vouchers for trays charged to sellers; consumers count on one equal row per line.
+
+    No column comes from the line, so ``amount`` must not be summed across these rows. A voucher
+    without lines charges nothing and is left out.
+    """
     voucher = (
         "instance", *_CENTER, "user_code", "doc_date", "reference_no", "amount", "creator_code",
         "status",

@@ -6,16 +6,13 @@ keeps a job from shuffling all of it is what can be learned from the headers fir
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.operators.lookups import Lookup, lacking
-from routebook.operators.sizing import MEGABYTE, is_small, row_bytes
+from routebook.operators.sizing import BROADCAST_MEMORY, is_small, row_bytes
 from routebook.scratch import materialized, measured
 
-# The most memory that measured rows may take if they are to be broadcast.
-BROADCAST_BYTES = 128 * MEGABYTE
-
 # Into how many blocks the ids are divided when there are too many headers to name one by one.
 ID_BLOCKS = 250_000
 
@@ -45,7 +42,7 @@ def with_lines(
         )
         first, last = seen["first"] or 0, seen["last"] or 0
         candidates = lines.where(F.col("header_id").between(first, last))
-        if seen["size"] <= BROADCAST_BYTES:
+        if seen["size"] <= BROADCAST_MEMORY.bytes(lines.sparkSession):
             matched = candidates.join(F.broadcast(headers), keys)
         else:
             block_width = (last - first) // ID_BLOCKS + 1
@@ -67,6 +64,6 @@ def _near(lines: DataFrame, headers: DataFrame, block_width: int) -> DataFrame:
     block = F.expr(f"header_id div {block_width} AS _block")
     blocks = headers.select(block, "instance").distinct()
     blocks, seen = measured(blocks, size=row_bytes(blocks))
-    if seen["size"] > BROADCAST_BYTES:
+    if seen["size"] > BROADCAST_MEMORY.bytes(lines.sparkSession):
         return lines
     return lines.select("*", block).join(F.broadcast(blocks), blocks.columns, "semi").drop("_block")

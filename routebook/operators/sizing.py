@@ -2,13 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MEGABYTE = 1024 * 1024
+_UNITS = ("", "k", "m", "g", "t", "p")
+
+
+class Limit(NamedTuple):
+    """A size that a session setting can change, written as Spark writes sizes: ``64m``."""
+
+    setting: str
+    default: str
+
+    def bytes(self, spark: SparkSession) -> int:
+        text = spark.conf.get(self.setting, self.default)
+        size = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text.strip().lower())
+        if not size:
+            raise ValueError(f"{self.setting} must be a size such as 64m, not {text!r}")
+        return int(size[1]) * 1024 ** _UNITS.index(size[2])
+
 
-# Files up to this size may be broadcast, are cheap to read twice and hold no key worth splitting.
-SMALL_FILES_BYTES = 8 * MEGABYTE
+# Files below this size may be broadcast and are cheap to read twice.
+SMALL_FILES = Limit("spark.routebook.smallFiles", "8m")
+
+# The most memory that measured rows may take if they are to be broadcast.
+BROADCAST_MEMORY = Limit("spark.routebook.broadcastMemory", "128m")
+
+# A load computed from less than this keeps its days in one folder, not in a tiny file each.
+SHARED_FOLDER = Limit("spark.routebook.sharedFolder", "512m")
+
+_AUTO_BROADCAST = Limit("spark.sql.autoBroadcastJoinThreshold", "10m")
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -21,8 +47,12 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every table that ``rows`` are computed from is small."""
-    return input_bytes(rows) < SMALL_FILES_BYTES
+    """Whether ``rows`` come only from tables that Spark would broadcast of its own accord.
+
+    Such rows need no precautions against hot keys or repeated scans.
+    """
+    spark = rows.sparkSession
+    return input_bytes(rows) < min(SMALL_FILES.bytes(spark), _AUTO_BROADCAST.bytes(spark))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -30,7 +60,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Only for results that have no more rows than the tables they come from.
     """
-    return F.broadcast(rows) if is_small(rows) else rows
+    return F.broadcast(rows) if input_bytes(rows) < SMALL_FILES.bytes(rows.sparkSession) else rows
 
 
 def row_bytes(rows: DataFrame) -> Column:

@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from routebook.folders import Folder
+from routebook.folders import Folder, write_new
 from routebook.operators.sizing import is_small
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
@@ -54,7 +54,7 @@ def materialized(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, "scratch"))
     try:
-        rows.write.parquet(folder.path)
+        write_new(rows, folder.path)
     finally:
         if cleanup := _cleanup.get():
             cleanup.callback(folder.file_system.delete, folder.location, True)

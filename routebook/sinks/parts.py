@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -28,10 +28,16 @@ def part_names(partition: str, where: str = "true") -> Column:
     return F.expr(f"array_compact(array_append({values}, {null_part}))")
 
 
-def in_parts(partition: str, parts: Iterable[str]) -> str:
-    """SQL for whether a row belongs to one of ``parts``, of which there must be at least one."""
-    names = ", ".join(f"'{part}'" for part in sorted(parts))
-    return f"{part_name(partition)} IN ({names})"
+def in_parts(partition: str, parts: Collection[str]) -> str:
+    """SQL for whether a row belongs to one of ``parts``, of which there must be at least one.
+
+    The names are compared with the value as it is, so the test can reach the file scan.
+    """
+    names = ", ".join(f"'{part}'" for part in sorted(parts) if part != NULL_PART)
+    tests = [f"({partition}) IN ({names})"] if names else []
+    if NULL_PART in parts:
+        tests.append(f"({partition}) IS NULL")
+    return " OR ".join(tests)
 
 
 def among(parts: Iterable[str]) -> PartFilter:

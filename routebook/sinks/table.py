@@ -23,16 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routebook.dates import DayRange
-from routebook.folders import Folder
+from routebook.folders import Folder, write_new
 from routebook.operators.grouping import stacked
-from routebook.operators.sizing import MEGABYTE, input_bytes
+from routebook.operators.sizing import SHARED_FOLDER, input_bytes
 from routebook.sinks.parts import NULL_PART, PartFilter, in_parts, on_days, part_name, part_names
 from routebook.sinks.versions import PartsByFolder, Version, Versions
 
-# A load computed from less than this keeps its parts in one folder, not in a tiny file each.
-SHARED_FOLDER_BYTES = 512 * MEGABYTE
-
-# Readers filter a shared folder that has lost parts. Beyond this many, such folders are combined.
+# The parts of a small load share one folder, which readers must filter once some are replaced.
+# Beyond this many, such folders are combined.
 MAX_TRIMMED_FOLDERS = 8
 
 _PART = "table_part"
@@ -153,18 +151,18 @@ class Table:
         load = f"load-{uuid.uuid4().hex}"
         path = f"{self.path}/{load}"
         if not self.partition:
-            rows.write.parquet(path)
+            write_new(rows, path)
             return {load: [NULL_PART]}
 
         seen, names = Observation(), part_names(self.partition).alias("parts")
-        if input_bytes(rows) < SHARED_FOLDER_BYTES:
-            rows.observe(seen, names).write.parquet(path)
+        if input_bytes(rows) < SHARED_FOLDER.bytes(self.spark):
+            write_new(rows.observe(seen, names), path)
             parts = sorted(seen.get["parts"])
             return {load: parts} if parts else {}
 
         # Rebalancing gathers each part into files of even size and splits a part that is huge.
         labelled = rows.withColumn(_PART, F.expr(part_name(self.partition)))
-        labelled.hint("rebalance", _PART).observe(seen, names).write.parquet(path, partitionBy=_PART)
+        write_new(labelled.hint("rebalance", _PART).observe(seen, names), path, _PART)
         return {f"{load}/{_PART}={name}": [name] for name in sorted(seen.get["parts"])}
 
     def _combine_trimmed(self, version: Version) -> Version:

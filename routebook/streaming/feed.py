@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from routebook.codes import CHANNEL_LEVELS
+from routebook.operators.sizing import input_bytes
 from routebook.scratch import scratch_space
 from routebook.session import split_skewed_joins, using_settings
 from routebook.sinks import Warehouse
 from routebook.sources.schemas import SCHEMAS
 
 HOUR_MS = 3_600_000
+MEGABYTES_PER_STATE_STORE = 128
 
 # Unless the session says otherwise, state lives in RocksDB, where a backlog cannot fill the heap,
 # with one store per join partition instead of four.
@@ -49,6 +51,16 @@ def active_channel_changes(changes: DataFrame, instance: str) -> DataFrame:
     return changes.where((F.col("instance") == instance) & F.col("active") & in_tree)
 
 
+def state_partitions_for(backlog: DataFrame) -> int:
+    """Enough state stores for a backlog: one per core if it is worth it, more if it is huge.
+
+    Unlike the partitions of a batch job, Spark opens and commits each one however empty it is.
+    """
+    megabytes = input_bytes(backlog) // 2**20
+    cores = backlog.sparkSession.sparkContext.defaultParallelism
+    return max(min(megabytes + 2, cores), megabytes // MEGABYTES_PER_STATE_STORE)
+
+
 @dataclass(frozen=True)
 class StreamTarget:
     """Where jobs store their tables and how they are triggered.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from routebook.sources import Sources
 from routebook.streaming import chains, intake, state
-from routebook.streaming.feed import StreamTarget, read_feed
+from routebook.streaming.feed import StreamTarget, read_feed, state_partitions_for
 from routebook.streaming.replay import Job, replay
 from routebook.trial import open_trial
 
@@ -16,7 +16,7 @@ DELIVERIES = 3
 
 def _open(spark: SparkSession, source_dir: str) -> tuple[Sources, StreamTarget]:
     src, warehouse = open_trial(spark, source_dir)
-    return src, StreamTarget(warehouse, state_partitions=spark.sparkContext.defaultParallelism)
+    return src, StreamTarget(warehouse, state_partitions=state_partitions_for(src.channel_changes))
 
 
 def _backlog(spark: SparkSession, source_dir: str) -> DataFrame:

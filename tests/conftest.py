@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from routebook import Sources, Warehouse
-from routebook.session import build_session
+from routebook.operators.sizing import SHARED_FOLDER
+from routebook.session import build_session, using_settings
 from tests.support import write_extracts
 from tests.tangled import tangled_rows
 
@@ -12,7 +13,8 @@ from tests.tangled import tangled_rows
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        # A second attempt per task, as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -51,7 +53,8 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(params=["shared folder", "folder per part"])
-def either_layout(request, monkeypatch):
+def either_layout(request, spark):
     """Runs a test once as for small data and once with the layout of large tables."""
     threshold = 0 if request.param == "folder per part" else 2**70
-    monkeypatch.setattr("routebook.sinks.table.SHARED_FOLDER_BYTES", threshold)
+    with using_settings(spark, {SHARED_FOLDER.setting: str(threshold)}):
+        yield

@@ -10,10 +10,14 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from routebook.operators.sizing import BROADCAST_MEMORY, SHARED_FOLDER, SMALL_FILES
 from routebook.sources.schemas import SCHEMAS
 
 at = datetime.fromisoformat
 
+# Settings under which every size check of the library fails.
+AS_IF_HUGE = {limit.setting: "0" for limit in (SMALL_FILES, BROADCAST_MEMORY, SHARED_FOLDER)}
+
 
 def arrow_rows(ddl, rows):
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl)))
@@ -58,13 +62,6 @@ def rows_of(rows, *columns):
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
-def treat_as_huge(monkeypatch):
-    """Make every size check of the library fail."""
-    monkeypatch.setattr("routebook.operators.sizing.SMALL_FILES_BYTES", 0)
-    monkeypatch.setattr("routebook.operators.documents.BROADCAST_BYTES", 0)
-    monkeypatch.setattr("routebook.sinks.table.SHARED_FOLDER_BYTES", 0)
-
-
 def final_plan(rows):
     """The plan that Spark ended up running for ``rows``."""
     rows.collect()

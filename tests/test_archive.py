@@ -25,7 +25,8 @@ def publish_vouchers(extracts, warehouse):
 def test_long_values_are_set_aside_whole(publish_vouchers, warehouse):
     fitting, padded = "𝒳" * 50, "x" + " " * 50
     publish_vouchers(fitting, padded, None)
-    assert EMPLOYEE_VOUCHER.archive(warehouse, RUN.business_day) == (2, 1)
+    EMPLOYEE_VOUCHER.archive(warehouse, RUN.business_day)
+    assert EMPLOYEE_VOUCHER.stored_rows(warehouse, RUN.business_day) == [2, 1]
     rejected = EMPLOYEE_VOUCHER.rejected(warehouse).read()
     assert rows_of(rejected, "reference_no", "too_long") == [(padded, "reference_no")]
     stored = EMPLOYEE_VOUCHER.table(warehouse).read()
@@ -38,7 +39,8 @@ def test_a_store_day_is_replaced_and_others_are_kept(publish_vouchers, warehouse
     for day in (16, 17):
         EMPLOYEE_VOUCHER.archive(warehouse, date(2024, 7, day))
     publish_vouchers("c")
-    assert EMPLOYEE_VOUCHER.archive(warehouse, date(2024, 7, 17)) == (1, 0)
+    EMPLOYEE_VOUCHER.archive(warehouse, date(2024, 7, 17))
+    assert EMPLOYEE_VOUCHER.stored_rows(warehouse, date(2024, 7, 17)) == [1, 0]
     assert rows_of(EMPLOYEE_VOUCHER.table(warehouse).read(), "store_day", "reference_no") == [
         (at("2024-07-16"), "a"),
         (at("2024-07-17"), "c"),

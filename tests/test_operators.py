@@ -8,14 +8,18 @@ from routebook.operators.expectations import RuleCount
 from routebook.operators.grouping import greatest_per_key, least_per_key
 from routebook.operators.lookups import enrich, having, lacking, optional, optional_many, required
 from routebook.operators.periods import with_term_in_force
+from routebook.operators.sizing import BROADCAST_MEMORY, SMALL_FILES
 from routebook.operators.trees import closure, with_cycle_flags
 from routebook.quality.publishing import publish, publish_passing
+from routebook.session import using_settings
 from tests.support import at, frame, rows_of
 
 
-@pytest.fixture(params=[2**70, 0], ids=["small", "large"])
-def either_size(request, monkeypatch):
-    monkeypatch.setattr("routebook.operators.sizing.SMALL_FILES_BYTES", request.param)
+@pytest.fixture(params=["10m", "0"], ids=["small", "large"])
+def either_size(request, spark):
+    limits = (SMALL_FILES.setting, "spark.sql.autoBroadcastJoinThreshold")
+    with using_settings(spark, dict.fromkeys(limits, request.param)):
+        yield
 
 
 @pytest.fixture
@@ -49,8 +53,7 @@ def test_having_and_lacking_divide_the_rows(shops, labels):
 
 @pytest.mark.usefixtures("either_size")
 @pytest.mark.parametrize("limit", [2**20, 2000, 0], ids=["headers", "id blocks", "nothing"])
-def test_lines_are_the_same_whatever_fits_a_broadcast(spark, monkeypatch, limit):
-    monkeypatch.setattr("routebook.operators.documents.BROADCAST_BYTES", limit)
+def test_lines_are_the_same_whatever_fits_a_broadcast(spark, limit):
     far = 2**63 - 1
     columns = "instance string, header_id bigint, active boolean"
     heads = [("N", -far, True), ("N", 1, True), ("N", 1, True), ("N", 2, None), ("N", far, False)]
@@ -60,7 +63,8 @@ def test_lines_are_the_same_whatever_fits_a_broadcast(spark, monkeypatch, limit)
         ("N", -far, True, 4), ("N", 1, True, 5), ("N", 1, False, 6), ("N", 2, None, 7),
         ("R", far, False, 8), ("N", None, True, 9),
     )
-    found = enrich(headers, with_lines(lines, "qty", keep_empty=True, same_state=True))
+    with using_settings(spark, {BROADCAST_MEMORY.setting: str(limit)}):
+        found = enrich(headers, with_lines(lines, "qty", keep_empty=True, same_state=True))
     assert rows_of(found, "header_id", "qty") == [(-far, 4), (1, 5), (1, 5), (2, None), (far, None)]
 
 

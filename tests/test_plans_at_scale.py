@@ -10,17 +10,18 @@ from routebook.facts.catalog import FACTS
 from routebook.facts.documents import fetch_together
 from routebook.operators.documents import with_lines
 from routebook.operators.lookups import enrich, having, lacking, optional, optional_many
+from routebook.operators.sizing import SMALL_FILES, is_small
 from routebook.session import split_skewed_joins, using_settings
-from tests.support import final_plan, treat_as_huge
+from tests.support import AS_IF_HUGE, final_plan
 
 RUN = RunDates.on(date(2024, 7, 18))
 
 
 @pytest.fixture
-def nothing_is_small(spark, monkeypatch):
-    treat_as_huge(monkeypatch)
+def nothing_is_small(spark):
     split_skewed_joins(spark)
     settings = {
+        **AS_IF_HUGE,
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
@@ -57,7 +58,9 @@ def test_a_hot_key_is_split_in_each_of_two_joins_on_it(a_third_on_one_key, one_p
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_a_hot_key_among_the_partners_is_split(a_third_on_one_key, one_per_key):
+def test_a_hot_key_among_the_partners_is_split(a_third_on_one_key, one_per_key, monkeypatch):
+    # Keep the join to the lines in the inspected plan instead of behind a stored result.
+    monkeypatch.setattr("routebook.operators.documents.materialized", lambda rows: rows)
     for lookup in (
         optional_many(a_third_on_one_key, "header_id", "payload"),
         with_lines(a_third_on_one_key, "payload", keep_empty=True),
@@ -72,8 +75,9 @@ def test_nothing_is_broadcast_beyond_its_size_check(spark, sample_dir):
 
 
 @pytest.fixture
-def many_lines(monkeypatch):
-    monkeypatch.setattr("routebook.operators.documents.is_small", lambda lines: False)
+def many_lines(spark):
+    with using_settings(spark, {SMALL_FILES.setting: "0"}):
+        yield
 
 
 @pytest.mark.usefixtures("many_lines")
@@ -101,6 +105,21 @@ def test_facts_fetched_together_read_neither_large_extract_again(spark, sample_d
         assert fetched.doc_lines.count() < src.doc_lines.count() / 10
 
 
+def test_nothing_counts_as_small_where_spark_may_not_broadcast(spark, sample_dir):
+    routes = Sources.from_folder(spark, sample_dir).routes
+    assert is_small(routes)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not is_small(routes)
+
+
+def test_limits_are_read_in_the_units_of_spark(spark):
+    for text, size in {"7": 7, "7b": 7, "2k": 2048, " 3MB": 3 * 2**20, "1t": 2**40}.items():
+        with using_settings(spark, {SMALL_FILES.setting: text}):
+            assert SMALL_FILES.bytes(spark) == size
+    with using_settings(spark, {SMALL_FILES.setting: "big"}), pytest.raises(ValueError):
+        SMALL_FILES.bytes(spark)
+
+
 def test_type_and_day_reach_the_scan_and_unused_columns_do_not(spark, sample_dir):
     rows = visits.visit_details.rows(Sources.from_folder(spark, sample_dir), RUN)
     with using_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):

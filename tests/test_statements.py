@@ -9,8 +9,9 @@ from importlib import import_module
 
 import pytest
 
+from routebook.session import using_settings
 from routebook.statements import PACKAGES, all_statements, statements
-from tests.support import bag, sql_table, treat_as_huge
+from tests.support import AS_IF_HUGE, bag, sql_table
 
 STATEMENTS = all_statements()
 QUERIES = {
@@ -31,9 +32,7 @@ def trials(request, spark):
     def compute(name):
         return QUERIES[name](spark, folder).toArrow()
 
-    with pytest.MonkeyPatch.context() as patch:
-        if request.param == "huge":
-            treat_as_huge(patch)
+    with using_settings(spark, AS_IF_HUGE if request.param == "huge" else {}):
         pool = ThreadPoolExecutor(6)
         yield folder, {name: pool.submit(compute, name) for name in names}
         pool.shutdown(cancel_futures=True)

@@ -3,8 +3,10 @@
 from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from routebook.codes import CHANNEL_LEVELS
+from routebook.sinks import Table
 from routebook.streaming import chains, intake, queries, state
 from routebook.streaming.feed import HOUR_MS, StreamTarget, read_feed
 from tests.support import bag, rows_of, sql_bag, write_extract
@@ -109,6 +111,24 @@ def test_state_follows_event_time_not_arrival(deliver, warehouse):
     assert rows_of(warehouse.read(state.STATE), "lov_code") == [("c10",), ("c23",)]
 
 
+def test_a_stop_between_the_two_state_tables_is_made_good(deliver, warehouse, monkeypatch):
+    deliver(state.start_state, change(1, 1, 0), change(2, 2, 0))
+    commit = Table._commit
+
+    def failing_to_publish(table, version):
+        if table.path.endswith(state.STATE):
+            raise OSError("an outage made up for the test")
+        commit(table, version)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "_commit", failing_to_publish)
+        deliver(state.start_state, change(3, 1, 1), change(4, 2, 1, change_type="delete"))
+    assert rows_of(warehouse.read(state.STATE), "lov_code") == [("c1",), ("c2",)]
+
+    deliver(state.start_state)
+    assert rows_of(warehouse.read(state.STATE), "lov_code") == [("c3",)]
+
+
 def test_the_hierarchy_follows_late_parents_moves_and_deletes(deliver, warehouse):
     def paths_after(*changes):
         deliver(state.start_hierarchy, *changes)

@@ -85,8 +85,8 @@ def test_a_writer_must_use_the_stored_partition(days, warehouse):
         warehouse.table("days").append(days.read())
 
 
-def test_a_large_table_neither_opens_nor_rewrites_other_days(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("routebook.sinks.table.SHARED_FOLDER_BYTES", 0)
+@pytest.mark.parametrize("either_layout", ["folder per part"], indirect=True)
+def test_a_large_table_neither_opens_nor_rewrites_other_days(spark, warehouse, either_layout):
     table = warehouse.table("days", partition="day")
     table.overwrite(frame(spark, COLUMNS, *STORED))
     before = set(table.read().inputFiles())
