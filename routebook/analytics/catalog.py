@@ -21,5 +21,5 @@ ANALYSES: dict[str, Callable[[Sources, RunDates], DataFrame]] = {
     "approx_visit_duration": lambda src, run: estimates.visit_durations(src),
     "local_run_dates": lambda src, run: feeds.arrival_days(src),
     "sync_header_versions": lambda src, run: feeds.header_versions(src),
-    "delivery_shortage_risk": lambda src, run: shortage_risk.score_lines(src, run.days_ago(7)),
+    "delivery_shortage_risk": shortage_risk.score_last_week,
 }

@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routebook.dates import RunDates
 from routebook.functions.clock import local_time
 from routebook.operators.documents import with_lines
 from routebook.operators.grouping import per_key
@@ -49,6 +50,11 @@ _LEVELS = {
 }
 
 
+def score_last_week(src: Sources, run: RunDates) -> DataFrame:
+    """The lines of the seven days before the run and later, scored by all earlier ones."""
+    return score_lines(src, learn_before=run.days_ago(7))
+
+
 def score_lines(src: Sources, learn_before: date) -> DataFrame:
     """Delivery lines from ``learn_before`` on, with their outcome and predicted ``risk``."""
     lines, seen = measured(

@@ -17,6 +17,11 @@ def local_time(moment: date) -> Column:
     return F.expr(f"timestamp_ntz '{moment.isoformat()}'")
 
 
+def microseconds(column: str) -> Column:
+    """The clock time as a number, counted from the start of 1970."""
+    return F.expr(f"({column} - timestamp_ntz '1970-01-01') div interval 1 microsecond")
+
+
 def month_start(column: str) -> Column:
     return F.trunc(F.to_date(column), "month")
 

@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routebook.functions.clock import local_time
+from routebook.functions.clock import local_time, microseconds
 from routebook.operators.grouping import per_key
-from routebook.operators.lookups import enrich, required
+from routebook.operators.lookups import enrich, having, lacking, optional, required
+from routebook.scratch import materialized
+
+# Lengths of ever finer slots of time, in microseconds: from a day, by way of five minutes, to 1.
+SLOT_LENGTHS = (86_400_000_000, 300_000_000, 1_000_000, 1_000, 1)
+
+# A slot in which more terms than this may win is cut into finer ones.
+CROWDED_SLOT = 16
+
+_FOREVER = 2**63 - 1
 
 
 def not_expired(terms: DataFrame, today: date) -> DataFrame:
@@ -26,35 +36,56 @@ def with_term_in_force(rows: DataFrame, terms: DataFrame, key: str, at: str) ->
     """Each distinct row with the ``term_value`` in force for its key at the time ``at``.
 
     Of overlapping terms the one that began last wins, then the greatest ``term_id``; without
-    any the value is null. ``rows`` are read twice.
+    any the value is null. ``rows`` are read more than once.
 
     Joining on the key alone would pair all of a key's rows with all of its terms. Instead terms
     are cut into the days that are asked about, and of those that cover the same part of a day
     only the winner is kept. A row then meets one term for the whole day, plus those that begin
-    or end in the course of that day.
+    or end in its course. A day with many of those is cut again in the same way.
     """
-    keys = [key, "instance"]
-    dated = rows.withColumn("day", F.to_date(at))
-    # However many rows a key has, the calendar bounds its distinct days.
-    asked = per_key(dated.select(*keys, "day").distinct(), keys, days=F.collect_list("day"))
-
-    overlapped = "d BETWEEN to_date(effective_from) AND nvl(to_date(effective_to), d)"
-    midnight = "CAST(day AS timestamp_ntz)"
-    pieces = (
-        enrich(terms, required(asked, keys, "days"))
-        .withColumn("day", F.expr(f"explode(filter(days, d -> {overlapped}))"))
-        .selectExpr(
-            f"{key} AS term_key", "instance AS term_instance", "day AS term_day",
-            f"greatest(effective_from, {midnight}) AS opens",
-            f"least(effective_to, {midnight} + interval 1 day) AS closes",
-            "struct(effective_from, term_id, term_value) AS term",
-        )
+    always = F.lit(0).cast("bigint").alias("_slot")
+    periods = terms.select(
+        key, "instance", always, microseconds("effective_from").alias("_opens"),
+        F.coalesce(microseconds("effective_to"), F.lit(_FOREVER)).alias("_closes"),
+        F.struct("effective_from", "term_id", "term_value").alias("_term"),
+    )
+    met = _meet(
+        rows.select("*", always, microseconds(at).alias("_at")),
+        periods.where("_opens <= _closes"),
+        [key, "_slot", "instance"],
+        SLOT_LENGTHS,
     )
-    contenders = per_key(pieces, pieces.drop("term").columns, term=F.max("term"))
+    winner = F.expr("max(if(_at BETWEEN _opens AND _closes, _term, NULL))")
+    return per_key(met, rows.columns, term_value=winner["term_value"])
 
-    covers = F.expr(
-        f"""{key} = term_key AND day = term_day AND instance = term_instance
-        AND {at} BETWEEN opens AND closes"""
+
+def _meet(
+    rows: DataFrame, periods: DataFrame, keys: list[str], lengths: Sequence[int]
+) -> DataFrame:
+    """Each row beside the few periods that may win in its slot."""
+    length, *finer = lengths
+    slot = F.expr(f"_at - pmod(_at, {length})")
+    # However many rows a key has, the calendar or the coarser slot bounds its distinct slots.
+    slots = rows.select(*keys, slot.alias("_start")).distinct()
+    asked = per_key(slots, keys, _asked=F.collect_list("_start"))
+    pieces = _cut(enrich(periods, required(asked, keys, "_asked")), length)
+    contenders = materialized(per_key(pieces, [*keys, "_opens", "_closes"], _term=F.max("_term")))
+
+    rows, period = rows.withColumn("_slot", slot), ("_opens", "_closes", "_term")
+    crowded = contenders.groupBy(keys).count().where(F.col("count") > CROWDED_SLOT)
+    if crowded.isEmpty():
+        return enrich(rows, optional(contenders, keys, *period))
+    calm = lacking(crowded, keys)
+    return enrich(rows, calm, optional(calm(contenders), keys, *period)).unionByName(
+        _meet(materialized(enrich(rows, having(crowded, keys))), contenders, keys, finer)
     )
-    candidates = dated.join(contenders, covers, "left")
-    return per_key(candidates, rows.columns, term_value=F.max("term")["term_value"])
+
+
+def _cut(periods: DataFrame, length: int) -> DataFrame:
+    """One piece of each period for every slot that is ``_asked`` about and that it overlaps."""
+    overlapped = f"filter(_asked, start -> start <= _closes AND start + {length} > _opens)"
+    within = {
+        "_opens": F.greatest("_opens", "_slot"),
+        "_closes": F.least("_closes", F.col("_slot") + (length - 1)),
+    }
+    return periods.withColumn("_slot", F.explode(F.expr(overlapped))).withColumns(within)

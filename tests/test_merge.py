@@ -1,3 +1,4 @@
+import random
 from dataclasses import replace
 from datetime import date
 
@@ -75,6 +76,22 @@ def test_a_key_that_moves_to_another_day_leaves_its_old_one(load):
     ]
 
 
+def test_a_long_series_of_merges_matches_a_dictionary(load, monkeypatch):
+    monkeypatch.setattr("routebook.sinks.table.MAX_TRIMMED_FOLDERS", 1)
+    merge = replace(BY_CODE_AND_DAY, keys=("code",), keys_move=True, keep=("stamp",))
+    chance, expected = random.Random(11), {}
+    days = [None, *(date(2024, 7, day) for day in range(1, 9))]
+    for run in map(str, range(8)):
+        rows = [
+            (chance.choice("abcdefghijklmnop"), chance.choice(days), chance.choice([None, 1]), run)
+            for _ in range(6)
+        ]
+        for code, day, value, stamp in rows:
+            expected[code] = (code, day, value, expected[code][3] if code in expected else stamp)
+        arriving = [(*row, arrival) for arrival, row in enumerate(rows)]
+        assert load(merge, *arriving) == sorted(expected.values())
+
+
 def test_null_keys_are_set_aside_once_per_run_day(load, warehouse):
     keyless = [(None, MON, 1, "x", 1), (None, MON, 2, "x", 2), ("a", None, 3, "x", 3)]
     for run_day in (MON, MON, TUE):

@@ -101,9 +101,18 @@ def test_closure_matches_a_walk_through_long_chains_and_cycles(spark):
     )
 
 
-def test_the_term_in_force_matches_a_search_of_all_terms(spark):
+@pytest.mark.parametrize(
+    ("origin", "step", "term_count"),
+    [
+        ("2024-03-30", timedelta(hours=8), 50),
+        ("2024-03-30 15:00", timedelta(minutes=47), 600),
+        ("1969-12-31 23:59:59.999997", timedelta(microseconds=1), 600),
+    ],
+    ids=["few a day", "a crowded day", "a crowded millisecond"],
+)
+def test_the_term_in_force_matches_a_search_of_all_terms(spark, origin, step, term_count):
     chance = random.Random(5)
-    times = [at("2024-03-30") + timedelta(hours=8 * step) for step in range(16)]
+    times = [at(origin) + step * number for number in range(16)]
     terms = [
         ("N", chance.randrange(6), term_id, start, chance.choice([None, start, *times]), term_id)
         for term_id, start in enumerate(chance.choices([None, *times], k=50))
