@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# Jobs start one at a time, or one would take the other's passing settings for the session's own.
+_STARTING = Lock()
+
 
 def read_feed(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
     """The Parquet files that land in ``inbox``, a folder or a glob, as a stream of changes.
@@ -109,9 +113,10 @@ class StreamTarget:
         writer = writer.trigger(**trigger).option("checkpointLocation", checkpoint)
         spark = self.warehouse.spark
         split_skewed_joins(spark)
-        settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings as it starts, so they can be put back at once.
-        with using_settings(spark, settings):
-            return writer.start()
+        with _STARTING:
+            settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+            if self.state_partitions:
+                settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+            with using_settings(spark, settings):
+                return writer.start()

@@ -1,11 +1,16 @@
 """The streaming jobs, stopped and resumed between deliveries."""
 
+import time
+from functools import partial
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
+from routebook import Warehouse
 from routebook.codes import CHANNEL_LEVELS
+from routebook.parallel import side_by_side
 from routebook.sinks import Table
 from routebook.streaming import chains, intake, queries, state
 from routebook.streaming.feed import HOUR_MS, StreamTarget, read_feed
@@ -63,6 +68,24 @@ def test_dedupe_remembers_an_hour_across_a_restart(spark, deliver, target):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_jobs_that_start_together_keep_their_settings_apart(spark, tmp_path, monkeypatch):
+    session, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
+    changes = read_feed(session, str(tmp_path))
+
+    def slow_start(writer):
+        time.sleep(0.6)
+        return session.conf.get(partitions)
+
+    def start(stores):
+        time.sleep(0.3 * stores)
+        target = StreamTarget(Warehouse(session, str(tmp_path)), state_partitions=stores)
+        return target.append("changes", changes)
+
+    monkeypatch.setattr(DataStreamWriter, "start", slow_start)
+    assert side_by_side(session, [partial(start, 1), partial(start, 2)]) == ["1", "2"]
+    assert session.conf.get(partitions) == "8"
+
+
 def test_dedupe_of_a_backlog_keeps_one_change_of_every_key(spark, tangled_dir):
     stored = queries.stream_change_dedupe(spark, tangled_dir)
     stored = stored.where("unix_millis(event_time) = event_ms").drop("event_time")
