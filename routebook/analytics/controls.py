@@ -56,7 +56,7 @@ def stock_reconciliation(src: Sources) -> DataFrame:
         .where("doc_type <> 'LOAD' OR status = 'A'")
         .selectExpr("instance", "header_id", "doc_type", "parent_id AS trip_id")
     )
-    goods = src.doc_lines.where("product_id IS NOT NULL")
+    goods = src.lines_of(movements).where("product_id IS NOT NULL")
     lines = enrich(
         movements.distinct(),
         having(src.headers("TRIP"), {"trip_id": "header_id"}),
@@ -81,7 +81,7 @@ def stock_reconciliation(src: Sources) -> DataFrame:
 def price_deviations(src: Sources) -> DataFrame:
     """Per centre and day, how piece prices on orders differ from the base price then in force."""
     orders = src.headers("ORDER").where("doc_date IS NOT NULL")
-    priced = src.doc_lines.where(f"uom_id = {PIECE} AND qty IS NOT NULL AND unit_price IS NOT NULL")
+    priced = src.lines_of(orders).where(f"uom_id = {PIECE}").dropna(subset=["qty", "unit_price"])
     lines = enrich(
         orders.select("instance", "header_id", "sales_center_id", "doc_date").distinct(),
         with_lines(priced, "line_id", "product_id", "qty", "unit_price"),

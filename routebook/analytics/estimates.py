@@ -20,10 +20,11 @@ PERCENTILES = (50, 90, 99)
 
 def product_reach(src: Sources) -> DataFrame:
     """About how many different shops ordered or received each product in each month."""
-    sales = src.headers("ORDER", "DELIVERY", "INVOICE").select(
+    headers = src.headers("ORDER", "DELIVERY", "INVOICE")
+    sales = headers.select(
         "instance", "header_id", "retailer_id", month_start("doc_date").alias("month_start")
     )
-    goods = src.doc_lines.where("product_id IS NOT NULL")
+    goods = src.lines_of(headers).where("product_id IS NOT NULL")
     shops = F.theta_sketch_estimate(F.theta_sketch_agg("retailer_id", REACH_SKETCH_BITS))
     return (
         enrich(sales.dropna().distinct(), with_lines(goods, "product_id"))

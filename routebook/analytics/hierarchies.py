@@ -33,14 +33,12 @@ def order_rollup(src: Sources) -> DataFrame:
 
     Lines are summed per product first, so only those sums travel up the tree.
     """
-    orders = active(src.headers("ORDER")).where("doc_date IS NOT NULL").select(
-        "instance", "header_id", month_start("doc_date").alias("order_month")
-    )
+    orders = active(src.headers("ORDER")).where("doc_date IS NOT NULL")
+    months = orders.select("instance", "header_id", month_start("doc_date").alias("order_month"))
+    amounts = ("qty", "conversion_qty", "line_value")
     lines = enrich(
-        orders.distinct(),
-        with_lines(
-            src.doc_lines, "line_id", "product_id AS node_id", "qty", "conversion_qty", "line_value"
-        ),
+        months.distinct(),
+        with_lines(src.lines_of(orders), "line_id", "product_id AS node_id", *amounts),
     ).distinct()
     own = lines.groupBy("instance", "node_id", "order_month").agg(
         F.count("*").alias("line_count"),

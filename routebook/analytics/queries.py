@@ -5,61 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from routebook.analytics import controls, estimates, feeds, hierarchies, shortage_risk
-from routebook.sources import Sources
-from routebook.trial import TRIAL_RUN
+from routebook.trial import TRIAL_RUN, trial_sources
 
 
 def visit_plan_adherence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missed and unplanned shops per route and working day."""
-    return controls.plan_adherence(Sources.from_folder(spark, source_dir))
+    return controls.plan_adherence(trial_sources(spark, source_dir))
 
 
 def trip_stock_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per trip and product, what was loaded against what was handed over and brought back."""
-    return controls.stock_reconciliation(Sources.from_folder(spark, source_dir))
+    return controls.stock_reconciliation(trial_sources(spark, source_dir))
 
 
 def order_price_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines against the base price in force when they were ordered."""
-    return controls.price_deviations(Sources.from_folder(spark, source_dir))
+    return controls.price_deviations(trial_sources(spark, source_dir))
 
 
 def center_proposal_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every centre with its van stock proposals for the business day."""
-    src = Sources.from_folder(spark, source_dir)
+    src = trial_sources(spark, source_dir)
     return controls.proposal_coverage(src, TRIAL_RUN.business_day)
 
 
 def hierarchy_closure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every ancestor of every product and list entry, with cycles exposed."""
-    return hierarchies.all_ancestors(Sources.from_folder(spark, source_dir))
+    return hierarchies.all_ancestors(trial_sources(spark, source_dir))
 
 
 def product_tree_order_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ordered pieces and value per month, rolled up the product tree."""
-    return hierarchies.order_rollup(Sources.from_folder(spark, source_dir))
+    return hierarchies.order_rollup(trial_sources(spark, source_dir))
 
 
 def approx_product_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """The estimated number of shops that each product reached in each month."""
-    return estimates.product_reach(Sources.from_folder(spark, source_dir))
+    return estimates.product_reach(trial_sources(spark, source_dir))
 
 
 def approx_visit_duration(spark: SparkSession, source_dir: str) -> DataFrame:
     """The estimated median and tail of time spent in shops, per centre and month."""
-    return estimates.visit_durations(Sources.from_folder(spark, source_dir))
+    return estimates.visit_durations(trial_sources(spark, source_dir))
 
 
 def local_run_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals of changes per local day, with the date windows of a run on that day."""
-    return feeds.arrival_days(Sources.from_folder(spark, source_dir))
+    return feeds.arrival_days(trial_sources(spark, source_dir))
 
 
 def sync_header_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """App versions in the headers of sync requests against the logged versions, per day."""
-    return feeds.header_versions(Sources.from_folder(spark, source_dir))
+    return feeds.header_versions(trial_sources(spark, source_dir))
 
 
 def delivery_shortage_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """The last week's delivery lines, scored by a model of all earlier ones."""
-    return shortage_risk.score_last_week(Sources.from_folder(spark, source_dir), TRIAL_RUN)
+    return shortage_risk.score_last_week(trial_sources(spark, source_dir), TRIAL_RUN)

@@ -74,10 +74,11 @@ def score_lines(src: Sources, learn_before: date) -> DataFrame:
 
 def _delivery_lines(src: Sources, learn_before: date) -> DataFrame:
     """Only lines to learn from get a ``label`` and a ``fold``; the model sees no other outcome."""
-    deliveries = src.headers("DELIVERY").where("doc_date IS NOT NULL").select(
+    headers = src.headers("DELIVERY").where("doc_date IS NOT NULL")
+    deliveries = headers.select(
         "instance", "header_id", "sales_center_id", "route_id", "retailer_id", "doc_date"
     )
-    ordered = src.doc_lines.where("ordered_qty > 0 AND missing_qty IS NOT NULL")
+    ordered = src.lines_of(headers).where("ordered_qty > 0 AND missing_qty IS NOT NULL")
     lines = enrich(
         deliveries.distinct(),
         with_lines(

@@ -17,7 +17,6 @@ from routebook.codes import NATIONAL
 from routebook.dates import BUSINESS_ZONE, DayRange, RunDates
 from routebook.facts.catalog import FACTS
 from routebook.masters.catalog import MASTERS
-from routebook.operators.sizing import input_bytes
 from routebook.parallel import DEFAULT_WIDTH
 from routebook.plans import run_facts, run_masters
 from routebook.plans.masters_run import publish_masters
@@ -26,7 +25,7 @@ from routebook.quality.losses import late_documents, link_health
 from routebook.quality.source_checks import check_extracts, publish_usable_visit_plans
 from routebook.reports import report_frame
 from routebook.scratch import scratch_space
-from routebook.session import build_session, size_shuffles
+from routebook.session import build_session
 from routebook.sinks import Warehouse
 from routebook.sources import Sources
 from routebook.streaming import chains, intake, state
@@ -45,11 +44,8 @@ _STREAMS_OF_ONE_INSTANCE = {
 
 def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
     if options.source_catalog:
-        src = Sources.from_catalog(spark, options.source_catalog)
-    else:
-        src = Sources.from_folder(spark, options.source)
-    size_shuffles(spark, input_bytes(src.doc_lines))
-    return src
+        return Sources.from_catalog(spark, options.source_catalog).prepare_session()
+    return Sources.from_folder(spark, options.source).prepare_session()
 
 
 def _dates(options: argparse.Namespace) -> RunDates:

@@ -35,6 +35,10 @@ class DayRange:
     def of(cls, day: date) -> DayRange:
         return cls(day, day)
 
+    @property
+    def is_one_day(self) -> bool:
+        return self.first is not None and {self.last, *self.further} == {self.first}
+
     def plus(self, days: Iterable[date]) -> DayRange:
         return replace(self, further=self.further.union(days))
 

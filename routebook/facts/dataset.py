@@ -1,7 +1,8 @@
 """What a fact is, and the three ways of loading one.
 
 A fact is named after the function that builds its rows. The function takes the ``Sources`` and
-then either the headers that its ``Documents`` select or, if it declares none, the ``RunDates``.
+then either the headers that its ``Documents`` select, followed by each kind of their descendants,
+or, if it declares none, the ``RunDates``. The lines it sees are those of the last of these headers.
 Every way of loading can be repeated without changing the result.
 """
 
@@ -18,7 +19,6 @@ from routebook.dates import DayRange, RunDates
 from routebook.facts.documents import Documents
 from routebook.operators.grouping import stacked
 from routebook.parallel import side_by_side
-from routebook.scratch import scratch_space
 from routebook.sinks import Warehouse
 from routebook.sinks.merge import Merge
 from routebook.sources import Sources
@@ -37,8 +37,10 @@ class Fact(ABC):
 
     def rows(self, src: Sources, run: RunDates, *variant: str) -> DataFrame:
         """The rows that a load for ``run`` would bring."""
-        scope = self.documents.select(src, run) if self.documents else run
-        return self.build(src, scope, *variant)
+        if not self.documents:
+            return self.build(src, run, *variant)
+        headers = self.documents.generations(src, run)
+        return self.build(src.about(headers[-1]), *headers, *variant)
 
     @abstractmethod
     def load(self, src: Sources, warehouse: Warehouse, run: RunDates) -> None:
@@ -61,7 +63,6 @@ class SliceFact(Fact):
     tables: Mapping[str, tuple[str, ...]]
 
     def load(self, src: Sources, warehouse: Warehouse, run: RunDates) -> None:
-        @scratch_space()
         def replace_slice(name: str) -> None:
             rows = self.rows(src, run, *self.tables[name])
             warehouse.table(name, partition="business_date").replace_days(rows, self.days(run))
@@ -81,7 +82,6 @@ class MergedFact(Fact):
 
     merge: Merge
 
-    @scratch_space()
     def load(self, src: Sources, warehouse: Warehouse, run: RunDates) -> None:
         self.merge.run(self.rows(src, run), warehouse, self.name, run.today)
 
@@ -90,7 +90,6 @@ class MergedFact(Fact):
 class RebuiltFact(Fact):
     """A current list; a load replaces all of it."""
 
-    @scratch_space()
     def load(self, src: Sources, warehouse: Warehouse, run: RunDates) -> None:
         warehouse.table(self.name).overwrite(self.rows(src, run))
 

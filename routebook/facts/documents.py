@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from routebook.dates import RunDates
 from routebook.functions.clock import local_time
-from routebook.operators.documents import with_lines
+from routebook.operators.documents import belonging_to
 from routebook.operators.grouping import stacked
 from routebook.operators.lookups import enrich, having
+from routebook.parallel import side_by_side
 from routebook.scratch import materialized
 from routebook.sources import Sources
 
@@ -44,63 +45,46 @@ class Documents:
         self._before_cutoff = before_cutoff
 
     def condition(self, run: RunDates) -> Column:
-        """Whether a header is due, or of a kind that may descend from one that is."""
-        wanted = F.col("doc_type").isin(*self.doc_types) & self._due(run)
-        if self.descendants:
-            wanted |= F.col("doc_type").isin(*self.descendants)
-        if self._before_cutoff:
-            wanted &= F.col("loaded_at") < local_time(run.cutoff)
-        return wanted
-
-    def select(self, src: Sources, run: RunDates) -> DataFrame:
-        """The headers that meet the condition, each with its ``business_date``."""
-        headers = src.doc_headers.where(self.condition(run))
-        return headers.withColumn("business_date", F.to_date(self.dated_by))
-
-    def last_descendants(self, headers: DataFrame, run: RunDates) -> DataFrame:
-        """Of ``headers``, those at the end of a line of descent from a due document."""
-        family = headers.where(self.condition(run))
-        reached = of_type(family, *self.doc_types)
+        """Whether a header is due."""
+        return F.col("doc_type").isin(*self.doc_types) & self._due(run) & self._arrived(run)
+
+    def generations(self, src: Sources, run: RunDates) -> list[DataFrame]:
+        """The due headers, each with its ``business_date``, then each kind of their descendants."""
+        due = src.doc_headers.where(self.condition(run))
+        found = [due.withColumn("business_date", F.to_date(self.dated_by))]
         for doc_type in self.descendants:
-            reached = enrich(of_type(family, doc_type), having(reached, {"parent_id": "header_id"}))
-        return reached
+            candidates = src.headers(doc_type).where(self._arrived(run))
+            nearly = belonging_to(candidates, found[-1], by="parent_id")
+            found.append(enrich(nearly, having(found[-1], {"parent_id": "header_id"})))
+        return found
+
+    def _arrived(self, run: RunDates) -> Column:
+        return F.col("loaded_at") < local_time(run.cutoff) if self._before_cutoff else F.lit(True)
 
 
 def fetch_together(
-    src: Sources, run: RunDates, wanted: Sequence[Documents]
-) -> dict[Documents, Sources]:
-    """For each of ``wanted``, sources whose headers and lines are little more than its own.
+    src: Sources, wanted: Iterable[tuple[Documents, RunDates]]
+) -> dict[tuple[Documents, RunDates], Sources]:
+    """For each of ``wanted``, sources whose headers are little more than its own.
 
-    One day is a sliver of the two largest extracts. Copying that sliver to the scratch folder
-    replaces some thirty scans of all headers and twenty of all lines with one of each.
+    One day is a sliver of all headers. Copying that sliver to the scratch folder replaces some
+    thirty scans with one. Descendants are copied only as far as they hang below a due document.
+    Lines are not copied: each fact reads its own kind of them, and only the columns it uses.
     """
-    headers = _by_type(src.doc_headers.where(_any_of(wanted, run)))
-    owners = stacked(
-        [
-            headers.where(_any_of([each for each in wanted if not each.descendants], run)),
-            *(each.last_descendants(headers, run) for each in wanted if each.descendants),
-        ]
-    )
-    key = ("instance", "header_id")
-    lines = _by_type(
-        enrich(
-            owners.select(*key, "doc_type").distinct(),
-            with_lines(src.doc_lines, *src.doc_lines.drop(*key).columns),
-        )
-    )
-    return {
-        each: src.replacing(
-            doc_headers=headers,
-            doc_lines=of_type(lines, *each.doc_types, *each.descendants).drop("doc_type"),
-        )
-        for each in wanted
-    }
-
-
-def _any_of(wanted: Sequence[Documents], run: RunDates) -> Column:
-    return reduce(or_, (each.condition(run) for each in wanted), F.lit(False))
-
-
-def _by_type(rows: DataFrame) -> DataFrame:
-    """Stored in evenly sized files ordered by ``doc_type``, so that a scan skips other types."""
-    return materialized(rows.hint("rebalance", "doc_type").sortWithinPartitions("doc_type"))
+    wanted = list(dict.fromkeys(wanted))
+    if not wanted:
+        return {}
+    any_due = reduce(or_, (documents.condition(run) for documents, run in wanted))
+    # Sorted files let the scan of one kind of document skip the others.
+    due = src.doc_headers.where(any_due).hint("rebalance").sortWithinPartitions("doc_type")
+    due = materialized(due)
+
+    def family(documents: Documents, run: RunDates) -> Sources:
+        if not documents.descendants:
+            return src.replacing(doc_headers=due)
+        own = due.where(documents.condition(run))
+        below = src.replacing(doc_headers=own.unionByName(src.headers(*documents.descendants)))
+        descendants = materialized(stacked(documents.generations(below, run)[1:]).hint("rebalance"))
+        return src.replacing(doc_headers=own.unionByName(descendants))
+
+    return dict(zip(wanted, side_by_side(src.spark, [partial(family, *each) for each in wanted])))

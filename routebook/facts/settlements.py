@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from routebook.dates import DayRange, RunDates
 from routebook.facts.dataset import RollingCopy, merged_fact
-from routebook.facts.documents import Documents, of_type
+from routebook.facts.documents import Documents
 from routebook.functions.clock import clock_text
 from routebook.operators.documents import with_lines
 from routebook.operators.grouping import greatest_per_key
 from routebook.operators.lookups import enrich, optional, required
-from routebook.scratch import reusable
 from routebook.sinks.merge import Merge
 from routebook.sources import Sources
 
@@ -35,6 +34,7 @@ PAYMENT_TYPES = (
 # The name under which reports expect the difference between received and expected cash.
 VARIANCE_COLUMN = "Variación"
 
+_SETTLEMENT = ("instance", "header_id", "active", "parent_id", "doc_date", "amount")
 _CHILD_OF_TRIP = {"trip_id": "parent_id", "active": "active"}
 _CHILD_OF_STOCK = {"stock_id": "parent_id", "active": "active"}
 
@@ -51,24 +51,16 @@ _OPEN_TRIPS = Documents(
 )
 
 
-def _trips_and_settlements(
-    src: Sources, documents: DataFrame
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Trips with their centre and route, stock settlements and cash settlements, from one scan."""
-    shared = ("instance", "header_id", "active")
-    trip = ("reference_no", "sales_center_id", "route_id", "created_date", "status")
-    settlement = ("parent_id", "doc_date", "amount")
-    documents = reusable(documents.select("doc_type", *shared, *trip, *settlement))
-    trips = enrich(
-        of_type(documents, "TRIP").select(*shared, *trip),
+def _named(src: Sources, trips: DataFrame) -> DataFrame:
+    """Trips with their centre and route."""
+    return enrich(
+        trips.selectExpr(
+            "instance", "header_id AS trip_id", "reference_no AS trip_no", "active",
+            "sales_center_id", "route_id", "created_date", "status",
+        ),
         optional(src.sales_centers, ["sales_center_id", "active"], "center_code", "center_name"),
         optional(src.routes, ["route_id", "active"], "route_code", "route_name"),
     )
-    return (
-        trips.withColumnsRenamed({"header_id": "trip_id", "reference_no": "trip_no"}),
-        of_type(documents, "STOCK_SETTLEMENT").select(*shared, *settlement),
-        of_type(documents, "CASH_SETTLEMENT").select(*shared, *settlement),
-    )
 
 
 @merged_fact(
@@ -80,16 +72,19 @@ def _trips_and_settlements(
     ),
     _OPEN_TRIPS,
 )
-def trip_settlement_upsert(src: Sources, documents: DataFrame) -> DataFrame:
+def trip_settlement_upsert(
+    src: Sources, trips: DataFrame, stock: DataFrame, cash: DataFrame
+) -> DataFrame:
     """Each trip with its last stock settlement and that settlement's last cash settlement.
 
     A trip that is sent again keeps its number but may be created on another day.
     """
-    trips, stock, cash = _trips_and_settlements(src, documents)
     parent = ["instance", "parent_id", "active"]
-    stock, cash = (greatest_per_key(rows, parent, ["header_id"]) for rows in (stock, cash))
+    stock, cash = (
+        greatest_per_key(rows.select(*_SETTLEMENT), parent, ["header_id"]) for rows in (stock, cash)
+    )
     return enrich(
-        trips,
+        _named(src, trips),
         optional(stock, _CHILD_OF_TRIP, stock_id="header_id", stock_variance="amount"),
         optional(cash, _CHILD_OF_STOCK, settled_at="doc_date", cash_received="amount"),
     ).select(
@@ -109,20 +104,21 @@ trip_settlement_month = RollingCopy("trip_settlement_month", trip_settlement_ups
     ),
     _OPEN_TRIPS,
 )
-def trip_payment_upsert(src: Sources, documents: DataFrame) -> DataFrame:
+def trip_payment_upsert(
+    src: Sources, trips: DataFrame, stock: DataFrame, cash: DataFrame
+) -> DataFrame:
     """Expected and received cash per trip and payment type.
 
     A trip is known here by its centre, route and creation time. If a payment type was settled
     more than once, the line entered last counts. The variance is received minus expected.
     """
-    trips, stock, cash = _trips_and_settlements(src, documents)
     trip = ("instance", "center_code", "route_code", "created_date")
     outcome = ("status", "settled_at", "cash_received")
     settled = enrich(
-        trips.distinct(),
-        required(stock.distinct(), _CHILD_OF_TRIP, stock_id="header_id"),
+        _named(src, trips).distinct(),
+        required(stock.select(*_SETTLEMENT).distinct(), _CHILD_OF_TRIP, stock_id="header_id"),
         required(
-            cash.distinct(), _CHILD_OF_STOCK,
+            cash.select(*_SETTLEMENT).distinct(), _CHILD_OF_STOCK,
             "header_id", settled_at="doc_date", cash_received="amount",
         ),
     )

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from routebook.dates import DayRange, RunDates
 from routebook.facts.dataset import rebuilt_fact, slice_fact
-from routebook.facts.documents import Documents, of_type
+from routebook.facts.documents import Documents
 from routebook.functions.quantities import UNIT_COLUMNS, exact_value, total, unit_column, whole
 from routebook.functions.text import person_name
 from routebook.masters.pricing import base_piece_prices
 from routebook.operators.documents import with_lines
 from routebook.operators.grouping import count_copies
 from routebook.operators.lookups import active, enrich, optional, optional_many, required
-from routebook.scratch import reusable
 from routebook.sources import Sources
 
 # Columns of the unload fact with the REASON id that each sums; 0 is goods still fresh.
@@ -162,24 +161,18 @@ def pending_van_loads(src: Sources, loads: DataFrame) -> DataFrame:
 
 
 @slice_fact(Documents("TRIP", descendants=("UNLOAD",)))
-def van_unload_by_reason(src: Sources, documents: DataFrame) -> DataFrame:
+def van_unload_by_reason(src: Sources, trips: DataFrame, unloads: DataFrame) -> DataFrame:
     """Stock unloaded after each trip, split into fresh, cold, damaged and unsalable.
 
     An unload counts on the day of its trip, whenever it was written.
     """
-    documents = reusable(
-        documents.select(
-            "instance", "header_id", "parent_id", "doc_type", "sales_center_id", "route_id",
-            "doc_date", "business_date",
-        )
-    )
     trip = ("instance", "center_code", "route_code", "doc_date")
     trips = enrich(
-        of_type(documents, "TRIP"),
+        trips,
         optional(src.sales_centers, "sales_center_id", "center_code"),
         optional(src.routes, "route_id", "route_code"),
     ).selectExpr(*trip, "business_date", "header_id AS parent_id")
-    unloads = of_type(documents, "UNLOAD").select("instance", "parent_id", "header_id")
+    unloads = unloads.select("instance", "parent_id", "header_id")
     lines = enrich(
         count_copies(trips, "trip_copies"),
         optional_many(count_copies(unloads), "parent_id", "header_id", "copies"),

@@ -17,11 +17,15 @@ OPEN_MONTHS = 6
 _CENTER = ("legal_entity_code", "center_code", "center_name")
 
 
+def _open(src: Sources, run: RunDates, doc_type: str) -> DataFrame:
+    since = F.add_months(F.lit(run.today), -OPEN_MONTHS).cast("timestamp_ntz")
+    return active(src.headers(doc_type)).where(F.col("doc_date") >= since)
+
+
 def _recent(src: Sources, run: RunDates, doc_type: str) -> DataFrame:
     """Active documents of the open months with their centre, user and creator."""
-    since = F.add_months(F.lit(run.today), -OPEN_MONTHS).cast("timestamp_ntz")
     return enrich(
-        active(src.headers(doc_type)).where(F.col("doc_date") >= since),
+        _open(src, run, doc_type),
         required(src.sales_centers, "sales_center_id", *_CENTER),
         optional(src.app_users, "user_id", "user_code", "employee_code", person_name=person_name()),
         optional(src.app_users, {"created_by": "user_id"}, creator_code="user_code"),
@@ -60,7 +64,7 @@ def expense_lines(src: Sources, run: RunDates) -> DataFrame:
     """
     heading = (*_CENTER, "user_code", "doc_date", "reference_no")
     sub_types = src.entries("EXPENSE_SUB_TYPE")
-    issued = src.doc_lines.where("line_status = 'I'")
+    issued = src.lines_of(_open(src, run, "EXPENSE")).where("line_status = 'I'")
     return enrich(
         _recent(src, run, "EXPENSE").select(
             "instance", "header_id", *heading, "amount", "creator_code"
@@ -86,4 +90,5 @@ def tray_vouchers(src: Sources, run: RunDates) -> DataFrame:
         "status",
     )
     headers = _recent(src, run, "TRAY_VOUCHER").select(*voucher, "header_id")
-    return enrich(headers, with_lines(src.doc_lines)).select(*voucher)
+    lines = src.lines_of(_open(src, run, "TRAY_VOUCHER"))
+    return enrich(headers, with_lines(lines)).select(*voucher)

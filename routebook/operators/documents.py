@@ -1,69 +1,50 @@
 """Joining document headers to their lines.
 
 The lines of all documents share the largest table, which has neither a type nor a date. What
-keeps a job from shuffling all of it is what can be learned from the headers first.
+keeps a job from shuffling all of it is what ``belonging_to`` learns from the headers first.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routebook.operators.lookups import Lookup, lacking
-from routebook.operators.sizing import BROADCAST_MEMORY, is_small, row_bytes
-from routebook.scratch import materialized, measured
+from routebook.operators.lookups import Lookup, optional_many, required
+from routebook.operators.sizing import thinned_to_keys
 
-# Into how many blocks the ids are divided when there are too many headers to name one by one.
-ID_BLOCKS = 250_000
+# The most ranges of ids that are handed to a scan.
+MAX_RANGES = 64
 
 
 def with_lines(
     lines: DataFrame, *columns: str, keep_empty: bool = False, same_state: bool = False
 ) -> Lookup:
-    """A lookup that gives each header one row per line.
+    """A lookup that gives each header one row per line; Spark can split a huge document in it.
 
     ``columns`` are SQL expressions on the line. With ``keep_empty`` a header without lines
     gives one row of nulls. With ``same_state`` a line must share its header's ``active`` flag.
-
-    Unless the lines are few, the headers are computed and measured at once. The lines are then
-    scanned one time, and those of other documents are dropped in that scan. If the headers prove
-    small they are broadcast and no line is shuffled. Otherwise this is an inner shuffle join, in
-    which Spark can split a huge document.
     """
     keys = ["header_id", "instance", *(["active"] if same_state else [])]
     lines = lines.selectExpr(*keys, *columns)
-
-    def attach(headers: DataFrame) -> DataFrame:
-        if is_small(lines):
-            return headers.join(lines, keys, "left" if keep_empty else "inner")
-
-        headers, seen = measured(
-            headers, size=row_bytes(headers), first=F.min("header_id"), last=F.max("header_id")
-        )
-        first, last = seen["first"] or 0, seen["last"] or 0
-        candidates = lines.where(F.col("header_id").between(first, last))
-        if seen["size"] <= BROADCAST_MEMORY.bytes(lines.sparkSession):
-            matched = candidates.join(F.broadcast(headers), keys)
-        else:
-            block_width = (last - first) // ID_BLOCKS + 1
-            matched = _near(candidates, headers, block_width).join(headers, keys)
-        if not keep_empty:
-            return matched
-        matched = materialized(matched)
-        return matched.unionByName(lacking(matched, keys)(headers), allowMissingColumns=True)
-
-    return attach
+    return (optional_many if keep_empty else required)(lines, keys, *lines.columns[len(keys) :])
 
 
-def _near(lines: DataFrame, headers: DataFrame, block_width: int) -> DataFrame:
-    """The lines in those blocks of ids that hold one of the headers.
+def belonging_to(rows: DataFrame, headers: DataFrame, by: str = "header_id") -> DataFrame:
+    """All ``rows`` that name one of ``headers`` in the column ``by``, and few others.
 
-    Each instance numbers each kind of document in runs, so this drops most lines of other
-    documents before the shuffle.
+    This runs one small job on the headers. Each instance numbers each kind of document in a run
+    of its own, so the ranges of the ids reach the file scan and spare it the other kinds. The
+    rows of other days are then dropped before any shuffle.
     """
-    block = F.expr(f"header_id div {block_width} AS _block")
-    blocks = headers.select(block, "instance").distinct()
-    blocks, seen = measured(blocks, size=row_bytes(blocks))
-    if seen["size"] > BROADCAST_MEMORY.bytes(lines.sparkSession):
-        return lines
-    return lines.select("*", block).join(F.broadcast(blocks), blocks.columns, "semi").drop("_block")
+    span = (F.min("header_id").alias("first"), F.max("header_id").alias("last"), F.count("*"))
+    runs = headers.groupBy("instance", "doc_type").agg(*span).take(MAX_RANGES + 1)
+    tests = [(F.col("instance") == r.instance) & F.col(by).between(r.first, r.last) for r in runs]
+    if len(runs) > MAX_RANGES:
+        runs = headers.agg(*span).collect()
+        tests = [F.col(by).between(run.first, run.last) for run in runs]
+    in_range = rows.where(reduce(or_, tests, F.lit(False)))
+    ids = headers.select(F.col("header_id").alias(by), "instance")
+    return thinned_to_keys(in_range, ids, count=sum(run[-1] for run in runs))

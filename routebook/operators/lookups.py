@@ -20,14 +20,16 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from routebook.operators.grouping import per_key
-from routebook.operators.sizing import is_small
-from routebook.scratch import reusable
 
 Key = str | Sequence[str] | Mapping[str, str]
 Lookup = Callable[[DataFrame], DataFrame]
 
+# Over how many blank partners the rows without a real one are spread.
+_BLANKS = 256
+
 
 def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Apply the lookups in order; a later one may use the columns of an earlier one."""
@@ -57,16 +59,23 @@ def optional_many(table: DataFrame, key: Key, /, *columns: str, **derived: str |
     """Left join, for tables in which one key may have any number of rows.
 
     Spark cannot split a hot key on the right of a left join. It can on either side of an inner
-    join, so with a large table the matches come from one and the other rows are added to them.
+    join. So rows first learn from the table's distinct keys whether they have a partner, and in
+    the inner join that follows those without one meet a blank row.
     """
     partners, keys = _partners(table, key, columns, derived)
+    values, listed = partners.columns[len(keys) :], ", ".join(keys)
+    known = per_key(partners, keys).selectExpr("*", f"struct({listed}) AS _sought")
+    real = partners.dropna(subset=keys).selectExpr(
+        f"xxhash64({listed}) AS _slot", f"struct({listed}) AS _offered", *values
+    )
+    blanks = table.sparkSession.range(_BLANKS, numPartitions=1).toDF("_slot")
+    offered = real.unionByName(blanks, allowMissingColumns=True)
+    slot = f"nvl2(_sought, xxhash64({listed}), pmod(xxhash64({listed}), {_BLANKS}))"
+    meets = F.expr(f"{slot} = _slot AND _sought <=> _offered")
 
     def attach(rows: DataFrame) -> DataFrame:
-        if is_small(partners):
-            return rows.join(partners, keys, "left")
-        rows = reusable(rows)
-        alone = lacking(partners, keys)(rows)
-        return rows.join(partners, keys).unionByName(alone, allowMissingColumns=True)
+        joined = rows.join(known, keys, "left").join(offered, meets)
+        return joined.drop("_sought", "_slot", "_offered")
 
     return attach
 
@@ -82,9 +91,9 @@ def lacking(table: DataFrame, key: Key) -> Lookup:
 
 
 def _by_presence(table: DataFrame, key: Key, how: str) -> Lookup:
-    """A large table is reduced to its distinct keys first, so that none of them is hot."""
+    """The table is reduced to its distinct keys first, so that none of them is hot."""
     partners, keys = _partners(table, key, (), {})
-    present = partners if is_small(partners) else per_key(partners, keys)
+    present = per_key(partners, keys)
     return lambda rows: rows.join(present, keys, how)
 
 

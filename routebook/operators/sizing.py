@@ -1,11 +1,11 @@
-"""Size checks that decide between a plan for small data and one for large data."""
+"""Size checks that stand before every broadcast. None of them changes a result."""
 
 from __future__ import annotations
 
 import re
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _UNITS = ("", "k", "m", "g", "t", "p")
@@ -25,16 +25,14 @@ class Limit(NamedTuple):
         return int(size[1]) * 1024 ** _UNITS.index(size[2])
 
 
-# Files below this size may be broadcast and are cheap to read twice.
+# Files below this size may be broadcast.
 SMALL_FILES = Limit("spark.routebook.smallFiles", "8m")
 
-# The most memory that measured rows may take if they are to be broadcast.
-BROADCAST_MEMORY = Limit("spark.routebook.broadcastMemory", "128m")
+# The most memory that counted keys may take if they are to be broadcast.
+BROADCAST_MEMORY = Limit("spark.routebook.broadcastMemory", "64m")
 
-# A load computed from less than this keeps its days in one folder, not in a tiny file each.
-SHARED_FOLDER = Limit("spark.routebook.sharedFolder", "512m")
-
-_AUTO_BROADCAST = Limit("spark.sql.autoBroadcastJoinThreshold", "10m")
+# What one hashed key takes in the table of a join.
+_KEY_BYTES = 32
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -46,15 +44,6 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` come only from tables that Spark would broadcast of its own accord.
-
-    Such rows need no precautions against hot keys or repeated scans.
-    """
-    spark = rows.sparkSession
-    return input_bytes(rows) < min(SMALL_FILES.bytes(spark), _AUTO_BROADCAST.bytes(spark))
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for broadcast if their files are small; else leave the join to Spark.
 
@@ -63,8 +52,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if input_bytes(rows) < SMALL_FILES.bytes(rows.sparkSession) else rows
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """An aggregate: at most how much memory flat ``rows`` take in a join's hash table."""
-    texts = [f"nvl(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    each = " + ".join([f"{64 + 16 * len(rows.columns)}L", *texts])
-    return F.expr(f"nvl(sum({each}), 0)")
+def thinned_to_keys(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """Ahead of a join on the columns of ``keys``, drop the rows that cannot match, unshuffled.
+
+    Only hashes are broadcast, and only if ``count`` of them fit; else the rows stay as they are.
+    """
+    if count * _KEY_BYTES > BROADCAST_MEMORY.bytes(rows.sparkSession):
+        return rows
+    hashes = F.broadcast(keys.select(F.xxhash64(*keys.columns).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*keys.columns) == F.col("_wanted"), "left_semi")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routebook.dates import RunDates
 from routebook.facts.catalog import COPIES, FACTS
+from routebook.facts.dataset import Fact
 from routebook.facts.documents import fetch_together
 from routebook.facts.late_days import with_late_days
 from routebook.parallel import DEFAULT_WIDTH, side_by_side
@@ -55,11 +56,10 @@ def run_facts(
     progress = Progress(warehouse, "facts", run_id)
     pending = [fact for fact in facts if fact.name not in progress.finished]
     with scratch_space():
-        wanted = list(dict.fromkeys(fact.documents for fact in pending if fact.documents))
-        fetched = fetch_together(src, run, wanted) if len(wanted) > 1 else {}
+        fetched = fetch_together(src, [(fact.documents, run) for fact in pending if fact.documents])
 
         def load(fact: Fact) -> None:
-            sources = fetched.get(fact.documents, src)
+            sources = fetched.get((fact.documents, run), src)
             progress.step(fact.name, partial(fact.load, sources, warehouse, run))
 
         side_by_side(src.spark, [partial(load, fact) for fact in pending], width)

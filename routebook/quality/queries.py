@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routebook.quality import ambiguities, losses, source_checks
 from routebook.quality.publishing import RULE_COUNTS
-from routebook.sources import Sources
-from routebook.trial import TRIAL_RUN, open_trial
+from routebook.trial import TRIAL_RUN, open_trial, trial_sources
 
 
 def expectation_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -27,14 +26,14 @@ def expectation_drop(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The days whose documents kept arriving after the run that loaded them."""
-    return losses.late_documents(Sources.from_folder(spark, source_dir))
+    return losses.late_documents(trial_sources(spark, source_dir))
 
 
 def ambiguous_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Codes, tray sizes and open prices that several active rows claim at once."""
-    return ambiguities.ambiguous_keys(Sources.from_folder(spark, source_dir))
+    return ambiguities.ambiguous_keys(trial_sources(spark, source_dir))
 
 
 def link_health(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per id column, how many rows name nothing, a missing row or an inactive row."""
-    return losses.link_health(Sources.from_folder(spark, source_dir))
+    return losses.link_health(trial_sources(spark, source_dir))

@@ -59,9 +59,10 @@ def _visit_plans(src: Sources) -> DataFrame:
 
 
 def _tray_voucher_lines(src: Sources) -> DataFrame:
+    vouchers = src.headers("TRAY_VOUCHER")
     return enrich(
-        src.headers("TRAY_VOUCHER").select("instance", "header_id", "sales_center_id"),
-        with_lines(src.doc_lines, "line_id", "product_id", "qty"),
+        vouchers.select("instance", "header_id", "sales_center_id"),
+        with_lines(src.lines_of(vouchers), "line_id", "product_id", "qty"),
         optional(src.sales_centers, "sales_center_id", "legal_entity_code"),
     )
 

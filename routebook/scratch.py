@@ -16,7 +16,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from routebook.folders import Folder, write_new
-from routebook.operators.sizing import is_small
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
@@ -68,8 +67,3 @@ def measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[st
     seen = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialized(rows.observe(seen, *named)), seen.get
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` for a plan that reads them more than once: materialized, unless they are cheap."""
-    return rows if is_small(rows) else materialized(rows)

@@ -11,6 +11,10 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Beyond 2,000 partitions Spark reports only average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A backfill writes a folder for each of hundreds of days. These keep all cores writing them,
+    # however small they are, and list them again in a few tasks instead of one each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A daily run is hundreds of short queries, so the cost of preparing each one adds up. These
     # let them share compiled code and skip recording the Python call site of every column.
     "spark.sql.codegen.cache.maxEntries": "2000",

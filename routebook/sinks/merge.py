@@ -9,17 +9,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.dates import DayRange
+from routebook.operators.expectations import failed_rules
 from routebook.operators.grouping import greatest_per_key, packed
+from routebook.operators.sizing import thinned_to_keys
 from routebook.parallel import side_by_side
 from routebook.scratch import measured, scratch_space
-from routebook.sinks.parts import PartFilter, among, part_names
-from routebook.sinks.table import Table
+from routebook.sinks.parts import PartFilter, among, part_name, part_names
+from routebook.sinks.table import OLD_PART, Table
 from routebook.sinks.warehouse import Warehouse
 
 
@@ -31,7 +32,8 @@ class Merge:
     stored. The ``keep`` columns retain their stored value on a match.
 
     A row with a null in its key could never be matched again and would pile up run after run.
-    It goes to the table ``<name>_set_aside`` instead, under the day of the run.
+    It goes to the table ``<name>_set_aside`` instead, under the day of the run and with the
+    names of its ``null_columns``.
 
     Unless ``keys_move``, the ``partition`` must follow from the key, and only the parts that the
     source rows fall into are searched for matches.
@@ -44,56 +46,60 @@ class Merge:
     keep: Sequence[str] = ()
     keys_move: bool = False
 
+    def merged_alone(self, rows: DataFrame) -> DataFrame:
+        """What an empty table would hold after ``rows`` were merged into it."""
+        keyed = rows.dropna(subset=list(self.keys))
+        return self.winner(keyed, self.keys, self.rank).select(*rows.drop(*self.rank).columns)
+
     @scratch_space()
     def run(self, rows: DataFrame, warehouse: Warehouse, name: str, run_day: date) -> None:
         """Merge ``rows`` into the table ``name``, creating it if need be."""
-        table = warehouse.table(name, self.partition)
-        side_table = warehouse.table(f"{name}_set_aside", "set_aside_on")
-
         # Rows without a full key do not compete: their own rank sets each of them apart.
-        full_key = " AND ".join(f"{key} IS NOT NULL" for key in self.keys)
+        filled = {key: f"{key} IS NOT NULL" for key in self.keys}
+        full_key = " AND ".join(filled.values())
         apart = rows.withColumn("_apart", F.when(~F.expr(full_key), packed(self.rank)))
-        winners = self.winner(apart, [*self.keys, "_apart"], self.rank).select(*rows.columns)
-
-        source, seen = measured(winners, parts=part_names(self.partition, where=full_key))
-        keyed = source.where(full_key).drop(*self.rank)
-        aside = source.where(f"NOT ({full_key})").withColumn("set_aside_on", F.lit(run_day))
-        writes = (
-            partial(self._apply, table, keyed, among(seen["parts"])),
-            partial(side_table.replace_days, aside, DayRange.of(run_day)),
+        source, seen = measured(
+            self.winner(apart, [*self.keys, "_apart"], self.rank).select(*rows.columns),
+            parts=part_names(self.partition, where=full_key),
+            keyed=F.count_if(F.expr(full_key)),
+            aside=F.count_if(~F.expr(full_key)),
         )
-        side_by_side(warehouse.spark, writes)
-
-    def _apply(self, table: Table, rows: DataFrame, parts: PartFilter) -> None:
-        if not table.parts():
-            table.append(rows)
-            return
-        changes, seen = measured(
-            self._changes(table, rows, parts),
-            count=F.count("*"),
-            outdated=part_names("_old_part", where="_matched"),
-        )
-        if not seen["count"]:
-            return
-        outdated, written = among(seen["outdated"]), changes.select(*rows.columns)
-        if seen["outdated"]:
-            staying = table.read(outdated).join(changes.where("_matched"), list(self.keys), "anti")
-            written = written.unionByName(staying)
-        table.replace_parts(written, outdated, append_others=True)
-
-    def _changes(self, table: Table, rows: DataFrame, parts: PartFilter) -> DataFrame:
-        """The rows that are new or differ from their match, with the part that match is in."""
+
+        def merge() -> None:
+            table = warehouse.table(name, self.partition)
+            keyed = source.where(full_key).drop(*self.rank)
+            if table.parts():
+                changes = self._changes(table, keyed, among(seen["parts"]), seen["keyed"])
+                table.update(changes, self.keys)
+            else:
+                table.append(keyed)
+
+        def set_aside() -> None:
+            table = warehouse.table(f"{name}_set_aside", "set_aside_on")
+            aside = source.where(f"NOT ({full_key})").withColumns(
+                {"set_aside_on": F.lit(run_day), "null_columns": failed_rules(filled)}
+            )
+            if seen["aside"] or str(run_day) in table.parts():
+                table.replace_days(aside, DayRange.of(run_day))
+            else:
+                table.create(aside.schema)
+
+        side_by_side(warehouse.spark, [merge, set_aside])
+
+    def _changes(self, table: Table, rows: DataFrame, parts: PartFilter, count: int) -> DataFrame:
+        """Of ``count`` rows, those that are new or differ from their match, with that one's part."""
         values = packed([name for name in rows.columns if name not in (*self.keys, *self.keep)])
-        place = [*self.keys, F.lit(True).alias("_matched"), F.expr(f"{self.partition} _old_part")]
+        place = [*self.keys, F.expr(part_name(self.partition)).alias(OLD_PART)]
         kept = [F.col(name).alias(f"_old_{name}") for name in self.keep]
         stored = table.read(parts).select(*place, *kept, values.alias("_old_values"))
         if self.keys_move:
             # A match in another part differs anyway, so its values need not be read.
             elsewhere = table.read(lambda part: not parts(part)).select(*place, *kept)
+            elsewhere = thinned_to_keys(elsewhere, rows.select(*self.keys), count)
             stored = stored.unionByName(elsewhere, allowMissingColumns=True)
         return (
             rows.join(stored, list(self.keys), "left")
             .where(~values.eqNullSafe(F.col("_old_values")))
-            .withColumns({name: F.nvl2("_matched", f"_old_{name}", name) for name in self.keep})
-            .select(*rows.columns, "_matched", "_old_part")
+            .withColumns({name: F.nvl2(OLD_PART, f"_old_{name}", name) for name in self.keep})
+            .select(*rows.columns, OLD_PART)
         )

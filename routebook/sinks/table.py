@@ -16,6 +16,7 @@ has one writer at a time.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,14 +25,11 @@ from pyspark.sql.types import StructType
 
 from routebook.dates import DayRange
 from routebook.folders import Folder, write_new
-from routebook.operators.grouping import stacked
-from routebook.operators.sizing import SHARED_FOLDER, input_bytes
-from routebook.sinks.parts import NULL_PART, PartFilter, in_parts, on_days, part_name, part_names
-from routebook.sinks.versions import PartsByFolder, Version, Versions
+from routebook.sinks.parts import NULL_PART, PartFilter, among, on_days, part_name
+from routebook.sinks.versions import PartByFolder, Version, Versions
 
-# The parts of a small load share one folder, which readers must filter once some are replaced.
-# Beyond this many, such folders are combined.
-MAX_TRIMMED_FOLDERS = 8
+# The column in which a change names the part of the stored row that it replaces.
+OLD_PART = "_old_part"
 
 _PART = "table_part"
 
@@ -58,7 +56,7 @@ class Table:
     def parts(self) -> set[str]:
         """The parts that are stored."""
         version = self._versions.current()
-        return set().union(*version.folders.values()) if version else set()
+        return set(version.folders.values()) if version else set()
 
     def read(self, parts: PartFilter | None = None) -> DataFrame:
         """The current rows; with ``parts``, only those folders are opened that hold them."""
@@ -71,11 +69,9 @@ class Table:
         schema = StructType.fromJson(version.schema)
         names = ", ".join(f"`{name}`" for name in schema.names)
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in schema)
-        selects = [
-            f"SELECT {names} FROM parquet.`{self.path}/{{{','.join(folders)}}}` WHERE {condition}"
-            for folders, condition in _reads(version)
-        ]
-        return " UNION ALL ".join(selects) or f"SELECT {nulls} WHERE false"
+        if not version.folders:
+            return f"SELECT {nulls} WHERE false"
+        return f"SELECT {names} FROM parquet.`{self.path}/{{{','.join(version.folders)}}}`"
 
     def create(self, schema: StructType) -> None:
         """Start an empty table with declared columns, unless it exists."""
@@ -97,24 +93,43 @@ class Table:
 
     def replace_days(self, rows: DataFrame, days: DayRange) -> None:
         """Make ``rows`` the whole content of ``days``; a day without rows is cleared."""
-        self.replace_parts(rows, on_days(days))
+        self.replace_parts(rows, on_days(days), one_part=days.is_one_day)
 
     def replace_parts(
-        self, rows: DataFrame, replaced: PartFilter, *, append_others: bool = False
+        self,
+        rows: DataFrame,
+        replaced: PartFilter,
+        *,
+        append_others: bool = False,
+        one_part: bool = False,
     ) -> None:
         """Make ``rows`` the whole content of the selected parts and keep all others.
 
         Rows of other parts make the write fail, unless ``append_others`` has them added there.
+        Rows that are meant for ``one_part`` go straight to its folder, without a shuffle.
         """
-        kept = self._matching(rows).only(lambda part: not replaced(part))
-        written = self._write(rows)
-        strays = [part for parts in written.values() for part in parts if not replaced(part)]
+        kept = self._matching(rows).without(replaced)
+        written = self._write(rows, one_part)
+        strays = [part for part in written.values() if not replaced(part)]
         if strays and not append_others:
             raise OutsideSliceError(f"{self.path}: rows of {strays} lie outside the slice")
-        if len(kept.trimmed) > MAX_TRIMMED_FOLDERS:
-            kept = self._combine_trimmed(kept)
         self._commit(kept.plus(written))
 
+    def update(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Store ``changes``. Each that names an ``OLD_PART`` replaces the row of its key there.
+
+        Only those parts are rewritten, and without changes no new version is made.
+        """
+        version, seen = self._matching(changes.drop(OLD_PART)), Observation()
+        written = self._write(changes, seen=seen)
+        if not written:
+            return
+        outdated = among(seen.get[OLD_PART])
+        if seen.get[OLD_PART]:
+            new = self._scan(replace(version, folders=written))
+            written |= self._write(self.read(outdated).join(new, list(keys), "anti"))
+        self._commit(version.without(outdated).plus(written))
+
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not use, including those of a running write."""
         used = set(self._existing().folders)
@@ -146,41 +161,25 @@ class Table:
         """The one step at which readers start to see a write."""
         self._versions.commit(version)
 
-    def _write(self, rows: DataFrame) -> PartsByFolder:
-        """Write a new load and tell which parts each of its folders holds."""
+    def _write(
+        self, rows: DataFrame, one_part: bool = False, seen: Observation | None = None
+    ) -> PartByFolder:
+        """Write a new load and tell which part each of its folders holds."""
         load = f"load-{uuid.uuid4().hex}"
         path = f"{self.path}/{load}"
         if not self.partition:
             write_new(rows, path)
-            return {load: [NULL_PART]}
-
-        seen, names = Observation(), part_names(self.partition).alias("parts")
-        if input_bytes(rows) < SHARED_FOLDER.bytes(self.spark):
-            write_new(rows.observe(seen, names), path)
-            parts = sorted(seen.get["parts"])
-            return {load: parts} if parts else {}
+            return {load: NULL_PART}
 
-        # Rebalancing gathers each part into files of even size and splits a part that is huge.
-        labelled = rows.withColumn(_PART, F.expr(part_name(self.partition)))
-        write_new(labelled.hint("rebalance", _PART).observe(seen, names), path, _PART)
-        return {f"{load}/{_PART}={name}": [name] for name in sorted(seen.get["parts"])}
-
-    def _combine_trimmed(self, version: Version) -> Version:
-        whole = dict(version.folders)
-        trimmed = {folder: whole.pop(folder) for folder in version.trimmed}
-        served = self._scan(replace(version, folders=trimmed)).hint("rebalance")
-        return replace(version, folders=whole | self._write(served), trimmed=[])
+        rows, seen = rows.withColumn(_PART, F.expr(part_name(self.partition))), seen or Observation()
+        if not one_part:
+            # Rebalancing gathers each part into files of even size and splits a part that is huge.
+            rows = rows.hint("rebalance", _PART)
+        named = [F.collect_set(c).alias(c) for c in (_PART, OLD_PART) if c in rows.columns]
+        write_new(rows.observe(seen, *named).drop(OLD_PART), path, _PART)
+        return {f"{load}/{_PART}={part}": part for part in sorted(seen.get[_PART])}
 
     def _scan(self, version: Version) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return stacked(
-            reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).where(condition)
-            for folders, condition in _reads(version) or [([], "false")]
-        )
-
-
-def _reads(version: Version) -> list[tuple[list[str], str]]:
-    """Groups of folders, each with the SQL condition that selects the rows it still serves."""
-    whole = [folder for folder in version.folders if folder not in version.trimmed]
-    trimmed = [([f], in_parts(version.partition, version.folders[f])) for f in version.trimmed]
-    return [(whole, "true"), *trimmed] if whole else trimmed
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in version.folders))
+        return rows if version.folders else rows.where("false")

@@ -8,31 +8,26 @@ from dataclasses import asdict, dataclass, field, replace
 from routebook.folders import Folder
 from routebook.sinks.parts import PartFilter
 
-PartsByFolder = dict[str, list[str]]
+PartByFolder = dict[str, str]
 
 
 @dataclass(frozen=True)
 class Version:
-    """A table at one moment.
-
-    ``folders`` names the parts that each folder serves. A ``trimmed`` folder also holds parts
-    that have since been replaced, so readers filter it. ``batches`` are the named appends.
-    """
+    """A table at one moment: its ``folders``, each with the part it holds, and its named appends."""
 
     number: int
     schema: dict
     partition: str | None
-    folders: PartsByFolder = field(default_factory=dict)
-    trimmed: list[str] = field(default_factory=list)
+    folders: PartByFolder = field(default_factory=dict)
     batches: list[str] = field(default_factory=list)
 
     def only(self, wanted: PartFilter) -> Version:
-        selected = {folder: list(filter(wanted, parts)) for folder, parts in self.folders.items()}
-        folders = {folder: parts for folder, parts in selected.items() if parts}
-        trimmed = [f for f in folders if f in self.trimmed or folders[f] != self.folders[f]]
-        return replace(self, folders=folders, trimmed=trimmed)
+        return replace(self, folders={f: part for f, part in self.folders.items() if wanted(part)})
+
+    def without(self, unwanted: PartFilter) -> Version:
+        return self.only(lambda part: not unwanted(part))
 
-    def plus(self, folders: PartsByFolder) -> Version:
+    def plus(self, folders: PartByFolder) -> Version:
         return replace(self, folders=self.folders | folders)
 
 

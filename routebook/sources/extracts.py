@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 
 from routebook.codes import SKU_LEVEL
 from routebook.functions.clock import local_time
-from routebook.operators.sizing import broadcast_if_small
+from routebook.operators.documents import belonging_to
+from routebook.operators.sizing import broadcast_if_small, input_bytes
 from routebook.parallel import side_by_side
-from routebook.session import split_skewed_joins
+from routebook.session import size_shuffles, split_skewed_joins
 from routebook.sources.schemas import DAILY_EXTRACTS, SCHEMAS
 
 Reader = Callable[[str], DataFrame]
@@ -27,11 +28,20 @@ class SourceSchemaError(ValueError):
 class Sources:
     """The extracts as DataFrames, with the selections that most jobs start from."""
 
-    def __init__(self, spark: SparkSession, read: Reader, inspect: Reader | None = None) -> None:
-        """``read`` opens an extract by name; ``inspect`` opens it with its stored schema."""
-        split_skewed_joins(spark)
+    def __init__(
+        self,
+        spark: SparkSession,
+        read: Reader,
+        inspect: Reader | None = None,
+        masters: Reader | None = None,
+    ) -> None:
+        """``read`` opens an extract by name; ``inspect`` opens it with its stored schema.
+
+        ``masters`` opens a published master, for the facts that take labels from one.
+        """
         self.spark = spark
         self.table = cache(read)
+        self.masters = masters
         self._inspect = inspect or read
 
     @classmethod
@@ -50,7 +60,29 @@ class Sources:
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """These sources with some extracts swapped for the given DataFrames."""
-        return Sources(self.spark, lambda name: tables.get(name) or self.table(name))
+        return self._reading(lambda name: tables.get(name) or self.table(name))
+
+    def with_masters(self, masters: Reader) -> Sources:
+        """These sources with the published masters beside them."""
+        return Sources(self.spark, self.table, self._inspect, masters)
+
+    def about(self, headers: DataFrame) -> Sources:
+        """These sources with ``lines_of`` the headers as their lines, found when first asked for."""
+        return self._reading(
+            lambda name: self.lines_of(headers) if name == "doc_lines" else self.table(name)
+        )
+
+    def _reading(self, read: Reader) -> Sources:
+        return Sources(self.spark, read, masters=self.masters)
+
+    def prepare_session(self) -> Sources:
+        """Have the session split every hot join key and size its shuffles for these extracts.
+
+        This is the one call that changes the session for good. It respects what the owner has set.
+        """
+        split_skewed_joins(self.spark)
+        size_shuffles(self.spark, input_bytes(self.doc_lines))
+        return self
 
     def as_of(self, cutoff: datetime) -> Sources:
         """These sources without the documents that arrived at or after ``cutoff``."""
@@ -134,6 +166,10 @@ class Sources:
         """Headers of the given kinds of document."""
         return self.doc_headers.where(F.col("doc_type").isin(*doc_types))
 
+    def lines_of(self, headers: DataFrame) -> DataFrame:
+        """The lines of some headers, and few others. Runs one small job on the headers."""
+        return belonging_to(self.doc_lines, headers)
+
     def logs(self, log_type: str) -> DataFrame:
         """User activity or mobile sync requests."""
         return self.table("activity_log").where(F.col("log_type") == log_type)

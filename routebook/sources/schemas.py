@@ -46,6 +46,9 @@ SCHEMAS = {
         group_name string, kind_id bigint, product_id bigint, uom_id bigint,
         term_value decimal(18,4), buy_qty decimal(18,4), get_qty decimal(18,4),
         effective_from timestamp_ntz, effective_to timestamp_ntz, {_EDIT_COLUMNS}""",
+    "term_groups": f"""
+        group_id bigint, instance string, term_type string, group_code string, group_name string,
+        kind_id bigint, {_EDIT_COLUMNS}""",
     "mappings": f"""
         mapping_id bigint, instance string, map_type string, sales_center_id bigint,
         route_id bigint, retailer_id bigint, product_id bigint, group_id bigint, lov_id bigint,
@@ -80,5 +83,6 @@ SCHEMAS = {
         event_ms bigint, arrived_ms bigint""",
 }
 
-# The extracts that the daily jobs read; the change feed belongs to the streaming jobs.
-DAILY_EXTRACTS = tuple(name for name in SCHEMAS if name != "channel_changes")
+# The extracts that the two daily jobs read. The change feed belongs to the streaming jobs, and
+# the groups to the log of assignments.
+DAILY_EXTRACTS = tuple(name for name in SCHEMAS if name not in ("channel_changes", "term_groups"))

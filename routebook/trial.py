@@ -24,6 +24,11 @@ def earlier_run(days: int) -> RunDates:
     return RunDates.on(TRIAL_RUN.days_ago(days))
 
 
+def trial_sources(spark: SparkSession, source_dir: str) -> Sources:
+    """The extracts of ``source_dir``, with the session set up for them."""
+    return Sources.from_folder(spark, source_dir).prepare_session()
+
+
 def open_trial(spark: SparkSession, source_dir: str) -> tuple[Sources, Warehouse]:
     """The extracts of ``source_dir`` and an empty warehouse in the shared scratch folder."""
-    return Sources.from_folder(spark, source_dir), Warehouse(spark, new_folder(spark, "trial"))
+    return trial_sources(spark, source_dir), Warehouse(spark, new_folder(spark, "trial"))

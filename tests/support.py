@@ -10,13 +10,13 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from routebook.operators.sizing import BROADCAST_MEMORY, SHARED_FOLDER, SMALL_FILES
+from routebook.operators.sizing import BROADCAST_MEMORY, SMALL_FILES
 from routebook.sources.schemas import SCHEMAS
 
 at = datetime.fromisoformat
 
 # Settings under which every size check of the library fails.
-AS_IF_HUGE = {limit.setting: "0" for limit in (SMALL_FILES, BROADCAST_MEMORY, SHARED_FOLDER)}
+AS_IF_HUGE = {limit.setting: "0" for limit in (SMALL_FILES, BROADCAST_MEMORY)}
 
 
 def arrow_rows(ddl, rows):

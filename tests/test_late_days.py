@@ -39,7 +39,6 @@ def test_late_days_follow_the_date_that_each_fact_is_sliced_by(extracts):
     assert not late_days(src, RUN, [FACTS["recent_logins"]])
 
 
-@pytest.mark.usefixtures("either_layout")
 def test_only_the_late_days_are_loaded_again(extracts, warehouse):
     def stored_after(run, *payments, **options):
         run_facts(

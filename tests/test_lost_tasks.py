@@ -37,7 +37,6 @@ def test_published_rows_and_rule_counts_stay_exact(numbers, warehouse):
     assert rows_of(warehouse.read("numbers")) == rows_of(numbers)
 
 
-@pytest.mark.usefixtures("either_layout")
 def test_an_append_stores_each_row_once(numbers, warehouse):
     warehouse.table("numbers", "day").append(dying_once(numbers))
     assert rows_of(warehouse.read("numbers")) == rows_of(numbers)

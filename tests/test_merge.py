@@ -1,14 +1,13 @@
 import random
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from routebook.sinks.merge import Merge
 from tests.support import frame, rows_of
 
-pytestmark = pytest.mark.usefixtures("either_layout")
-
 COLUMNS = "code string, day date, value int, stamp string, arrival int"
 MON, TUE = date(2024, 7, 15), date(2024, 7, 16)
 BY_CODE_AND_DAY = Merge(keys=("code", "day"), rank=("arrival",), partition="day")
@@ -76,8 +75,7 @@ def test_a_key_that_moves_to_another_day_leaves_its_old_one(load):
     ]
 
 
-def test_a_long_series_of_merges_matches_a_dictionary(load, monkeypatch):
-    monkeypatch.setattr("routebook.sinks.table.MAX_TRIMMED_FOLDERS", 1)
+def test_a_long_series_of_merges_matches_a_dictionary(load):
     merge = replace(BY_CODE_AND_DAY, keys=("code",), keys_move=True, keep=("stamp",))
     chance, expected = random.Random(11), {}
     days = [None, *(date(2024, 7, day) for day in range(1, 9))]
@@ -105,3 +103,16 @@ def test_an_empty_source_creates_the_table_and_changes_nothing(load):
     assert load(BY_CODE_AND_DAY) == []
     stored = load(BY_CODE_AND_DAY, ("a", MON, 1, "x", 1))
     assert load(BY_CODE_AND_DAY) == stored
+
+
+def test_a_run_that_changes_nothing_makes_no_new_version(load, warehouse):
+    for _ in range(3):
+        load(BY_CODE_AND_DAY, ("a", MON, 1, "x", 1))
+    assert len(list(Path(warehouse.root).glob("merged*/_versions/*.json"))) == 2
+
+
+def test_rows_set_aside_name_their_null_keys_and_go_once_they_are_mended(load, warehouse):
+    load(BY_CODE_AND_DAY, (None, None, 1, "x", 1), ("a", None, 1, "x", 2))
+    assert rows_of(warehouse.read("merged_set_aside"), "null_columns") == [("code,day",), ("day",)]
+    load(BY_CODE_AND_DAY, ("a", MON, 1, "x", 2))
+    assert warehouse.read("merged_set_aside").isEmpty()

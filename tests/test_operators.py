@@ -3,7 +3,7 @@ from datetime import timedelta
 
 import pytest
 
-from routebook.operators.documents import with_lines
+from routebook.operators.documents import belonging_to, with_lines
 from routebook.operators.expectations import RuleCount
 from routebook.operators.grouping import greatest_per_key, least_per_key
 from routebook.operators.lookups import enrich, having, lacking, optional, optional_many, required
@@ -52,19 +52,21 @@ def test_having_and_lacking_divide_the_rows(shops, labels):
 
 
 @pytest.mark.usefixtures("either_size")
-@pytest.mark.parametrize("limit", [2**20, 2000, 0], ids=["headers", "id blocks", "nothing"])
-def test_lines_are_the_same_whatever_fits_a_broadcast(spark, limit):
+@pytest.mark.parametrize("limit, ranges", [(2**20, 64), (0, 64), (0, 0)])
+def test_lines_are_the_same_whatever_fits_a_broadcast(spark, monkeypatch, limit, ranges):
+    monkeypatch.setattr("routebook.operators.documents.MAX_RANGES", ranges)
     far = 2**63 - 1
     columns = "instance string, header_id bigint, active boolean"
     heads = [("N", -far, True), ("N", 1, True), ("N", 1, True), ("N", 2, None), ("N", far, False)]
-    headers = frame(spark, f"{columns}, remarks string", *((*head, "x" * 999) for head in heads))
+    headers = frame(spark, f"{columns}, doc_type string", *((*head, "LOAD") for head in heads))
     lines = frame(
         spark, f"{columns}, qty int",
         ("N", -far, True, 4), ("N", 1, True, 5), ("N", 1, False, 6), ("N", 2, None, 7),
         ("R", far, False, 8), ("N", None, True, 9),
     )
     with using_settings(spark, {BROADCAST_MEMORY.setting: str(limit)}):
-        found = enrich(headers, with_lines(lines, "qty", keep_empty=True, same_state=True))
+        lines = belonging_to(lines, headers)
+    found = enrich(headers, with_lines(lines, "qty", keep_empty=True, same_state=True))
     assert rows_of(found, "header_id", "qty") == [(-far, 4), (1, 5), (1, 5), (2, None), (far, None)]
 
 

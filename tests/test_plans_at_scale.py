@@ -4,15 +4,16 @@ from datetime import date
 
 import pytest
 
-from routebook import RunDates, Sources
+from routebook import RunDates, Sources, Warehouse
 from routebook.facts import stock, visits
 from routebook.facts.catalog import FACTS
 from routebook.facts.documents import fetch_together
 from routebook.operators.documents import with_lines
 from routebook.operators.lookups import enrich, having, lacking, optional, optional_many
-from routebook.operators.sizing import SMALL_FILES, is_small
+from routebook.operators.sizing import SMALL_FILES
+from routebook.plans import run_facts
 from routebook.session import split_skewed_joins, using_settings
-from tests.support import AS_IF_HUGE, final_plan
+from tests.support import AS_IF_HUGE, at, final_plan
 
 RUN = RunDates.on(date(2024, 7, 18))
 
@@ -58,9 +59,7 @@ def test_a_hot_key_is_split_in_each_of_two_joins_on_it(a_third_on_one_key, one_p
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_a_hot_key_among_the_partners_is_split(a_third_on_one_key, one_per_key, monkeypatch):
-    # Keep the join to the lines in the inspected plan instead of behind a stored result.
-    monkeypatch.setattr("routebook.operators.documents.materialized", lambda rows: rows)
+def test_a_hot_key_among_the_partners_is_split(a_third_on_one_key, one_per_key):
     for lookup in (
         optional_many(a_third_on_one_key, "header_id", "payload"),
         with_lines(a_third_on_one_key, "payload", keep_empty=True),
@@ -74,42 +73,57 @@ def test_nothing_is_broadcast_beyond_its_size_check(spark, sample_dir):
     assert "Broadcast" not in final_plan(rows)
 
 
-@pytest.fixture
-def many_lines(spark):
-    with using_settings(spark, {SMALL_FILES.setting: "0"}):
-        yield
-
-
-@pytest.mark.usefixtures("many_lines")
-def test_small_headers_spare_the_lines_a_shuffle(spark, sample_dir):
-    src = Sources.from_folder(spark, sample_dir)
-    rows = stock.stock_freeze_snapshots.rows(src, RUN, "VAN_FREEZE")
+def test_the_ranges_of_a_kind_of_document_reach_the_scan_of_its_lines(spark, sample_dir):
+    rows = stock.center_returns.rows(Sources.from_folder(spark, sample_dir), RUN)
     with using_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        plan = final_plan(rows)
-    assert "Exchange hashpartitioning" not in plan
-    assert "GreaterThanOrEqual(header_id" in plan
+        scans = [line for line in final_plan(rows).splitlines() if "/doc_lines" in line]
+    assert scans and "paid_value" not in "".join(scans)
+    assert all("EqualTo(instance,National),And(GreaterThanOrEqual(header_id" in s for s in scans)
 
 
-@pytest.mark.usefixtures("many_lines")
-def test_finding_headers_without_lines_needs_no_second_scan(spark, sample_dir):
+def test_building_a_fact_stores_nothing(spark, sample_dir):
     rows = stock.center_returns.rows(Sources.from_folder(spark, sample_dir), RUN)
-    assert not [file for file in rows.inputFiles() if "/doc_" in file]
-
-
-def test_facts_fetched_together_read_neither_large_extract_again(spark, sample_dir):
-    facts = [fact for fact in FACTS.values() if fact.documents]
-    src = Sources.from_folder(spark, sample_dir)
-    for fetched in fetch_together(src, RUN, [fact.documents for fact in facts]).values():
-        files = [*fetched.doc_headers.inputFiles(), *fetched.doc_lines.inputFiles()]
-        assert not [file for file in files if "/doc_" in file]
-        assert fetched.doc_lines.count() < src.doc_lines.count() / 10
-
+    assert all("/sf0.01/" in file for file in rows.inputFiles())
+
+
+def test_facts_fetched_together_do_not_read_all_headers_again(spark, sample_dir):
+    wanted = [(fact.documents, RUN) for fact in FACTS.values() if fact.documents]
+    for fetched in fetch_together(Sources.from_folder(spark, sample_dir), wanted).values():
+        assert not [file for file in fetched.doc_headers.inputFiles() if "/doc_" in file]
+
+
+def rows_moved(spark, group):
+    """How many rows the jobs of a group have shuffled or written."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(context.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+
+def test_old_history_adds_nothing_to_what_a_daily_run_shuffles_or_writes(spark, extracts, tmp_path):
+    kinds = {"TRIP": None, "LOAD": 0, "UNLOAD": 0, "STOCK_SETTLEMENT": 0, "CASH_SETTLEMENT": 3}
+    only = ["van_load_allocation", "van_unload_by_reason", "trip_payment_upsert"]
+
+    def moved(old_trips):
+        # The ids of the old trips lie between those of the due ones, so ranges cannot help.
+        days = {0: "2024-07-17", 9999: "2024-07-17"} | dict.fromkeys(old_trips, "2023-01-05")
+        headers = [
+            {"header_id": 10 * trip + n, "doc_type": kind, "status": "A", "active": True}
+            | {"parent_id": None if parent is None else 10 * trip + parent}
+            | dict.fromkeys(("doc_date", "created_date", "loaded_at"), at(day))
+            for trip, day in days.items()
+            for n, (kind, parent) in enumerate(kinds.items())
+        ]
+        lines = [{"header_id": header["header_id"], "active": True} for header in headers]
+        src, group = extracts(doc_headers=headers, doc_lines=lines), f"history of {len(days)}"
+        spark.sparkContext.setJobGroup(group, group)
+        run_facts(src, Warehouse(spark, str(tmp_path / str(len(days)))), RUN, only=only, width=1)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return rows_moved(spark, group)
 
-def test_nothing_counts_as_small_where_spark_may_not_broadcast(spark, sample_dir):
-    routes = Sources.from_folder(spark, sample_dir).routes
-    assert is_small(routes)
     with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert not is_small(routes)
+        assert 0 < moved(range(1, 2000)) <= moved([]) + 20
 
 
 def test_limits_are_read_in_the_units_of_spark(spark):

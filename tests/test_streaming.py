@@ -117,7 +117,6 @@ def test_chains_wait_across_restarts_until_their_hour_is_over(deliver, target):
     assert rows_of(target.appended(chains.CHAINS), *links) == [(1, 5, 4, 7), (2, None, None, None)]
 
 
-@pytest.mark.usefixtures("either_layout")
 def test_state_follows_event_time_not_arrival(deliver, warehouse):
     first = [
         change(10, 1, 2),

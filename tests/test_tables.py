@@ -19,7 +19,7 @@ STORED = [(None, 0), (MON, 1), (TUE, 2), (TUE, 2), (WED, 3)]
 
 
 @pytest.fixture
-def days(spark, warehouse, either_layout):
+def days(spark, warehouse):
     table = warehouse.table("days", partition="day")
     table.overwrite(frame(spark, COLUMNS, *STORED))
     return table
@@ -69,15 +69,25 @@ def test_a_slice_writes_only_its_own_rows(spark, days):
     assert rows_of(spark.read.parquet(*set(days.read().inputFiles()) - before)) == [(TUE, 9)]
 
 
-def test_overlapping_loads_are_combined_without_reviving_old_rows(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("routebook.sinks.table.MAX_TRIMMED_FOLDERS", 2)
+def test_overlapping_loads_revive_no_old_rows_and_free_their_folders(spark, warehouse):
     table = warehouse.table("days", partition="day")
     for run in range(1, 6):
         first, last = date(2024, 7, run), date(2024, 7, run + 1)
         table.replace_days(frame(spark, COLUMNS, (first, run), (last, run)), DayRange(first, last))
     expected = [(date(2024, 7, day), min(day, 5)) for day in range(1, 7)]
     assert rows_of(warehouse.read("days")) == expected
-    assert len(table.unused_folders()) == 3
+    assert sorted(Path(folder).name[-1] for folder in table.unused_folders()) == list("2345")
+
+
+def test_a_cleared_day_is_listed_for_removal(spark, days):
+    days.replace_days(frame(spark, COLUMNS), DayRange.of(TUE))
+    assert f"table_part={TUE}" in [Path(folder).name for folder in days.unused_folders()]
+
+
+def test_one_day_is_written_by_the_tasks_that_computed_it(spark, days):
+    rows = spark.range(30, numPartitions=3).selectExpr(f"date '{TUE}' AS day", "int(id) AS value")
+    days.replace_days(rows, DayRange.of(TUE))
+    assert len(days.read(on_days(DayRange.of(TUE))).inputFiles()) == 3
 
 
 def test_a_writer_must_use_the_stored_partition(days, warehouse):
@@ -85,8 +95,7 @@ def test_a_writer_must_use_the_stored_partition(days, warehouse):
         warehouse.table("days").append(days.read())
 
 
-@pytest.mark.parametrize("either_layout", ["folder per part"], indirect=True)
-def test_a_large_table_neither_opens_nor_rewrites_other_days(spark, warehouse, either_layout):
+def test_a_slice_neither_opens_nor_rewrites_other_days(spark, warehouse):
     table = warehouse.table("days", partition="day")
     table.overwrite(frame(spark, COLUMNS, *STORED))
     before = set(table.read().inputFiles())
