@@ -29,11 +29,22 @@ def first_contained(column: str, words: tuple[str, ...]) -> Column:
 def json_member(column: str, name: str) -> Column:
     """A top-level string or whole number of a JSON object, as text; else null.
 
-    The text is parsed as the only element of an array, because the parser would otherwise
-    accept a valid object that is followed by garbage.
+    The parser stops at the end of the first value and would accept garbage after it. So the text
+    is parsed as the first of two elements of an array, and counts only if the second is reached.
+    That one holds a hash of the text, so the text cannot supply it. Keys may be repeated.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit("]")))
-    member = F.try_variant_get(parsed, f"$[0].{name}", "variant")
-    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    plain = F.schema_of_variant(member).rlike(r"\A(STRING|BIGINT|DECIMAL\(\d+,0\))\z")
-    return F.when(alone & plain, member.cast("string"))
+    seal = F.xxhash64(column).cast("string")
+    sealed = F.concat(F.lit("["), F.col(column), F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+    def parsed(kind: str) -> Column:
+        return F.from_json(sealed, f"array<struct<`{name}` {kind}, _seal string>>", strict)
+
+    # Read as a string, any other value comes as its source text; a variant tells them apart.
+    is_string = F.schema_of_variant(F.get(parsed("variant"), 0)[name]) == "STRING"
+
+    def member(elements: Column) -> Column:
+        text, is_whole = F.get(elements, 0)[name], F.get(elements, 1)["_seal"] == seal
+        return F.when(is_whole & (text.rlike(r"\A-?[0-9]+\z") | is_string), text)
+
+    return F.transform(F.array(parsed("string")), member)[0]

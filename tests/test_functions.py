@@ -25,8 +25,11 @@ def test_only_digits_make_an_id(spark):
 def test_json_members_come_only_from_the_top_of_a_valid_object(spark):
     found = {'{"V": "1\\u00e9"}': "1é", '{"V": 12}': "12"}
     found |= {'{"V": "null"}': "null", '{"V": ""}': ""}
+    found |= dict.fromkeys(['{"V":"5","a":1,"a":2}', '{"a":{"b":1,"b":2},"V":"5"}'], "5")
+    found |= {'{"V":"5.1","a":1,"a":2}': "5.1", f'{{"V": {"9" * 40} }}': "9" * 40}
     # Damaged headers, made up for this test.
     invalid = ['{"V": "1"', '{"V": "1"} x', '{"V": "1"}, {}', "{'V': '1'}", "", None]
+    invalid += ['{"V":"5"}]', '{"V":"5"}] junk', '{"V":"5","a":NaN}', '{"V":"5",}', '{"V":05}']
     absent = ['{"v": "1"}', '{"a": {"V": "1"}}', '[{"V": "1"}]', '{"V": null}', '{"V": 1.5}']
     check(spark, "t string", text.json_member("t", "V"), found | dict.fromkeys(invalid + absent))
 
