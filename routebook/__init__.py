@@ -1,7 +1,7 @@
 """Master data, daily facts, archives and change audits of a route-sales business, on Spark."""
 
 from routebook.dates import DayRange, RunDates
-from routebook.sinks import Warehouse
+from routebook.sinks import Schema, Warehouse
 from routebook.sources import Sources
 
-__all__ = ["DayRange", "RunDates", "Sources", "Warehouse"]
+__all__ = ["DayRange", "RunDates", "Schema", "Sources", "Warehouse"]

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from routebook.analytics import controls, estimates, feeds, hierarchies, shortage_risk
+from routebook.analytics import controls, estimates, feeds, hierarchies, selling, shortage_risk
 from routebook.dates import RunDates
 from routebook.sources import Sources
 
@@ -15,6 +15,8 @@ ANALYSES: dict[str, Callable[[Sources, RunDates], DataFrame]] = {
     "trip_stock_reconciliation": lambda src, run: controls.stock_reconciliation(src),
     "order_price_check": lambda src, run: controls.price_deviations(src),
     "center_proposal_coverage": lambda src, run: controls.proposal_coverage(src, run.business_day),
+    "route_day_scorecard": lambda src, run: selling.route_days(src),
+    "order_scheme_free_goods": lambda src, run: selling.free_goods(src),
     "hierarchy_closure": lambda src, run: hierarchies.all_ancestors(src),
     "product_tree_order_rollup": lambda src, run: hierarchies.order_rollup(src),
     "approx_product_reach": lambda src, run: estimates.product_reach(src),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routebook.analytics import controls, estimates, feeds, hierarchies, shortage_risk
+from routebook.analytics import controls, estimates, feeds, hierarchies, selling, shortage_risk
 from routebook.trial import TRIAL_RUN, trial_sources
 
 
@@ -62,3 +62,13 @@ def sync_header_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 def delivery_shortage_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """The last week's delivery lines, scored by a model of all earlier ones."""
     return shortage_risk.score_last_week(trial_sources(spark, source_dir), TRIAL_RUN)
+
+
+def route_day_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per route and day: shops visited and sold to, time in shops, sales and the fill rate."""
+    return selling.route_days(trial_sources(spark, source_dir))
+
+
+def order_scheme_free_goods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The slab that each ordered product reached in each scheme, and the free pieces it earned."""
+    return selling.free_goods(trial_sources(spark, source_dir))

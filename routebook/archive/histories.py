@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, VarcharType
 
 from routebook.dates import DayRange
@@ -48,12 +50,14 @@ class History:
     """The snapshots of one master. ``columns`` is DDL; ``varchar(n)`` sets a length limit.
 
     A value is never cut to fit. A row that breaks a limit goes to the table of rejected rows
-    with the names of its ``too_long`` columns, and the rest of the day is archived.
+    with the names of its ``too_long`` columns, and the rest of the day is archived. Columns that
+    the master lacks are ``derived`` from it by SQL expressions.
     """
 
     name: str
     current: Master
     columns: str
+    derived: Mapping[str, str] | None = None
 
     def table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(f"{self.name}_history", _BY_STORE_DAY)
@@ -86,6 +90,7 @@ class History:
         }
         rows = (
             self.current.read(warehouse)
+            .withColumns({name: F.expr(value) for name, value in (self.derived or {}).items()})
             .withColumn("store_day", local_time(store_day))
             .to(schema)
             .withColumn("too_long", failed_rules(fits))
@@ -119,8 +124,9 @@ EXPENSE = History(
     "expense",
     vouchers.expense_lines,
     f"""{_CENTER}, user_code varchar(15), doc_date timestamp_ntz, reference_no string,
-    expense_type string, expense_sub_type string, amount decimal(18,4),
-    line_value decimal(19,4), creator_code varchar(15), note string""",
+    type_code varchar(15), expense_sub_type string, amount decimal(18,4),
+    line_value decimal(19,4), creator_code varchar(15), note string, status varchar(1)""",
+    derived={"type_code": "expense_type", "status": "'I'"},
 )
 TRAY_VOUCHER = History(
     "tray_voucher",
@@ -149,3 +155,17 @@ def archive_all(warehouse: Warehouse, store_day: date) -> list[ArchiveOutcome]:
         )
         log.info("%s: %d rows archived, %d rejected", history.name, archived, rejected)
     return outcomes
+
+
+def rejected_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows kept out of any history, uncut and in one shape, with what was ``too_long``."""
+    tables = (
+        history.rejected(warehouse).read().withColumn("history", F.lit(history.name))
+        for history in HISTORIES
+    )
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tables)
+    return rows.selectExpr(
+        "history", "to_date(store_day) AS store_day", "instance", "center_code",
+        "coalesce(person_code, user_code) AS user_code", "doc_date", "reference_no", "type_code",
+        "amount", "creator_code", "status", "too_long",
+    )

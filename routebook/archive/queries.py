@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routebook.archive.histories import EMPLOYEE_VOUCHER, HISTORIES, archive_all
+from routebook.archive.histories import EMPLOYEE_VOUCHER, HISTORIES, archive_all, rejected_rows
 from routebook.parallel import side_by_side
 from routebook.reports import report_frame
 from routebook.trial import TRIAL_RUN, earlier_run, open_trial
@@ -31,3 +31,13 @@ def archive_run_report(spark: SparkSession, source_dir: str) -> DataFrame:
     side_by_side(spark, [partial(h.current.publish, src, warehouse, TRIAL_RUN) for h in HISTORIES])
     archive_all(warehouse, TRIAL_RUN.business_day)
     return report_frame(spark, archive_all(warehouse, TRIAL_RUN.business_day))
+
+
+def history_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows kept out of the histories on two mornings, the second of them run twice."""
+    src, warehouse = open_trial(spark, source_dir)
+    for run in (earlier_run(1), TRIAL_RUN):
+        side_by_side(spark, [partial(h.current.publish, src, warehouse, run) for h in HISTORIES])
+        archive_all(warehouse, run.business_day)
+    archive_all(warehouse, TRIAL_RUN.business_day)
+    return rejected_rows(warehouse)

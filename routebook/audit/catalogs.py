@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routebook.audit.assignments import TARGETS, assignments
 from routebook.codes import (
     CHANNEL_LEVELS,
     FORMAT_CHANNEL,
@@ -219,6 +220,12 @@ def center_catalogs(src: Sources) -> list[Catalog]:
     ]
 
 
+def assignment_catalog(src: Sources) -> Catalog:
+    """The links themselves, by their own edit columns, each described by its kind and targets."""
+    described = f"concat_ws(' ', map_type, {', '.join(TARGETS)})"
+    return Catalog("Assignment", assignments(src), "mapping_id", "string(mapping_id)", described)
+
+
 def core_catalogs(src: Sources) -> list[Catalog]:
     """The masters themselves, without the catalogues that only link them to each other."""
     groups = (master_catalogs, list_catalogs, term_catalogs, mapping_catalogs)

@@ -51,11 +51,12 @@ def load_audit(
     warehouse: Warehouse,
     window: DayRange | None = None,
     catalogs: Sequence[Catalog] | None = None,
+    run_id: str | None = None,
 ) -> None:
     """Record the edits of ``window``, by default yesterday and today, in all catalogues."""
     window = window or audit_window(RunDates.on())
     merge_edits(src, warehouse, window, catalogs or all_catalogs(src, window.last))
-    append_product_edits(src, warehouse, window)
+    append_product_edits(src, warehouse, window, run_id)
 
 
 @scratch_space()
@@ -73,11 +74,13 @@ def merge_edits(
     _MERGE.run(rows, warehouse, AUDIT_TABLE, window.last)
 
 
-def append_product_edits(src: Sources, warehouse: Warehouse, window: DayRange) -> None:
+def append_product_edits(
+    src: Sources, warehouse: Warehouse, window: DayRange, run_id: str | None = None
+) -> None:
     """Append the window's product edits, each with what its editor did in the same minute.
 
-    The window counts in whole days and keys are not checked, so a day on which two windows
-    overlap is stored twice. Only a repeat of the very same window adds nothing.
+    The window counts in whole days and keys are not checked, so a day that two runs cover is
+    stored twice. Only a restart under the same ``run_id`` adds nothing.
     """
     edits = src.products.where(window.covers("modified_date")).withColumns(
         {
@@ -99,7 +102,7 @@ def append_product_edits(src: Sources, warehouse: Warehouse, window: DayRange) -
         required(activity, same_minute, "log_id", "ip_address", "activity_code", "module_name"),
     )
     rows = _as_audit_rows(src, logged, "insert", window)
-    _open_table(warehouse).append(rows, batch=str(window))
+    _open_table(warehouse).append(rows, batch=run_id)
 
 
 def _open_table(warehouse: Warehouse) -> Table:
@@ -109,10 +112,8 @@ def _open_table(warehouse: Warehouse) -> Table:
 
 
 def _edits_of(catalog: Catalog, window: DayRange) -> DataFrame:
-    changed = f"{catalog.changed_at} <= timestamp_ntz '{window.last}'"
-    if window.first:
-        changed += f" AND {catalog.changed_at} >= timestamp_ntz '{window.first}'"
-    return catalog.rows.where(f"({changed}) OR {catalog.always}").selectExpr(
+    changed = window.between_midnights(catalog.changed_at)
+    return catalog.rows.where(changed | F.expr(catalog.always)).selectExpr(
         "instance", f"'{catalog.module}' AS module", f"{catalog.code} AS code",
         f"{catalog.description} AS description", f"{catalog.source_id} AS source_id",
         "active", "created_by", "created_date", "modified_by", "modified_date",

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routebook.audit import catalogs, feed
+from routebook.audit import assignments, catalogs, feed
 from routebook.dates import DayRange
 from routebook.sources import Sources
 from routebook.trial import TRIAL_RUN, open_trial
@@ -52,8 +52,23 @@ def audit_mapping_edits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_link_edits(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Edits of where promotions and product groups apply, and of how centres are set up."""
-    return _merged(lambda src: catalogs.link_catalogs(src, TRIAL_RUN.today), spark, source_dir)
+    """Edits of where promotions and product groups apply, and of how centres are set up.
+
+    It has the edits of the groups and centres that have such links, and those of the links.
+    """
+
+    def audited(src: Sources) -> list[catalogs.Catalog]:
+        return [*catalogs.link_catalogs(src, TRIAL_RUN.today), catalogs.assignment_catalog(src)]
+
+    return _merged(audited, spark, source_dir)
+
+
+def assignment_edit_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Who changed or switched off where a group applies, a lead time or a plant supply."""
+    src, warehouse = open_trial(spark, source_dir)
+    for window in _WINDOWS:
+        assignments.log_assignment_edits(src, warehouse, window)
+    return warehouse.read(assignments.ASSIGNMENT_LOG)
 
 
 def audit_product_edits(spark: SparkSession, source_dir: str) -> DataFrame:

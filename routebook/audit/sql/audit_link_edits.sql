@@ -97,6 +97,19 @@ WITH terms AS (
     FROM routes r JOIN centers c USING (instance, sales_center_id)
     JOIN route_types e ON e.instance = r.instance AND e.lov_id = r.route_type_id
     WHERE r.active
+    UNION ALL
+    SELECT 'Assignment', m.mapping_id, m.mapping_id::VARCHAR,
+        concat_ws(' ', m.map_type, g.group_code, c.center_code, r.retailer_code, f.lov_code,
+            l.lov_code, e.lov_code),
+        m.instance, m.created_by, m.modified_by, m.modified_date
+    FROM mappings m
+    LEFT JOIN term_groups g ON g.instance = m.instance AND g.group_id = m.group_id
+    LEFT JOIN sales_centers c ON c.instance = m.instance AND c.sales_center_id = m.sales_center_id
+    LEFT JOIN retailers r ON r.instance = m.instance AND r.retailer_id = m.retailer_id
+    LEFT JOIN list_values f ON f.instance = m.instance AND f.lov_id = m.channel_id
+    LEFT JOIN list_values l ON l.instance = m.instance AND l.lov_id = m.location_id
+    LEFT JOIN list_values e ON e.instance = m.instance AND e.lov_id = m.lov_id
+    WHERE m.map_type IN ('APPLY', 'LEAD_TIME', 'CENTER_PLANT')
 ),
 -- The first run takes everything up to its end; the second starts at that very instant.
 runs(since, until) AS (

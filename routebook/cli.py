@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routebook.analytics.catalog import ANALYSES
 from routebook.archive.histories import ArchiveError, archive_all
+from routebook.audit.assignments import log_assignment_edits
 from routebook.audit.feed import audit_window, load_audit
 from routebook.codes import NATIONAL
 from routebook.dates import BUSINESS_ZONE, DayRange, RunDates
 from routebook.facts.catalog import FACTS
 from routebook.masters.catalog import MASTERS
 from routebook.parallel import DEFAULT_WIDTH
-from routebook.plans import run_facts, run_masters
+from routebook.plans import run_facts, run_masters, run_tables
 from routebook.plans.masters_run import publish_masters
 from routebook.quality.ambiguities import ambiguous_keys
 from routebook.quality.losses import late_documents, link_health
@@ -26,10 +27,10 @@ from routebook.quality.source_checks import check_extracts, publish_usable_visit
 from routebook.reports import report_frame
 from routebook.scratch import scratch_space
 from routebook.session import build_session
-from routebook.sinks import Warehouse
+from routebook.sinks import Schema, Warehouse
 from routebook.sources import Sources
 from routebook.streaming import chains, intake, state
-from routebook.streaming.feed import HOUR_MS, StreamTarget, read_feed
+from routebook.streaming.feed import HOUR_MS, StreamTarget, follow, read_feed
 from routebook.streaming.replay import replay
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -78,7 +79,21 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 def _facts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the facts of the business day, or backfill them with --since."""
     choices = {"only": options.only, "run_id": options.run_id, "width": options.width}
-    _show(run_facts(*_setting(spark, options), reload_late=options.reload_late, **choices))
+    src, warehouse, run = _setting(spark, options)
+    if options.masters:
+        src = src.with_masters(Warehouse(spark, options.masters).read)
+    _show(run_facts(src, warehouse, run, reload_late=options.reload_late, **choices))
+
+
+def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the masters and the rebuilt facts as ordinary tables of a catalog."""
+    _show(run_tables(_sources(spark, options), Schema(spark, options.target), _dates(options)))
+
+
+def _assignments(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Log edits of where groups apply, of lead times and of plant supplies, as audit does."""
+    src, warehouse, run = _setting(spark, options)
+    log_assignment_edits(src, warehouse, audit_window(run))
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -120,9 +135,9 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job on the change feed."""
     warehouse = Warehouse(spark, options.target)
-    target = StreamTarget(warehouse, options.every, options.lateness_ms, buckets=options.buckets)
-    if options.job == "chains" and options.ended_at_ms:
-        chains.declare_complete(target, options.ended_at_ms)
+    target = StreamTarget(
+        warehouse, options.every, options.lateness_ms, options.state_partitions, options.buckets
+    )
     if options.job in _STREAMS_OF_ONE_INSTANCE:
         job = partial(_STREAMS_OF_ONE_INSTANCE[options.job], instance=options.instance)
     else:
@@ -130,8 +145,11 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.replay:
         stored = Sources.from_folder(spark, options.replay).channel_changes
         replay(stored, job, target, options.inbox, options.deliveries)
-    else:
-        job(read_feed(spark, options.inbox, options.batch_bytes), target).awaitTermination()
+    changes = read_feed(spark, options.inbox, options.batch_bytes)
+    if options.job == "chains" and options.ended_at_ms is not None:
+        chains.close_chains(changes, target, options.ended_at_ms, options.instance)
+    elif not options.replay:
+        follow(job(changes, target))
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -164,10 +182,12 @@ def _parser() -> argparse.ArgumentParser:
     batch, shared = _batch_options(), argparse.ArgumentParser(add_help=False)
     shared.add_argument("--views", metavar="SCHEMA", help="keep a view per table in this schema")
 
-    def job(command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def job(
+        command: Command, *parents: argparse.ArgumentParser, target: str = "folder"
+    ) -> argparse.ArgumentParser:
         name, purpose = command.__name__.lstrip("_"), command.__doc__
         options = jobs.add_parser(name, parents=parents, help=purpose, description=purpose)
-        options.add_argument("--target", required=True, help="folder of the result tables")
+        options.add_argument("--target", required=True, help=f"{target} of the result tables")
         options.set_defaults(command=command, views=None)
         return options
 
@@ -177,9 +197,12 @@ def _parser() -> argparse.ArgumentParser:
         daily.add_argument("--width", type=int, default=DEFAULT_WIDTH, help="datasets at a time")
     facts.add_argument("--only", nargs="+", choices=FACTS, default=(), metavar="FACT")
     facts.add_argument("--reload-late", action="store_true", help="and days with late documents")
+    facts.add_argument("--masters", metavar="FOLDER", help="take companies and brands from there")
+    job(_tables, batch, target="[catalog.]schema")
     job(_publish, batch, shared).add_argument("names", nargs="+", choices=MASTERS, metavar="MASTER")
     job(_analyse, batch, shared).add_argument("names", nargs="+", choices=ANALYSES, metavar="NAME")
     job(_audit, batch, shared)
+    job(_assignments, batch, shared)
     job(_check, batch)
     job(_archive, shared).add_argument(
         "--store-day", type=date.fromisoformat, help=f"default: yesterday in {BUSINESS_ZONE}"
@@ -194,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument(
         "--buckets", type=int, default=StreamTarget.buckets, help="for state and hierarchy"
     )
+    stream.add_argument("--state-partitions", type=int, help="default: the shuffle partitions")
     stream.add_argument("--ended-at-ms", type=int, help="the feed is over: store the open chains")
     stream.add_argument("--replay", metavar="SOURCE", help="fill the inbox from stored extracts")
     stream.add_argument("--deliveries", type=int, default=10, help="in how many steps to replay")

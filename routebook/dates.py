@@ -45,8 +45,10 @@ class DayRange:
     def __contains__(self, day: date) -> bool:
         return (self.first or date.min) <= day <= (self.last or date.max) or day in self.further
 
-    def __str__(self) -> str:
-        return ",".join([f"{self.first or ''}..{self.last or ''}", *map(str, sorted(self.further))])
+    def between_midnights(self, column: str) -> Column:
+        """Whether a timestamp lies from the start of the first day through the start of the last."""
+        inside = F.col(column) <= local_time(self.last)
+        return inside & (F.col(column) >= local_time(self.first)) if self.first else inside
 
     def covers(self, column: str) -> Column:
         """Whether a timestamp falls on one of the days; never true for null.

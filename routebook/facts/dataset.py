@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from routebook.dates import DayRange, RunDates
+from routebook.facts.brands import BRAND_COLUMNS
 from routebook.facts.documents import Documents
 from routebook.operators.grouping import stacked
 from routebook.parallel import side_by_side
@@ -47,8 +48,8 @@ class Fact(ABC):
         """Bring the stored table up to date, creating it on the first run."""
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        """All stored rows."""
-        return warehouse.read(self.name)
+        """All stored rows, without the labels that come from a master."""
+        return warehouse.read(self.name).drop(*BRAND_COLUMNS)
 
     def read_loaded(self, warehouse: Warehouse, run: RunDates) -> DataFrame:
         """The stored rows that a load for ``run`` may have changed."""
@@ -70,7 +71,7 @@ class SliceFact(Fact):
         side_by_side(src.spark, [partial(replace_slice, name) for name in self.tables])
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        return stacked(map(warehouse.read, self.tables))
+        return stacked(map(warehouse.read, self.tables)).drop(*BRAND_COLUMNS)
 
     def read_loaded(self, warehouse: Warehouse, run: RunDates) -> DataFrame:
         return stacked(warehouse.read(name, self.days(run)) for name in self.tables)
@@ -103,6 +104,10 @@ class RollingCopy:
     days: int
     write_mode: str = "overwrite"
 
+    def rows(self, src: Sources, run: RunDates) -> DataFrame:
+        """The same rows straight from the sources, since each run merges all of these days anew."""
+        return self.of.merge.merged_alone(self.of.rows(src, run))
+
     def refresh(self, warehouse: Warehouse, run: RunDates) -> None:
         recent = warehouse.read(self.of.name, DayRange(first=run.days_ago(self.days)))
         warehouse.table(self.name).overwrite(recent)

@@ -1,51 +1,95 @@
-"""Finding the past days that a run should load again because documents came late.
+"""Finding the past days that a fact should load again because documents came late.
 
 A daily fact loads each day once, the morning after. Devices that were offline deliver their
-documents days or weeks later, and those would stay missing for good.
+documents days or weeks later, and those would stay missing for good. Each fact remembers the last
+morning on which it caught up, so a morning without a run loses nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from routebook.dates import RunDates
 from routebook.facts.dataset import Fact, SliceFact
 from routebook.facts.documents import of_type
+from routebook.folders import Folder
 from routebook.functions.clock import local_time
 from routebook.operators.grouping import stacked
 from routebook.operators.lookups import enrich, having
+from routebook.sinks import Warehouse
 from routebook.sources import Sources
 
 
-def with_late_days(src: Sources, run: RunDates, facts: Iterable[Fact]) -> RunDates:
-    """The same run, loading its own days and the ``late_days`` of the facts."""
-    late = late_days(src, run, facts)
-    return replace(run, days=run.days.plus(late), refresh_days=run.refresh_days.plus(late))
+def with_late_days(
+    src: Sources, warehouse: Warehouse, run: RunDates, facts: Iterable[Fact]
+) -> dict[str, RunDates]:
+    """By name of fact, the same run loading also its ``late_days`` and those of missed mornings."""
+    facts = [fact for fact in facts if _is_sliced(fact)]
+    late, runs = late_days(src, warehouse, run, facts), {}
+    for fact in facts:
+        gap = (run.today - _caught_up(warehouse, fact, run).today).days
+        days = {*late.get(fact.name, ()), *map(run.days_ago, range(2, gap + 1))}
+        runs[fact.name] = replace(
+            run, days=run.days.plus(days), refresh_days=run.refresh_days.plus(days)
+        )
+    return runs
 
 
-def late_days(src: Sources, run: RunDates, facts: Iterable[Fact]) -> set[date]:
-    """The days before the business day that have gained a document since yesterday's run.
+def late_days(
+    src: Sources, warehouse: Warehouse, run: RunDates, facts: Iterable[Fact]
+) -> dict[str, set[date]]:
+    """By name of fact, the days before the business day that gained a document since it caught up.
 
     Only facts loaded in slices count. A late child, such as an unload, counts on its parent's day.
     """
-    watched = [fact.documents for fact in facts if isinstance(fact, SliceFact) and fact.documents]
+    watched = [(fact, _caught_up(warehouse, fact, run).cutoff) for fact in facts if _is_sliced(fact)]
     if not watched:
-        return set()
-    arrived = src.doc_headers.where(F.col("loaded_at") >= local_time(run.cutoff - timedelta(1)))
-    changed = [arrived]
-    for each in watched:
-        if each.descendants:
-            new_child = having(of_type(arrived, each.descendants[0]), {"header_id": "parent_id"})
-            changed.append(enrich(src.headers(*each.doc_types), new_child))
-
-    business_dates = [
-        F.when(F.col("doc_type").isin(*each.doc_types), F.to_date(each.dated_by))
-        for each in watched
-    ]
-    days = stacked(changed).select(F.explode(F.array(*business_dates)).alias("day"))
+        return {}
+
+    def day_of(fact: Fact) -> Column:
+        day = F.to_date(fact.documents.dated_by).alias("day")
+        own_kind = F.col("doc_type").isin(*fact.documents.doc_types)
+        return F.when(own_kind, F.struct(F.lit(fact.name).alias("fact"), day))
+
+    arrival = F.col("loaded_at")
+    arrived = src.doc_headers.where(arrival >= local_time(min(since for _, since in watched)))
+    days = [F.when(arrival >= local_time(since), day_of(fact)) for fact, since in watched]
+    changed = [arrived.select(F.inline(F.array(*days)))]
+    for fact, since in watched:
+        for doc_type in fact.documents.descendants[:1]:
+            children = of_type(arrived, doc_type).where(arrival >= local_time(since))
+            parents = src.headers(*fact.documents.doc_types)
+            parents = enrich(parents, having(children, {"header_id": "parent_id"}))
+            changed.append(parents.select(F.inline(F.array(day_of(fact)))))
+
     # However many documents are late, the calendar bounds their distinct days.
-    return {row.day for row in days.where(F.col("day") < run.business_day).distinct().collect()}
+    past = stacked(changed).where(F.col("day") < run.business_day)
+    return {name: set(days) for name, days in past.groupBy("fact").agg(F.collect_set("day")).collect()}
+
+
+def note_load(warehouse: Warehouse, fact: Fact, run: RunDates, *, with_late: bool) -> None:
+    """Remember the morning of a fact's first load, and of each that included its late days."""
+    if _is_sliced(fact):
+        markers = _markers(warehouse, fact)
+        mornings = markers.names()
+        if (with_late or not mornings) and str(run.today) not in mornings:
+            markers.create_text(str(run.today), "")
+
+
+def _caught_up(warehouse: Warehouse, fact: Fact, run: RunDates) -> RunDates:
+    """The last earlier run that left the fact complete; yesterday's if none is known."""
+    mornings = map(date.fromisoformat, _markers(warehouse, fact).names())
+    return RunDates.on(max((day for day in mornings if day < run.today), default=run.days_ago(1)))
+
+
+def _markers(warehouse: Warehouse, fact: Fact) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.root}/_caught_up/{fact.name}")
+
+
+def _is_sliced(fact: Fact) -> bool:
+    return isinstance(fact, SliceFact) and fact.documents is not None

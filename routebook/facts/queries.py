@@ -6,14 +6,18 @@ The facts are described where they are built; see ``routebook.trial`` for the se
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routebook.analytics.selling import brand_totals
 from routebook.dates import ALL_DAYS, DayRange, RunDates
 from routebook.facts import sales, settlements, stock, vans, visits, workforce
 from routebook.facts.dataset import Fact
-from routebook.facts.late_days import with_late_days
+from routebook.masters.products import product_master
+from routebook.parallel import side_by_side
+from routebook.plans import run_facts
 from routebook.sinks import OutsideSliceError
 from routebook.trial import TRIAL_RUN, earlier_run, open_trial
 
@@ -188,18 +192,46 @@ def mobile_app_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return _after(_BACKFILL_THEN_DAILY, workforce.mobile_app_versions, spark, source_dir)
 
 
+def presale_orders_set_aside(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run day, the order lines that the merge kept out for a null key, and which it was."""
+    src, warehouse = open_trial(spark, source_dir)
+    fact = sales.presale_order_upsert
+    for run in (*_FIRST_THREE_DAYS, TRIAL_RUN):
+        fact.load(src, warehouse, run)
+    return warehouse.read(f"{fact.name}_set_aside").selectExpr(
+        "set_aside_on AS run_day", "instance", "line_id", "header_id",
+        *fact.read(warehouse).drop("instance").columns, "null_columns",
+    )
+
+
+def facts_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, returns and receipts per centre, day and brand of the published product master."""
+    src, warehouse = open_trial(spark, source_dir)
+    product_master.publish(src, warehouse, TRIAL_RUN)
+    src = src.with_masters(warehouse.read)
+
+    def load(fact: Fact, runs: tuple[RunDates, ...]) -> None:
+        for run in runs:
+            fact.load(src, warehouse, run)
+
+    loads = (
+        partial(load, sales.presale_order_upsert, _FIRST_THREE_DAYS),
+        partial(load, stock.center_returns, _BACKFILL_THEN_DAILY),
+        partial(load, stock.goods_receipt_trays, _BACKFILL_THEN_DAILY),
+    )
+    side_by_side(spark, loads)
+    return brand_totals(warehouse)
+
+
 def late_day_reload(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The visit fact after a backfill and two mornings that also reload days with late visits.
+    """The visit fact after a backfill, a morning without a run, and one that reloads late days.
 
-    Each morning sees only what had arrived by then, and the table ends up missing none of it.
+    Each run sees only what had arrived by then, and the table ends up missing none of it.
     """
     src, warehouse = open_trial(spark, source_dir)
     fact = visits.visit_details
-    backfill, *mornings = _FIRST_THREE_DAYS
-    fact.load(src.as_of(backfill.cutoff), warehouse, backfill)
-    for run in mornings:
-        arrived = src.as_of(run.cutoff)
-        fact.load(arrived, warehouse, with_late_days(arrived, run, [fact]))
+    for run in (_FIRST_THREE_DAYS[0], TRIAL_RUN):
+        run_facts(src.as_of(run.cutoff), warehouse, run, only=[fact.name], reload_late=True)
     return fact.read(warehouse)
 
 

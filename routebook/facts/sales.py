@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from routebook.codes import PRESALE_SELLER
 from routebook.dates import DayRange, RunDates
+from routebook.facts.brands import BRAND_COLUMNS, with_brand
 from routebook.facts.dataset import merged_fact, slice_fact
 from routebook.facts.documents import Documents
 from routebook.functions.quantities import UNIT_COLUMNS, unit_column, whole
@@ -34,8 +35,8 @@ def _new_or_undelivered(run: RunDates) -> Column:
 
 @merged_fact(
     Merge(
-        keys=("product_code", "reference_no", "order_date", "instance"),
-        rank=("loaded_at", "line_id"),
+        keys=("reference_no", "product_code", "order_date", "instance"),
+        rank=("loaded_at", "line_id", "header_id"),
         partition="order_date",
     ),
     Documents("ORDER", due=_new_or_undelivered, before_cutoff=True),
@@ -64,10 +65,11 @@ def presale_order_upsert(src: Sources, orders: DataFrame) -> DataFrame:
         with_lines(src.doc_lines, "line_id", "product_id", "uom_id", "qty", "extra_qty", *amounts),
         optional(active(src.skus), "product_id", "product_code"),
         optional(active(src.entries("PRODUCT_UOM")), {"uom_id": "lov_id"}, uom="lov_code"),
+        with_brand(src, active_only=True),
     ).select(
         "instance", "reference_no", "product_code", "order_date", *parties, "uom",
         whole("qty").alias("qty"), whole("extra_qty").alias("extra_qty"), "delivery_date",
-        *amounts, "loaded_at", "line_id",
+        *amounts, *BRAND_COLUMNS, "loaded_at", "line_id", "header_id",
     )
 
 

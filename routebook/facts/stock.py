@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routebook.facts.brands import BRAND_COLUMNS, with_brand
 from routebook.facts.dataset import slice_fact
 from routebook.facts.documents import Documents
 from routebook.functions.quantities import TOTAL, in_packs, loose_pieces, whole
@@ -48,7 +49,8 @@ def goods_receipt_trays(src: Sources, receipts: DataFrame) -> DataFrame:
         with_lines(src.doc_lines, "product_id", *RECEIPT_QUANTITIES.values()),
         required(src.skus, "product_id", "product_code", "full_description"),
         required(active(tray_packs(src)).where("pack_size > 0"), "product_id", "pack_size"),
-    ).select(*heading, "product_code", "full_description", *split)
+        with_brand(src, active_only=False),
+    ).select(*heading, "product_code", "full_description", *split, *BRAND_COLUMNS)
 
 
 @slice_fact(Documents("RECEIPT", dated_by="acceptance_date"))
@@ -191,7 +193,10 @@ def center_returns(src: Sources, returns: DataFrame) -> DataFrame:
         returns.select(*heading, "header_id"),
         with_lines(src.doc_lines, "product_id", *amounts, "note AS return_reason", keep_empty=True),
         optional(active(src.skus), "product_id", "product_code", "full_description"),
-    ).select(*heading, "product_code", "full_description", *amounts, "return_reason")
+        with_brand(src, active_only=True),
+    ).select(
+        *heading, "product_code", "full_description", *amounts, "return_reason", *BRAND_COLUMNS
+    )
 
 
 @slice_fact(Documents("RETURN", dated_by="created_date"))

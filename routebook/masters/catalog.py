@@ -60,4 +60,7 @@ LAYERS = {
     ),
 }
 
-MASTERS = {dataset.name: dataset for layer in LAYERS.values() for dataset in layer}
+DAILY_MASTERS = {dataset.name: dataset for layer in LAYERS.values() for dataset in layer}
+
+# With those that are published on request.
+MASTERS = DAILY_MASTERS | {pricing.retailer_price_list.name: pricing.retailer_price_list}

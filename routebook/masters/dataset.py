@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
@@ -31,12 +31,15 @@ class Master:
     dated: bool
     tables: Mapping[str, str | None]
     combine: Combiner
+    details: Sequence[str]
+    order: Sequence[str]
 
     def table_rows(self, src: Sources, run: RunDates, table: str) -> DataFrame:
         """What ``table`` would be replaced with."""
         arguments = [src, run] if self.dated else [src]
         variant = self.tables[table]
-        return self.build(*arguments, variant) if variant else self.build(*arguments)
+        rows = self.build(*arguments, variant) if variant else self.build(*arguments)
+        return rows.sortWithinPartitions(*self.order) if self.order else rows
 
     def rows(self, src: Sources, run: RunDates) -> DataFrame:
         """The whole dataset, without publishing it."""
@@ -53,8 +56,8 @@ class Master:
         return list(chain(*side_by_side(src.spark, steps)))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        """The dataset as last published."""
-        return reduce(self.combine, map(warehouse.read, self.tables))
+        """The dataset as last published, without its ``details``."""
+        return reduce(self.combine, map(warehouse.read, self.tables)).drop(*self.details)
 
 
 def master(
@@ -63,15 +66,20 @@ def master(
     dated: bool = False,
     tables: Mapping[str, str] | None = None,
     combine: Combiner = lambda first, second: first.unionByName(second),
+    details: Sequence[str] = (),
+    order: Sequence[str] = (),
 ) -> Callable[[Builder], Master]:
     """Declare a master named after the decorated function, which takes the ``Sources``.
 
     A ``dated`` function also takes the ``RunDates``. A dataset stored in several ``tables``
     maps each table to a last argument of the function; ``combine`` puts them back together.
+    ``details`` are descriptive columns that only the stored table has, and each of its files
+    ascends by the ``order`` columns.
     """
 
     def declare(build: Builder) -> Master:
         name = build.__name__
-        return Master(name, build, rules or {}, dated, tables or {name: None}, combine)
+        stored_in = tables or {name: None}
+        return Master(name, build, rules or {}, dated, stored_in, combine, details, order)
 
     return declare

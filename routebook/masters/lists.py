@@ -13,7 +13,7 @@ from routebook.masters.dataset import master
 from routebook.operators.expectations import not_null
 from routebook.operators.lookups import active
 from routebook.operators.sizing import broadcast_if_small
-from routebook.operators.trees import path_labels, paths_down
+from routebook.operators.trees import closure, path_labels, paths_down
 from routebook.sources import Sources
 
 
@@ -38,7 +38,15 @@ def location_levels(src: Sources, regions: Sequence[str]) -> dict[str, DataFrame
     }
 
 
-@master(not_null("national_code"))
+def locations_above(src: Sources) -> DataFrame:
+    """Each ``location_id`` with itself and every location above it: ``ancestor_id``, ``distance``."""
+    nodes = src.list_rows("LOCATION").selectExpr(
+        "lov_type AS tree", "instance", "lov_id AS node_id", "lov_parent_id AS parent_id"
+    )
+    return closure(nodes).withColumnRenamed("node_id", "location_id")
+
+
+@master(not_null("national_code"), order=[f"{level}_code" for level in CHANNEL_LEVELS])
 def customer_hierarchy(src: Sources) -> DataFrame:
     """The channel tree as paths from national account to format channel.
 
@@ -50,7 +58,7 @@ def customer_hierarchy(src: Sources) -> DataFrame:
     return path_labels(paths_down(levels), levels)
 
 
-@master(not_null("country_code"))
+@master(not_null("country_code"), order=["region_code", "area_code", "district_code", "zip_code"])
 def location_hierarchy(src: Sources) -> DataFrame:
     """The location tree as paths from the country through a sales region to the zip code.
 

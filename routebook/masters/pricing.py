@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from routebook.codes import BASE_PRICE_LIST_CODE, BASE_PRICE_LIST_ID, FORMAT_CHANNEL, PIECE
 from routebook.masters.dataset import master
+from routebook.masters.lists import locations_above
 from routebook.masters.promotions import per_group
 from routebook.operators.expectations import not_null
-from routebook.operators.lookups import active, enrich, optional, required
+from routebook.operators.grouping import least_per_key, per_key
+from routebook.operators.lookups import active, enrich, having, optional, required
 from routebook.operators.periods import open_ended
 from routebook.sources import Sources
 
@@ -64,6 +66,46 @@ def price_group_mapping(src: Sources) -> DataFrame:
     )
 
 
+@master(not_null("retailer_code"), order=["retailer_code"])
+def retailer_price_list(src: Sources) -> DataFrame:
+    """The price list of every retailer: the one mapped to its format channel that is nearest to it.
+
+    The search climbs from the shop's own location, and a list for everywhere ('ALL') comes last.
+    Of equally near links the newest wins. It is done once per channel and location, not per shop.
+    """
+    prices, heading = src.terms("PRICE"), ("group_code", "group_name")
+    links = enrich(
+        active(src.links("APPLY")),
+        having(prices, "group_id"),
+        required(active(src.entries(FORMAT_CHANNEL)), {"channel_id": "lov_id"}),
+        optional(src.entries("LOCATION"), {"location_id": "lov_id"}, "lov_code"),
+    ).selectExpr(
+        "instance", "channel_id AS format_channel_id", "location_id AS ancestor_id",
+        "struct(mapping_id, group_id, coalesce(lov_code, 'ALL') AS location_code) AS link",
+    )
+    channel = ["instance", "format_channel_id"]
+    place, mapped = [*channel, "location_id"], [*channel, "ancestor_id"]
+    newest = per_key(links, mapped, link=F.max("link"))
+    candidates = enrich(
+        src.retailers.select(*place).distinct(),
+        required(locations_above(src), "location_id", "ancestor_id", "distance"),
+        required(newest, mapped, "link"),
+    )
+    shops = enrich(
+        src.retailers,
+        optional(per_key(candidates, place, near=F.min_by("link", "distance")), place, "near"),
+        optional(newest.where("ancestor_id IS NULL"), channel, everywhere="link"),
+    ).withColumn("link", F.coalesce("near", "everywhere"))
+    terms = prices.select("instance", "group_id", "term_id", *heading)
+    return enrich(
+        shops.select("instance", "retailer_id", "retailer_code", "link.*"),
+        optional(least_per_key(terms, ["instance", "group_id"], ["term_id"]), "group_id", *heading),
+    ).select(
+        "instance", "retailer_id", "retailer_code", "mapping_id", "group_id", *heading,
+        "location_code",
+    )
+
+
 def taxed_products(src: Sources) -> DataFrame:
     """Active tax terms with the code and level of their product."""
     products = src.products.where(F.isnotnull("product_level"))

@@ -30,6 +30,10 @@ CONTAINER_SEGMENT = "Envase"
 SALABLE_FLAG = """CASE WHEN sale_attribute IS NULL THEN 'Salable'
     WHEN sale_attribute = 1 THEN 'No Salable' ELSE 'No Returnable' END"""
 
+_PRODUCT_DETAILS = (
+    *(f"{label}_name" for label in reversed(ANCESTOR_LEVELS)), "short_description", "sequence_no"
+)
+
 
 def tray_packs(src: Sources) -> DataFrame:
     """How many pieces of each product a tray holds."""
@@ -37,7 +41,7 @@ def tray_packs(src: Sources) -> DataFrame:
 
 
 def _ancestors(src: Sources) -> Lookup:
-    """The codes above a SKU, up to the first parent that is inactive or on the wrong level.
+    """The labels above a SKU, up to the first parent that is inactive or on the wrong level.
 
     The chain is assembled from the top, where the levels are small, so the SKUs join only once.
     """
@@ -53,7 +57,7 @@ def _ancestors(src: Sources) -> Lookup:
     return chain[0]
 
 
-@master(not_null("product_code"))
+@master(not_null("product_code"), details=_PRODUCT_DETAILS, order=["product_code"])
 def product_master(src: Sources) -> DataFrame:
     """Every SKU with its five ancestors, pack sizes, tray and current base price.
 
@@ -76,7 +80,7 @@ def product_master(src: Sources) -> DataFrame:
         "'PIECE' AS base_uom",
         f"if(segment_name = '{CONTAINER_SEGMENT}', 0, coalesce(pack_size, 0)) AS pack1_size",
         "if(smallest_pack = pack_size, 0, smallest_pack) AS pack2_size",
-        "piece_price", "tray_code", "active",
+        "piece_price", "tray_code", "active", *_PRODUCT_DETAILS,
     )
 
 

@@ -221,3 +221,8 @@ def retailer_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
 def route_visit_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each seller visits each retailer, as a flag per weekday and per week of the month."""
     return _published(routes.route_visit_plan, spark, source_dir)
+
+
+def retailer_price_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The price list of every retailer, by its format channel and the nearest mapped location."""
+    return _published(pricing.retailer_price_list, spark, source_dir)

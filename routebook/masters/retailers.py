@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from routebook.codes import CHANNEL_LEVELS, DELIVERY_ADDRESS, INVOICE_ADDRESS
 from routebook.masters.dataset import master
 from routebook.masters.lists import complete_channel_paths
-from routebook.operators.expectations import not_null
+from routebook.operators.expectations import ACTIVE_ONLY, not_null
+from routebook.operators.grouping import packed
 from routebook.operators.lookups import Lookup, active, enrich, optional, required
 from routebook.sources import Sources
 
 _CHANNEL_CODES = tuple(f"{level}_code" for level in CHANNEL_LEVELS)
+_CHANNEL_NAMES = tuple(f"{level}_name" for level in CHANNEL_LEVELS)
+_DETAILS = ("modified_date", *_CHANNEL_NAMES, "tax_regime_name")
 
 
 def _addresses(address_type: int) -> str:
@@ -41,43 +44,49 @@ def _address_columns(role: str) -> list[str]:
 
 def _channel_path(src: Sources) -> Lookup:
     paths = complete_channel_paths(src)
-    return optional(paths, {"format_channel_id": "format_id"}, *_CHANNEL_CODES)
+    return optional(paths, {"format_channel_id": "format_id"}, *_CHANNEL_CODES, *_CHANNEL_NAMES)
 
 
 @master(
     {
         **not_null("retailer_code", "retailer_name"),
         "has_delivery_address": "del_street IS NOT NULL OR del_city IS NOT NULL",
-    }
+    },
+    details=_DETAILS,
+    order=["retailer_code"],
 )
 def retailer_master(src: Sources) -> DataFrame:
     """Every retailer with addresses, contacts, channel path, location and tax regime.
 
     Usually one row per shop, open or closed. A shop with several active addresses or contacts of
     one kind has a row for each combination. The channel columns are filled only if the whole path
-    up to the national account is active.
+    up to the national account is active. Of shops that differ only in their details, the one
+    edited last is shown.
     """
     regimes = active(src.entries("TAX_SYSTEM_TYPE"))
+    regime = {"tax_regime_id": "lov_id"}
     shops = enrich(
         src.retailers,
         _channel_path(src),
         optional(src.entries("LOCATION"), {"location_id": "lov_id"}, location_code="lov_code"),
-        optional(regimes, {"tax_regime_id": "lov_id"}, tax_regime="lov_code"),
+        optional(regimes, regime, tax_regime="lov_code", tax_regime_name="lov_name"),
         _each(
             **{"del": _addresses(DELIVERY_ADDRESS), "inv": _addresses(INVOICE_ADDRESS)},
             primary_contact=_contact_names(primary=True),
             secondary_contact=_contact_names(primary=False),
         ),
     )
-    return shops.selectExpr(
+    rows = shops.withColumn("details", packed(_DETAILS)).selectExpr(
         "instance", "retailer_code", "retailer_name", *_CHANNEL_CODES, "location_code",
         *_address_columns("del"), *_address_columns("inv"), "primary_contact", "secondary_contact",
         "tax_number", "tax_regime", "CAST(0 AS decimal(10,4)) AS invoice_limit", "active",
-        "created_date",
-    ).distinct()
+        "created_date", "details",
+    )
+    shown = rows.drop("details").columns
+    return rows.groupBy(shown).agg(F.max("details").alias("details")).select(*shown, "details.*")
 
 
-@master(not_null("retailer_code", "center_code"))
+@master(not_null("retailer_code", "center_code") | ACTIVE_ONLY, details=["active"])
 def retailer_attributes(src: Sources) -> DataFrame:
     """Each retailer's credit period, segment, channel and invoice data per supplying centre.
 
@@ -100,4 +109,5 @@ def retailer_attributes(src: Sources) -> DataFrame:
     return supplies.selectExpr(
         "instance", "retailer_id", *shop, *center, "coalesce(period_days, 0) AS credit_period",
         "segment_code", "national_code", "format_code", "tax_number", *_address_columns("inv"),
+        "active",
     ).distinct()

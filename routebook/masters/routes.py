@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from routebook.codes import DELIVERY_SELLER, PRESALE_SELLER
 from routebook.functions.visit_plans import plan_flags
 from routebook.masters.dataset import master
-from routebook.operators.expectations import not_null
+from routebook.operators.expectations import ACTIVE_ONLY, not_null
 from routebook.operators.lookups import (
     Lookup,
     active,
@@ -111,7 +111,15 @@ def live_visit_plans(src: Sources) -> DataFrame:
     )
 
 
-@master(not_null("retailer_code", "center_code"))
+@master(
+    {
+        "valid_primary_id": "mapping_id IS NOT NULL",
+        **not_null("retailer_code", "center_code"),
+        **ACTIVE_ONLY,
+    },
+    details=["active"],
+    order=["center_code", "route_code", "sequence_no"],
+)
 def route_visit_plan(src: Sources) -> DataFrame:
     """When each seller visits each retailer, as a flag per weekday and per week of the month.
 
@@ -121,11 +129,11 @@ def route_visit_plan(src: Sources) -> DataFrame:
     plans = enrich(live_visit_plans(src), required(active(src.app_users), "route_id", "user_id"))
     return plans.select(
         "instance", "mapping_id", "user_id", "center_code", "route_code", "retailer_code",
-        "retailer_name", "sequence_no", *plan_flags("visit_plan"),
+        "retailer_name", "sequence_no", *plan_flags("visit_plan"), "active",
     )
 
 
-@master(not_null("center_code"))
+@master(not_null("center_code"), order=["center_code", "presale_route_code"])
 def presale_delivery_route_pairs(src: Sources) -> DataFrame:
     """Pre-sale routes with the delivery routes that serve their retailers in the same centre.
 

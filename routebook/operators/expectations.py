@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # Rule name -> SQL condition.
 Rules = Mapping[str, str]
 
+ACTIVE_ONLY = {"active_records_only": "active"}
+
 
 class RuleCount(NamedTuple):
     dataset: str

@@ -1,6 +1,7 @@
-"""The two daily jobs, each behind one entry point."""
+"""The daily jobs, each behind one entry point."""
 
 from routebook.plans.facts_run import run_facts
 from routebook.plans.masters_run import run_masters
+from routebook.plans.tables_run import run_tables
 
-__all__ = ["run_facts", "run_masters"]
+__all__ = ["run_facts", "run_masters", "run_tables"]

@@ -12,7 +12,7 @@ from routebook.dates import RunDates
 from routebook.facts.catalog import COPIES, FACTS
 from routebook.facts.dataset import Fact
 from routebook.facts.documents import fetch_together
-from routebook.facts.late_days import with_late_days
+from routebook.facts.late_days import note_load, with_late_days
 from routebook.parallel import DEFAULT_WIDTH, side_by_side
 from routebook.plans.progress import Progress
 from routebook.reports import report_frame, with_row_counts
@@ -41,7 +41,8 @@ def run_facts(
 
     Rows are counted as stored: those of the loaded days for a slice, otherwise all.
     ``only`` names the facts to load; by default all are, ``width`` at a time. With
-    ``reload_late``, past days that have gained documents since yesterday are loaded as well.
+    ``reload_late``, each also loads the past days that have gained documents of its own kind since
+    it last caught up.
 
     After a failure no further fact is started, and no table is left half written. Running again
     completes the job; under the same ``run_id`` it skips the facts that were finished.
@@ -50,24 +51,27 @@ def run_facts(
     facts = [FACTS[name] for name in dict.fromkeys(only or FACTS)]
     copies = [copy for copy in COPIES if copy.of in facts]
     src.check()
+    runs = {fact.name: run for fact in facts}
     if reload_late:
-        run = with_late_days(src, run, facts)
+        runs |= with_late_days(src, warehouse, run, facts)
 
     progress = Progress(warehouse, "facts", run_id)
     pending = [fact for fact in facts if fact.name not in progress.finished]
     with scratch_space():
-        fetched = fetch_together(src, [(fact.documents, run) for fact in pending if fact.documents])
+        fetched = fetch_together(src, [(f.documents, runs[f.name]) for f in pending if f.documents])
 
         def load(fact: Fact) -> None:
-            sources = fetched.get((fact.documents, run), src)
-            progress.step(fact.name, partial(fact.load, sources, warehouse, run))
+            own = runs[fact.name]
+            sources = fetched.get((fact.documents, own), src)
+            progress.step(fact.name, partial(fact.load, sources, warehouse, own))
+            note_load(warehouse, fact, run, with_late=reload_late)
 
         side_by_side(src.spark, [partial(load, fact) for fact in pending], width)
     for copy in copies:
         progress.step(copy.name, partial(copy.refresh, warehouse, run))
 
     report = report_frame(src.spark, [_Loaded(t.name, t.write_mode) for t in (*facts, *copies)])
-    stored = {fact.name: fact.read_loaded(warehouse, run) for fact in facts}
+    stored = {fact.name: fact.read_loaded(warehouse, runs[fact.name]) for fact in facts}
     return with_row_counts(report, stored | {copy.name: copy.read(warehouse) for copy in copies})
 
 

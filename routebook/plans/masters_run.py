@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routebook.archive.histories import HISTORIES, archive_all
 from routebook.audit.feed import audit_window, load_audit
 from routebook.dates import RunDates
-from routebook.masters.catalog import LAYERS, MASTERS
+from routebook.masters.catalog import DAILY_MASTERS, LAYERS
 from routebook.masters.dataset import Master
 from routebook.parallel import DEFAULT_WIDTH, side_by_side
 from routebook.plans.progress import Progress
@@ -69,11 +69,11 @@ def run_masters(
     progress.step("layer_2", partial(publish_layer, 2))
     progress.step("archive", partial(archive_all, warehouse, run.business_day))
     progress.step("layer_3", partial(publish_layer, 3))
-    progress.step("audit", partial(load_audit, src, warehouse, audit_window(run)))
+    progress.step("audit", partial(load_audit, src, warehouse, audit_window(run), run_id=run_id))
 
     published = [_Published(d.name, layer) for layer, datasets in LAYERS.items() for d in datasets]
     report = report_frame(src.spark, published).selectExpr("dataset", "int(layer) AS layer")
-    return with_row_counts(report, {name: d.read(warehouse) for name, d in MASTERS.items()})
+    return with_row_counts(report, {name: d.read(warehouse) for name, d in DAILY_MASTERS.items()})
 
 
 def masters_daily_run(spark: SparkSession, source_dir: str) -> DataFrame:

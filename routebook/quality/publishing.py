@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 
 from routebook.operators.expectations import RuleCount, Rules, RuleWatch, failed_rules
 from routebook.reports import report_frame
-from routebook.sinks import Warehouse
+from routebook.sinks import Schema, Warehouse
 
 log = logging.getLogger(__name__)
 
 RULE_COUNTS = "rule_counts"
 
 
-def publish(warehouse: Warehouse, name: str, rows: DataFrame, rules: Rules) -> list[RuleCount]:
+def publish(
+    target: Warehouse | Schema, name: str, rows: DataFrame, rules: Rules
+) -> list[RuleCount]:
     """Replace a table with all of ``rows`` and warn about those that fail a rule."""
     watch = RuleWatch(name, rows, rules)
-    warehouse.table(name).overwrite(watch.rows)
+    target.overwrite(name, watch.rows)
     counts = watch.counts()
     for count in counts:
         if count.failed:

@@ -1,6 +1,7 @@
 """Result tables and the ways of writing them: overwrite, append, day slices and merges."""
 
+from routebook.sinks.catalog import Schema
 from routebook.sinks.table import OutsideSliceError, Table
 from routebook.sinks.warehouse import Warehouse
 
-__all__ = ["OutsideSliceError", "Table", "Warehouse"]
+__all__ = ["OutsideSliceError", "Schema", "Table", "Warehouse"]

@@ -22,6 +22,10 @@ class Warehouse:
     def table(self, name: str, partition: str | None = None) -> Table:
         return Table(self.spark, f"{self.root.rstrip('/')}/{name}", partition)
 
+    def overwrite(self, name: str, rows: DataFrame) -> None:
+        """Create a table without parts or replace it whole."""
+        self.table(name).overwrite(rows)
+
     def read(self, name: str, days: DayRange | None = None) -> DataFrame:
         """A table's current rows; of one partitioned by day, optionally only some ``days``."""
         return self.table(name).read(on_days(days) if days else None)

@@ -2,7 +2,7 @@
 
 The four levels are streams joined to each other. A chain that finds no next change can be
 stored only when that hour is over in event time, so while the feed is quiet, or after it has
-ended, it stays open. ``declare_complete`` moves event time on without a change.
+ended, it stays open. ``close_chains`` works off the feed and then moves event time on.
 """
 
 from __future__ import annotations
@@ -14,11 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routebook.codes import CHANNEL_LEVELS, NATIONAL
-from routebook.streaming.feed import HOUR_MS, StreamTarget, active_channel_changes, with_event_time
+from routebook.streaming.feed import (
+    HOUR_MS,
+    StreamTarget,
+    active_channel_changes,
+    follow,
+    with_event_time,
+)
 
 CHAINS = "channel_change_chains"
 _HEARTBEATS = f"_heartbeats/{CHAINS}"
 
+# Spark's first watermark is the start of 1970 and drops all before it. So the joins run on a clock
+# that is about 2,000 years ahead.
+_CLOCK_AHEAD_MS = 18_000_000 * HOUR_MS
+
 
 def start_chains(
     changes: DataFrame, target: StreamTarget, instance: str = NATIONAL
@@ -28,7 +38,8 @@ def start_chains(
     usable = active_channel_changes(changes, instance).where(
         f"event_ms IS NOT NULL AND (lov_type <> '{CHANNEL_LEVELS[root]}' OR lov_code IS NOT NULL)"
     )
-    feed = with_event_time(usable).unionByName(_heartbeats(target), allowMissingColumns=True)
+    ahead = usable.withColumn("event_ms", F.col("event_ms") + _CLOCK_AHEAD_MS)
+    feed = with_event_time(ahead).unionByName(_heartbeats(target), allowMissingColumns=True)
 
     chains = _level(feed, root, target)
     for parent, child in pairwise(CHANNEL_LEVELS):
@@ -47,21 +58,29 @@ def start_chains(
         chains = chains.withColumn(f"{child}_hour", F.nvl(f"{child}_hour", f"{root}_change_id"))
 
     links = [f"{level}_{part}" for level in CHANNEL_LEVELS for part in ("change_id", "code")]
-    started = F.timestamp_millis(f"{root}_ms").alias("event_time")
+    started = F.timestamp_millis(F.col(f"{root}_ms") - _CLOCK_AHEAD_MS).alias("event_time")
     return target.append(CHAINS, chains.select(*links, started))
 
 
-def declare_complete(target: StreamTarget, through_ms: int) -> None:
-    """Tell the job that the feed ends at ``through_ms``, so that it stores the open chains.
+def close_chains(
+    changes: DataFrame, target: StreamTarget, ended_at_ms: int, instance: str = NATIONAL
+) -> int:
+    """For a feed that has ended, store all chains, open ones too; return the rows dropped as late.
 
-    Should the feed go on after all, changes of the next three hours count as late.
+    The heartbeat that closes them is written only once the feed is drained, since everything that
+    is read after it would count as late. So would the next three hours, should the feed go on.
+    A late change below a national account counts as two rows, since it is offered to two hours.
     """
+    if target.every:
+        raise ValueError("closing chains needs a job that ends when it has caught up")
+    late = follow(start_chains(changes, target, instance))
     longest_chain_ms = (len(CHANNEL_LEVELS) - 1) * HOUR_MS
-    beyond_every_wait = through_ms + longest_chain_ms + target.lateness_ms + 1000
+    beyond_every_wait = ended_at_ms + longest_chain_ms + target.lateness_ms + 1000
     beat = target.warehouse.spark.range(1, numPartitions=1).select(
-        F.timestamp_millis(F.lit(beyond_every_wait)).alias("event_time")
+        F.timestamp_millis(F.lit(beyond_every_wait + _CLOCK_AHEAD_MS)).alias("event_time")
     )
     beat.write.mode("append").parquet(target.path(_HEARTBEATS))
+    return late + follow(start_chains(changes, target, instance))
 
 
 def _heartbeats(target: StreamTarget) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
@@ -17,6 +18,8 @@ from routebook.session import split_skewed_joins, using_settings
 from routebook.sinks import Warehouse
 from routebook.sources.schemas import SCHEMAS
 
+log = logging.getLogger(__name__)
+
 HOUR_MS = 3_600_000
 MEGABYTES_PER_STATE_STORE = 128
 
@@ -45,6 +48,19 @@ def read_feed(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -
     return spark.readStream.schema(SCHEMAS["channel_changes"]).options(**limit).parquet(inbox)
 
 
+def follow(query: StreamingQuery) -> int:
+    """Wait for a job to end. Warn of each batch that dropped rows as late, and return their number."""
+    late, reported, ended = 0, -1, False
+    while not ended:
+        ended = query.awaitTermination(10)
+        for batch in query.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if dropped and batch.batchId > reported:
+                log.warning("batch %d dropped %d rows as too late", batch.batchId, dropped)
+                late, reported = late + dropped, batch.batchId
+    return late
+
+
 def with_event_time(changes: DataFrame) -> DataFrame:
     return changes.withColumn("event_time", F.timestamp_millis("event_ms"))
 
@@ -99,13 +115,13 @@ class StreamTarget:
     def each_batch(
         self, name: str, rows: DataFrame, apply: Callable[[DataFrame], None]
     ) -> StreamingQuery:
-        """Hand each batch to ``apply``, which sees the last one again after a crash."""
+        """Hand each batch's new and updated rows to ``apply``; after a crash, the last again."""
 
         def handle(batch: DataFrame, _number: int) -> None:
             with scratch_space():
                 apply(batch)
 
-        return self._start(name, rows.writeStream.foreachBatch(handle))
+        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle))
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

@@ -16,7 +16,8 @@ DELIVERIES = 3
 
 def _open(spark: SparkSession, source_dir: str) -> tuple[Sources, StreamTarget]:
     src, warehouse = open_trial(spark, source_dir)
-    return src, StreamTarget(warehouse, state_partitions=state_partitions_for(src.channel_changes))
+    stores = state_partitions_for(src.channel_changes)
+    return src, StreamTarget(warehouse, state_partitions=stores, buckets=4 * stores)
 
 
 def _backlog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,8 +48,8 @@ def stream_change_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_channel_chain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each change of a national account, chained to the changes below it that followed."""
     src, target = _open(spark, source_dir)
-    chains.declare_complete(target, src.channel_changes.agg(F.max("event_ms")).first()[0] or 0)
-    chains.start_chains(_backlog(spark, source_dir), target).awaitTermination()
+    ended_at_ms = src.channel_changes.agg(F.max("event_ms")).first()[0] or 0
+    chains.close_chains(_backlog(spark, source_dir), target, ended_at_ms)
     return target.appended(chains.CHAINS)
 
 

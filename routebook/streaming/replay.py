@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from routebook.streaming.feed import StreamTarget, read_feed
+from routebook.streaming.feed import StreamTarget, follow, read_feed
 
 Job = Callable[[DataFrame, StreamTarget], StreamingQuery]
 
@@ -25,4 +25,4 @@ def replay(changes: DataFrame, job: Job, target: StreamTarget, inbox: str, deliv
     for start in range(first, last + 1, span):
         delivery = changes.where(F.col("arrived_ms").between(start, start + span - 1))
         delivery.write.mode("append").parquet(inbox)
-        job(read_feed(changes.sparkSession, inbox), target).awaitTermination()
+        follow(job(read_feed(changes.sparkSession, inbox), target))

@@ -1,8 +1,9 @@
 """Tables that follow the feed: the latest state of each entry, and the flattened channel tree.
 
-Behind each stands a table of every entry's latest change, deletions included, so that an older
-change that arrives later can neither overwrite nor revive an entry. Taking the latest of old
-and new changes gives the same result in any order and any number of times.
+Spark's state store holds every entry's latest change, deletions included, so an older change that
+arrives later can neither overwrite nor revive an entry. A batch brings the entries it touched, and
+only those that then differ from their stored row cause a write. New rows are appended; a bucket is
+rewritten only if one of its rows has to go.
 """
 
 from __future__ import annotations
@@ -12,66 +13,117 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routebook.codes import CHANNEL_LEVELS, NATIONAL
-from routebook.operators.grouping import greatest_per_key
+from routebook.operators.grouping import packed
+from routebook.operators.lookups import enrich, having
 from routebook.operators.trees import path_labels, paths_down
+from routebook.scratch import measured
 from routebook.sinks import Table
-from routebook.sinks.parts import PartFilter, among, part_names
+from routebook.sinks.parts import among, part_names
 from routebook.streaming.feed import StreamTarget
 
 STATE = "channel_state"
 HIERARCHY = "live_customer_hierarchy"
 
-_NODE = ("instance", "node_id")
+_NODE = ["instance", "node_id"]
 _VALUES = ("lov_type", "lov_code", "lov_name", "parent_node_id", "active")
-_SEQUENCE = ("event_ms", "change_id")
 
 
 def start_state(changes: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep one row per entry whose latest change neither deletes nor deactivates it."""
-    latest = _in_buckets(target, f"{STATE}_latest_changes")
-    published = _in_buckets(target, STATE)
-    removed = F.expr("change_type = 'delete' OR (change_type = 'update' AND active IS FALSE)")
-
-    def apply(batch: DataFrame) -> None:
-        touched = _keep_latest(latest, batch)
-        present = latest.read(touched).where(~removed)
-        published.replace_parts(present.select(*_NODE, *_VALUES), touched)
-
-    return target.each_batch(STATE, changes, apply)
+    entries = _in_buckets(target, STATE, "node_id")
+    present = "NOT (change_type = 'delete' OR (change_type = 'update' AND active IS FALSE))"
+    latest = _latest(changes, present)
+    return target.each_batch(STATE, latest, lambda batch: _Revision(entries, batch).store())
 
 
 def start_hierarchy(
     changes: DataFrame, target: StreamTarget, instance: str = NATIONAL
 ) -> StreamingQuery:
-    """Keep the paths from national account to format channel as entries change and move."""
-    latest = _in_buckets(target, f"{HIERARCHY}_latest_changes")
+    """Keep the paths from national account to format channel as entries change and move.
+
+    Only the national accounts above a changed entry, before or after the change, are rebuilt.
+    """
+    entries = _in_buckets(target, f"{HIERARCHY}_entries", "node_id")
+    paths = _in_buckets(target, HIERARCHY, "national_code")
 
     def apply(batch: DataFrame) -> None:
-        _keep_latest(latest, batch)
-        live = latest.read().where("active AND change_type <> 'delete'")
-        entries = live.withColumnsRenamed({"node_id": "lov_id", "parent_node_id": "lov_parent_id"})
-        levels = {
-            level: entries.where(F.col("lov_type") == lov_type)
-            for level, lov_type in CHANNEL_LEVELS.items()
-        }
-        paths = paths_down(levels).where("national_code IS NOT NULL")
-        target.warehouse.table(HIERARCHY).overwrite(path_labels(paths, levels))
+        revision = _Revision(entries, batch)
+        if revision.count or not paths.exists():
+            _rebuild_paths(paths, entries.read(), revision)
+        # The entries come last: after a stop in between, the same batch finds the same changes.
+        revision.store()
 
-    return target.each_batch(HIERARCHY, changes.where(F.col("instance") == instance), apply)
+    own = changes.where(F.col("instance") == instance)
+    return target.each_batch(HIERARCHY, _latest(own, "active AND change_type <> 'delete'"), apply)
 
 
-def _in_buckets(target: StreamTarget, name: str) -> Table:
-    """A table of entries, of which a batch rewrites only the buckets it has changes for."""
-    return target.warehouse.table(name, f"pmod(hash(instance, node_id), {target.buckets})")
+def _in_buckets(target: StreamTarget, name: str, key: str) -> Table:
+    return target.warehouse.table(name, f"pmod(hash(instance, {key}), {target.buckets})")
+
+
+def _latest(changes: DataFrame, present: str) -> DataFrame:
+    """A stream of each entry's latest values, and whether they make it ``present``."""
+    change = packed(["event_ms", "change_id", "change_type", *_VALUES])
+    latest = changes.where("event_ms IS NOT NULL").groupBy(_NODE).agg(F.max(change).alias("change"))
+    return latest.select(*_NODE, "change.*").selectExpr(
+        *_NODE, *_VALUES, f"({present}) IS TRUE AS present"
+    )
 
 
-def _keep_latest(latest: Table, batch: DataFrame) -> PartFilter:
-    """Fold a batch into the table of latest changes and tell which buckets it touched."""
-    changes = batch.where("event_ms IS NOT NULL").select(
-        *_NODE, *_VALUES, "change_type", *_SEQUENCE
+class _Revision:
+    """The entries of a batch that differ from a table: ``changed``, and their ``count``."""
+
+    def __init__(self, table: Table, batch: DataFrame) -> None:
+        table.create(batch.drop("present").schema)
+        batch, seen = measured(batch, buckets=part_names(table.partition))
+        stored = table.read(among(seen["buckets"])).select(*_NODE, packed(_VALUES).alias("stored"))
+        same = F.when(F.col("present"), packed(_VALUES)).eqNullSafe(F.col("stored"))
+        self.changed, seen = measured(
+            batch.join(stored, _NODE, "left").where(~same),
+            count=F.count("*"),
+            outdated=part_names(table.partition, where="stored IS NOT NULL"),
+        )
+        self.count, self._table, self._outdated = seen["count"], table, among(seen["outdated"])
+
+    def applied_to(self, entries: DataFrame) -> DataFrame:
+        new = self.changed.where("present").select(*_NODE, *_VALUES)
+        return entries.join(self.changed, _NODE, "anti").unionByName(new)
+
+    def store(self) -> None:
+        if self.count:
+            rows = self.applied_to(self._table.read(self._outdated))
+            self._table.replace_parts(rows, self._outdated, append_others=True)
+
+
+def _levels(entries: DataFrame) -> dict[str, DataFrame]:
+    entries = entries.withColumnsRenamed({"node_id": "lov_id", "parent_node_id": "lov_parent_id"})
+    return {
+        level: entries.where(F.col("lov_type") == lov_type)
+        for level, lov_type in CHANNEL_LEVELS.items()
+    }
+
+
+def _accounts_above(changed: DataFrame, entries: DataFrame) -> DataFrame:
+    """The codes of the national accounts that changed entries are, or hang below."""
+    nationals, *lower = _levels(entries).values()
+    reached = ids = changed.selectExpr("instance", "node_id AS lov_id")
+    for level in reversed(lower):
+        children = enrich(level, having(reached, "lov_id"))
+        reached = ids.union(children.select("instance", "lov_parent_id"))
+    accounts = enrich(nationals.where("lov_code IS NOT NULL"), having(reached, "lov_id"))
+    return accounts.selectExpr("instance", "lov_code AS national_code").distinct()
+
+
+def _rebuild_paths(paths: Table, before: DataFrame, revision: _Revision) -> None:
+    old_and_new = before.unionByName(revision.changed.where("present").select(before.columns))
+    accounts, seen = measured(
+        _accounts_above(revision.changed, old_and_new), buckets=part_names(paths.partition)
     )
-    touched = among(changes.agg(part_names(latest.partition)).first()[0])
-    if latest.exists():
-        changes = changes.unionByName(latest.read(touched))
-    latest.replace_parts(greatest_per_key(changes, _NODE, _SEQUENCE), touched)
-    return touched
+    levels = _levels(revision.applied_to(before))
+    levels["national"] = enrich(levels["national"], having(accounts, {"lov_code": "national_code"}))
+    rebuilt = path_labels(paths_down(levels), levels)
+    paths.create(rebuilt.schema)
+    if seen["buckets"]:
+        buckets = among(seen["buckets"])
+        others = paths.read(buckets).join(accounts, accounts.columns, "anti")
+        paths.replace_parts(rebuilt.unionByName(others), buckets)

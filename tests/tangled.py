@@ -71,6 +71,8 @@ def tangled_rows(seed):
         _Instance(chance, instance, rows).fill()
     for table in rows.values():
         chance.shuffle(table)
+    for instance in ("National", "Regional"):
+        _Instance(chance, instance, rows).groups()
     return rows
 
 
@@ -243,6 +245,11 @@ class _Instance:
                 **self.each(self.count, "sequence_no period_days pack_size"),
             )
 
+    def groups(self):
+        for _ in range(9):
+            names = self.each(self.text, "group_code group_name")
+            self.add("term_groups", "group_id", "group", term_type="PRICE", **names)
+
     def documents(self):
         self.ids["TRIP"] = [1]
         for doc_type in DOC_TYPES:

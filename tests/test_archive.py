@@ -60,7 +60,7 @@ def test_the_report_counts_fitting_and_long_rows(spark, tangled_dir):
     voucher = {"creator_code": 15, "reference_no": 50, "status": 1}
     histories = {
         "employee_voucher": ("employee_vouchers", {**voucher, "type_code": 15}),
-        "expense": ("expense_lines", {"creator_code": 15, "user_code": 15}),
+        "expense": ("expense_lines", {"creator_code": 15, "user_code": 15, "expense_type": 15}),
         "tray_voucher": ("tray_vouchers", {**voucher, "user_code": 15}),
     }
     expected = []

@@ -3,7 +3,7 @@ from datetime import date
 
 from routebook import DayRange
 from routebook.audit import queries
-from routebook.audit.catalogs import master_catalogs
+from routebook.audit.catalogs import assignment_catalog, master_catalogs
 from routebook.audit.feed import AUDIT_TABLE, append_product_edits, merge_edits
 from routebook.statements import statements
 from tests.support import at, bag, rows_of, sql_bag
@@ -39,7 +39,7 @@ def test_a_match_refreshes_labels_and_keeps_the_first_ingestion(extracts, wareho
     assert rows_of(warehouse.read(f"{AUDIT_TABLE}_set_aside"), "source_id") == [(2,), (2,)]
 
 
-def test_product_edits_are_appended_once_per_window(extracts, warehouse):
+def test_product_edits_are_appended_once_per_run(extracts, warehouse):
     activity = {"log_type": "ACTIVITY", "user_id": 1, "module_name": "Products"}
     times = ["09:59:59.999999", "10:00:00", "10:00:59.999999", "10:01:00"]
     edited = {"product_id": 1, "modified_by": "1", "modified_date": at("2024-07-17 10:00:30")}
@@ -50,8 +50,9 @@ def test_product_edits_are_appended_once_per_window(extracts, warehouse):
             for log_id, time in enumerate(times)
         ],
     )
-    for window in (WEDNESDAY, THURSDAY, WEDNESDAY):
-        append_product_edits(src, warehouse, window)
+    append_product_edits(extracts(products=[edited]), warehouse, WEDNESDAY, "before the log came")
+    for window, run_id in ((WEDNESDAY, "repair"), (THURSDAY, None), (WEDNESDAY, "repair")):
+        append_product_edits(src, warehouse, window, run_id)
     assert rows_of(warehouse.read(AUDIT_TABLE), "log_id", "ingested_on") == [
         (log_id, window.last) for log_id in (1, 2) for window in (WEDNESDAY, THURSDAY)
     ]
@@ -71,4 +72,25 @@ def test_the_full_audit_has_thirty_catalogs_and_unique_merged_keys(spark, tangle
     keys = Counter(row[:4] for row in stored.elements() if row[1] != "01_Product")
     assert set(keys.values()) == {1}
     every_part = f"{CORE_EDITS} UNION ALL BY NAME ({statements('audit')['audit_link_edits']})"
-    assert stored == sql_bag(tangled_dir, f"SELECT {', '.join(EDIT)} FROM ({every_part})")
+    expected = f"SELECT {', '.join(EDIT)} FROM ({every_part}) WHERE module <> 'Assignment'"
+    assert stored == sql_bag(tangled_dir, expected)
+
+
+def test_an_edited_link_is_audited_with_its_own_editor_and_target(extracts, warehouse):
+    edit = {"modified_by": "2", "modified_date": at("2024-07-17 09:00"), "active": False}
+    src = extracts(
+        mappings=[
+            {"mapping_id": 1, "map_type": "APPLY", "group_id": 1, "channel_id": 1, **edit},
+            {"mapping_id": 2, "map_type": "LEAD_TIME", "sales_center_id": 1, **edit},
+            {"mapping_id": 3, "map_type": "CENTER_PLANT", "lov_id": 1, **edit},
+            {"mapping_id": 4, "map_type": "PACK", **edit},
+        ],
+        term_groups=[{"group_id": 1, "group_code": "G"}],
+        list_values=[{"lov_id": 1, "lov_code": "E"}],
+        sales_centers=[{"sales_center_id": 1, "center_code": "C"}],
+        app_users=[{"user_id": 2, "user_code": "U2"}],
+    )
+    merge_edits(src, warehouse, THURSDAY, [assignment_catalog(src)])
+    assert rows_of(warehouse.read(AUDIT_TABLE), "description", "editor_code") == [
+        ("APPLY G E", "U2"), ("CENTER_PLANT E", "U2"), ("LEAD_TIME C", "U2"),
+    ]

@@ -1,3 +1,4 @@
+import os
 from datetime import date
 from pathlib import Path
 
@@ -5,8 +6,10 @@ import pytest
 
 from routebook import Warehouse
 from routebook.cli import main
+from routebook.codes import CHANNEL_LEVELS
 from routebook.statements import statements
-from tests.support import bag, rows_of, sql_bag, write_extract
+from routebook.streaming.feed import HOUR_MS
+from tests.support import bag, rows_of, sql_bag, write_extract, write_extracts
 
 
 @pytest.fixture
@@ -70,6 +73,42 @@ def test_a_stored_feed_can_be_replayed(spark, sample_dir, warehouse):
     assert bag(spark.read.parquet(f"{warehouse.root}/channel_intake")) == expected
 
 
+@pytest.mark.parametrize("reading", ["at once", "in batches", "replayed"])
+def test_chains_are_the_same_however_the_feed_is_read(spark, warehouse, tmp_path_factory, reading):
+    """The feed begins before 1970 and has no late rows; its second chain stays open."""
+    levels = list(CHANNEL_LEVELS.values())
+    deliveries = [
+        [
+            {"change_id": 10 * n + depth, "node_id": depth, "parent_node_id": depth - 1}
+            | {"lov_type": level, "lov_code": "c", "active": True}
+            | dict.fromkeys(("event_ms", "arrived_ms"), hour * HOUR_MS + depth)
+            for depth, level in enumerate(levels[:length])
+        ]
+        for n, (hour, length) in enumerate([(-9, 4), (0, 2), (9, 4)])
+    ]
+    source, inbox = tmp_path_factory.mktemp("source"), tmp_path_factory.mktemp("inbox")
+    write_extracts(source, {"channel_changes": [row for rows in deliveries for row in rows]})
+    for n, rows in enumerate(deliveries if reading != "replayed" else ()):
+        write_extract(inbox / f"{n}.parquet", "channel_changes", rows)
+        os.utime(inbox / f"{n}.parquet", (10**9 + n,) * 2)
+    options = {
+        "at once": [],
+        "in batches": ["--batch-bytes", "1"],
+        "replayed": ["--replay", str(source), "--deliveries", "2"],
+    }
+    places = ["--inbox", str(inbox), "--target", warehouse.root, "--state-partitions", "1"]
+    main(["stream", "chains", *places, "--ended-at-ms", str(10 * HOUR_MS), *options[reading]])
+    expected = sql_bag(source, statements("streaming")["stream_channel_chain"])
+    assert bag(spark.read.parquet(f"{warehouse.root}/channel_change_chains")) == expected
+    assert expected.total() == 3
+
+
+def test_facts_take_brands_from_the_masters_that_are_named(places, warehouse):
+    main(["publish", *places, "product_master"])
+    main(["facts", *places, "--only", "center_returns", "--masters", warehouse.root])
+    assert warehouse.read("center_returns").where("brand_name IS NOT NULL").count() > 0
+
+
 def test_an_unknown_dataset_is_refused(places):
     with pytest.raises(SystemExit):
         main(["publish", *places, "no_such_master"])

@@ -8,7 +8,7 @@ from routebook import RunDates, Sources
 from routebook.archive.histories import HISTORIES
 from routebook.audit.feed import AUDIT_TABLE
 from routebook.facts.catalog import FACTS
-from routebook.masters.catalog import MASTERS
+from routebook.masters.catalog import DAILY_MASTERS
 from routebook.plans import run_facts, run_masters
 from routebook.quality.publishing import RULE_COUNTS
 from routebook.sinks import Table
@@ -51,13 +51,13 @@ def test_the_masters_run_stops_at_a_failure_and_resumes(spark, tangled_dir, ware
     report = run_masters(src, warehouse, RUN, run_id="2024-07-18T07:00/1")
     assert "product_master" not in storage["written"]
 
-    expected = {name: sql_bag(tangled_dir, sql) for name, sql in statements("masters").items()}
+    expected = {name: sql_bag(tangled_dir, statements("masters")[name]) for name in DAILY_MASTERS}
     assert dict(rows_of(report, "dataset", "row_count")) == {
         name: rows.total() for name, rows in expected.items()
     }
     assert rows_of(report.groupBy("layer").count()) == [(1, 29), (2, 7), (3, 3)]
     assert rows_of(warehouse.read(RULE_COUNTS), "dataset", "rule") == sorted(
-        (table, rule) for d in MASTERS.values() for table in d.tables for rule in d.rules
+        (table, rule) for d in DAILY_MASTERS.values() for table in d.tables for rule in d.rules
     )
     for history in HISTORIES:
         assert set(rows_of(history.table(warehouse).read(), "store_day")) == {(at("2024-07-17"),)}

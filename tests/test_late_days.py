@@ -1,7 +1,5 @@
 from datetime import date
 
-import pytest
-
 from routebook import DayRange, RunDates
 from routebook.facts.catalog import FACTS
 from routebook.facts.late_days import late_days
@@ -21,7 +19,7 @@ def document(header_id, doc_type, day, loaded_at, **values):
     return {"header_id": header_id, "doc_type": doc_type, **dates, **values}
 
 
-def test_late_days_follow_the_date_that_each_fact_is_sliced_by(extracts):
+def test_late_days_follow_the_date_that_each_fact_is_sliced_by(extracts, warehouse):
     src = extracts(
         doc_headers=[
             document(1, "VISIT", 1, JUST_LATE),
@@ -34,9 +32,24 @@ def test_late_days_follow_the_date_that_each_fact_is_sliced_by(extracts):
             document(8, "VOUCHER", 7, JUST_LATE),
         ]
     )
-    assert sorted(late_days(src, RUN, FACTS.values())) == july(1, 4, 5)
-    assert sorted(late_days(src, RUN, [FACTS["product_buying"]])) == july(4)
-    assert not late_days(src, RUN, [FACTS["recent_logins"]])
+    assert late_days(src, warehouse, RUN, FACTS.values()) == {
+        "visit_details": {*july(1)},
+        "product_buying": {*july(4)},
+        "van_unload_by_reason": {*july(5)},
+    }
+    assert not late_days(src, warehouse, RUN, [FACTS["recent_logins"]])
+
+
+def test_mornings_without_a_run_or_without_a_reload_lose_nothing(extracts, warehouse):
+    arrivals = {2: "2024-07-14 09:00", 3: "2024-07-15 09:00", 16: "2024-07-13 09:00"}
+    src = extracts(
+        doc_headers=[document(n, "SERVICE_PAYMENT", n, at(time)) for n, time in arrivals.items()]
+    )
+    for today, reload_late in zip(july(14, 15, 18), (True, False, True)):
+        run = RunDates.on(today)
+        choice = {"only": ["service_payments"], "reload_late": reload_late}
+        run_facts(src.as_of(run.cutoff), warehouse, run, **choice)
+    assert rows_of(warehouse.read("service_payments"), "business_date") == [*zip(july(2, 3, 16))]
 
 
 def test_only_the_late_days_are_loaded_again(extracts, warehouse):

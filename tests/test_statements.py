@@ -38,11 +38,16 @@ def trials(request, spark):
         pool.shutdown(cancel_futures=True)
 
 
+def columns_of(table):
+    """Names and types; an instant is the same type in any time zone."""
+    return [(f.name, "instant" if getattr(f.type, "tz", None) else f.type) for f in table.schema]
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_job_matches_its_statement(trials, name):
     folder, results = trials
     expected = sql_table(folder, STATEMENTS[name])
     found = results[name].result()
-    assert found.column_names == expected.column_names
+    assert columns_of(found) == columns_of(expected)
     assert bag(found) == bag(expected)
     assert found.num_rows > 0

@@ -3,7 +3,9 @@
 import time
 from functools import partial
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,7 +15,7 @@ from routebook.codes import CHANNEL_LEVELS
 from routebook.parallel import side_by_side
 from routebook.sinks import Table
 from routebook.streaming import chains, intake, queries, state
-from routebook.streaming.feed import HOUR_MS, StreamTarget, read_feed
+from routebook.streaming.feed import HOUR_MS, StreamTarget, follow, read_feed
 from tests.support import bag, rows_of, sql_bag, write_extract
 
 NOON_MS = 1_720_785_600_000
@@ -38,9 +40,14 @@ def target(warehouse):
 
 
 @pytest.fixture
-def deliver(spark, target, tmp_path_factory):
+def inbox(tmp_path_factory):
+    return tmp_path_factory.mktemp("inbox")
+
+
+@pytest.fixture
+def deliver(spark, target, inbox):
     """Drops changes into the inbox and runs a job until it has caught up."""
-    inbox, numbers = tmp_path_factory.mktemp("inbox"), count()
+    numbers = count()
 
     def run(job, *changes, **options):
         write_extract(inbox / f"{next(numbers)}.parquet", "channel_changes", changes)
@@ -95,7 +102,7 @@ def test_dedupe_of_a_backlog_keeps_one_change_of_every_key(spark, tangled_dir):
     assert bag(stored) <= sql_bag(tangled_dir, changes)
 
 
-def test_chains_wait_across_restarts_until_their_hour_is_over(deliver, target):
+def test_chains_wait_across_restarts_until_their_hour_is_over(spark, inbox, deliver, target):
     links = [f"{level}_change_id" for level in CHANNEL_LEVELS]
     deliver(
         chains.start_chains,
@@ -112,11 +119,17 @@ def test_chains_wait_across_restarts_until_their_hour_is_over(deliver, target):
     )
     assert rows_of(target.appended(chains.CHAINS), *links) == [(1, 5, 4, 7)]
 
-    chains.declare_complete(target, NOON_MS + 3 * HOUR_MS)
-    deliver(chains.start_chains)
+    assert chains.close_chains(read_feed(spark, str(inbox)), target, NOON_MS + 3 * HOUR_MS) == 0
     assert rows_of(target.appended(chains.CHAINS), *links) == [(1, 5, 4, 7), (2, None, None, None)]
 
 
+def test_rows_that_are_dropped_as_late_are_reported(deliver, caplog):
+    one_per_level = [change(n, n, 0, level, parent_node_id=9) for n, level in enumerate(CHANNEL_LEVELS)]
+    assert follow(deliver(chains.start_chains, *one_per_level)) == 0
+    assert follow(deliver(chains.start_chains, change(8, 8, -9, "national"))) == 1
+    assert "dropped 1 rows as too late" in caplog.text
+
+
 def test_state_follows_event_time_not_arrival(deliver, warehouse):
     first = [
         change(10, 1, 2),
@@ -162,3 +175,23 @@ def test_the_hierarchy_follows_late_parents_moves_and_deletes(deliver, warehouse
     moved = change(4, 20, 1, "account", parent_node_id=11)
     assert paths_after(moved) == [("c2", None), ("c3", "c4")]
     assert paths_after(change(5, 11, 1, "national", change_type="delete")) == [("c2", None)]
+
+
+@pytest.mark.parametrize(
+    "job, table", [(state.start_state, state.STATE), (state.start_hierarchy, state.HIERARCHY)]
+)
+def test_what_a_batch_writes_follows_its_changes_not_the_state(deliver, warehouse, job, table):
+    def rows_written(*changes):
+        before = set(Path(warehouse.root).glob("*/load-*/*/*.parquet"))
+        deliver(job, *changes)
+        new = set(Path(warehouse.root).glob("*/load-*/*/*.parquet")) - before
+        return sum(pq.read_metadata(file).num_rows for file in new)
+
+    tree = [change(n, n, 1, "national") for n in range(640)]
+    tree += [change(n, n, 1, "account", parent_node_id=n % 640) for n in range(640, 6400)]
+    assert rows_written(*tree) >= 6400
+    stale, same = change(7000, 1, 0, "national"), change(7001, 2, 2, "national", lov_code="c2")
+    assert rows_written(*tree, stale, same) == 0
+    assert 0 < rows_written(change(7002, 645, 2, "account", parent_node_id=5)) < 6400 / 16
+    labels = {value for row in bag(warehouse.read(table)) for value in row}
+    assert {"c7002", "c646", "c1285"} < labels and "c645" not in labels
