@@ -95,8 +95,9 @@ def free_goods(src: Sources) -> DataFrame:
         having(slabs, "product_id"),
     )
     slab = ("group_id", "term_id", "group_code", "buy_qty", "get_qty")
+    pieces = total(F.expr("qty * conversion_qty"))
     reached = enrich(
-        per_key(lines.distinct(), [*order, "product_id"], pieces=total(F.expr("qty * conversion_qty"))),
+        per_key(lines.distinct(), [*order, "product_id"], pieces=pieces),
         required(enrich(_shop_targets(src), having(targets, _TARGET)), "retailer_id", *_TARGET),
         required(
             offers, ["product_id", *_TARGET], *slab,
@@ -122,8 +123,8 @@ def _shop_targets(src: Sources) -> DataFrame:
         "location": (places, "ancestor_id"),
     }
     return stacked(
-        shops.selectExpr("instance", "retailer_id", f"{by} AS target_id", f"'{kind}' AS target_kind")
-        for kind, (shops, by) in ways.items()
+        rows.selectExpr("instance", "retailer_id", f"{by} AS target_id", f"'{kind}' AS target_kind")
+        for kind, (rows, by) in ways.items()
     )
 
 

@@ -46,7 +46,7 @@ class DayRange:
         return (self.first or date.min) <= day <= (self.last or date.max) or day in self.further
 
     def between_midnights(self, column: str) -> Column:
-        """Whether a timestamp lies from the start of the first day through the start of the last."""
+        """Whether a timestamp lies from the start of the first day through that of the last."""
         inside = F.col(column) <= local_time(self.last)
         return inside & (F.col(column) >= local_time(self.first)) if self.first else inside
 

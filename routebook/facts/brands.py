@@ -20,5 +20,6 @@ def with_brand(src: Sources, *, active_only: bool) -> Lookup:
     if not src.masters:
         return lambda rows: rows.withColumns(dict.fromkeys(BRAND_COLUMNS, F.expr("string(NULL)")))
     skus = src.masters(product_master.name)
-    skus = per_key(active(skus) if active_only else skus, ["instance", "product_id", *BRAND_COLUMNS])
-    return optional(skus, "product_id", *BRAND_COLUMNS)
+    skus = active(skus) if active_only else skus
+    brands = per_key(skus, ["instance", "product_id", *BRAND_COLUMNS])
+    return optional(brands, "product_id", *BRAND_COLUMNS)

@@ -47,7 +47,7 @@ def late_days(
 
     Only facts loaded in slices count. A late child, such as an unload, counts on its parent's day.
     """
-    watched = [(fact, _caught_up(warehouse, fact, run).cutoff) for fact in facts if _is_sliced(fact)]
+    watched = [(f, _caught_up(warehouse, f, run).cutoff) for f in facts if _is_sliced(f)]
     if not watched:
         return {}
 
@@ -68,8 +68,8 @@ def late_days(
             changed.append(parents.select(F.inline(F.array(day_of(fact)))))
 
     # However many documents are late, the calendar bounds their distinct days.
-    past = stacked(changed).where(F.col("day") < run.business_day)
-    return {name: set(days) for name, days in past.groupBy("fact").agg(F.collect_set("day")).collect()}
+    past = stacked(changed).where(F.col("day") < run.business_day).groupBy("fact")
+    return {name: set(days) for name, days in past.agg(F.collect_set("day")).collect()}
 
 
 def note_load(warehouse: Warehouse, fact: Fact, run: RunDates, *, with_late: bool) -> None:

@@ -39,7 +39,7 @@ def location_levels(src: Sources, regions: Sequence[str]) -> dict[str, DataFrame
 
 
 def locations_above(src: Sources) -> DataFrame:
-    """Each ``location_id`` with itself and every location above it: ``ancestor_id``, ``distance``."""
+    """Each ``location_id`` with itself and each one above it: ``ancestor_id``, ``distance``."""
     nodes = src.list_rows("LOCATION").selectExpr(
         "lov_type AS tree", "instance", "lov_id AS node_id", "lov_parent_id AS parent_id"
     )

@@ -87,7 +87,7 @@ class Merge:
         side_by_side(warehouse.spark, [merge, set_aside])
 
     def _changes(self, table: Table, rows: DataFrame, parts: PartFilter, count: int) -> DataFrame:
-        """Of ``count`` rows, those that are new or differ from their match, with that one's part."""
+        """Of ``count`` rows, those that are new or differ from their match, with its part."""
         values = packed([name for name in rows.columns if name not in (*self.keys, *self.keep)])
         place = [*self.keys, F.expr(part_name(self.partition)).alias(OLD_PART)]
         kept = [F.col(name).alias(f"_old_{name}") for name in self.keep]

@@ -171,7 +171,8 @@ class Table:
             write_new(rows, path)
             return {load: NULL_PART}
 
-        rows, seen = rows.withColumn(_PART, F.expr(part_name(self.partition))), seen or Observation()
+        seen = seen or Observation()
+        rows = rows.withColumn(_PART, F.expr(part_name(self.partition)))
         if not one_part:
             # Rebalancing gathers each part into files of even size and splits a part that is huge.
             rows = rows.hint("rebalance", _PART)

@@ -13,7 +13,7 @@ PartByFolder = dict[str, str]
 
 @dataclass(frozen=True)
 class Version:
-    """A table at one moment: its ``folders``, each with the part it holds, and its named appends."""
+    """A table at one moment: its ``folders``, each with its part, and its named appends."""
 
     number: int
     schema: dict

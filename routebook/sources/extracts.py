@@ -67,7 +67,7 @@ class Sources:
         return Sources(self.spark, self.table, self._inspect, masters)
 
     def about(self, headers: DataFrame) -> Sources:
-        """These sources with ``lines_of`` the headers as their lines, found when first asked for."""
+        """These sources with ``lines_of`` the headers as their lines, found on first use."""
         return self._reading(
             lambda name: self.lines_of(headers) if name == "doc_lines" else self.table(name)
         )

@@ -2,7 +2,7 @@
 
 Each package keeps them in its ``sql`` folder, in DuckDB's dialect, over views named after the
 extracts. They say what a result is in the most direct way, with no regard for scale, and the
-tests hold the Spark jobs to them.
+tests hold the Spark jobs to them. No job reads them, so they are not part of a built package.
 """
 
 from __future__ import annotations

@@ -49,7 +49,7 @@ def read_feed(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -
 
 
 def follow(query: StreamingQuery) -> int:
-    """Wait for a job to end. Warn of each batch that dropped rows as late, and return their number."""
+    """Wait for a job to end. Warn of rows that were dropped as late, and return their number."""
     late, reported, ended = 0, -1, False
     while not ended:
         ended = query.awaitTermination(10)

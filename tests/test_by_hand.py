@@ -18,7 +18,7 @@ ROUTE = {"route_id": 1, "sales_center_id": 1, "route_code": "R", "active": True}
 def header(header_id, doc_type, **values):
     times = dict.fromkeys(("doc_date", "created_date", "loaded_at"), NOON)
     links = dict.fromkeys(("sales_center_id", "route_id", "retailer_id", "user_id"), 1)
-    return {"header_id": header_id, "doc_type": doc_type, "active": True, **times, **links, **values}
+    return {"header_id": header_id, "doc_type": doc_type, "active": True} | times | links | values
 
 
 def line(line_id, header_id, **values):
@@ -35,12 +35,12 @@ def link(mapping_id, map_type, **values):
 
 
 def term(term_id, term_type, group_id, **values):
-    group = {"group_id": group_id, "group_code": f"g{term_id}"}
-    return {"term_id": term_id, "term_type": term_type, "product_id": 1, "active": True} | group | values
+    group = {"group_id": group_id, "group_code": f"g{term_id}", "term_type": term_type}
+    return {"term_id": term_id, "product_id": 1, "active": True} | group | values
 
 
 def shop(retailer_id, **values):
-    return {"retailer_id": retailer_id, "retailer_code": f"s{retailer_id}", "active": True, **values}
+    return {"retailer_id": retailer_id, "retailer_code": f"s{retailer_id}", "active": True} | values
 
 
 TREE = [
@@ -72,7 +72,8 @@ def test_receipts_in_trays_and_pieces(extracts):
 
 def test_a_load_sent_twice_counts_twice_and_one_without_lines_stays(extracts):
     loads = [header(n, "LOAD", status="A", reference_no=f"L{n}") for n in (1, 1, 2)]
-    goods = [line(1, 1, uom_id=861, qty=3, line_value=10), line(2, 1, uom_id=9, qty=5, line_value=1)]
+    goods = [line(1, 1, uom_id=861, qty=3, line_value=10)]
+    goods += [line(2, 1, uom_id=9, qty=5, line_value=1)]
     units = [entry(861, "PRODUCT_UOM", lov_name="TRAY")]
     rows = vans.van_load_allocation.rows(
         extracts(doc_headers=loads, doc_lines=goods, list_values=units, products=TREE), RUN
@@ -87,7 +88,8 @@ def test_an_unload_counts_on_the_day_of_its_trip(extracts):
     trips = [header(1, "TRIP"), header(2, "TRIP", doc_date=at("2024-07-16"))]
     unloads = [header(3, "UNLOAD", parent_id=1, doc_date=None), header(4, "UNLOAD", parent_id=2)]
     goods = [line(1, 3, reason_id=0, qty=2), line(2, 3, reason_id=1035, qty=5), line(3, 4, qty=7)]
-    rows = vans.van_unload_by_reason.rows(extracts(doc_headers=trips + unloads, doc_lines=goods), RUN)
+    src = extracts(doc_headers=trips + unloads, doc_lines=goods)
+    rows = vans.van_unload_by_reason.rows(src, RUN)
     assert rows_of(rows, "business_date", "fresh_qty", "cold_qty") == [(RUN.business_day, 2, 5)]
 
 
@@ -100,7 +102,8 @@ def test_a_trip_shows_its_last_settlement_that_arrived_in_time(extracts):
         header(4, "STOCK_SETTLEMENT", parent_id=1, amount=4, loaded_at=too_late),
         header(5, "CASH_SETTLEMENT", parent_id=2, amount=50),
     ]
-    rows = settlements.trip_settlement_month.rows(extracts(doc_headers=headers, sales_centers=[CENTER]), RUN)
+    src = extracts(doc_headers=headers, sales_centers=[CENTER])
+    rows = settlements.trip_settlement_month.rows(src, RUN)
     assert rows_of(rows, "trip_no", "stock_variance", "cash_received") == [("T", 3, None)]
 
 
@@ -143,7 +146,8 @@ def test_facts_take_their_brand_from_the_published_master(extracts, warehouse):
     ).with_masters(warehouse.read)
     for fact in (sales.presale_order_upsert, stock.center_returns, stock.goods_receipt_trays):
         fact.load(src, warehouse, RUN)
-    assert rows_of(selling.brand_totals(warehouse).drop("instance", "business_date", "center_code")) == [
+    totals = selling.brand_totals(warehouse)
+    assert rows_of(totals.drop("instance", "business_date", "center_code")) == [
         ("center_returns", None, None, None, None, 1, 0, None),
         ("center_returns", "p6", "d6", "p5", "d5", 2, 3, None),
         ("goods_receipt_trays", "p6", "d6", "p5", "d5", 1, None, Decimal("0.5")),
@@ -200,7 +204,9 @@ def test_the_nearest_price_list_wins_and_everywhere_comes_last(extracts):
         for n, group, place in [(1, 1, 11), (2, 2, 11), (3, 1, 10), (9, 1, None), (8, 7, 12)]
     ]
     terms = [term(1, "PRICE", 1), term(3, "PRICE", 2), term(2, "PRICE", 2), term(4, "TAX", 7)]
-    src = extracts(retailers=shops, mappings=links, product_terms=terms, list_values=CHANNELS + PLACES)
+    src = extracts(
+        retailers=shops, mappings=links, product_terms=terms, list_values=CHANNELS + PLACES
+    )
     rows = pricing.retailer_price_list.rows(src, RUN)
     assert rows_of(rows, "retailer_id", "mapping_id", "group_code", "location_code") == [
         (1, None, None, None),
@@ -218,7 +224,10 @@ def test_the_highest_slab_reached_gives_the_free_goods(extracts):
     src = extracts(
         doc_headers=orders, doc_lines=goods, product_terms=slabs, list_values=PLACES,
         retailers=[shop(n, location_id=12) for n in (1, 2)],
-        mappings=[link(1, "APPLY", group_id=1, location_id=10), link(2, "APPLY", group_id=1, retailer_id=2)],
+        mappings=[
+            link(1, "APPLY", group_id=1, location_id=10),
+            link(2, "APPLY", group_id=1, retailer_id=2),
+        ],
     )
     rows = selling.free_goods(src)
     assert rows_of(rows, "header_id", "term_id", "pieces", "free_pieces") == [(1, 2, 48, 4)]

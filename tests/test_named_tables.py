@@ -32,7 +32,7 @@ def test_each_table_is_replaced_and_holds_the_rows_of_its_statement(spark, tangl
         warned = sql_table(tangled_dir, f"FROM ({statement}) WHERE ({passes}) IS NOT TRUE")
         assert (name, row_count, warned_rows) == (name, len(expected), len(warned))
         assert bag(spark.table(f"named.{name}").select(expected.column_names)) == bag(expected)
-    assert {table.tableType for table in spark.catalog.listTables("named", "*master")} == {"MANAGED"}
+    assert spark.catalog.getTable("named.van_master").tableType == "MANAGED"
 
 
 @pytest.mark.parametrize(

@@ -124,8 +124,8 @@ def test_chains_wait_across_restarts_until_their_hour_is_over(spark, inbox, deli
 
 
 def test_rows_that_are_dropped_as_late_are_reported(deliver, caplog):
-    one_per_level = [change(n, n, 0, level, parent_node_id=9) for n, level in enumerate(CHANNEL_LEVELS)]
-    assert follow(deliver(chains.start_chains, *one_per_level)) == 0
+    all_four = [change(n, n, 0, level, parent_node_id=9) for n, level in enumerate(CHANNEL_LEVELS)]
+    assert follow(deliver(chains.start_chains, *all_four)) == 0
     assert follow(deliver(chains.start_chains, change(8, 8, -9, "national"))) == 1
     assert "dropped 1 rows as too late" in caplog.text
 
