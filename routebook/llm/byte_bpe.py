@@ -90,7 +90,7 @@ class BytePairCodec(NamedTuple):
         return to_lists(tokens, bounds_of(sums(sizes[uses], bounds_of(list(map(len, found))))))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The bytes of each list of ids; null if the list is null or holds anything but known ids."""
+        """The bytes of each list of ids; null if it is null or holds anything but known ids."""
         known = pc.and_(pc.greater_equal(ids.values, 0), pc.less(ids.values, len(self.tokens)))
         tokens = self.tokens.take(pc.if_else(known, ids.values, None))
         joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens), b"")

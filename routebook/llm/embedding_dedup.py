@@ -47,7 +47,7 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing,
     and vectors of different lengths never link. Of several rows with one id the greatest usable
-    vector counts. Rows without an id are left out, other columns are ignored, and no rows give none.
+    vector counts. Rows without an id are left out, other columns are ignored, no rows give none.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")

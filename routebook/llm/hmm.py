@@ -73,7 +73,8 @@ class HiddenMarkov(NamedTuple):
         single = HiddenMarkov(self.table.astype(np.float32))
         for first in range(0, len(order), _RUNS_AT_ONCE):
             chosen = order[first : first + _RUNS_AT_ONCE]
-            single._count_runs(symbols, starts[chosen], lengths[chosen], numbers[chosen] == 0, counts)
+            opens = numbers[chosen] == 0
+            single._count_runs(symbols, starts[chosen], lengths[chosen], opens, counts)
         return counts
 
     def _forward(

@@ -18,7 +18,11 @@ from routebook.llm.batches import map_texts
 from routebook.llm.words import AT_PUNCTUATION
 
 # The phrases whose places are counted, with their labels.
-BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+BASE_PHRASES = {
+    "cc by": "cc-by",
+    "general public license": "gpl",
+    "all rights reserved": "reserved",
+}
 
 # Wordings of well-known licence notices, as lower-case words, with their labels.
 NOTICE_PHRASES = {

@@ -143,9 +143,8 @@ def intersection_sizes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _grouped(docs: DataFrame, method: MinMaxHash) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    sketches = staged(
-        map_texts(docs, method.sketch, "n_shingles long, digest binary, buckets array<long>", row_key())
-    )
+    schema = "n_shingles long, digest binary, buckets array<long>"
+    sketches = staged(map_texts(docs, method.sketch, schema, row_key()))
     documents = _with_representatives(sketches)
     distinct = documents.where("node = row_id AND n_shingles > 0").select(*ROW_KEY)
     members = _shared_buckets(sketches.join(distinct, ROW_KEY, "left_semi"))
@@ -203,7 +202,7 @@ def _without_loners(members: DataFrame, texts: DataFrame, method: MinMaxHash) ->
 
     crowded = broadcast_if_few(staged(crowd.select("node").distinct()))
     shingles = map_texts(texts.join(crowded, "node"), sets, "shingles array<long>", ["node"])
-    uses = shingles.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("hash"))
+    uses = shingles.selectExpr("node", "size(shingles) AS n", "explode(shingles) AS hash")
     owners = uses.groupBy("hash").agg(
         F.count("*").alias("uses"), F.min("node").alias("node"), F.min("n").alias("n")
     )
@@ -221,14 +220,11 @@ def _in_blocks(nodes: DataFrame, keys: list[str], method: MinMaxHash) -> DataFra
 
 
 def _merge_within_blocks(members: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataFrame:
-    """Each candidate with its ``anchor`` and the ``root`` of a class that links join for certain."""
+    """Each candidate with its ``anchor`` and the ``root`` of the class it is linked into."""
 
     def merge(blocks: DataFrame) -> DataFrame:
         filled = blocks.select("node", "block").join(texts.select("node", "text"), "node")
-        roots = filled.groupBy("block").applyInArrow(
-            lambda block: method.compare(block), "node long, root long"
-        )
-        return staged(blocks.drop("block").join(roots, "node"))
+        return staged(blocks.drop("block").join(_compared(filled, method), "node"))
 
     anchors = members.groupBy("node").agg(F.min("leader").alias("anchor"))
     nodes = staged(anchors.join(texts.select("node", "places"), "node"))
@@ -262,7 +258,11 @@ def _links_between_classes(
     meetings = visits.selectExpr(
         "node", "root", "least(block, host) AS low", "greatest(block, host) AS high"
     )
-    guests = meetings.distinct().join(texts, "node").selectExpr("low", "high", "root AS node", "text")
-    return guests.groupBy("low", "high").applyInArrow(
-        lambda block: method.compare(block), "node long, root long"
-    )
+    guests = meetings.distinct().join(texts, "node")
+    return _compared(guests.selectExpr("low", "high", "root AS node", "text"), method)
+
+
+def _compared(texts: DataFrame, method: MinMaxHash) -> DataFrame:
+    """``node`` and ``root`` from each block; the columns besides ``node`` and ``text`` name it."""
+    blocks = texts.groupBy(texts.drop("node", "text").columns)
+    return blocks.applyInArrow(lambda block: method.compare(block), "node long, root long")

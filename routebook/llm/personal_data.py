@@ -162,7 +162,7 @@ def _skip(text: str, at: int, allowed: frozenset[str]) -> int:
 def _groups(
     text: str, at: int, allowed: frozenset[str], separators: str
 ) -> Iterator[tuple[int, int]]:
-    """Start and end of each run of allowed characters, for as long as single separators join them."""
+    """Start and end of each run of allowed characters, while single separators join them."""
     while (end := _skip(text, at, allowed)) > at:
         yield at, end
         if end == len(text) or text[end] not in separators:

@@ -62,8 +62,8 @@ def classify_quality(
     is kept unless it is more likely bad than good, or more likely toxic than not.
 
     A null text is empty, and texts count whole, however long. A null host or path is one like any
-    other. Without labels nothing is known: all posteriors are one half, and that tie keeps. Null and
-    repeated ids pass through, other columns are ignored, and no rows give none.
+    other. Without labels nothing is known: all posteriors are one half, and that tie keeps. Null
+    and repeated ids pass through, other columns are ignored, and no rows give none.
     """
     return _posteriors(docs, labels, model).drop(*ROW_KEY)
 
@@ -77,8 +77,9 @@ def drop_low_quality(
 
 
 def site_posteriors(rows: DataFrame, base_rates: dict[str, float]) -> DataFrame:
-    """For each label, turn ``<label>_evidence`` into ``_text``, ``_host``, ``_path`` and the posterior.
+    """For each label, turn the column ``<label>_evidence`` into the posterior ``<label>``.
 
+    It comes with the rates by the text alone, the host and the path, as ``<label>_text`` and so on.
     ``rows`` are staged and name their groups in the never-null columns ``host`` and ``path``.
     """
     for label, rate in base_rates.items():
@@ -102,7 +103,8 @@ def site_posteriors(rows: DataFrame, base_rates: dict[str, float]) -> DataFrame:
         host = _shrunk("host", label, corpus, host_weight, without=own)
         path = _shrunk("path", label, host, path_weight, without=own)
         posterior = _logistic(F.col(f"{label}_evidence") + F.log(path / (1 - path)))
-        joined = joined.withColumns({f"{label}_host": host, f"{label}_path": path, label: posterior})
+        rates = {f"{label}_host": host, f"{label}_path": path, label: posterior}
+        joined = joined.withColumns(rates)
     return joined.drop(*groups.columns[2:])
 
 
@@ -113,7 +115,7 @@ def _posteriors(docs: DataFrame, labels: DataFrame, model: QualityModel) -> Data
         described = features(texts)
         return [classifier.evidence(*described) for classifier in classifiers]
 
-    sites = [F.xxhash64(F.expr(model.host)).alias("host"), F.xxhash64(F.expr(model.path)).alias("path")]
+    sites = [F.expr(f"xxhash64({model.host}) AS host"), F.expr(f"xxhash64({model.path}) AS path")]
     schema = ", ".join(f"{label}_evidence double" for label in LABELS)
     evidence = staged(map_texts(docs, weigh, schema, ["doc_id", *row_key(), *sites]))
     rates = {label: classifier.base_rate for label, classifier in zip(LABELS, classifiers)}

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from routebook.scratch import materialized
 from routebook.session import using_settings
 
+ROW_KEY = ["row_id", "row_hash"]
+
 # The most rows of a few numbers each that are sent to every executor: about 64 MB.
 BROADCAST_ROWS = 1_000_000
 
@@ -26,7 +28,7 @@ def staged(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Mark staged rows of fixed width for broadcast if a count allows it; else they are shuffled."""
+    """Mark staged rows of fixed width for broadcast if their count allows it."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
@@ -38,9 +40,6 @@ def row_key() -> list[Column]:
     ]
 
 
-ROW_KEY = ["row_id", "row_hash"]
-
-
 def filter_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join of documents with staged row keys; no column of ``docs`` is touched."""
     keys = broadcast_if_few(keys.select(F.struct(*ROW_KEY).alias("key")))

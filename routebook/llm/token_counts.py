@@ -51,7 +51,7 @@ class UnigramVocabulary(NamedTuple):
         return cls(edges, np.round(scores / _SCORE_STEP) * _SCORE_STEP, joinable)
 
     def count(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Bytes, pre-tokens and tokens of each text; one that is not empty gains a leading space."""
+        """Bytes, pre-tokens and tokens of each text; unless empty, it gains a leading space."""
         spaced = [b" " + text if text else b"" for text in texts]
         data, bounds = np.frombuffer(b"".join(spaced), np.uint8), bounds_of(list(map(len, spaced)))
         is_cut = np.ones(len(data) + 1, bool)
@@ -65,7 +65,7 @@ class UnigramVocabulary(NamedTuple):
         return np.array(list(map(len, texts))), np.diff(per_text), tokens
 
     def terminal_counts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The tokens in the best segmentation of each pre-token; a tie goes to the shorter last piece.
+        """The tokens in each pre-token's best segmentation; a tie goes to the shorter last piece.
 
         The trie of the pre-tokens is built one depth at a time. A node has one column for each
         piece that may still be under way there: its state in the vocabulary (0 once it has died),

@@ -14,7 +14,8 @@ def cosines(vectors):
 
 def clustered(rng, count, width):
     """Vectors whose cosines within a cluster scatter around 0.9."""
-    return rng.normal(size=(8, width))[rng.integers(8, size=count)] + rng.normal(0, 0.35, (count, width))
+    centres = rng.normal(size=(8, width))
+    return centres[rng.integers(8, size=count)] + rng.normal(0, 0.35, (count, width))
 
 
 @pytest.mark.parametrize("width", [3, 64, 1500])

@@ -68,7 +68,8 @@ def test_one_row_of_each_group_stays_with_its_columns(documents):
     docs = with_clashing_columns(documents([*rows, (4, None), (5, None)]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row[:2] for row in kept.collect()) == [(1, text), (3, other), (4, None), (5, None)]
+    stayed = sorted(row[:2] for row in kept.collect())
+    assert stayed == [(1, text), (3, other), (4, None), (5, None)]
 
 
 def test_no_rows(documents):

@@ -33,7 +33,8 @@ def decoded(encoded):
 
 def test_each_stage_takes_effect_and_clean_documents_come_through(spark, corpus):
     texts, item = [prose(n, 80 + n) for n in range(120)], prose(-1000, 25)
-    texts = [(t, t.upper().replace(" ", "!! "), f"blockhead {t}")[n % 3] for n, t in enumerate(texts)]
+    texts[1::3] = [text.upper().replace(" ", "!! ") for text in texts[1::3]]
+    texts[2::3] = [f"blockhead {text}" for text in texts[2::3]]
     labels = [(n, int(n % 3 != 1), int(n % 3 == 2)) for n in range(90)]
     private = prose(201, 150)
     texts += [texts[0], edited(texts[117], 0, 1), f"{prose(200, 90)} {item}", f"{private} a@b.es"]

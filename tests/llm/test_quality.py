@@ -68,7 +68,8 @@ def test_odd_rows_and_the_far_end_of_long_texts(spark, documents):
     bad = [(202, f"{long} blockhead"), (203, f"{long[:5000]} {junk(long)}"), (201, junk(long))]
     odd = [(300 + n, text) for n, text in enumerate(ODD_TEXTS)]
     docs = documents([*enumerate(texts), *good, *bad, *odd])
-    docs = with_clashing_columns(docs.withColumn("url", F.when(F.col("doc_id") > 9, "http://A.b/c")))
+    url = F.when(F.col("doc_id") > 9, "http://Site.test/news/1")
+    docs = with_clashing_columns(docs.withColumn("url", url))
     kept = drop_low_quality(docs, spark.createDataFrame(labels, LABELS), QualityModel.by_url())
     assert kept.columns == docs.columns
     stayed = [row[:2] for row in kept.where("nvl(doc_id, 0) < 300").collect()]

@@ -22,8 +22,9 @@ from tests.llm.support import ODD_TEXTS, by_id, prose, sha256, with_clashing_col
 def library_encoder(name):
     lines = map(bytes.split, tokenizer_file(name).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    return tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +97,7 @@ def test_sample_counts_equal_a_library_unigram_model(spark, sample_dir, sample_t
 
 
 def test_counts_of_odd_rows_and_long_texts(documents):
-    rows = [(0, None), (1, ""), (None, "é"), (2, "a" * 20_001), (3, "aa " * 10**5), (3, "aa " * 10**5)]
+    rows = [(0, None), (1, ""), (None, "é"), (2, "a" * 20_001), *[(3, "aa " * 10**5)] * 2]
     found = count_tokens(with_clashing_columns(documents(rows)), {b"a": -3, b"aa": -1, b" aa": -1})
     counts = [(row.doc_id, row.n_tokens) for row in found.collect()]
     assert counts == [(0, 0), (1, 0), (None, 3), (2, 10_001), (3, 100_001), (3, 100_001)]
