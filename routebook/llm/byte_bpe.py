@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _NO_PAIR = np.iinfo(np.int64).max
 _LEAVES_AT_ONCE = 2**16
+# Taller trees are too few in a batch for array operations to pay, and advance one at a time.
+_SHARED_HEIGHT = 12
 
 
 class BytePairCodec(NamedTuple):
@@ -78,9 +80,12 @@ class BytePairCodec(NamedTuple):
         ids[bounds[:-1]] = whole
         lengths = np.diff(bounds)
         heights = np.where(whole < 0, np.frexp(lengths)[1], 0)
-        for height in np.unique(heights[heights > 0]).tolist():
+        for long in np.flatnonzero(heights > _SHARED_HEIGHT):
+            places = slice(bounds[long], bounds[long + 1])
+            ids[places] = self._merge_one(data[places], int(heights[long]))
+        for height in range(1, _SHARED_HEIGHT + 1):
             alike = np.flatnonzero(heights == height)
-            for first in range(0, len(alike), step := max(1, _LEAVES_AT_ONCE >> height)):
+            for first in range(0, len(alike), step := _LEAVES_AT_ONCE >> height):
                 chosen = alike[first : first + step]
                 places = ranges(bounds[chosen], lengths[chosen])
                 ids[places] = self._merge_all(data[places], lengths[chosen], height)
@@ -96,8 +101,35 @@ class BytePairCodec(NamedTuple):
         joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
+    def _merge_one(self, data: np.ndarray, height: int) -> list[int]:
+        """Per byte of a pre-token shorter than ``2**height``: the token starting there, or -1."""
+        width, size = 2**height, len(self.tokens)
+        ranks = dict(zip(self.pairs.tolist(), self.merged.tolist()))
+        ids, tree = [*self.byte_ids[data].tolist(), -1], [_NO_PAIR] * (2 * width)
+        following, preceding = list(range(1, len(ids))), list(range(-1, len(data)))
+
+        def update(at: int) -> None:
+            right = ids[following[at]]
+            rank = ranks.get(ids[at] * size + right) if right >= 0 else None
+            node, value = width + at, _NO_PAIR if rank is None else rank * width + at
+            while node and tree[node] != value:
+                tree[node] = value
+                node, value = node // 2, min(value, tree[node ^ 1])
+
+        for position in range(len(data)):
+            update(position)
+        while tree[1] != _NO_PAIR:
+            rank, left = divmod(tree[1], width)
+            right = following[left]
+            ids[left], ids[right] = rank, -1
+            following[left] = following[right]
+            preceding[following[left]] = left
+            for position in (right, left, max(preceding[left], 0)):
+                update(position)
+        return ids[:-1]
+
     def _merge_all(self, data: np.ndarray, lengths: np.ndarray, height: int) -> np.ndarray:
-        """Per byte of pre-tokens shorter than ``2**height``: the token that starts there, or -1."""
+        """``_merge_one`` for many pre-tokens, each step making one merge in each of them."""
         width, count = 2**height, len(lengths)
         # Each pre-token has a row of ``width`` cells; the spare ones part it from the next.
         cells = ranges(width * np.arange(count), lengths)

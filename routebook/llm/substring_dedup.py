@@ -156,9 +156,12 @@ def _with_bytes(wanted: DataFrame, pieces: DataFrame) -> DataFrame:
     """The wanted fragments with their text; each piece is joined once, however many it has."""
     places = F.collect_list(F.struct("key", "hot", "start", "end")).alias("places")
     per_piece = wanted.groupBy(*_PIECE).agg(places).hint("shuffle_hash")
+    # The text is bound to a variable, or Spark would copy all of it for every fragment.
     cut = F.expr(
-        "transform(places, p -> struct(p.key, p.hot, p.start, p.end, "
-        "substring(text, p.start - origin + 1, p.end - p.start) AS text))"
+        """transform(array(text), whole -> transform(places, p -> struct(
+            p.key, p.hot, p.start, p.end,
+            substring(whole, p.start - origin + 1, p.end - p.start) AS text
+        )))[0]"""
     )
     return pieces.join(per_piece, _PIECE).select(*ROW_KEY, F.inline(cut))
 

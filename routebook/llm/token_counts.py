@@ -24,6 +24,8 @@ from routebook.llm.batches import MIB, map_texts
 FALLBACK_PENALTY = 10.0
 # Scores are rounded to multiples of this, so that their sums are exact and ties are real ties.
 _SCORE_STEP = 2.0**-20
+# Below this depth the trie is only a few single paths, which are followed one at a time.
+_SHARED_DEPTH = 512
 
 
 class UnigramVocabulary(NamedTuple):
@@ -76,7 +78,7 @@ class UnigramVocabulary(NamedTuple):
         walking, nodes = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
         states, counts = np.zeros((2, 1, 1), np.int32)
         scores = np.zeros((1, 1))
-        for depth in range(lengths.max(initial=0)):
+        for depth in range(min(lengths.max(initial=0), _SHARED_DEPTH)):
             steps = 256 * nodes + data[bounds[walking] + depth]
             steps, nodes = np.unique(steps, return_inverse=True)
             parents, byte = np.divmod(steps, 256)
@@ -96,8 +98,26 @@ class UnigramVocabulary(NamedTuple):
             states = np.column_stack([np.zeros_like(count), states[:, :width]])
             scores = np.column_stack([score, scores[:, :width]])
             counts = np.column_stack([count, counts[:, :width]])
+        for pretoken, node in zip(walking, nodes):
+            fresh, *older = zip(states[node].tolist(), scores[node].tolist(), counts[node].tolist())
+            rest = data[bounds[pretoken] + _SHARED_DEPTH : bounds[pretoken + 1]].tobytes()
+            totals[pretoken] = self._follow_path(rest, [fresh, *(way for way in older if way[0])])
         return totals
 
+    def _follow_path(self, rest: bytes, under_way: list[tuple[int, float, int]]) -> int:
+        """The count after ``rest``, from the state, score and count of each piece under way."""
+        leads_to = {edge: n + 1 for n, edge in enumerate(self.edges.tolist())}
+        piece_scores = self.scores.tolist()
+        for byte in rest:
+            under_way = [
+                (leads_to[edge], score, count)
+                for state, score, count in under_way
+                if (edge := 256 * state + byte) in leads_to
+            ]
+            state, score, count = max(under_way, key=lambda way: way[1] + piece_scores[way[0]])
+            under_way.insert(0, (0, score + piece_scores[state], count + 1))
+        return under_way[0][2]
+
 
 def read_pieces(path: str | Path) -> dict[bytes, float]:
     """The pieces of a SentencePiece model with their log probabilities, spaces as plain spaces.

@@ -38,6 +38,7 @@ def test_ids_equal_the_librarys_on_tangled_text(name):
     parts = [*"aaab  \n\t'sé1²٣漢😀\x00\x1c\x85\xa0́.=-", "'ll", "the", "ing", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(80))) for _ in range(3000)]
     texts += [unit * count for unit in ("a", "ab", " ", "=", "漢") for count in (*range(70), 3001)]
+    texts += ["".join(rng.choices("ACGTeht", k=count)) for count in (4095, 4096, 20_000)]
     own = BytePairCodec.from_file(tokenizer_file(name))
     ids = own.encode([text.encode() for text in texts])
     assert ids.to_pylist() == list(map(library_encoder(name), texts))
@@ -52,7 +53,7 @@ def test_the_sample_equals_the_library(spark, sample_dir, sample_texts):
 
 
 def test_odd_rows_and_long_texts_come_back_exactly(documents, codec):
-    rows = [*enumerate(ODD_TEXTS), (None, prose(1, 200_000)), (9, "z" * 20_000), (9, "z" * 20_000)]
+    rows = [*enumerate(ODD_TEXTS), (None, prose(1, 200_000)), *[(9, "z" * 200_000)] * 2]
     encoded = encode_texts(with_clashing_columns(documents(rows)), codec)
     decoded = [tuple(row) for row in decode_tokens(encoded, codec).collect()]
     assert decoded == [(n, (text or "").encode()) for n, text in rows]
@@ -88,6 +89,14 @@ def test_the_shared_trie_equals_a_plain_search_ties_included(pieces, texts):
     assert counts.tolist() == [plain_viterbi(text, pieces) for text in texts]
 
 
+def test_long_pre_tokens_equal_a_plain_search():
+    rng = random.Random(0)
+    pieces = {bytes(rng.choices(b"ab", k=rng.randint(1, 6))): -rng.randint(1, 6) for _ in range(40)}
+    texts = [bytes(rng.choices(b"ab", k=count)) for count in (*range(509, 520), 1200)]
+    *_, counts = UnigramVocabulary.of(pieces).count(texts)
+    assert counts.tolist() == [plain_viterbi(text, pieces) for text in texts]
+
+
 def test_sample_counts_equal_a_library_unigram_model(spark, sample_dir, sample_texts):
     pieces = read_pieces(tokenizer_file(PIECE_MODEL))
     special = [("<unk>", 0.0), *((f"<0x{byte:02X}>", 0.0) for byte in range(256))]
