@@ -55,10 +55,22 @@ def size_shuffles(spark: SparkSession, extract_bytes: int) -> None:
 
     A value that the session's owner has set is respected.
     """
-    needed = min(extract_bytes // FILE_BYTES_PER_PARTITION, MAX_PARTITIONS)
+    for name, value in shuffle_settings(spark, extract_bytes).items():
+        spark.conf.set(name, value)
+
+
+def shuffle_settings(
+    spark: SparkSession,
+    file_bytes: int,
+    bytes_per_partition: int = FILE_BYTES_PER_PARTITION,
+    most: int = MAX_PARTITIONS,
+) -> dict[str, str]:
+    """The setting that gives an input of that size more partitions, if it needs any."""
+    needed = min(file_bytes // bytes_per_partition, most)
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if needed > usual and extract_bytes < UNKNOWN_SIZE:
-        _set_default(spark, _INITIAL_PARTITIONS, str(needed))
+    if needed <= usual or file_bytes >= UNKNOWN_SIZE or spark.conf.get(_INITIAL_PARTITIONS, None):
+        return {}
+    return {_INITIAL_PARTITIONS: str(needed)}
 
 
 @contextmanager
