@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from routebook.llm.batches import map_texts
 from routebook.llm.classifier import features, fit_classifiers
 from routebook.llm.staging import ROW_KEY, broadcast_if_few, filter_rows, row_key, staged
+from routebook.operators.grouping import per_key
 
 LABELS = ("quality", "toxic")
 
@@ -87,8 +88,8 @@ def site_posteriors(rows: DataFrame, base_rates: dict[str, float]) -> DataFrame:
         rows = rows.withColumn(f"{label}_text", _logistic(alone))
     totals = [F.sum(f"{label}_text").alias(f"path_{label}") for label in base_rates]
     paths = staged(rows.groupBy("host", "path").agg(F.count("*").alias("path_n"), *totals))
-    totals = [F.sum(f"path_{name}").alias(f"host_{name}") for name in ("n", *base_rates)]
-    hosts = paths.groupBy("host").agg(*totals)
+    sums = {f"host_{name}": F.sum(f"path_{name}") for name in ("n", *base_rates)}
+    hosts = per_key(paths, ["host"], **sums)
     groups = staged(paths.join(hosts, "host"))
     joined = rows.join(broadcast_if_few(groups), ["host", "path"])
 

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import copy_context
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routebook.scratch import materialized
-from routebook.session import using_settings
+from routebook.operators.sizing import input_bytes
+from routebook.scratch import materialized, scratch_space
+from routebook.session import shuffle_settings, using_settings
 
 ROW_KEY = ["row_id", "row_hash"]
 
 # The most rows of a few numbers each that are sent to every executor: about 64 MB.
 BROADCAST_ROWS = 1_000_000
 
+# A step may shuffle several times what it reads, so a partition stands for only so much input.
+_FILE_BYTES_PER_PARTITION = 32 * 1024 * 1024
+_MAX_PARTITIONS = 2**18
+
 _WHILE_STAGING = {
     # Once a step is written nothing reads its shuffle files again, so their disk is given back.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -23,10 +31,19 @@ _WHILE_STAGING = {
 
 def staged(rows: DataFrame) -> DataFrame:
     """``rows`` written to the cluster's shared folder, where they outlive any executor."""
-    with using_settings(rows.sparkSession, _WHILE_STAGING):
+    spark = rows.sparkSession
+    sizes = shuffle_settings(spark, input_bytes(rows), _FILE_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    with using_settings(spark, _WHILE_STAGING | sizes):
         return materialized(rows)
 
 
+def staged_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and remove all that it staged on the way."""
+    outside = copy_context()
+    with scratch_space():
+        return outside.run(staged, build())
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark staged rows of fixed width for broadcast if their count allows it."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
