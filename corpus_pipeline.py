@@ -10,6 +10,7 @@ ones included. Texts count whole, a null text is treated as empty, and no rows g
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from routebook.llm.minhash_dedup import drop_near_duplicates
 from routebook.llm.personal_data import redact_personal_data
 from routebook.llm.quality import drop_low_quality
 from routebook.llm.queries import read_table
-from routebook.llm.staging import staged
+from routebook.llm.staging import staged_alone
 from routebook.llm.tokenizer_files import BYTE_RANKS, tokenizer_file
 from routebook.session import build_session
 
@@ -69,7 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        docs = staged_alone(partial(stage, spark, docs, sf_dir))
     return docs
 
 
