@@ -23,10 +23,13 @@ TARGETS = (
     "group_code", "center_code", "retailer_code", "channel_code", "location_code", "entry_code"
 )
 
+# Edits are few and go back years, so a part per day would be thousands of tiny files.
+BY_MONTH_OF_EDIT = "trunc(to_date(modified_date), 'month')"
+
 _MERGE = Merge(
     keys=("mapping_id", "modified_date", "instance"),
     rank=("source_id",),
-    partition="to_date(modified_date)",
+    partition=BY_MONTH_OF_EDIT,
     keep=("ingested_on",),
 )
 

@@ -86,7 +86,7 @@ def master_catalogs(src: Sources) -> list[Catalog]:
 
 def list_catalogs(src: Sources) -> list[Catalog]:
     """Plants, national accounts, zip locations and postal codes."""
-    paths = paths_down(lists.location_levels(src, AUDITED_REGIONS), complete=True)
+    paths = paths_down(lists.location_levels(src, AUDITED_REGIONS), required)
     zips = enrich(src.list_rows("LOCATION"), required(paths, {"lov_id": "zip_id"}))
     added_later = f"created_date >= timestamp_ntz '{POSTAL_CODES_SINCE}'"
     return [

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from routebook.audit.assignments import BY_MONTH_OF_EDIT
 from routebook.audit.catalogs import Catalog, all_catalogs
 from routebook.dates import DayRange, RunDates
 from routebook.functions.clock import minute_start
@@ -36,7 +37,7 @@ _MERGE = Merge(
     keys=("modified_date", "code", "module", "instance"),
     rank=("source_id",),
     winner=least_per_key,
-    partition="to_date(modified_date)",
+    partition=BY_MONTH_OF_EDIT,
     keep=("ingested_on", "ingested_at"),
 )
 

@@ -11,7 +11,7 @@ from routebook.codes import CHANNEL_LEVELS, COUNTRY, REGIONS
 from routebook.functions.clock import twelve_hour_text
 from routebook.masters.dataset import master
 from routebook.operators.expectations import not_null
-from routebook.operators.lookups import active
+from routebook.operators.lookups import active, required
 from routebook.operators.sizing import broadcast_if_small
 from routebook.operators.trees import closure, path_labels, paths_down
 from routebook.sources import Sources
@@ -23,7 +23,7 @@ def _channel_levels(src: Sources) -> dict[str, DataFrame]:
 
 def complete_channel_paths(src: Sources) -> DataFrame:
     """One row per format channel whose ancestors up to the national account are all active."""
-    return broadcast_if_small(paths_down(_channel_levels(src), complete=True))
+    return broadcast_if_small(paths_down(_channel_levels(src), required))
 
 
 def location_levels(src: Sources, regions: Sequence[str]) -> dict[str, DataFrame]:

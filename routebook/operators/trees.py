@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routebook.operators.lookups import enrich, optional, optional_many, required
+from routebook.operators.lookups import Lookup, enrich, optional, required
 from routebook.scratch import measured
 
 _LABELS = ("id", "code", "name")
 _NODE = ("tree", "instance", "node_id")
 
 
-def paths_down(levels: Mapping[str, DataFrame], *, complete: bool = False) -> DataFrame:
+def paths_down(
+    levels: Mapping[str, DataFrame], step: Callable[..., Lookup] = optional
+) -> DataFrame:
     """One row per path from the entries of the first level down through the others.
 
     Each level is a set of list entries and gives ``<level>_id``, ``<level>_code`` and
-    ``<level>_name``. A path that finds no child ends with nulls, unless only ``complete`` paths
-    are asked for.
+    ``<level>_name``. ``step`` is the lookup of the children. By default a path that finds none
+    ends with nulls; ``required`` keeps only complete paths, and ``optional_many`` is for trees
+    that grow without bound.
     """
     root = next(iter(levels))
-    step = required if complete else optional_many
     paths = levels[root].selectExpr("instance", *(f"lov_{p} AS {root}_{p}" for p in _LABELS))
     for parent, child in pairwise(levels):
         labels = {f"{child}_{part}": f"lov_{part}" for part in _LABELS}

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from routebook.codes import CHANNEL_LEVELS, NATIONAL
 from routebook.operators.grouping import packed
-from routebook.operators.lookups import enrich, having
+from routebook.operators.lookups import enrich, having, optional_many
 from routebook.operators.trees import path_labels, paths_down
 from routebook.scratch import measured
 from routebook.sinks import Table
@@ -121,7 +121,7 @@ def _rebuild_paths(paths: Table, before: DataFrame, revision: _Revision) -> None
     )
     levels = _levels(revision.applied_to(before))
     levels["national"] = enrich(levels["national"], having(accounts, {"lov_code": "national_code"}))
-    rebuilt = path_labels(paths_down(levels), levels)
+    rebuilt = path_labels(paths_down(levels, optional_many), levels)
     paths.create(rebuilt.schema)
     if seen["buckets"]:
         buckets = among(seen["buckets"])
