@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.llm.staging import staged
+from routebook.operators.grouping import per_key
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+    return per_key(edges, ["node"], lowest=F.min("parent"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

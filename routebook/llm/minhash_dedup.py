@@ -33,6 +33,7 @@ from routebook.llm.batches import map_texts, text_bytes
 from routebook.llm.components import connected_components, unite
 from routebook.llm.staging import ROW_KEY, broadcast_if_few, filter_rows, row_key, staged
 from routebook.llm.words import SHINGLE_WORDS, permutations, shingle_sets
+from routebook.operators.grouping import per_key
 
 # In a block, a document takes one place for each so many bytes, and at least one.
 _PLACE_BYTES = 4096
@@ -172,7 +173,7 @@ def _with_representatives(sketches: DataFrame) -> DataFrame:
         (F.count("*") > 1).alias("repeated"),
     )
     documents = chosen.select("row_id", "row.*", "repeated")
-    first = documents.where("n_shingles > 0").groupBy("digest").agg(F.min("row_id").alias("node"))
+    first = per_key(documents.where("n_shingles > 0"), ["digest"], node=F.min("row_id"))
     named = documents.join(first, "digest", "left").drop("digest")
     return staged(named.withColumn("node", F.coalesce("node", "row_id")))
 
@@ -183,7 +184,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min("node").alias("leader")
     )
-    return staged(entries.join(buckets.where("size > 1"), "bucket"))
+    return staged(entries.join(staged(buckets.where("size > 1")), "bucket"))
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataFrame:
@@ -214,8 +215,8 @@ def _without_loners(members: DataFrame, texts: DataFrame, method: MinMaxHash) ->
 
 def _in_blocks(nodes: DataFrame, keys: list[str], method: MinMaxHash) -> DataFrame:
     """Adds ``block``, which cuts each group of ``keys`` into ``parts`` of bounded size."""
-    parts = F.ceil(F.sum("places") / method.block_documents).alias("parts")
-    sized = nodes.join(nodes.groupBy(*keys).agg(parts), keys)
+    parts = F.ceil(F.sum("places") / method.block_documents)
+    sized = nodes.join(per_key(nodes, keys, parts=parts), keys)
     return sized.withColumn("block", F.xxhash64(*keys, F.pmod(F.xxhash64("node"), F.col("parts"))))
 
 
@@ -246,7 +247,7 @@ def _links_between_classes(
     """Links between roots, from every pair of bucket mates that is not yet in one class."""
     # The largest class of an anchor gets blocks of its own, which then need not meet each other.
     sizes = classes.groupBy("anchor", "root").count()
-    largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    largest = per_key(sizes, ["anchor"], largest=F.max(F.struct("count", "root"))["root"])
     sides = classes.join(largest, "anchor").withColumn("main", F.expr("root = largest"))
     placed = staged(_in_blocks(sides, ["anchor", "main"], method).select("node", "root", "block"))
 
