@@ -10,9 +10,9 @@ The pairs of a bucket are never listed, and none is skipped:
 1. Documents with equal sets are collapsed into one.
 2. A crowded bucket sheds the documents that have too much text of their own to resemble any other
    member. That dissolves the buckets which a common passage causes.
-3. Candidates are dealt into blocks of bounded size, by the smallest document they share a bucket
-   with. Each block is compared exactly and shrinks to one document per class, and again while that
-   helps. A huge group of near copies thus costs time in proportion to its size.
+3. Candidates are dealt into blocks of bounded size, by an anchor that they reach through their
+   buckets. Each block is compared exactly and shrinks to one document per class, and again while
+   that helps. A huge group of near copies thus costs time in proportion to its size.
 4. A document that still shares a bucket with another class visits the blocks that hold that class.
 """
 
@@ -220,6 +220,16 @@ def _in_blocks(nodes: DataFrame, keys: list[str], method: MinMaxHash) -> DataFra
     return sized.withColumn("block", F.xxhash64(*keys, F.pmod(F.xxhash64("node"), F.col("parts"))))
 
 
+def _anchors(members: DataFrame) -> DataFrame:
+    """For each candidate, the smallest bucket mate of its smallest bucket mate.
+
+    The second step brings the fringe of a group into the group's blocks, not into many tiny ones.
+    """
+    mates = per_key(members, ["node"], mate=F.min("leader"))
+    onward = mates.join(mates.selectExpr("node AS mate", "mate AS further"), "mate", "left")
+    return onward.select("node", F.coalesce("further", "mate").alias("anchor"))
+
+
 def _merge_within_blocks(members: DataFrame, texts: DataFrame, method: MinMaxHash) -> DataFrame:
     """Each candidate with its ``anchor`` and the ``root`` of the class it is linked into."""
 
@@ -227,8 +237,7 @@ def _merge_within_blocks(members: DataFrame, texts: DataFrame, method: MinMaxHas
         filled = blocks.select("node", "block").join(texts.select("node", "text"), "node")
         return staged(blocks.drop("block").join(_compared(filled, method), "node"))
 
-    anchors = members.groupBy("node").agg(F.min("leader").alias("anchor"))
-    nodes = staged(anchors.join(texts.select("node", "places"), "node"))
+    nodes = staged(_anchors(members).join(texts.select("node", "places"), "node"))
     classes = merged = merge(_in_blocks(nodes, ["anchor"], method))
     while True:
         split = merged.where("parts > 1")
@@ -251,11 +260,7 @@ def _links_between_classes(
     sides = classes.join(largest, "anchor").withColumn("main", F.expr("root = largest"))
     placed = staged(_in_blocks(sides, ["anchor", "main"], method).select("node", "root", "block"))
 
-    seats = members.select("bucket", "node").join(placed, "node")
-    hosts = seats.groupBy(F.col("bucket").alias("shared"), F.col("block").alias("host")).agg(
-        F.min("root").alias("lowest"), F.max("root").alias("highest")
-    )
-    visits = seats.join(hosts, F.expr("bucket = shared AND (root <> lowest OR root <> highest)"))
+    visits = _visits(members.select("bucket", "node").join(placed, "node"))
     meetings = visits.selectExpr(
         "node", "root", "least(block, host) AS low", "greatest(block, host) AS high"
     )
@@ -263,6 +268,24 @@ def _links_between_classes(
     return _compared(guests.selectExpr("low", "high", "root AS node", "text"), method)
 
 
+def _visits(seats: DataFrame) -> DataFrame:
+    """Each member of a bucket with every ``host`` block that has another class in that bucket."""
+    only_class = F.expr("if(min(root) = max(root), min(root), NULL) AS only_class")
+    hosts = staged(seats.groupBy("bucket", F.col("block").alias("host")).agg(only_class))
+    # A group fills a bucket in most bands, with the same hosts; such buckets are taken as one.
+    rosters = per_key(
+        hosts,
+        ["bucket"],
+        roster=F.bit_xor(F.xxhash64("host", "only_class")),
+        mixed=F.expr("any(only_class IS NULL) OR min(only_class) < max(only_class)"),
+    )
+    guests, hosts = (
+        rows.join(rosters.where("mixed"), "bucket").drop("bucket", "mixed").distinct()
+        for rows in (seats, hosts)
+    )
+    return guests.join(hosts, "roster").where("NOT root <=> only_class")
+
+
 def _compared(texts: DataFrame, method: MinMaxHash) -> DataFrame:
     """``node`` and ``root`` from each block; the columns besides ``node`` and ``text`` name it."""
     blocks = texts.groupBy(texts.drop("node", "text").columns)
