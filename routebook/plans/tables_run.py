@@ -20,7 +20,7 @@ from routebook.operators.grouping import stacked
 from routebook.parallel import DEFAULT_WIDTH, side_by_side
 from routebook.quality.publishing import RULE_COUNTS, publish
 from routebook.reports import report_frame
-from routebook.scratch import new_folder
+from routebook.scratch import temporary_folder
 from routebook.sinks import Schema
 from routebook.sources import Sources
 from routebook.trial import TRIAL_RUN, earlier_run, trial_sources
@@ -72,6 +72,6 @@ def run_tables(
 def named_tables_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trial run for two days in a row, into a new schema; see ``routebook.trial``."""
     src, schema = trial_sources(spark, source_dir), Schema(spark, f"trial_{uuid.uuid4().hex}")
-    spark.sql(f"CREATE SCHEMA {schema.name} LOCATION '{new_folder(spark, 'trial')}'")
+    spark.sql(f"CREATE SCHEMA {schema.name} LOCATION '{temporary_folder(spark, 'trial')}'")
     run_tables(src, schema, earlier_run(1))
     return run_tables(src, schema, TRIAL_RUN)

@@ -37,6 +37,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared one, which is removed when the application ends."""
+    folder = Folder(spark, new_folder(spark, purpose))
+    folder.file_system.mkdirs(folder.location)
+    folder.file_system.deleteOnExit(folder.location)
+    return folder.path
+
+
 @contextmanager
 def scratch_space() -> Iterator[None]:
     """Remove the intermediate results of a block when it ends; none may be read after that."""

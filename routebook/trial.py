@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from routebook.dates import RunDates
-from routebook.scratch import new_folder
+from routebook.scratch import temporary_folder
 from routebook.sinks import Warehouse
 from routebook.sources import Sources
 
@@ -31,4 +31,4 @@ def trial_sources(spark: SparkSession, source_dir: str) -> Sources:
 
 def open_trial(spark: SparkSession, source_dir: str) -> tuple[Sources, Warehouse]:
     """The extracts of ``source_dir`` and an empty warehouse in the shared scratch folder."""
-    return trial_sources(spark, source_dir), Warehouse(spark, new_folder(spark, "trial"))
+    return trial_sources(spark, source_dir), Warehouse(spark, temporary_folder(spark, "trial"))
