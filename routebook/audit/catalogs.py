@@ -226,6 +226,19 @@ def assignment_catalog(src: Sources) -> Catalog:
     return Catalog("Assignment", assignments(src), "mapping_id", "string(mapping_id)", described)
 
 
+def group_address_catalogs(src: Sources) -> list[Catalog]:
+    """Headings of groups and addresses of shops, whose edits touch no term and no retailer."""
+    addresses = enrich(
+        src.table("retailer_addresses"), optional(src.retailers, "retailer_id", "retailer_code")
+    )
+    heading = "concat_ws(' ', term_type, group_code, group_name)"
+    address = "concat_ws(' ', retailer_code, string(address_type), street, city, pin_code)"
+    return [
+        Catalog("GroupHeading", src.table("term_groups"), "group_id", "string(group_id)", heading),
+        Catalog("RetailerAddress", addresses, "address_id", "string(address_id)", address),
+    ]
+
+
 def core_catalogs(src: Sources) -> list[Catalog]:
     """The masters themselves, without the catalogues that only link them to each other."""
     groups = (master_catalogs, list_catalogs, term_catalogs, mapping_catalogs)

@@ -63,6 +63,11 @@ def audit_link_edits(spark: SparkSession, source_dir: str) -> DataFrame:
     return _merged(audited, spark, source_dir)
 
 
+def audit_group_address_edits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Who renamed or switched off a price list or promotion, and who changed a shop's address."""
+    return _merged(catalogs.group_address_catalogs, spark, source_dir)
+
+
 def assignment_edit_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Who changed or switched off where a group applies, a lead time or a plant supply."""
     src, warehouse = open_trial(spark, source_dir)

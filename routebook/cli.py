@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routebook.analytics.catalog import ANALYSES
 from routebook.archive.histories import ArchiveError, archive_all
+from routebook.audit import catalogs
 from routebook.audit.assignments import log_assignment_edits
 from routebook.audit.feed import audit_window, load_audit
 from routebook.codes import NATIONAL
@@ -99,7 +100,10 @@ def _assignments(spark: SparkSession, options: argparse.Namespace) -> None:
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the change audit from the business day, or from --since, through today."""
     src, warehouse, run = _setting(spark, options)
-    load_audit(src, warehouse, audit_window(run))
+    audited = catalogs.all_catalogs(src, run.today)
+    if options.details:
+        audited += [catalogs.assignment_catalog(src), *catalogs.group_address_catalogs(src)]
+    load_audit(src, warehouse, audit_window(run), audited)
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -201,7 +205,9 @@ def _parser() -> argparse.ArgumentParser:
     job(_tables, batch, target="[catalog.]schema")
     job(_publish, batch, shared).add_argument("names", nargs="+", choices=MASTERS, metavar="MASTER")
     job(_analyse, batch, shared).add_argument("names", nargs="+", choices=ANALYSES, metavar="NAME")
-    job(_audit, batch, shared)
+    job(_audit, batch, shared).add_argument(
+        "--details", action="store_true", help="also assignments, group headings and addresses"
+    )
     job(_assignments, batch, shared)
     job(_check, batch)
     job(_archive, shared).add_argument(

@@ -36,6 +36,9 @@ SCHEMAS = {
         {_ADDRESSES},
         contacts array<struct<first_name string, is_primary boolean, active boolean>>,
         {_EDIT_COLUMNS}""",
+    "retailer_addresses": f"""
+        address_id bigint, instance string, retailer_id bigint, address_type int, street string,
+        city string, pin_code string, {_EDIT_COLUMNS}""",
     "products": f"""
         product_id bigint, instance string, product_code string, full_description string,
         short_description string, bar_code string, product_level int,
@@ -83,6 +86,7 @@ SCHEMAS = {
         event_ms bigint, arrived_ms bigint""",
 }
 
-# The extracts that the two daily jobs read. The change feed belongs to the streaming jobs, and
-# the groups to the log of assignments.
-DAILY_EXTRACTS = tuple(name for name in SCHEMAS if name not in ("channel_changes", "term_groups"))
+# The two daily jobs read all extracts but these: the change feed belongs to the streaming jobs,
+# and groups and addresses to the audits of those records.
+_READ_ON_REQUEST = ("channel_changes", "term_groups", "retailer_addresses")
+DAILY_EXTRACTS = tuple(name for name in SCHEMAS if name not in _READ_ON_REQUEST)

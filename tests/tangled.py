@@ -72,7 +72,7 @@ def tangled_rows(seed):
     for table in rows.values():
         chance.shuffle(table)
     for instance in ("National", "Regional"):
-        _Instance(chance, instance, rows).groups()
+        _Instance(chance, instance, rows).groups_and_addresses()
     return rows
 
 
@@ -245,10 +245,12 @@ class _Instance:
                 **self.each(self.count, "sequence_no period_days pack_size"),
             )
 
-    def groups(self):
+    def groups_and_addresses(self):
         for _ in range(9):
             names = self.each(self.text, "group_code group_name")
             self.add("term_groups", "group_id", "group", term_type="PRICE", **names)
+            address = {"retailer_id": self.any_of(1, 2, 99), **self.address()}
+            self.add("retailer_addresses", "address_id", "address", **address)
 
     def documents(self):
         self.ids["TRIP"] = [1]
