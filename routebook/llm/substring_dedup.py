@@ -26,6 +26,7 @@ from routebook.llm.arrays import GOLDEN, from_binaries, mix, run_starts
 from routebook.llm.batches import MIB, slices, text_bytes
 from routebook.llm.bwt import repeated_runs
 from routebook.llm.staging import ROW_KEY, row_key, staged
+from routebook.operators.grouping import per_key
 
 # Windows are keyed this many at a time; the low bits of a gram's hash give way to its position.
 _WINDOWS_AT_ONCE = 2**16
@@ -33,11 +34,14 @@ _POSITION_MASK = np.uint64(2**24 - 1)
 
 # A piece is a stretch of a document that begins at byte ``origin``.
 _PIECE = [*ROW_KEY, "origin"]
+_FRAGMENTS = (
+    "row_id long, row_hash int, origin int, start int, end int, grams int, key long, digest long"
+)
 _SPANS = "row_id long, row_hash int, start int, end int"
 
 
 def remove_repeated_strings(
-    docs: DataFrame, min_length: int = 200, shard_bytes: int = MIB // 4, crowded_key: int = 4096
+    docs: DataFrame, min_length: int = 200, shard_bytes: int = MIB // 4, crowded_bytes: int = MIB
 ) -> DataFrame:
     """Cut out every byte covered by a string of ``min_length`` bytes that also starts elsewhere.
 
@@ -45,7 +49,7 @@ def remove_repeated_strings(
     maximal runs as ``start`` and exclusive ``end``) and ``kept`` (the other bytes). ``kept`` is
     binary, because a cut may fall inside a UTF-8 character. All occurrences go, the first too; they
     may overlap or lie in one document, but never cross documents. ``shard_bytes`` and
-    ``crowded_key`` bound the work of one transform and do not change the result.
+    ``crowded_bytes`` bound the work of one transform and do not change the result.
 
     A null text is empty, and texts count whole, however long. Ids may be null or repeated: every
     row is a document, so a repeated row repeats its text. Other columns are ignored, and no rows
@@ -55,7 +59,8 @@ def remove_repeated_strings(
         raise ValueError("min_length must lie between 1 byte and 1 MiB")
     texts = docs.select("doc_id", *row_key(), text_bytes())
     pieces = texts.select(*ROW_KEY, F.lit(0).alias("origin"), "text")
-    spans = _repeated_spans(pieces, math.ceil(min_length / 3), min_length, shard_bytes, crowded_key)
+    gram = math.ceil(min_length / 3)
+    spans = _repeated_spans(pieces, gram, min_length, shard_bytes, crowded_bytes)
     per_row = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     marked = texts.join(staged(per_row).hint("shuffle_hash"), ROW_KEY, "left")
     return marked.select("doc_id", "text", "spans.start", "spans.end").mapInArrow(
@@ -66,21 +71,20 @@ def remove_repeated_strings(
 
 
 def _repeated_spans(
-    pieces: DataFrame, gram: int, length: int, shard_bytes: int, crowded_key: float
+    pieces: DataFrame, gram: int, length: int, shard_bytes: int, crowded_bytes: float
 ) -> DataFrame:
     """Stretches, in bytes of their documents, that cover exactly the repeated windows."""
     shared = _fragments_with_shared_keys(pieces, gram, length)
-    place = [F.first(name).alias(name) for name in (*_PIECE, "start", "end")]
+    place = [F.first(name).alias(name) for name in (*_PIECE, "start", "end", "grams")]
     variants = staged(shared.groupBy("key", "digest").agg(F.count("*").alias("copies"), *place))
     copied = shared.join(variants.where("copies > 1"), ["key", "digest"], "left_semi")
     spans = copied.select(*ROW_KEY, "start", "end")
 
     # Copies are repeated as a whole; one of them stays as a witness for the other fragments.
-    keys = variants.groupBy("key").agg(F.count("*").alias("n"), F.min("copies").alias("fewest"))
-    undecided = keys.where("n > 1 AND fewest = 1")
-    wanted = variants.join(undecided.select("key", (F.col("n") > crowded_key).alias("hot")), "key")
-    fragments = staged(_with_bytes(wanted, pieces))
     weight = F.sum(F.col("end") - F.col("start"))
+    undecided = F.expr("sum(grams) > 1 AND min(copies) = 1")
+    keys = per_key(variants, ["key"], undecided=undecided, hot=weight > crowded_bytes)
+    fragments = staged(_with_bytes(variants.join(keys.where("undecided"), "key"), pieces))
     sizes = dict(fragments.groupBy("hot").agg(weight).collect())
 
     if False in sizes:
@@ -101,7 +105,7 @@ def _fragments_with_shared_keys(pieces: DataFrame, gram: int, length: int) -> Da
             found = list(_fragments(data, bounds, gram, length, powers))
             if not found:
                 continue
-            owners, starts, ends, keys = (np.concatenate(part) for part in zip(*found))
+            owners, starts, ends, keys, grams = (np.concatenate(part) for part in zip(*found))
             view, digest = memoryview(data), xxhash.xxh3_64_intdigest
             digests = [digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
             shift = batch["origin"].to_numpy()[owners] - bounds[owners]
@@ -110,23 +114,26 @@ def _fragments_with_shared_keys(pieces: DataFrame, gram: int, length: int) -> Da
                 | {
                     "start": (starts + shift).astype(np.int32),
                     "end": (ends + shift).astype(np.int32),
+                    "grams": grams.astype(np.int32),
                     "key": keys.view(np.int64),
                     "digest": np.array(digests, np.uint64).view(np.int64),
                 }
             )
 
-    schema = "row_id long, row_hash int, origin int, start int, end int, key long, digest long"
-    fragments = staged(pieces.mapInArrow(cut, schema))
-    repeated = staged(fragments.groupBy("key").count().where("count > 1").select("key"))
+    fragments = staged(pieces.mapInArrow(cut, _FRAGMENTS))
+    uses = fragments.groupBy("key").agg(F.sum("grams").alias("n"))
+    repeated = staged(uses.where("n > 1").select("key"))
     return staged(fragments.join(repeated.hint("shuffle_hash"), "key", "left_semi"))
 
 
 def _fragments(
     data: np.ndarray, bounds: np.ndarray, gram: int, length: int, powers: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """Text, start, end and key of each run of windows whose smallest gram is the very same one.
+    """Text, start, end and key of each run of windows with one key, and how many grams gave it.
 
-    Two equal windows have it at different places, so they never lie in one fragment.
+    Two equal windows have their smallest gram at different places, so a key needs two grams to
+    matter. Whole-window keys are the last resort; each keeps a fragment of its own, so that all
+    fragments of such a key are equal.
     """
     for first in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
         part = data[first : first + _WINDOWS_AT_ONCE + length - 1]
@@ -149,7 +156,10 @@ def _fragments(
         owners = np.searchsorted(bounds, starts, side="right") - 1
         whole = ends <= bounds[owners + 1]
         keys = mix(hashes[smallest[runs[whole]] & _POSITION_MASK])
-        yield owners[whole], starts[whole], ends[whole], keys
+        owners, starts, ends = owners[whole], starts[whole], ends[whole]
+        heads = np.flatnonzero(run_starts(keys) | run_starts(owners) | (gram == length))
+        grams = np.diff(heads, append=len(keys))
+        yield owners[heads], starts[heads], ends[heads + grams - 1], keys[heads], grams
 
 
 def _with_bytes(wanted: DataFrame, pieces: DataFrame) -> DataFrame:

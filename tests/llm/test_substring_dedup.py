@@ -68,7 +68,7 @@ def test_the_sample_equals_counting_all_windows(spark, sample_dir, sample_texts)
         assert tuple(found[n]) == (n, len(text), len(text) - len(kept), len(runs), sha256(kept))
 
 
-@pytest.mark.parametrize("settings", [{}, {"shard_bytes": 3000, "crowded_key": 3}])
+@pytest.mark.parametrize("settings", [{}, {"shard_bytes": 3000, "crowded_bytes": 900}])
 def test_edges_overlaps_common_passages_and_long_texts(documents, settings):
     passage, long, once = prose(1, 60), prose(2, 40_000), prose(3, 100)
     texts = [*ODD_TEXTS, "a" * 200, "b" * 201, "cd" * 5000, "é" * 150, f"{once}#{once}"]
@@ -83,7 +83,7 @@ def test_edges_overlaps_common_passages_and_long_texts(documents, settings):
 def test_texts_of_two_letters(documents, length):
     rng = random.Random(length)
     texts = ["".join(rng.choices("ab", k=rng.randrange(90))) for _ in range(60)] + ["z"]
-    assert_exact(documents(texts), texts, length, shard_bytes=500, crowded_key=20)
+    assert_exact(documents(texts), texts, length, shard_bytes=500, crowded_bytes=400)
 
 
 def test_null_and_repeated_ids(documents):
