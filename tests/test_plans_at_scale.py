@@ -1,19 +1,24 @@
 """The shape of the plans when nothing is small: what is pushed down, split or broadcast."""
 
+import json
+import os
+import subprocess
+import sys
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from routebook import RunDates, Sources, Warehouse
+from routebook import RunDates, Sources
 from routebook.facts import stock, visits
 from routebook.facts.catalog import FACTS
 from routebook.facts.documents import fetch_together
 from routebook.operators.documents import with_lines
 from routebook.operators.lookups import enrich, having, lacking, optional, optional_many
 from routebook.operators.sizing import SMALL_FILES
-from routebook.plans import run_facts
 from routebook.session import split_skewed_joins, using_settings
-from tests.support import AS_IF_HUGE, at, final_plan
+from tests.support import AS_IF_HUGE, at, final_plan, write_extracts
 
 RUN = RunDates.on(date(2024, 7, 18))
 
@@ -92,20 +97,39 @@ def test_facts_fetched_together_do_not_read_all_headers_again(spark, sample_dir)
         assert not [file for file in fetched.doc_headers.inputFiles() if "/doc_" in file]
 
 
-def rows_moved(spark, group):
-    """How many rows the jobs of a group have shuffled or written."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = map(context.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
-    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+def rows_moved(folder, facts):
+    """How many rows a daily run in a process of its own shuffles or writes, by its event log."""
+    settings = {
+        "spark.master": "local[2]",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": folder,
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+    }
+    submit = " ".join(f"--conf {name}={value}" for name, value in settings.items())
+    places = ["--source", folder, "--target", folder / "facts", "--today", str(RUN.today)]
+    subprocess.run(
+        [sys.executable, "-m", "routebook", "facts", *places, "--only", *facts],
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": f"{submit} pyspark-shell"},
+        cwd=Path(__file__).parents[1],
+        check=True,
+        capture_output=True,
+        timeout=600,
+    )
+    (log,) = folder.glob("local-*")
+    events = map(json.loads, log.read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    return shuffled + sum(task["Output Metrics"]["Records Written"] for task in tasks)
 
 
-def test_old_history_adds_nothing_to_what_a_daily_run_shuffles_or_writes(spark, extracts, tmp_path):
+def test_old_history_adds_nothing_to_what_a_daily_run_shuffles_or_writes(spark, tmp_path_factory):
     kinds = {"TRIP": None, "LOAD": 0, "UNLOAD": 0, "STOCK_SETTLEMENT": 0, "CASH_SETTLEMENT": 3}
     only = ["van_load_allocation", "van_unload_by_reason", "trip_payment_upsert"]
 
-    def moved(old_trips):
+    def history(old_trips):
         # The ids of the old trips lie between those of the due ones, so ranges cannot help.
         days = {0: "2024-07-17", 9999: "2024-07-17"} | dict.fromkeys(old_trips, "2023-01-05")
         headers = [
@@ -116,14 +140,14 @@ def test_old_history_adds_nothing_to_what_a_daily_run_shuffles_or_writes(spark,
             for n, (kind, parent) in enumerate(kinds.items())
         ]
         lines = [{"header_id": header["header_id"], "active": True} for header in headers]
-        src, group = extracts(doc_headers=headers, doc_lines=lines), f"history of {len(days)}"
-        spark.sparkContext.setJobGroup(group, group)
-        run_facts(src, Warehouse(spark, str(tmp_path / str(len(days)))), RUN, only=only, width=1)
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        return rows_moved(spark, group)
-
-    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert 0 < moved(range(1, 2000)) <= moved([]) + 20
+        folder = tmp_path_factory.mktemp("history")
+        write_extracts(folder, {"doc_headers": headers, "doc_lines": lines})
+        return folder
+
+    folders = [history([]), history(range(1, 2000))]
+    with ThreadPoolExecutor() as pool:
+        without, with_history = pool.map(rows_moved, folders, [only] * 2)
+    assert 0 < with_history <= without + 20
 
 
 def test_limits_are_read_in_the_units_of_spark(spark):
