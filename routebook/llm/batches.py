@@ -31,6 +31,9 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
         cuts = [*np.flatnonzero(run_starts(before // size)), len(batch)]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+        # Python workers outlive their tasks, and would hold on to the most that any has needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def map_texts(

@@ -3,8 +3,8 @@
 A leaf holds the rank of the pair that starts at its position, and every inner node the smallest
 below it, leftmost first, so the root names the next merge. A merge updates three leaves, its own
 and those of its live neighbours, along their paths to the root. A pre-token of n bytes thus takes
-n log n steps, however repetitive it is. The trees of all distinct pre-tokens of a batch advance
-together as rows of one array. Nothing is shuffled.
+n log n steps, however repetitive it is. A task remembers the pre-tokens it has seen, and the trees
+of the new ones in a batch advance together as rows of one array. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from routebook.llm.batches import MIB, map_texts
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# How much an encoder may remember of the pre-tokens it has merged before it starts afresh.
+_REMEMBERED_BYTES = 24 * MIB
 _NO_PAIR = np.iinfo(np.int64).max
 _LEAVES_AT_ONCE = 2**16
 # Taller trees are too few in a batch for array operations to pay, and advance one at a time.
@@ -67,19 +69,12 @@ class BytePairCodec(NamedTuple):
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls.of({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
-        """The ids of each text. A pre-token that is a token itself is not taken apart."""
-        split = regex.compile(self.pattern).findall
-        found = [pa.array(split(text.decode(errors="replace")), pa.string()) for text in texts]
-        pretokens = pa.concat_arrays(found).cast(pa.binary()).dictionary_encode()
-        data, bounds = from_binaries(pretokens.dictionary)
-        whole = pc.index_in(pretokens.dictionary, self.tokens).fill_null(-1).to_numpy()
-
-        # Each token of a distinct pre-token is noted at the position of its first byte.
-        ids = np.full(len(data), -1, np.int32)
-        ids[bounds[:-1]] = whole
-        lengths = np.diff(bounds)
-        heights = np.where(whole < 0, np.frexp(lengths)[1], 0)
+    def merge(self, pretokens: pa.Array) -> pa.ListArray:
+        """The ids that the bytes of each pre-token merge into."""
+        data, bounds = from_binaries(pretokens)
+        # Each token is noted at the position of its first byte.
+        ids, lengths = np.full(len(data), -1, np.int32), np.diff(bounds)
+        heights = np.frexp(lengths)[1]
         for long in np.flatnonzero(heights > _SHARED_HEIGHT):
             places = slice(bounds[long], bounds[long + 1])
             ids[places] = self._merge_one(data[places], int(heights[long]))
@@ -89,10 +84,7 @@ class BytePairCodec(NamedTuple):
                 chosen = alike[first : first + step]
                 places = ranges(bounds[chosen], lengths[chosen])
                 ids[places] = self._merge_all(data[places], lengths[chosen], height)
-
-        uses, sizes = pretokens.indices.to_numpy(), sums(ids >= 0, bounds)
-        tokens = to_lists(ids[ids >= 0], bounds_of(sizes)).take(uses).flatten()
-        return to_lists(tokens, bounds_of(sums(sizes[uses], bounds_of(list(map(len, found))))))
+        return to_lists(ids[ids >= 0], bounds_of(sums(ids >= 0, bounds)))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if it is null or holds anything but known ids."""
@@ -174,6 +166,38 @@ class BytePairCodec(NamedTuple):
         return ids[cells]
 
 
+class Encoder:
+    """Encodes batch after batch. A pre-token that is a token itself is not taken apart."""
+
+    def __init__(self, codec: BytePairCodec) -> None:
+        self.codec = codec
+        self._start_afresh()
+
+    def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
+        """The ids of each text."""
+        split = regex.compile(self.codec.pattern).findall
+        found = [pa.array(split(text.decode(errors="replace")), pa.string()) for text in texts]
+        pretokens = pa.concat_arrays(found).cast(pa.binary()).dictionary_encode()
+        ids = self._ids_of(pretokens.dictionary).take(pretokens.indices)
+        return to_lists(ids.values, ids.offsets.to_numpy()[bounds_of(list(map(len, found)))])
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        if self._known.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._start_afresh()
+        wanted = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._ids = pa.concat_arrays([self._ids, self.codec.merge(new)])
+        return self._ids.take(places)
+
+    def _start_afresh(self) -> None:
+        numbers = np.arange(len(self.codec.tokens) + 1, dtype=np.int32)
+        self._known, self._ids = self.codec.tokens, to_lists(numbers[:-1], numbers)
+
+
 def encode_texts(docs: DataFrame, codec: BytePairCodec, round_trip: bool = False) -> DataFrame:
     """One row per row (``doc_id``, ``text``) with its ``token_ids``, without special tokens.
 
@@ -184,14 +208,16 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, round_trip: bool = False
     rows give none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(codec))
+    encoder = None
 
     def encode(texts: Sequence[bytes]) -> list[pa.Array]:
-        own = BytePairCodec(*shared.value)
-        ids = own.encode(texts)
-        return [ids, own.decode(ids)] if round_trip else [ids]
+        nonlocal encoder
+        encoder = encoder or Encoder(BytePairCodec(*shared.value))
+        ids = encoder.encode(texts)
+        return [ids, encoder.codec.decode(ids)] if round_trip else [ids]
 
     schema = "token_ids array<int>" + (", decoded binary" if round_trip else "")
-    return map_texts(docs, encode, schema, size=4 * MIB)
+    return map_texts(docs, encode, schema, size=2 * MIB)
 
 
 def decode_tokens(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:

@@ -7,7 +7,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers.models import Unigram
 
-from routebook.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, decode_tokens, encode_texts
+from routebook.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    BytePairCodec,
+    Encoder,
+    decode_tokens,
+    encode_texts,
+)
 from routebook.llm.queries import byte_bpe_round_trip, token_counts
 from routebook.llm.token_counts import (
     FALLBACK_PENALTY,
@@ -33,16 +39,19 @@ def codec():
 
 
 @pytest.mark.parametrize("name", [BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
-def test_ids_equal_the_librarys_on_tangled_text(name):
+@pytest.mark.parametrize("remembered", [0, 2**30])
+def test_ids_equal_the_librarys_on_tangled_text(monkeypatch, name, remembered):
+    monkeypatch.setattr("routebook.llm.byte_bpe._REMEMBERED_BYTES", remembered)
     rng = random.Random(0)
     parts = [*"aaab  \n\t'sé1²٣漢😀\x00\x1c\x85\xa0́.=-", "'ll", "the", "ing", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(80))) for _ in range(3000)]
     texts += [unit * count for unit in ("a", "ab", " ", "=", "漢") for count in (*range(70), 3001)]
     texts += ["".join(rng.choices("ACGTeht", k=count)) for count in (4095, 4096, 20_000)]
-    own = BytePairCodec.from_file(tokenizer_file(name))
+    own = Encoder(BytePairCodec.from_file(tokenizer_file(name)))
+    own.encode([text.encode() for text in texts[:1000]])
     ids = own.encode([text.encode() for text in texts])
     assert ids.to_pylist() == list(map(library_encoder(name), texts))
-    assert own.decode(ids).to_pylist() == [text.encode() for text in texts]
+    assert own.codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
 def test_the_sample_equals_the_library(spark, sample_dir, sample_texts):
