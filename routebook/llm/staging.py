@@ -15,7 +15,7 @@ from routebook.session import shuffle_settings, using_settings
 ROW_KEY = ["row_id", "row_hash"]
 
 # The most rows of a few numbers each that are sent to every executor: about 64 MB.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 400_000
 
 # A step may shuffle several times what it reads, so a partition stands for only so much input.
 _FILE_BYTES_PER_PARTITION = 32 * 1024 * 1024
