@@ -8,7 +8,7 @@ windows with one key. All occurrences of a string then meet in the shard of its
 Only places and hashes are shuffled at first. A fragment whose key occurs once cannot repeat, and
 equal fragments are collapsed into one, so only the rest is fetched and transformed. A key with too
 many different fragments, as at the edge of a very common passage, is split by running the same
-steps again with the whole window as the gram.
+steps again on them with longer grams, in the end with the whole window.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from routebook.operators.grouping import per_key
 # Windows are keyed this many at a time; the low bits of a gram's hash give way to its position.
 _WINDOWS_AT_ONCE = 2**16
 _POSITION_MASK = np.uint64(2**24 - 1)
+# A crowded key's fragments are cut into about so many parts each.
+_FINER = 8
 
 # A piece is a stretch of a document that begins at byte ``origin``.
 _PIECE = [*ROW_KEY, "origin"]
@@ -71,7 +73,7 @@ def remove_repeated_strings(
 
 
 def _repeated_spans(
-    pieces: DataFrame, gram: int, length: int, shard_bytes: int, crowded_bytes: float
+    pieces: DataFrame, gram: int, length: int, shard_bytes: int, crowded_bytes: int
 ) -> DataFrame:
     """Stretches, in bytes of their documents, that cover exactly the repeated windows."""
     shared = _fragments_with_shared_keys(pieces, gram, length)
@@ -83,7 +85,8 @@ def _repeated_spans(
     # Copies are repeated as a whole; one of them stays as a witness for the other fragments.
     weight = F.sum(F.col("end") - F.col("start"))
     undecided = F.expr("sum(grams) > 1 AND min(copies) = 1")
-    keys = per_key(variants, ["key"], undecided=undecided, hot=weight > crowded_bytes)
+    can_split = F.lit(gram < length)
+    keys = per_key(variants, ["key"], undecided=undecided, hot=can_split & (weight > crowded_bytes))
     fragments = staged(_with_bytes(variants.join(keys.where("undecided"), "key"), pieces))
     sizes = dict(fragments.groupBy("hot").agg(weight).collect())
 
@@ -93,7 +96,8 @@ def _repeated_spans(
         spans = spans.union(shards.applyInArrow(lambda rows: _transform(rows, length), _SPANS))
     if True in sizes:
         hot = fragments.where("hot").select(*ROW_KEY, F.col("start").alias("origin"), "text")
-        spans = spans.union(_repeated_spans(hot, length, length, shard_bytes, math.inf))
+        longer = length - (length - gram) // _FINER
+        spans = spans.union(_repeated_spans(hot, longer, length, shard_bytes, crowded_bytes))
     return spans
 
 
