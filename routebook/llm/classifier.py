@@ -1,5 +1,8 @@
 """A logistic document classifier on surface statistics and on the terms that tell a label.
 
+A term is a word or a stem. A stem counts the more, the more different words of a text begin with
+it: one such word may be chance, but a whole family of them is a topic.
+
 It is fitted on a bounded sample of labelled documents. Spark counts the sample's terms and picks
 the telling ones; only a fixed number of features per sampled row reach the fit.
 """
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routebook.llm.arrays import (
+    bounds_of,
     distinct_within,
     owners_of,
     positions_in,
@@ -37,13 +41,23 @@ _BYTE_CLASSES = (
     string.punctuation.encode().translate(None, b".,!?"),
     bytes(range(128, 256)),
 )
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
+# These bits of a term's hash give way to those of its word, so that one sort counts its words.
+_WORD_BITS = np.uint64(2**16 - 1)
 # A term is telling if its G statistic is so high that chance gives it to one term in a million.
 _TELLING = 24.0
 _RIDGE = 0.1
 _NEWTON_STEPS = 40
 
 
+class Terms(NamedTuple):
+    """The distinct terms of some texts; a strength is 1 plus the log of the term's words."""
+
+    hashes: np.ndarray
+    strengths: np.ndarray
+    bounds: np.ndarray
+
+
 class Classifier(NamedTuple):
     """Weights of the surface statistics and of the sorted ``terms``.
 
@@ -57,17 +71,17 @@ class Classifier(NamedTuple):
     terms: np.ndarray
     term_weights: np.ndarray
 
-    def evidence(self, surface: np.ndarray, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def evidence(self, surface: np.ndarray, terms: Terms) -> np.ndarray:
         """The log likelihood ratio of the label for each text, from its ``features``."""
-        weights = np.append(self.term_weights, 0.0)[positions_in(self.terms, terms)]
-        return self.bias + surface @ self.surface_weights + sums(weights, bounds)
+        weights = np.append(self.term_weights, 0.0)[positions_in(self.terms, terms.hashes)]
+        by_terms = sums(weights * terms.strengths, terms.bounds)
+        return self.bias + surface @ self.surface_weights + by_terms
 
 
-def features(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A row of surface statistics per text, its distinct words and stems, and their bounds."""
+def features(texts: Sequence[bytes]) -> tuple[np.ndarray, Terms]:
+    """A row of surface statistics per text, and the terms of all texts."""
     words = split_words(texts, AT_PUNCTUATION)
-    terms = np.column_stack([words.hashes, words.stems(_STEM_BYTES)]).view(np.int64)
-    return _surface(texts, words), *distinct_within(terms.ravel(), 2 * words.bounds)
+    return _surface(texts, words), _terms(words)
 
 
 def fit_classifiers(
@@ -83,12 +97,11 @@ def fit_classifiers(
     chosen = staged(present.orderBy(F.xxhash64("doc_id")).limit(sample_rows))
 
     def describe(texts: Sequence[bytes]) -> list[pa.Array]:
-        surface, terms, bounds = features(texts)
-        rows = surface.shape[1] * np.arange(len(texts) + 1)
-        return [to_lists(surface.ravel(), rows), to_lists(terms, bounds)]
+        surface, (hashes, strengths, bounds) = features(texts)
+        return [_as_lists(surface), to_lists(hashes, bounds), to_lists(strengths, bounds)]
 
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    schema = "surface array<double>, terms array<long>"
+    schema = "surface array<double>, terms array<long>, strengths array<float>"
     sample = staged(map_texts(labelled, describe, schema, names))
     return [
         _fit(sample.withColumn("label", F.col(name)).dropna(subset="label"), sample_rows, max_terms)
@@ -110,6 +123,25 @@ def _surface(texts: Sequence[bytes], words: Words) -> np.ndarray:
     return np.column_stack([*shares, *np.sqrt(shares), np.log1p(word_length), np.log(n_words)])
 
 
+def _terms(words: Words) -> Terms:
+    stems = (np.where(words.lengths >= n, words.stems(n), words.hashes) for n in _STEM_BYTES)
+    uses = np.column_stack([words.hashes, *stems]) & ~_WORD_BITS
+    uses |= words.hashes[:, None] & _WORD_BITS
+    distinct, bounds = distinct_within(uses.ravel(), uses.shape[1] * words.bounds)
+    hashes = (distinct & ~_WORD_BITS).view(np.int64)
+    first = run_starts(hashes) | run_starts(owners_of(bounds))
+    n_words = np.diff(np.flatnonzero(first), append=len(hashes)).astype(np.float32)
+    return Terms(hashes[first], 1 + np.log(n_words), bounds_of(sums(first, bounds)))
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return to_lists(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
+
+
+def _as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+
+
 def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     """The terms whose presence is least independent of the label, by the G-test."""
     total, positive = sample.agg(F.count("*"), F.count_if("label")).first()
@@ -138,23 +170,36 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     return np.sort(np.array([row.term for row in best], np.int64))
 
 
+def _tabulated(sample: DataFrame, terms: np.ndarray) -> DataFrame:
+    """The sample with one strength for each of ``terms``, which is 0 where a text lacks it."""
+
+    def tabulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = positions_in(terms, batch["terms"].flatten().to_numpy())
+            used = np.flatnonzero(columns >= 0)
+            rows = batch["terms"].value_parent_indices().to_numpy()[used]
+            table = np.zeros((len(batch), len(terms)), np.float32)
+            table[rows, columns[used]] = batch["strengths"].flatten().to_numpy()[used]
+            yield batch.select(["label", "surface"]).append_column("strengths", _as_lists(table))
+
+    return sample.select("label", "surface", "terms", "strengths").mapInArrow(
+        tabulate, "label boolean, surface array<double>, strengths array<float>"
+    )
+
+
 def _fit(sample: DataFrame, sample_rows: int, max_terms: int) -> Classifier:
     terms = _telling_terms(sample, max_terms)
-    used = F.array_intersect("terms", F.lit(terms).cast("array<long>")).alias("terms")
-    rows = sample.select("label", "surface", used).limit(sample_rows).toArrow()
+    rows = _tabulated(sample, terms).limit(sample_rows).toArrow()
     labels = rows["label"].to_numpy().astype(float)
     base_rate = (labels.sum() + 0.5) / (len(labels) + 1)
     if len(np.unique(labels)) < 2:
         unused = np.zeros(features([b""])[0].shape[1])
         return Classifier(base_rate, 0.0, unused, terms, np.zeros(len(terms)))
 
-    surface = rows["surface"].combine_chunks().flatten().to_numpy().reshape(len(labels), -1)
+    surface, strengths = _as_matrix(rows["surface"]), _as_matrix(rows["strengths"])
     centre, spread = surface.mean(axis=0), surface.std(axis=0) + 0.05
-    design = np.zeros((len(labels), 1 + len(centre) + len(terms)), np.float32)
-    design[:, 0], design[:, 1 : 1 + len(centre)] = 1, (surface - centre) / spread
-    found = rows["terms"].combine_chunks()
-    columns = 1 + len(centre) + np.searchsorted(terms, found.flatten().to_numpy())
-    design[found.value_parent_indices().to_numpy(), columns] = 1
+    constant = np.ones((len(labels), 1))
+    design = np.hstack([constant, (surface - centre) / spread, strengths], dtype=np.float32)
 
     [bias], weights, term_weights = np.split(_ridge_logistic(design, labels), [1, 1 + len(centre)])
     bias -= weights @ (centre / spread) + np.log(base_rate / (1 - base_rate))

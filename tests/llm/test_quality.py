@@ -76,6 +76,18 @@ def test_odd_rows_and_the_far_end_of_long_texts(spark, documents):
     assert sorted(stayed, key=str) == sorted([*list(enumerate(texts))[::3], *good], key=str)
 
 
+def test_a_family_of_words_tells_more_than_one_of_them(spark, documents):
+    def text(n):
+        endings = prose(-n - 1, 4).split()
+        family = endings if n % 2 else endings[:1] * 4
+        return " ".join([prose(n, 200), *(f"grumbl{ending}" for ending in family), *"a" * (n % 13)])
+
+    labels = spark.createDataFrame([(n, 1, n % 2) for n in range(150)], LABELS)
+    texts = [prose(n, 204) if n % 4 == 0 else text(n) for n in range(200)]
+    found = by_id(classify_quality(with_sites(documents(texts)), labels))
+    assert [n for n in range(150, 200) if found[n].kept] == list(range(150, 200, 2))
+
+
 def test_without_labels_everything_stays(spark, documents):
     found = classify_quality(with_sites(documents(ODD_TEXTS)), spark.createDataFrame([], LABELS))
     assert [row[1:4] for row in found.collect()] == [(True, 0.5, 0.5)] * len(ODD_TEXTS)
