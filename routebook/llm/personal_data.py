@@ -1,8 +1,8 @@
 """Personal data in texts, found by anchor expansion.
 
-One Aho-Corasick pass finds the anchors: at-signs, plus signs, digits, schemes and cue words. From
-each anchor a small deterministic parser expands to the boundaries of its kind of value and
-validates it. A parser never goes back over what it has consumed, so the time is linear in the
+One Aho-Corasick pass finds the anchors: at-signs, plus signs, digits, colons, schemes and cue
+words. From each anchor a small deterministic parser expands to the boundaries of its kind of value
+and validates it. A parser never goes back over what it has consumed, so the time is linear in the
 text, whatever it holds. Neither finding nor redacting needs a shuffle.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import string
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
 import ahocorasick
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from routebook.llm.batches import MIB, map_texts, slices
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "login", "account", "tel", "secret")
+KINDS = (*BASE_KINDS, "login", "account", "tel", "secret", "address")
 
 _DIGITS = frozenset(string.digits)
 _CAPITALS_AND_DIGITS = _DIGITS | frozenset(string.ascii_uppercase)
@@ -30,6 +31,7 @@ _MAILBOX = _ALPHANUMERIC | frozenset("._%+-")
 _USER_INFO = _MAILBOX | frozenset("~!$&*=:")
 _DIALLED = _DIGITS | frozenset(" ().-")
 _SECRET = _ALPHANUMERIC | frozenset("_-+/=")
+_IPV6 = frozenset(string.hexdigits + ":")
 _PADDING = frozenset(" \t\"'")
 _AFTER_CUE = _PADDING | frozenset(":=#.")
 
@@ -61,7 +63,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Spans count code points and come in the order of ``KINDS``, then by start. Those of different
     kinds may overlap. A value that fails its check is left out. Beside the base kinds, ``login`` is
     the user part of a URL; ``account`` an IBAN, a social security number or a card number next to
-    other digits; ``tel`` a cued phone number or one next to other digits; ``secret`` a credential.
+    other digits; ``tel`` a cued phone number or one next to other digits; ``secret`` a credential;
+    ``address`` an IPv6 address. Cue words count in any mix of upper and lower case.
 
     A null text is empty, and texts count whole, however long. Null and repeated ids pass through,
     other columns are ignored, and no rows give none.
@@ -105,7 +108,7 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[Span]:
     """The personal data of one text."""
     consumed: dict[Callable, int] = defaultdict(int)
     spans: set[Span] = set()
-    for last, (length, parsers) in anchors.iter(text):
+    for last, (length, parsers) in anchors.iter(text.encode().lower().decode()):
         for parse in parsers:
             if last + 1 - length >= consumed[parse]:
                 anchor = Anchor(text, last + 1 - length, last + 1, consumed[parse])
@@ -125,23 +128,24 @@ def redact(text: str, spans: Iterable[Span]) -> str:
 
 
 def anchor_automaton() -> ahocorasick.Automaton:
-    """Finds each anchor, in lower, upper or title case, and names the parsers that start there."""
+    """Finds each anchor in a text with A-Z in lower case, and names the parsers to start there."""
     parsers_by_anchors = {
         ("@",): (_email,),
         ("+",): (_phone,),
         tuple(string.digits): (_ip_address, _card),
+        (":",): (_ipv6_address,),
         ("://",): (_login,),
         ("tel:", "phone:", "mobile:", "fax:"): (_cued_phone,),
         ("iban",): (_iban,),
         ("ssn", "social security number"): (_social_security_number,),
-        ("password", "passwd", "secret", "token", "api_key", "apikey"): (_assigned_secret,),
-        ("AKIA",): (_access_key,),
+        ("password", "passwd", "secret", "token"): (_assigned_secret,),
+        ("api_key", "api-key", "apikey"): (_assigned_secret,),
+        ("akia",): (_access_key,),
     }
     automaton = ahocorasick.Automaton()
     for anchors, parsers in parsers_by_anchors.items():
         for anchor in anchors:
-            for spelling in {anchor, anchor.upper(), anchor.title()}:
-                automaton.add_word(spelling, (len(anchor), parsers))
+            automaton.add_word(anchor, (len(anchor), parsers))
     automaton.make_automaton()
     return automaton
 
@@ -189,6 +193,23 @@ def _ip_address(anchor: Anchor) -> Parsed:
     return parts[-1][1], [Span("ip", anchor.start, parts[-1][1])] if valid else ()
 
 
+def _ipv6_address(anchor: Anchor) -> Parsed:
+    text, start, end = anchor.text, anchor.start, _skip(anchor.text, anchor.end, _IPV6)
+    while start > anchor.floor and text[start - 1] in _IPV6:
+        start -= 1
+    if not _starts_word(anchor._replace(start=start)):
+        start = anchor.end
+    value = text[start:end].removesuffix(":") if text[end - 2 : end] != "::" else text[start:end]
+    # Scoped names in source code and slices such as 1::2 are valid addresses too, but short ones.
+    if sum(map(str.isdigit, value)) < 6 or text[end : end + 1].isalnum():
+        return end, ()
+    try:
+        IPv6Address(value)
+    except AddressValueError:
+        return end, ()
+    return end, [Span("address", start, start + len(value))]
+
+
 def _card(anchor: Anchor) -> Parsed:
     def is_card(groups: Sequence[tuple[int, int]]) -> bool:
         digits = "".join(anchor.text[start:end] for start, end in groups)
