@@ -9,7 +9,7 @@ the node where a pre-token ends stores its number of tokens. Counting needs no s
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
@@ -27,6 +27,9 @@ _SCORE_STEP = 2.0**-20
 # Below this depth the trie is only a few single paths, which are followed one at a time.
 _SHARED_DEPTH = 512
 
+# The state of each piece that is under way, with the score and the count of the prefix before it.
+UnderWay = list[tuple[int, float, int]]
+
 
 class UnigramVocabulary(NamedTuple):
     """Pieces as a trie: ``edges[n]``, which is ``256 * state + byte``, leads to state ``n + 1``.
@@ -98,25 +101,32 @@ class UnigramVocabulary(NamedTuple):
             states = np.column_stack([np.zeros_like(count), states[:, :width]])
             scores = np.column_stack([score, scores[:, :width]])
             counts = np.column_stack([count, counts[:, :width]])
+        if not len(walking):
+            return totals
+        follow = self._path_follower()
         for pretoken, node in zip(walking, nodes):
             fresh, *older = zip(states[node].tolist(), scores[node].tolist(), counts[node].tolist())
             rest = data[bounds[pretoken] + _SHARED_DEPTH : bounds[pretoken + 1]].tobytes()
-            totals[pretoken] = self._follow_path(rest, [fresh, *(way for way in older if way[0])])
+            totals[pretoken] = follow(rest, [fresh, *(way for way in older if way[0])])
         return totals
 
-    def _follow_path(self, rest: bytes, under_way: list[tuple[int, float, int]]) -> int:
-        """The count after ``rest``, from the state, score and count of each piece under way."""
+    def _path_follower(self) -> Callable[[bytes, UnderWay], int]:
+        """A function that gives the count at the end of a single path, one byte at a time."""
         leads_to = {edge: n + 1 for n, edge in enumerate(self.edges.tolist())}
         piece_scores = self.scores.tolist()
-        for byte in rest:
-            under_way = [
-                (leads_to[edge], score, count)
-                for state, score, count in under_way
-                if (edge := 256 * state + byte) in leads_to
-            ]
-            state, score, count = max(under_way, key=lambda way: way[1] + piece_scores[way[0]])
-            under_way.insert(0, (0, score + piece_scores[state], count + 1))
-        return under_way[0][2]
+
+        def follow(rest: bytes, under_way: UnderWay) -> int:
+            for byte in rest:
+                under_way = [
+                    (leads_to[edge], score, count)
+                    for state, score, count in under_way
+                    if (edge := 256 * state + byte) in leads_to
+                ]
+                state, score, count = max(under_way, key=lambda way: way[1] + piece_scores[way[0]])
+                under_way.insert(0, (0, score + piece_scores[state], count + 1))
+            return under_way[0][2]
+
+        return follow
 
 
 def read_pieces(path: str | Path) -> dict[bytes, float]:
