@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from typing import Any
 
@@ -47,8 +48,27 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self.file_system.rename(draft, self._entry(name)):
+        claimed = self._claim(draft, self._entry(name))
+        self.file_system.delete(draft, False)
+        if not claimed:
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
+    def _claim(self, draft: Any, entry: Any) -> bool:
+        """Give the draft its name unless that is taken.
+
+        A local rename replaces its target, so two writers could both succeed. A hard link does
+        not, and is used wherever the local file system has them.
+        """
+        source, target = (self.file_system.makeQualified(path).toUri() for path in (draft, entry))
+        if target.getScheme() == "file":
+            try:
+                os.link(source.getPath(), target.getPath())
+                return True
+            except FileExistsError:
+                return False
+            except OSError:
+                pass
+        return not self.file_system.exists(entry) and self.file_system.rename(draft, entry)
+
     def _entry(self, name: str) -> Any:
         return self.location.suffix(f"/{name}")

@@ -1,5 +1,7 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
@@ -158,3 +160,22 @@ def test_a_second_writer_cannot_replace_a_version(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.create_text("1.json", "other")
     assert folder.names() == ["1.json"] and folder.read_text("1.json") == "día"
+
+
+def test_of_writers_that_race_for_a_version_exactly_one_wins(spark, tmp_path):
+    folder, writers, names = Folder(spark, str(tmp_path)), "abcdefgh", list(map(str, range(10, 40)))
+    together = Barrier(len(writers))
+
+    def wins(name, writer):
+        together.wait()
+        try:
+            folder.create_text(name, writer)
+        except FileExistsError:
+            return ""
+        return writer
+
+    with ThreadPoolExecutor(len(writers)) as pool:
+        for name in names:
+            winners = "".join(pool.map(wins, [name] * len(writers), writers))
+            assert winners == folder.read_text(name)
+    assert sorted(path.name for path in tmp_path.iterdir()) == names
