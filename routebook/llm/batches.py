@@ -24,9 +24,10 @@ def text_bytes() -> Column:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices that hold at most ``size`` bytes of ``column``, plus one row."""
+    """The same rows in slices of at most ``size`` bytes or items of ``column``, plus one row."""
     for batch in batches:
-        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        lengths = measure(batch[column]).fill_null(0).to_numpy()
         before = np.cumsum(lengths, dtype=np.int64) - lengths
         cuts = [*np.flatnonzero(run_starts(before // size)), len(batch)]
         for start, end in zip(cuts, cuts[1:]):

@@ -27,7 +27,7 @@ from routebook.llm.arrays import (
     sums,
     to_lists,
 )
-from routebook.llm.batches import map_texts
+from routebook.llm.batches import map_texts, slices
 from routebook.llm.staging import staged
 from routebook.llm.words import AT_PUNCTUATION, Words, shingles, split_words
 
@@ -46,6 +46,7 @@ _STEM_BYTES = (4, 6)
 _WORD_BITS = np.uint64(2**16 - 1)
 # A term is telling if its G statistic is so high that chance gives it to one term in a million.
 _TELLING = 24.0
+_TERMS_AT_ONCE = 2**19
 _RIDGE = 0.1
 _NEWTON_STEPS = 40
 
@@ -147,7 +148,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     total, positive = sample.agg(F.count("*"), F.count_if("label")).first()
 
     def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "terms", _TERMS_AT_ONCE):
             labels = batch["label"].take(batch["terms"].value_parent_indices()).cast(pa.int64())
             uses = pa.table({"term": batch["terms"].flatten(), "label": labels})
             counts = uses.group_by("term", use_threads=False).aggregate(
@@ -174,7 +175,7 @@ def _tabulated(sample: DataFrame, terms: np.ndarray) -> DataFrame:
     """The sample with one strength for each of ``terms``, which is 0 where a text lacks it."""
 
     def tabulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "terms", _TERMS_AT_ONCE):
             columns = positions_in(terms, batch["terms"].flatten().to_numpy())
             used = np.flatnonzero(columns >= 0)
             rows = batch["terms"].value_parent_indices().to_numpy()[used]
