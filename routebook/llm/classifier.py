@@ -4,7 +4,8 @@ A term is a word or a stem. A stem counts the more, the more different words of
 it: one such word may be chance, but a whole family of them is a topic.
 
 It is fitted on a bounded sample of labelled documents. Spark counts the sample's terms and picks
-the telling ones; only a fixed number of features per sampled row reach the fit.
+the telling ones; only a fixed number of features per sampled row reach the fit. That runs on an
+executor, and nothing but its weights is collected.
 """
 
 from __future__ import annotations
@@ -47,6 +48,7 @@ _WORD_BITS = np.uint64(2**16 - 1)
 # A term is telling if its G statistic is so high that chance gives it to one term in a million.
 _TELLING = 24.0
 _TERMS_AT_ONCE = 2**19
+_ROWS_AT_ONCE = 1024
 _RIDGE = 0.1
 _NEWTON_STEPS = 40
 
@@ -190,12 +192,35 @@ def _tabulated(sample: DataFrame, terms: np.ndarray) -> DataFrame:
 
 def _fit(sample: DataFrame, sample_rows: int, max_terms: int) -> Classifier:
     terms = _telling_terms(sample, max_terms)
-    rows = _tabulated(sample, terms).limit(sample_rows).toArrow()
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if filled := [batch for batch in batches if len(batch)]:
+            fitted = _fit_rows(pa.Table.from_batches(filled), terms)
+            yield pa.RecordBatch.from_pylist([fitted._asdict()])
+
+    rows = _tabulated(sample, terms).limit(sample_rows).coalesce(1)
+    schema = (
+        "base_rate double, bias double, surface_weights array<double>, terms array<long>, "
+        "term_weights array<double>"
+    )
+    found = rows.mapInArrow(fit, schema).collect()
+    if not found:
+        return _without_evidence(0.5, terms)
+    base_rate, bias, *arrays = found[0]
+    surface_weights, _, term_weights = map(np.array, arrays)
+    return Classifier(base_rate, bias, surface_weights, terms, term_weights)
+
+
+def _without_evidence(base_rate: float, terms: np.ndarray) -> Classifier:
+    unused = np.zeros(features([b""])[0].shape[1])
+    return Classifier(base_rate, 0.0, unused, terms, np.zeros(len(terms)))
+
+
+def _fit_rows(rows: pa.Table, terms: np.ndarray) -> Classifier:
     labels = rows["label"].to_numpy().astype(float)
     base_rate = (labels.sum() + 0.5) / (len(labels) + 1)
     if len(np.unique(labels)) < 2:
-        unused = np.zeros(features([b""])[0].shape[1])
-        return Classifier(base_rate, 0.0, unused, terms, np.zeros(len(terms)))
+        return _without_evidence(base_rate, terms)
 
     surface, strengths = _as_matrix(rows["surface"]), _as_matrix(rows["strengths"])
     centre, spread = surface.mean(axis=0), surface.std(axis=0) + 0.05
@@ -215,10 +240,12 @@ def _ridge_logistic(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
         return (np.logaddexp(0, odds) - labels * odds).sum() + _RIDGE * weights @ weights / 2
 
     weights = np.zeros(design.shape[1])
+    cuts = np.arange(_ROWS_AT_ONCE, len(design), _ROWS_AT_ONCE)
     for _ in range(_NEWTON_STEPS):
         chance = (1 + np.tanh(design @ weights.astype(np.float32) / 2)) / 2
         slope = (chance - labels).astype(np.float32) @ design + _RIDGE * weights
-        curvature = design.T @ (design * (chance * (1 - chance))[:, None])
+        variances = np.split((chance * (1 - chance))[:, None], cuts)
+        curvature = sum(part.T @ (part * v) for part, v in zip(np.split(design, cuts), variances))
         step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
         while np.abs(step).max() > 1e-3 and loss(weights - step) > loss(weights):
             step /= 2

@@ -1,10 +1,13 @@
 """The junk, the insult and the site names in this file are made up for the tests."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from routebook.llm.classifier import fit_classifiers
 from routebook.llm.quality import QualityModel, classify_quality, drop_low_quality, site_posteriors
 from routebook.llm.queries import read_table
 from tests.llm.support import ODD_TEXTS, by_id, prose, with_clashing_columns
@@ -88,6 +91,23 @@ def test_a_family_of_words_tells_more_than_one_of_them(spark, documents):
     assert [n for n in range(150, 200) if found[n].kept] == list(range(150, 200, 2))
 
 
+def test_the_labelled_sample_is_not_collected(spark):
+    def peak_bytes(size):
+        ids = spark.range(size, numPartitions=2).toDF("doc_id")
+        text = F.when(F.col("doc_id") % 2 == 0, prose(0, 30)).otherwise(prose(1, 30))
+        docs, labels = ids.withColumn("text", text), ids.selectExpr("*", "doc_id % 2 AS quality")
+        tracemalloc.start()
+        try:
+            (fitted,) = fit_classifiers(docs, labels, ["quality"], size, 64)
+            assert np.count_nonzero(fitted.term_weights) == 64
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    few = peak_bytes(100)
+    assert peak_bytes(10_000) < few + 2**21
+
+
 def test_without_labels_everything_stays(spark, documents):
     found = classify_quality(with_sites(documents(ODD_TEXTS)), spark.createDataFrame([], LABELS))
     assert [row[1:4] for row in found.collect()] == [(True, 0.5, 0.5)] * len(ODD_TEXTS)
