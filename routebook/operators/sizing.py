@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routebook.session import using_settings
+
 _UNITS = ("", "k", "m", "g", "t", "p")
 
 
@@ -31,6 +34,12 @@ SMALL_FILES = Limit("spark.routebook.smallFiles", "8m")
 # The most memory that counted keys may take if they are to be broadcast.
 BROADCAST_MEMORY = Limit("spark.routebook.broadcastMemory", "64m")
 
+# The most that Spark may broadcast of its own accord within a daily job.
+AUTO_BROADCAST = Limit("spark.routebook.autoBroadcast", "256k")
+
+_PLANNED_BROADCAST = Limit("spark.sql.autoBroadcastJoinThreshold", "10m")
+_ADAPTIVE_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 # What one hashed key takes in the table of a join.
 _KEY_BYTES = 32
 
@@ -52,6 +61,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if input_bytes(rows) < SMALL_FILES.bytes(rows.sparkSession) else rows
 
 
+def only_small_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Lower Spark's own broadcast thresholds to ``AUTO_BROADCAST`` for the length of a block.
+
+    Spark judges a table by a share of its compressed files, so half a million retailers pass for
+    small, and it collects them anew for each query that joins them. A job of dozens of queries
+    shuffles such tables instead. Lower thresholds and explicit broadcasts stay as they are.
+    """
+    planned = _PLANNED_BROADCAST.bytes(spark)
+    limits = (_PLANNED_BROADCAST, Limit(_ADAPTIVE_BROADCAST, str(planned)))
+    most = AUTO_BROADCAST.bytes(spark)
+    lowered = {limit.setting: str(min(limit.bytes(spark), most)) for limit in limits}
+    return using_settings(spark, lowered)
+
+
 def thinned_to_keys(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
     """Ahead of a join on the columns of ``keys``, drop the rows that cannot match, unshuffled.
 

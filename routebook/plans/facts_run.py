@@ -13,6 +13,7 @@ from routebook.facts.catalog import COPIES, FACTS
 from routebook.facts.dataset import Fact
 from routebook.facts.documents import fetch_together
 from routebook.facts.late_days import note_load, with_late_days
+from routebook.operators.sizing import only_small_broadcasts
 from routebook.parallel import DEFAULT_WIDTH, side_by_side
 from routebook.plans.progress import Progress
 from routebook.reports import report_frame, with_row_counts
@@ -57,7 +58,7 @@ def run_facts(
 
     progress = Progress(warehouse, "facts", run_id)
     pending = [fact for fact in facts if fact.name not in progress.finished]
-    with scratch_space():
+    with scratch_space(), only_small_broadcasts(src.spark):
         fetched = fetch_together(src, [(f.documents, runs[f.name]) for f in pending if f.documents])
 
         def load(fact: Fact) -> None:

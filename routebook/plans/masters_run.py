@@ -14,6 +14,7 @@ from routebook.audit.feed import audit_window, load_audit
 from routebook.dates import RunDates
 from routebook.masters.catalog import DAILY_MASTERS, LAYERS
 from routebook.masters.dataset import Master
+from routebook.operators.sizing import only_small_broadcasts
 from routebook.parallel import DEFAULT_WIDTH, side_by_side
 from routebook.plans.progress import Progress
 from routebook.quality.publishing import record_counts
@@ -63,13 +64,17 @@ def run_masters(
         for history in HISTORIES:
             history.create(warehouse)
 
+    def audit() -> None:
+        load_audit(src, warehouse, audit_window(run), run_id=run_id)
+
     progress = Progress(warehouse, "masters", run_id)
-    progress.step("layer_1", partial(publish_layer, 1))
-    progress.step("history_tables", create_histories)
-    progress.step("layer_2", partial(publish_layer, 2))
-    progress.step("archive", partial(archive_all, warehouse, run.business_day))
-    progress.step("layer_3", partial(publish_layer, 3))
-    progress.step("audit", partial(load_audit, src, warehouse, audit_window(run), run_id=run_id))
+    with only_small_broadcasts(src.spark):
+        progress.step("layer_1", partial(publish_layer, 1))
+        progress.step("history_tables", create_histories)
+        progress.step("layer_2", partial(publish_layer, 2))
+        progress.step("archive", partial(archive_all, warehouse, run.business_day))
+        progress.step("layer_3", partial(publish_layer, 3))
+        progress.step("audit", audit)
 
     published = [_Published(d.name, layer) for layer, datasets in LAYERS.items() for d in datasets]
     report = report_frame(src.spark, published).selectExpr("dataset", "int(layer) AS layer")

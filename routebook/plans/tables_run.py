@@ -17,6 +17,7 @@ from routebook.facts.dataset import RebuiltFact
 from routebook.masters.catalog import DAILY_MASTERS
 from routebook.operators.expectations import RuleCount, Rules, failed_rules
 from routebook.operators.grouping import stacked
+from routebook.operators.sizing import only_small_broadcasts
 from routebook.parallel import DEFAULT_WIDTH, side_by_side
 from routebook.quality.publishing import RULE_COUNTS, publish
 from routebook.reports import report_frame
@@ -55,7 +56,9 @@ def run_tables(
         rows, rules = datasets[named]
         return publish(schema, named.dataset, rows(src, run), rules)
 
-    counts = side_by_side(src.spark, [partial(replace_table, named) for named in datasets], width)
+    steps = [partial(replace_table, named) for named in datasets]
+    with only_small_broadcasts(src.spark):
+        counts = side_by_side(src.spark, steps, width)
     counted = report_frame(src.spark, list(chain(*counts))).withColumn("run_day", F.lit(run.today))
     schema.overwrite(RULE_COUNTS, counted.coalesce(1))
 

@@ -2,8 +2,10 @@
 
 import json
 import os
+import re
 import subprocess
 import sys
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -16,8 +18,10 @@ from routebook.facts.catalog import FACTS
 from routebook.facts.documents import fetch_together
 from routebook.operators.documents import with_lines
 from routebook.operators.lookups import enrich, having, lacking, optional, optional_many
-from routebook.operators.sizing import SMALL_FILES
+from routebook.operators.sizing import SMALL_FILES, only_small_broadcasts
+from routebook.plans import run_facts
 from routebook.session import split_skewed_joins, using_settings
+from routebook.sinks.table import Table
 from tests.support import AS_IF_HUGE, at, final_plan, write_extracts
 
 RUN = RunDates.on(date(2024, 7, 18))
@@ -78,6 +82,38 @@ def test_nothing_is_broadcast_beyond_its_size_check(spark, sample_dir):
     assert "Broadcast" not in final_plan(rows)
 
 
+def test_a_daily_run_broadcasts_centres_but_not_many_retailers(extracts, warehouse, monkeypatch):
+    shops = [
+        {"retailer_id": n, "retailer_code": uuid.uuid4().hex, "active": True} for n in range(60_000)
+    ]
+    payments = [
+        {"header_id": n, "doc_type": "SERVICE_PAYMENT", "doc_date": at("2024-07-17")}
+        | {"retailer_id": n, "sales_center_id": 1}
+        for n in range(100)
+    ]
+    src = extracts(retailers=shops, doc_headers=payments, sales_centers=[{"sales_center_id": 1}])
+    broadcast, replace_days = [], Table.replace_days
+
+    def watched(table, rows, days):
+        broadcast.extend(re.findall(r"BroadcastHashJoin \[(\w+)", final_plan(rows)))
+        replace_days(table, rows, days)
+
+    monkeypatch.setattr(Table, "replace_days", watched)
+    run_facts(src, warehouse, RUN, only=["service_payments"])
+    assert "sales_center_id" in broadcast and "retailer_id" not in broadcast
+    stored = [row.retailer_code for row in warehouse.read("service_payments").collect()]
+    assert sorted(stored) == sorted(shop["retailer_code"] for shop in shops[:100])
+
+
+@pytest.mark.parametrize("own, held", [("-1", "-1"), ("1k", "1024"), ("50MB", "262144")])
+def test_broadcast_thresholds_are_only_lowered_and_then_restored(spark, own, held):
+    names = [f"spark.sql.{kind}autoBroadcastJoinThreshold" for kind in ("", "adaptive.")]
+    with using_settings(spark, {names[0]: own}):
+        with only_small_broadcasts(spark):
+            assert [spark.conf.get(name) for name in names] == [held, held]
+        assert [spark.conf.get(name, None) for name in names] == [own, None]
+
+
 def test_the_ranges_of_a_kind_of_document_reach_the_scan_of_its_lines(spark, sample_dir):
     rows = stock.center_returns.rows(Sources.from_folder(spark, sample_dir), RUN)
     with using_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
