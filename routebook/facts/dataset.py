@@ -104,6 +104,10 @@ class RollingCopy:
     days: int
     write_mode: str = "overwrite"
 
+    @property
+    def documents(self) -> Documents | None:
+        return self.of.documents
+
     def rows(self, src: Sources, run: RunDates) -> DataFrame:
         """The same rows straight from the sources, since each run merges all of these days anew."""
         return self.of.merge.merged_alone(self.of.rows(src, run))

@@ -14,6 +14,7 @@ from routebook.functions.clock import local_time
 from routebook.operators.documents import belonging_to
 from routebook.operators.grouping import stacked
 from routebook.operators.lookups import enrich, having
+from routebook.operators.sizing import keys_fit
 from routebook.parallel import side_by_side
 from routebook.scratch import materialized
 from routebook.sources import Sources
@@ -29,7 +30,8 @@ class Documents:
     By default they are those of ``doc_types`` whose ``dated_by`` column falls on the days being
     loaded; ``due`` replaces that test. ``descendants`` names the kinds of document that hang
     below them, child first, which count whatever their own date. With ``before_cutoff``,
-    documents that arrived after the run was scheduled are left to the next run.
+    documents that arrived after the run was scheduled are left to the next run. If all that is
+    read of their lines is named as ``line_columns``, these may be fetched along with others'.
     """
 
     def __init__(
@@ -39,15 +41,20 @@ class Documents:
         due: Callable[[RunDates], Column] | None = None,
         descendants: Sequence[str] = (),
         before_cutoff: bool = False,
+        line_columns: Sequence[str] = (),
     ) -> None:
         self.doc_types, self.dated_by, self.descendants = doc_types, dated_by, descendants
         self._due = due or (lambda run: run.days.covers(dated_by))
-        self._before_cutoff = before_cutoff
+        self._before_cutoff, self.line_columns = before_cutoff, line_columns
 
     def condition(self, run: RunDates) -> Column:
         """Whether a header is due."""
         return F.col("doc_type").isin(*self.doc_types) & self._due(run) & self._arrived(run)
 
+    def candidates(self, run: RunDates) -> Column:
+        """Whether a header is due, or of a kind that may hang below one that is."""
+        return self.condition(run) | F.col("doc_type").isin(list(self.descendants))
+
     def generations(self, src: Sources, run: RunDates) -> list[DataFrame]:
         """The due headers, each with its ``business_date``, then each kind of their descendants."""
         due = src.doc_headers.where(self.condition(run))
@@ -62,6 +69,37 @@ class Documents:
         return F.col("loaded_at") < local_time(run.cutoff) if self._before_cutoff else F.lit(True)
 
 
+def fetch_candidates(
+    src: Sources, wanted: Iterable[Documents], run: RunDates
+) -> dict[Documents, Sources]:
+    """For each of ``wanted``, sources whose headers are a copy that a single scan made for all.
+
+    This is for lists that are rebuilt from months of documents. Most of their descendants are
+    wanted anyway, so all are copied, where ``fetch_together`` would scan again to pick some.
+    Those that name their ``line_columns`` share one scan of the lines as well.
+    """
+    wanted = list(wanted)
+    if not wanted:
+        return {}
+    kinds = sorted({kind for each in wanted for kind in (*each.doc_types, *each.descendants)})
+    any_candidate = reduce(or_, (each.candidates(run) for each in wanted))
+    copy = materialized(src.headers(*kinds).where(any_candidate), "doc_type")
+    src = src.replacing(doc_headers=copy)
+    lined = [each for each in wanted if each.line_columns]
+    return dict.fromkeys(wanted, src) | dict.fromkeys(lined, _fetch_lines(src, lined, run))
+
+
+def _fetch_lines(src: Sources, wanted: Sequence[Documents], run: RunDates) -> Sources:
+    """Lines are copied only for several readers, and only if they can be picked in the scan."""
+    if len(wanted) < 2:
+        return src
+    headers = src.doc_headers.where(reduce(or_, (each.candidates(run) for each in wanted)))
+    if not keys_fit(src.spark, headers.count()):
+        return src
+    columns = {"instance", "header_id"}.union(*(each.line_columns for each in wanted))
+    return src.replacing(doc_lines=materialized(src.lines_of(headers).select(sorted(columns))))
+
+
 def fetch_together(
     src: Sources, wanted: Iterable[tuple[Documents, RunDates]]
 ) -> dict[tuple[Documents, RunDates], Sources]:

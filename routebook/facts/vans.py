@@ -24,6 +24,8 @@ STATUS_CENTERS = "^02"
 PENDING_CENTERS = "^(02|012)"
 
 _LOAD_STATUS = "decode(status, 'A', 'Cargo Aceptado', 'I', 'Cargo pendiente', status)"
+_LOAD_AMOUNTS = ("qty", "unit_price", "line_value")
+_LOAD_LINE = ("product_id", "uom_id", *_LOAD_AMOUNTS)
 _ROUTE_OF_CENTER = ["route_id", "sales_center_id"]
 
 
@@ -126,13 +128,12 @@ def _supervised_lines(src: Sources, loads: DataFrame, center_pattern: str) -> Da
         ),
         optional(src.routes, _ROUTE_OF_CENTER, "route_code"),
     )
-    amounts = ("qty", "unit_price", "line_value")
     return enrich(
         loads.select(*heading, "header_id"),
-        with_lines(src.doc_lines, "product_id", "uom_id", *amounts, keep_empty=True),
+        with_lines(src.doc_lines, *_LOAD_LINE, keep_empty=True),
         optional(active(src.skus), "product_id", "product_code"),
         optional(src.entries("PRODUCT_UOM"), {"uom_id": "lov_id"}, unit_name="lov_name"),
-    ).select(*heading, "product_code", "unit_name", *amounts)
+    ).select(*heading, "product_code", "unit_name", *_LOAD_AMOUNTS)
 
 
 @slice_fact(Documents("LOAD", dated_by="submitted_date"))
@@ -150,7 +151,9 @@ def _pending_this_year(run: RunDates) -> Column:
     return F.expr("status = 'I'") & year_so_far.covers("submitted_date")
 
 
-@rebuilt_fact(Documents("LOAD", dated_by="submitted_date", due=_pending_this_year))
+@rebuilt_fact(
+    Documents("LOAD", dated_by="submitted_date", due=_pending_this_year, line_columns=_LOAD_LINE)
+)
 def pending_van_loads(src: Sources, loads: DataFrame) -> DataFrame:
     """All load lines of this year that are still pending, with whom to ask about them.
 

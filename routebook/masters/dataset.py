@@ -10,6 +10,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 
 from routebook.dates import RunDates
+from routebook.facts.documents import Documents
 from routebook.operators.expectations import RuleCount, Rules
 from routebook.parallel import side_by_side
 from routebook.quality.publishing import publish
@@ -33,6 +34,7 @@ class Master:
     combine: Combiner
     details: Sequence[str]
     order: Sequence[str]
+    documents: Documents | None
 
     def table_rows(self, src: Sources, run: RunDates, table: str) -> DataFrame:
         """What ``table`` would be replaced with."""
@@ -68,18 +70,22 @@ def master(
     combine: Combiner = lambda first, second: first.unionByName(second),
     details: Sequence[str] = (),
     order: Sequence[str] = (),
+    documents: Documents | None = None,
 ) -> Callable[[Builder], Master]:
     """Declare a master named after the decorated function, which takes the ``Sources``.
 
     A ``dated`` function also takes the ``RunDates``. A dataset stored in several ``tables``
     maps each table to a last argument of the function; ``combine`` puts them back together.
     ``details`` are descriptive columns that only the stored table has, and each of its files
-    ascends by the ``order`` columns.
+    ascends by the ``order`` columns. A function that reads no headers but those of its
+    ``documents`` may be given a copy of them in place of the whole extract.
     """
 
     def declare(build: Builder) -> Master:
         name = build.__name__
         stored_in = tables or {name: None}
-        return Master(name, build, rules or {}, dated, stored_in, combine, details, order)
+        return Master(
+            name, build, rules or {}, dated, stored_in, combine, details, order, documents
+        )
 
     return declare

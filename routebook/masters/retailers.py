@@ -83,7 +83,9 @@ def retailer_master(src: Sources) -> DataFrame:
         "created_date", "details",
     )
     shown = rows.drop("details").columns
-    return rows.groupBy(shown).agg(F.max("details").alias("details")).select(*shown, "details.*")
+    # This grouping sorts. Led by the code it does so quickly, and leaves the files in their order.
+    keys = ["retailer_code", *(name for name in shown if name != "retailer_code")]
+    return rows.groupBy(keys).agg(F.max("details").alias("details")).select(*shown, "details.*")
 
 
 @master(not_null("retailer_code", "center_code") | ACTIVE_ONLY, details=["active"])

@@ -18,6 +18,7 @@ from routebook.operators.lookups import (
     optional_many,
     required,
 )
+from routebook.scratch import materialized
 from routebook.sources import Sources
 
 # The legal entities whose delivery routes can serve a pre-sale route.
@@ -33,8 +34,8 @@ def operating_routes(src: Sources) -> DataFrame:
     )
 
 
-def _sellers(src: Sources, seller_type: int) -> DataFrame:
-    return active(src.app_users).where(f"user_type_id = {seller_type}")
+def _sellers(src: Sources, *seller_types: int) -> DataFrame:
+    return active(src.app_users).where(F.col("user_type_id").isin(*seller_types))
 
 
 @master(not_null("route_id"))
@@ -165,19 +166,19 @@ def presale_delivery_route_pairs(src: Sources) -> DataFrame:
 def presale_route_comparison(src: Sources) -> DataFrame:
     """For each retailer's pre-sale route, the delivery routes of each of two legal entities.
 
-    A row is a combination of sellers, so routes with several sellers repeat.
+    A row is a combination of sellers, so routes with several sellers repeat. The assignments of
+    sellers to shops are stored first, or Spark would join them anew for each of their five uses.
     """
-
-    def assignments(seller_type: int) -> DataFrame:
-        return enrich(
-            active(src.links("ROUTE_RETAILER")),
-            optional(src.sales_centers, "sales_center_id", "center_code", "legal_entity"),
-            required(_sellers(src, seller_type), "route_id"),
-            optional(active(src.routes), "route_id", "route_code"),
-            optional(src.retailers, "retailer_id", "retailer_code"),
-        ).select("instance", "retailer_code", "center_code", "route_code", "legal_entity")
-
-    deliveries = assignments(DELIVERY_SELLER)
+    shown = ("instance", "retailer_code", "center_code", "route_code", "legal_entity")
+    stops = enrich(
+        active(src.links("ROUTE_RETAILER")),
+        required(_sellers(src, PRESALE_SELLER, DELIVERY_SELLER), "route_id", "user_type_id"),
+        optional(active(src.routes), "route_id", "route_code"),
+        optional(src.retailers, "retailer_id", "retailer_code"),
+        optional(src.sales_centers, "sales_center_id", "center_code", "legal_entity"),
+    )
+    assignments = materialized(stops.select(*shown, "user_type_id"))
+    deliveries = assignments.where(f"user_type_id = {DELIVERY_SELLER}")
 
     def delivered_by(side: str, entity: int) -> Lookup:
         renamed = {f"{side}_{name}": name for name in ("center_code", "route_code")}
@@ -185,10 +186,9 @@ def presale_route_comparison(src: Sources) -> DataFrame:
         return optional_many(of_entity, "retailer_code", **renamed)
 
     return enrich(
-        assignments(PRESALE_SELLER),
+        assignments.where(f"user_type_id = {PRESALE_SELLER}"),
         delivered_by("first", FIRST_ENTITY),
         delivered_by("second", SECOND_ENTITY),
     ).select(
-        *deliveries.columns, "first_center_code", "first_route_code", "second_center_code",
-        "second_route_code",
+        *shown, "first_center_code", "first_route_code", "second_center_code", "second_route_code"
     )

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routebook.dates import RunDates
+from routebook.facts.documents import Documents
 from routebook.functions.text import person_name
 from routebook.masters.dataset import master
 from routebook.operators.documents import with_lines
-from routebook.operators.lookups import Lookup, active, enrich, optional, required
+from routebook.operators.lookups import Lookup, enrich, optional, required
 from routebook.sources import Sources
 
 OPEN_MONTHS = 6
@@ -17,22 +18,32 @@ OPEN_MONTHS = 6
 _CENTER = ("legal_entity_code", "center_code", "center_name")
 
 
-def _open(src: Sources, run: RunDates, doc_type: str) -> DataFrame:
+def _still_open(run: RunDates) -> Column:
     since = F.add_months(F.lit(run.today), -OPEN_MONTHS).cast("timestamp_ntz")
-    return active(src.headers(doc_type)).where(F.col("doc_date") >= since)
+    return F.col("active") & (F.col("doc_date") >= since)
 
 
-def _recent(src: Sources, run: RunDates, doc_type: str) -> DataFrame:
+_VOUCHERS = Documents("VOUCHER", due=_still_open)
+_EXPENSE_LINE = ("lov_id", "reason_id", "line_value", "note")
+_EXPENSES = Documents("EXPENSE", due=_still_open, line_columns=(*_EXPENSE_LINE, "line_status"))
+_TRAY_VOUCHERS = Documents("TRAY_VOUCHER", due=_still_open, line_columns=("header_id",))
+
+
+def _open(src: Sources, run: RunDates, documents: Documents) -> DataFrame:
+    return src.doc_headers.where(documents.condition(run))
+
+
+def _recent(src: Sources, run: RunDates, documents: Documents) -> DataFrame:
     """Active documents of the open months with their centre, user and creator."""
     return enrich(
-        _open(src, run, doc_type),
+        _open(src, run, documents),
         required(src.sales_centers, "sales_center_id", *_CENTER),
         optional(src.app_users, "user_id", "user_code", "employee_code", person_name=person_name()),
         optional(src.app_users, {"created_by": "user_id"}, creator_code="user_code"),
     )
 
 
-@master(dated=True)
+@master(dated=True, documents=_VOUCHERS)
 def employee_vouchers(src: Sources, run: RunDates) -> DataFrame:
     """Issued vouchers with the person charged, type, concept and creator.
 
@@ -45,7 +56,7 @@ def employee_vouchers(src: Sources, run: RunDates) -> DataFrame:
         return optional(src.entries(lov_type), {f"{role}_id": "lov_id"}, **labels)
 
     return enrich(
-        _recent(src, run, "VOUCHER").where("status = 'I'"),
+        _recent(src, run, _VOUCHERS).where("status = 'I'"),
         labelled("type", "VOUCHER_TYPE"),
         labelled("concept", "VOUCHER_CONCEPT"),
     ).selectExpr(
@@ -55,7 +66,7 @@ def employee_vouchers(src: Sources, run: RunDates) -> DataFrame:
     )
 
 
-@master(dated=True)
+@master(dated=True, documents=_EXPENSES)
 def expense_lines(src: Sources, run: RunDates) -> DataFrame:
     """Issued expense lines with type, subtype, user and creator.
 
@@ -64,12 +75,12 @@ def expense_lines(src: Sources, run: RunDates) -> DataFrame:
     """
     heading = (*_CENTER, "user_code", "doc_date", "reference_no")
     sub_types = src.entries("EXPENSE_SUB_TYPE")
-    issued = src.lines_of(_open(src, run, "EXPENSE")).where("line_status = 'I'")
+    issued = src.lines_of(_open(src, run, _EXPENSES)).where("line_status = 'I'")
     return enrich(
-        _recent(src, run, "EXPENSE").select(
+        _recent(src, run, _EXPENSES).select(
             "instance", "header_id", *heading, "amount", "creator_code"
         ),
-        with_lines(issued, "lov_id", "reason_id", "line_value", "note"),
+        with_lines(issued, *_EXPENSE_LINE),
         optional(src.entries("EXPENSE_TYPE"), "lov_id", expense_type="lov_code"),
         optional(sub_types, {"reason_id": "lov_id"}, expense_sub_type="lov_name"),
     ).select(
@@ -78,7 +89,7 @@ def expense_lines(src: Sources, run: RunDates) -> DataFrame:
     )
 
 
-@master({"valid_org": "legal_entity_code IS NOT NULL"}, dated=True)
+@master({"valid_org": "legal_entity_code IS NOT NULL"}, dated=True, documents=_TRAY_VOUCHERS)
 def tray_vouchers(src: Sources, run: RunDates) -> DataFrame:
     """Vouchers for trays charged to sellers; consumers count on one equal row per line.
 
@@ -89,6 +100,6 @@ def tray_vouchers(src: Sources, run: RunDates) -> DataFrame:
         "instance", *_CENTER, "user_code", "doc_date", "reference_no", "amount", "creator_code",
         "status",
     )
-    headers = _recent(src, run, "TRAY_VOUCHER").select(*voucher, "header_id")
-    lines = src.lines_of(_open(src, run, "TRAY_VOUCHER"))
+    headers = _recent(src, run, _TRAY_VOUCHERS).select(*voucher, "header_id")
+    lines = src.lines_of(_open(src, run, _TRAY_VOUCHERS))
     return enrich(headers, with_lines(lines)).select(*voucher)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import re
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routebook.session import using_settings
+from routebook.session import using_defaults, using_settings
 
 _UNITS = ("", "k", "m", "g", "t", "p")
 
@@ -37,6 +39,10 @@ BROADCAST_MEMORY = Limit("spark.routebook.broadcastMemory", "64m")
 # The most that Spark may broadcast of its own accord within a daily job.
 AUTO_BROADCAST = Limit("spark.routebook.autoBroadcast", "256k")
 
+# The most shuffled data that a task is given, and may hash for a join, while masters are rebuilt.
+TASK_INPUT = Limit("spark.routebook.taskInput", "16m")
+
+_ADVISED_PARTITION = Limit("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
 _PLANNED_BROADCAST = Limit("spark.sql.autoBroadcastJoinThreshold", "10m")
 _ADAPTIVE_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
@@ -75,12 +81,43 @@ def only_small_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
     return using_settings(spark, lowered)
 
 
+@contextmanager
+def tasks_sized_by_data(spark: SparkSession, file_bytes: int, width: int) -> Iterator[None]:
+    """Settings for a block that runs ``width`` queries at a time on ``file_bytes`` of input.
+
+    Spark cuts even a small stage into a task per core and its output into hundreds of partitions,
+    which only adds work while other queries keep the cores busy. Here both follow the data, at
+    ``TASK_INPUT`` a task. A join hashes a side whose partitions all measure less than that, and
+    sorts both sides as usual otherwise. The size and number of partitions are only ever lowered,
+    and the other settings stay as they are if the session's owner has set them.
+    """
+    size = min(_ADVISED_PARTITION.bytes(spark), TASK_INPUT.bytes(spark))
+    cores = spark.sparkContext.defaultParallelism
+    # A query reads some columns of a few tables, so a shuffle is rarely half the size of them all.
+    needed = max(cores, file_bytes // (2 * size))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    defaults = {
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(size),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(min(needed, usual)),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": str(width == 1).lower(),
+        "spark.sql.files.minPartitionNum": str(math.ceil(cores / width)),
+    }
+    lowered = {_ADVISED_PARTITION.setting: str(size)}
+    with using_settings(spark, lowered), using_defaults(spark, defaults):
+        yield
+
+
+def keys_fit(spark: SparkSession, count: int) -> bool:
+    """Whether that many hashed keys may be broadcast."""
+    return count * _KEY_BYTES <= BROADCAST_MEMORY.bytes(spark)
+
+
 def thinned_to_keys(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
     """Ahead of a join on the columns of ``keys``, drop the rows that cannot match, unshuffled.
 
     Only hashes are broadcast, and only if ``count`` of them fit; else the rows stay as they are.
     """
-    if count * _KEY_BYTES > BROADCAST_MEMORY.bytes(rows.sparkSession):
+    if not keys_fit(rows.sparkSession, count):
         return rows
     hashes = F.broadcast(keys.select(F.xxhash64(*keys.columns).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(*keys.columns) == F.col("_wanted"), "left_semi")

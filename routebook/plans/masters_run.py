@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from routebook.archive.histories import HISTORIES, archive_all
 from routebook.audit.feed import audit_window, load_audit
 from routebook.dates import RunDates
+from routebook.facts.documents import fetch_candidates
 from routebook.masters.catalog import DAILY_MASTERS, LAYERS
 from routebook.masters.dataset import Master
+from routebook.operators.expectations import RuleCount
 from routebook.operators.sizing import only_small_broadcasts
 from routebook.parallel import DEFAULT_WIDTH, side_by_side
 from routebook.plans.progress import Progress
+from routebook.plans.rebuilding import rebuilding
 from routebook.quality.publishing import record_counts
 from routebook.reports import report_frame, with_row_counts
 from routebook.sinks import Warehouse
@@ -37,8 +40,14 @@ def publish_masters(
     width: int = DEFAULT_WIDTH,
 ) -> None:
     """Replace the tables of ``datasets`` and record how they fared against their rules."""
-    steps = [partial(dataset.publish, src, warehouse, run) for dataset in datasets]
-    record_counts(warehouse, list(chain(*side_by_side(src.spark, steps, width))), run.today)
+    with rebuilding(src, min(width, len(datasets) or 1)):
+        fetched = fetch_candidates(src, [d.documents for d in datasets if d.documents], run)
+
+        def publish(dataset: Master) -> list[RuleCount]:
+            return dataset.publish(fetched.get(dataset.documents, src), warehouse, run)
+
+        counts = side_by_side(src.spark, [partial(publish, dataset) for dataset in datasets], width)
+    record_counts(warehouse, list(chain(*counts)), run.today)
 
 
 def run_masters(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
@@ -13,12 +12,15 @@ from pyspark.sql import functions as F
 
 from routebook.dates import RunDates
 from routebook.facts.catalog import COPIES, FACTS
-from routebook.facts.dataset import RebuiltFact
-from routebook.masters.catalog import DAILY_MASTERS
+from routebook.facts.dataset import RebuiltFact, RollingCopy
+from routebook.facts.documents import fetch_candidates
+from routebook.masters.catalog import LAYERS
+from routebook.masters.dataset import Master
 from routebook.operators.expectations import RuleCount, Rules, failed_rules
 from routebook.operators.grouping import stacked
-from routebook.operators.sizing import only_small_broadcasts
+from routebook.operators.sizing import only_small_broadcasts, tasks_sized_by_data
 from routebook.parallel import DEFAULT_WIDTH, side_by_side
+from routebook.plans.rebuilding import rebuilding
 from routebook.quality.publishing import RULE_COUNTS, publish
 from routebook.reports import report_frame
 from routebook.scratch import temporary_folder
@@ -26,22 +28,27 @@ from routebook.sinks import Schema
 from routebook.sources import Sources
 from routebook.trial import TRIAL_RUN, earlier_run, trial_sources
 
+# No table waits for another and most stages are a few tasks, so it takes more to fill the cores.
+TABLES_WIDTH = 2 * DEFAULT_WIDTH
+
 
 class _Named(NamedTuple):
     dataset: str
     kind: str
 
 
-def _datasets() -> dict[_Named, tuple[Callable[[Sources, RunDates], DataFrame], Rules]]:
+def _datasets() -> dict[_Named, tuple[Master | RebuiltFact | RollingCopy, Rules]]:
+    """In the order they are started: the facts and the upper layers take longest."""
     facts = [*(fact for fact in FACTS.values() if isinstance(fact, RebuiltFact)), *COPIES]
+    masters = chain(*reversed(LAYERS.values()))
     return {
-        **{_Named(fact.name, "fact"): (fact.rows, {}) for fact in facts},
-        **{_Named(name, "master"): (m.rows, m.rules) for name, m in DAILY_MASTERS.items()},
+        **{_Named(fact.name, "fact"): (fact, {}) for fact in facts},
+        **{_Named(master.name, "master"): (master, master.rules) for master in masters},
     }
 
 
 def run_tables(
-    src: Sources, schema: Schema, run: RunDates | None = None, *, width: int = DEFAULT_WIDTH
+    src: Sources, schema: Schema, run: RunDates | None = None, *, width: int = TABLES_WIDTH
 ) -> DataFrame:
     """Replace one like-named table per daily master and per rebuilt fact, ``width`` at a time.
 
@@ -52,12 +59,16 @@ def run_tables(
     run, datasets = run or RunDates.on(), _datasets()
     src.check()
 
-    def replace_table(named: _Named) -> list[RuleCount]:
-        rows, rules = datasets[named]
-        return publish(schema, named.dataset, rows(src, run), rules)
+    wanted = [dataset.documents for dataset, _ in datasets.values() if dataset.documents]
+    with only_small_broadcasts(src.spark), rebuilding(src, width):
+        fetched = fetch_candidates(src, wanted, run)
+
+        def replace_table(named: _Named) -> list[RuleCount]:
+            dataset, rules = datasets[named]
+            rows = dataset.rows(fetched.get(dataset.documents, src), run)
+            return publish(schema, named.dataset, rows, rules)
 
-    steps = [partial(replace_table, named) for named in datasets]
-    with only_small_broadcasts(src.spark):
+        steps = [partial(replace_table, named) for named in datasets]
         counts = side_by_side(src.spark, steps, width)
     counted = report_frame(src.spark, list(chain(*counts))).withColumn("run_day", F.lit(run.today))
     schema.overwrite(RULE_COUNTS, counted.coalesce(1))

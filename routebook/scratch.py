@@ -53,21 +53,22 @@ def scratch_space() -> Iterator[None]:
         yield
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """``rows`` computed now into a new folder.
+def materialized(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """``rows`` computed now into a new folder, with a subfolder per value of ``partition_by``.
 
     The folder lasts until the enclosing ``scratch_space`` ends or, without one, the application.
     """
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, "scratch"))
     try:
-        write_new(rows, folder.path)
+        write_new(rows, folder.path, *partition_by)
     finally:
         if cleanup := _cleanup.get():
             cleanup.callback(folder.file_system.delete, folder.location, True)
         else:
             folder.file_system.deleteOnExit(folder.location)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

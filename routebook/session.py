@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +23,13 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MOSTLY_DISTINCT_ROWS = {
+    # A second, small table in front of a grouping's own pays off only for few groups.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Code lists fit a dictionary of this size. Columns of unique codes and names give up sooner.
+    "parquet.dictionary.page.size": str(64 * 1024),
+}
+
 _SPLIT_EVERY_SKEWED_JOIN = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -89,6 +96,19 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+def using_defaults(
+    spark: SparkSession, defaults: Mapping[str, str]
+) -> AbstractContextManager[None]:
+    """Like ``using_settings``, but a value that the session's owner has set is respected."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    return using_settings(spark, {name: defaults[name] for name in unset})
+
+
+def for_mostly_distinct_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, spend less on looking for repeats; masters have few."""
+    return using_defaults(spark, _MOSTLY_DISTINCT_ROWS)
+
+
 def _set_default(spark: SparkSession, name: str, value: str) -> None:
     if spark.conf.get(name, None) is None:
         spark.conf.set(name, value)
